@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import (
     IDF,
     ElementwiseProduct,
@@ -22,6 +21,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from versewood.model.forest import ForestEstimator
 from versewood.settings import Settings
 
 TOKENS = "tokens"
@@ -76,9 +76,9 @@ def label_indexer(label: str, labels: Sequence[str]) -> StringIndexerModel:
     )
 
 
-def forest_estimator(settings: Settings) -> RandomForestClassifier:
+def forest_estimator(settings: Settings) -> ForestEstimator:
     """Learns a forest of Gini trees from features and label indices."""
-    forest = RandomForestClassifier(
+    forest = ForestEstimator(
         featuresCol=FEATURES,
         labelCol=LABEL_INDEX,
         numTrees=settings.num_trees,

@@ -19,6 +19,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versewood.model.forest import read_forest
 from versewood.sources import files
 from versewood.sources.small import arrow_table, collect_at_most
 
@@ -148,7 +149,7 @@ def to_mllib(
     files.create_file(spark, f"{folder}/metadata/part-0", forest_metadata.encode())
     _create_parquet(spark, f"{folder}/treesMetadata/part-0.parquet", tree_rows, _MLLIB_TREES)
     _create_parquet(spark, f"{folder}/data/part-0.parquet", node_rows, _MLLIB_NODES)
-    return RandomForestClassificationModel.load(folder)
+    return read_forest(spark, folder)
 
 
 def _mllib_nodes(tree: Tree) -> Iterator[tuple]:

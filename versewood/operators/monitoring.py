@@ -55,13 +55,13 @@ def feature_drift(
 
     def bucket_shares(rows: DataFrame, group: Column) -> DataFrame:
         counts = vector_to_array(Summarizer.sum(F.col(TERM_COUNTS)))
-        shares = F.transform("counts", lambda count: F.try_divide(count, "terms"))
+        totals = F.array_repeat("terms", settings.num_buckets)
         return (
             with_term_counts(rows, text, settings)
             .groupBy(group)
             .agg(F.count("*").alias("requests"), counts.alias("counts"))
             .withColumn("terms", _total("counts").cast("long"))
-            .withColumn("shares", shares)
+            .withColumn("shares", F.zip_with("counts", totals, F.try_divide))
         )
 
     song_shares = bucket_shares(songs, F.lit("all")).select("shares").scalar()
