@@ -42,16 +42,16 @@ _HEADER = "artist_name,track_name,release_date,genre,lyrics"
 UPLOADS = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     f"\n{_HEADER}\na,b,1999,pop,after a blank first line\n",
     _HEADER,
-    f"﻿{_HEADER}\r\nNA,0047,1999,pop, la la \r\n\r\n\r\nB,-12,1999.0,,\r\n",
+    f"\ufeff{_HEADER}\r\nNA,0047,1999,pop, la la \r\n\r\n\r\nB,-12,1999.0,,\r\n",
     f'{_HEADER}\nA,"T, the ""one""",2001-05-03,rock,"two\n\nlines"\nB,"",2004-02-29,"""",""""""',
     f"{_HEADER}\nshort,1\n1,2,3,4,5,6\n \n,,,,\n,,,,,\nlast,2,2001-02-30,jazz,end",
     f'{_HEADER}\nA,T,1999,pop,"cut off in the mid',
     _HEADER.replace(",", ";") + "\nA;T;1999;pop;la\n",
     "artist_name,track_name,release_date,Genre, lyrics,\nA,T,1999,pop,la,\n",
-    '﻿"lyrics",genre,"no, tes",,genre,release_date,track_name,artist_name\n'
+    '\ufeff"lyrics",genre,"no, tes",,genre,release_date,track_name,artist_name\n'
     'back\\slash\\,first,x,y,second,"1999\n",🎸,١٢\n""\n',
 ]
 

@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward_tables
+from tests import awkward_tables, toy_songs
 from versewood.model.tables import CURRENT, ModelTables
+from versewood.operators.training import fit
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,16 @@ def empty_dir(spark, tmp_path_factory, sample_dir) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), sample_dir, empty=True)
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def shipped(spark, sample_dir):
     return ModelTables.read(spark, sample_dir).load(CURRENT)
+
+
+@pytest.fixture(scope="session")
+def toy_model(spark):
+    return fit(toy_songs.songs(spark), settings=toy_songs.QUICK)

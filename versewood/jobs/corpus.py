@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from versewood.operators import uploads
 from versewood.operators.corpus import merge_sources
-from versewood.settings import LABEL
+from versewood.settings import CORPUS_COLUMNS, LABEL
 from versewood.sources.csv_files import CORPUS_SCHEMA, read_corpus, read_source, write_corpus
 from versewood.sources.versions import VersionedTable
 
@@ -60,7 +60,7 @@ def convert_corpus(spark: SparkSession, corpus_path: str, table_path: str) -> Da
     """
     table = VersionedTable(spark, table_path)
     table.write(read_corpus(spark, corpus_path, CORPUS_SCHEMA), partition_by=LABEL)
-    return table.read(CORPUS_SCHEMA)
+    return table.read(CORPUS_SCHEMA).select(*CORPUS_COLUMNS)
 
 
 def _report(songs: DataFrame) -> BuiltCorpus:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,13 +129,19 @@ def prepare_model(
     corpus_path: str,
     model_path: str,
     settings: Settings = DEFAULTS,
+    before_training: Callable[[str], None] | None = None,
 ) -> Preparation:
     """Go from CSV sources to a saved model, doing only what an earlier run left unfinished.
 
     That a path exists proves nothing: a corpus is reused only if it is marked finished, and a
     model only if it loads. If the merge fails, so does the job, before any training.
+
+    ``before_training`` is called with the corpus action once the corpus is finished. It can end
+    the job there by raising, for instance if the corpus fails a check of the caller's.
     """
     corpus_action = ensure_corpus(spark, sources, corpus_path)
+    if before_training:
+        before_training(corpus_action)
     return Preparation(corpus_action, *ensure_model(spark, corpus_path, model_path, settings))
 
 

@@ -24,6 +24,10 @@ from versewood.model.stages import TERM_COUNTS, TERMS, apply_stages
 from versewood.model.trees import Tree, from_mllib
 from versewood.settings import TEXT
 
+_FEATURES = "_features"
+_VOTES = "_votes"
+_LEAVES = "_leaves"
+
 
 class Classifier:
     """Tokenizer, stop words, hashing, IDF weights, label dictionary and forest, fitted together.
@@ -45,6 +49,7 @@ class Classifier:
         self.forest = self._stage(RandomForestClassificationModel)
         self.labels: list[str] = list(self._stage(StringIndexerModel).labels)
         self.num_trees: int = self.forest.getNumTrees
+        self._counting = [self.tokenizer, self.stop_word_remover, self.term_hasher]
         self._trees = trees
 
     def _stage(self, *kinds: type) -> Transformer:
@@ -76,7 +81,7 @@ class Classifier:
                 for param, value in stage.extractParamMap().items()
                 if not param.name.endswith("Col")
             }
-            for stage in (self.tokenizer, self.stop_word_remover, self.term_hasher)
+            for stage in self._counting
         ]
 
     def with_terms(self, rows: DataFrame, text: str = TEXT) -> DataFrame:
@@ -85,8 +90,7 @@ class Classifier:
 
     def with_term_counts(self, rows: DataFrame, text: str = TEXT) -> DataFrame:
         """Add ``term_counts``, as this model counts them. Null counts as the empty text."""
-        stages = [self.tokenizer, self.stop_word_remover, self.term_hasher]
-        return apply_stages(rows, stages, or_empty(text), TERM_COUNTS)
+        return apply_stages(rows, self._counting, or_empty(text), TERM_COUNTS)
 
     def score(self, rows: DataFrame, text: str = TEXT) -> DataFrame:
         """Add ``term_counts`` and the columns of :meth:`score_counts` to every row."""
@@ -100,33 +104,38 @@ class Classifier:
         * ``predicted``: the label with most votes; of equals, that with the lowest index.
         * ``leaves``: per tree, the position from the left of the leaf that the text reaches.
         """
+        votes = F.col(_VOTES)
+        results = {
+            "votes": votes,
+            "distribution": self._distribution(votes),
+            "predicted": self.winner(votes),
+            "leaves": vector_to_array(_LEAVES).cast("array<int>"),
+        }
+        weighted = apply_stages(rows, [self.weighting], F.col(TERM_COUNTS), _FEATURES)
+        return self._vote(weighted).withColumns(results).drop(_FEATURES, _VOTES, _LEAVES)
+
+    def with_distribution(
+        self, rows: DataFrame, text: str = TEXT, output: str = "distribution"
+    ) -> DataFrame:
+        """Add the map from label to probability as ``output``, and no other column."""
+        weighted = apply_stages(rows, [*self._counting, self.weighting], or_empty(text), _FEATURES)
+        voted = self._vote(weighted).withColumn(output, self._distribution(F.col(_VOTES)))
+        return voted.drop(_FEATURES, _VOTES, _LEAVES)
+
+    def _vote(self, weighted: DataFrame) -> DataFrame:
         forest = self.forest
         wiring = {
-            forest.featuresCol: "_features",
-            forest.rawPredictionCol: "_votes",
-            forest.leafCol: "_leaves",
+            forest.featuresCol: _FEATURES,
+            forest.rawPredictionCol: _VOTES,
+            forest.leafCol: _LEAVES,
             forest.probabilityCol: "",
             forest.predictionCol: "",
         }
-        weighted = apply_stages(rows, [self.weighting], F.col(TERM_COUNTS), "_features")
-        votes = F.col("votes")
+        return forest.transform(weighted, wiring).withColumn(_VOTES, vector_to_array(_VOTES))
+
+    def _distribution(self, votes: Column) -> Column:
         probabilities = F.transform(self._known(votes), lambda vote: vote / self.num_trees)
-        return (
-            forest.transform(weighted, wiring)
-            .withColumns(
-                {
-                    "votes": vector_to_array("_votes"),
-                    "leaves": vector_to_array("_leaves").cast("array<int>"),
-                }
-            )
-            .withColumns(
-                {
-                    "distribution": F.map_from_arrays(F.lit(self.labels), probabilities),
-                    "predicted": self.winner(votes),
-                }
-            )
-            .drop("_features", "_votes", "_leaves")
-        )
+        return F.map_from_arrays(F.lit(self.labels), probabilities)
 
     def winner(self, votes: Column) -> Column:
         """The label with most ``votes``; of equals, that with the lowest class index."""

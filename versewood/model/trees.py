@@ -110,11 +110,10 @@ def collect_trees(nodes: DataFrame) -> list[Tree]:
 
 def from_mllib(spark: SparkSession, forest: RandomForestClassificationModel) -> list[Tree]:
     """The trees of a fitted forest."""
-    folder = files.work_folder(spark, "forest")
-    forest.save(folder)
     split = F.col("nodeData.split")
-    return collect_trees(
-        spark.read.parquet(f"{folder}/data").select(
+    with files.temporary_folder(spark, "forest") as folder:
+        forest.save(folder)
+        nodes = spark.read.parquet(f"{folder}/data").select(
             F.col("treeID").alias("tree_no"),
             F.col("nodeData.id").alias("node_no"),
             split["featureIndex"].alias("split_bucket"),
@@ -124,7 +123,7 @@ def from_mllib(spark: SparkSession, forest: RandomForestClassificationModel) ->
             F.greatest("nodeData.gain", F.lit(0.0)).alias("gain"),
             F.col("nodeData.impurityStats").alias("class_counts"),
         )
-    )
+        return collect_trees(nodes)
 
 
 def to_mllib(
@@ -145,11 +144,11 @@ def to_mllib(
         (tree_no, node) for tree_no, tree in enumerate(trees) for node in _mllib_nodes(tree)
     ]
 
-    folder = files.work_folder(spark, "forest")
-    files.create_file(spark, f"{folder}/metadata/part-0", forest_metadata.encode())
-    _create_parquet(spark, f"{folder}/treesMetadata/part-0.parquet", tree_rows, _MLLIB_TREES)
-    _create_parquet(spark, f"{folder}/data/part-0.parquet", node_rows, _MLLIB_NODES)
-    return read_forest(spark, folder)
+    with files.temporary_folder(spark, "forest") as folder:
+        files.create_file(spark, f"{folder}/metadata/part-0", forest_metadata.encode())
+        _create_parquet(spark, f"{folder}/treesMetadata/part-0.parquet", tree_rows, _MLLIB_TREES)
+        _create_parquet(spark, f"{folder}/data/part-0.parquet", node_rows, _MLLIB_NODES)
+        return read_forest(spark, folder)
 
 
 def _mllib_nodes(tree: Tree) -> Iterator[tuple]:

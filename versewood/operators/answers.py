@@ -43,7 +43,7 @@ def answer(model: Classifier, requests: DataFrame, text: str = TEXT) -> DataFram
     added = ["distribution", "genre", "probability", "error"]
     kept = [column for column in requests.columns if column not in added]
     return (
-        model.score(requests, text)
+        model.with_distribution(requests, text)
         .withColumn("distribution", F.when(is_present(text), F.col("distribution")))
         .withColumn("_top", top(F.col("distribution")))
         .select(
@@ -100,16 +100,16 @@ def answer_with_named_model(
     routed = requests.withColumns(
         {
             "model_name": F.coalesce(name, F.lit(default)),
-            "_found": F.lit(None).cast("map<string, double>"),
+            "distribution": F.lit(None).cast("map<string, double>"),
         }
     )
     for model_name, model in models.items():
         is_own = (name == model_name) & is_present(text)
-        scored = model.score(routed.withColumn("_text", F.when(is_own, F.col(text))), "_text")
-        found = F.when(is_own, F.col("distribution")).otherwise(F.col("_found"))
-        routed = scored.select(*requests.columns, found.alias("_found"))
+        own_texts = routed.withColumn("_own", F.when(is_own, F.col(text)))
+        found = F.when(is_own, F.col("_own")).otherwise(F.col("distribution"))
+        routed = model.with_distribution(own_texts, "_own", "_own").withColumn("distribution", found)
     error = F.coalesce(request_error(text), F.when(~name.isin(list(models)), MODEL_NOT_LOADED))
-    return routed.withColumnRenamed("_found", "distribution").withColumn("error", error)
+    return routed.drop("_own").withColumn("error", error)
 
 
 def distribution_rows(answers: DataFrame, *keys: str) -> DataFrame:
@@ -125,7 +125,7 @@ def leading_genres(
     leaders = F.col("leaders")
     so_far = F.slice(leaders["probability"], 1, F.col("pos") + 1)
     return (
-        model.score(requests.where(is_present(text)), text)
+        model.with_distribution(requests.where(is_present(text)), text)
         .select(key, F.slice(ranked(F.col("distribution")), 1, how_many).alias("leaders"))
         .select(key, leaders, F.posexplode_outer(leaders).alias("pos", "entry"))
         .select(

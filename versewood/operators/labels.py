@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from versewood.model.stages import LABEL_INDEX
 from versewood.settings import LABEL
-from versewood.sources import files
+from versewood.sources.files import materialize
 
 # A dictionary whose entries take more bytes than this is joined by a shuffle, not broadcast.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -38,8 +38,7 @@ def encode_labels(
     The dictionary is computed once and measured. If it is too large to broadcast, adaptive
     execution splits the partitions of frequent labels in the shuffled join.
     """
-    files.shared_folder(rows.sparkSession)
-    entries = dictionary.select(label, LABEL_INDEX).checkpoint()
+    entries = materialize(dictionary.select(label, LABEL_INDEX), "labels")
     entry_bytes = F.octet_length(F.col(label).cast("string")) + _BYTES_PER_ENTRY
     unknown_index, size = entries.agg(F.count("*"), F.zeroifnull(F.sum(entry_bytes))).first()
     entries = entries.hint("broadcast" if size <= max_broadcast_bytes else "merge")

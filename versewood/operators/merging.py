@@ -40,19 +40,15 @@ def with_genre_origin(catalog: DataFrame) -> DataFrame:
     )
 
 
-def merge_tags(catalog: DataFrame, tags: DataFrame, key: str = "song_id") -> DataFrame:
-    """Give songs without a genre the ``genre`` and ``probability`` that ``tags`` has for them.
-
-    Only those songs take part in the join. The rest of the catalog is not shuffled.
-    """
-    untagged = F.col("origin") == "none"
-    tagged = (
-        catalog.where(untagged)
-        .drop("genre", "probability")
-        .join(tags.select(key, "genre", "probability"), key, "left")
-        .withColumn("origin", F.when(F.col("genre").isNull(), "none").otherwise("predicted"))
-    )
-    return catalog.where(~untagged).unionByName(tagged)
+def merge_tags(songs: DataFrame, tags: DataFrame, key: str = "song_id") -> DataFrame:
+    """Give songs without a genre the ``genre`` and ``probability`` that ``tags`` has for them."""
+    tag = F.struct("genre", F.lit("predicted").alias("origin"), "probability").alias("_tag")
+    takes_tag = F.col("genre").isNull() & F.col("_tag.genre").isNotNull()
+    merged = {
+        name: F.when(takes_tag, F.col("_tag")[name]).otherwise(F.col(name))
+        for name in ("genre", "origin", "probability")
+    }
+    return songs.join(tags.select(key, tag), key, "left").withColumns(merged).select(songs.columns)
 
 
 def first_answers(answers: DataFrame) -> DataFrame:

@@ -94,20 +94,11 @@ def rankings(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_outcomes(log: DataFrame) -> DataFrame:
-    """Replies per day, outcome and error message, for a table or a stream.
-
-    Bodies are read before copies are dropped, so that the shuffle does not carry them.
-    """
-    return (
-        parse_replies(log)
-        .select(
-            "reply_id",
-            F.to_date("answered_at").alias("day"),
-            "outcome",
-            F.coalesce("error", F.lit("")).alias("message"),
-        )
-        .dropDuplicates(["reply_id"])
-        .groupBy("day", "outcome", "message")
-        .agg(F.count("*").alias("replies"))
+def outcomes(log: DataFrame) -> DataFrame:
+    """Each row of a table or stream reduced to its day, outcome and error ``message``, if any."""
+    return parse_replies(log).select(
+        "reply_id",
+        F.to_date("answered_at").alias("day"),
+        "outcome",
+        F.coalesce("error", F.lit("")).alias("message"),
     )

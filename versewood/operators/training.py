@@ -96,16 +96,16 @@ def arrange_by_content(rows: DataFrame, partitions: int) -> DataFrame:
     Hashing alone would send all copies of a row to one task, so copies are counted first and then
     dealt out over as many partitions as they can fill.
     """
-    copies, pile = F.col("_copies"), F.col("_pile")
+    copies, place, pile = F.col("_copies"), F.col("_place"), F.col("_pile")
     piles = F.least(copies, F.lit(partitions))
     pile_size = F.floor((copies - pile - 1) / piles) + 1
     return (
         rows.groupBy(rows.columns)
         .agg(F.count("*").alias("_copies"))
+        .withColumn("_place", F.xxhash64(*rows.columns))
         .withColumn("_pile", F.explode(F.sequence(F.lit(0), piles - 1)))
-        .withColumn("_place", F.xxhash64(*rows.columns, pile))
-        .repartition(partitions, "_place")
-        .sortWithinPartitions("_place")
+        .repartitionById(partitions, F.pmod(place % partitions + pile, partitions).cast("int"))
+        .sortWithinPartitions(place)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), pile_size)))
         .select(rows.columns)
     )

@@ -152,10 +152,17 @@ def estimate_vocabulary(
         )
     )
     merged = F.theta_union_agg("sketch", _LOG2_SKETCH_ENTRIES)
-    return partial.rollup(label).agg(
-        F.sum("songs").alias("songs"),
-        F.sum("terms").alias("terms"),
-        F.theta_sketch_estimate(merged).alias("distinct_terms"),
+    # Unlike a rollup, this has a row for all songs even if there are none.
+    no_songs = small_table(songs.sparkSession, [(0, 0)], "songs bigint, terms bigint")
+    return (
+        partial.withColumn(label, F.explode(F.array(label, F.lit(None))))
+        .unionByName(no_songs, allowMissingColumns=True)
+        .groupBy(label)
+        .agg(
+            F.sum("songs").alias("songs"),
+            F.sum("terms").alias("terms"),
+            F.theta_sketch_estimate(merged).alias("distinct_terms"),
+        )
     )
 
 

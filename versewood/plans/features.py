@@ -11,6 +11,7 @@ from versewood.operators import features, labels, vocabulary
 from versewood.operators.corpus import usable
 from versewood.operators.sampling import sides, with_keyed_side
 from versewood.plans import inputs
+from versewood.sources.files import materialize
 
 
 def song_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF features of all labelled catalog songs, weighted by the training side."""
     songs = with_keyed_side(usable(inputs.catalog(spark, data_dir)), "lyrics")
-    counted = features.with_term_counts(songs)
+    counted = features.with_term_counts(songs).select("song_id", "side", TERM_COUNTS)
+    counted = materialize(counted, "term-counts")
     training, _ = sides(counted)
     weighted = features.with_tfidf(counted, features.collect_idf(training))
     weights = features.bucket_rows(weighted, ["song_id", "side"], FEATURES, "weight")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from versewood.functions.text import is_present
 from versewood.jobs import classification as jobs
+from versewood.jobs import tagging
 from versewood.model.tables import CURRENT, PREVIOUS, ModelTables
 from versewood.operators import answers, inspection, profiles
 from versewood.plans import inputs
 from versewood.sources.files import work_folder
+from versewood.sources.tables import read_table
 
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +51,9 @@ def fill_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the catalog in which songs without a genre have the predicted one."""
     model = inputs.shipped_model(spark, data_dir)
     path = work_folder(spark, "catalog")
-    jobs.copy_catalog(inputs.catalog(spark, data_dir), path)
-    tagged = jobs.fill_missing_genres(spark, model, path)
-    return tagged.select("song_id", "genre", "origin", "probability")
+    tagging.store_catalog(read_table(spark, data_dir, "catalog_songs"), path)
+    tagging.fill_missing_genres(spark, model, path)
+    return tagging.read_catalog(spark, path).select("song_id", "genre", "origin", "probability")
 
 
 def rescore_after_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:

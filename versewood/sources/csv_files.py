@@ -19,6 +19,7 @@ CORPUS_SCHEMA = ", ".join(f"{name} string" for name in CORPUS_COLUMNS)
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

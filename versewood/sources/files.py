@@ -6,8 +6,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from versewood.errors import VersewoodError
 
@@ -76,6 +77,22 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+class OwnFolder:
+    """A new folder with a random name. No other kind of folder can be removed by this library."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self._spark = spark
+        self._path = f"{prefix}-{uuid.uuid4().hex[:16]}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        file_system, target = _resolve(self._spark, self._path)
+        file_system.delete(target, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach, as the session names it.
 
@@ -86,12 +103,33 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise VersewoodError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="versewood-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="versewood-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path of its own in the shared folder, for the outputs of one run."""
-    return f"{shared_folder(spark)}/versewood/{purpose}-{uuid.uuid4().hex}"
+    return _own_work_folder(spark, purpose).path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`work_folder` that is removed at the end of the block."""
+    folder = _own_work_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def _own_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/versewood/{purpose}")
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

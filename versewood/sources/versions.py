@@ -7,14 +7,13 @@ write goes to a new numbered subfolder and only counts once it has a ``_SUCCESS`
     corpus/v000002-81d7be03/_SUCCESS    what readers get
     corpus/v000003-c44e1f76/            unfinished, so ignored
 
-Nothing is deleted, as a slow reader may still be using a replaced version. Expire old versions
-with the lifecycle rules of the storage.
+Replacing deletes nothing, as a slow reader may still be using the older version. A long-running
+writer can drop the versions that it wrote itself; expire others by the rules of the storage.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -41,6 +40,7 @@ class VersionedOutput:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: list[files.OwnFolder] = []
 
     def versions(self, number: int | None = None) -> list[Version]:
         """The finished versions, oldest first; all of them, or those with the given number."""
@@ -53,16 +53,29 @@ class VersionedOutput:
         """The newest finished version, if there is one."""
         return max(self.versions(), default=None)
 
+    def current_path(self) -> str:
+        """The folder of the newest finished version. Fails if there is none."""
+        latest = self.latest()
+        if latest is None:
+            raise SourceError(f"There is no finished output at {self.root}")
+        return latest.path
+
     def publish(self, write: Callable[[str], None], number: int | None = None) -> Version:
-        """Have ``write`` fill a new folder, then mark it finished. It gets the next free number."""
+        """Have ``write`` fill a new folder and mark it finished, by default as the next version."""
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 1
-        path = f"{self.root}/v{number:06d}-{uuid.uuid4().hex[:8]}"
-        write(path)
-        if not files.exists(self.spark, f"{path}/{MARKER}"):
-            files.create_file(self.spark, f"{path}/{MARKER}")
-        return Version(number, path)
+        folder = files.OwnFolder(self.spark, f"{self.root}/v{number:06d}")
+        write(folder.path)
+        if not files.exists(self.spark, f"{folder.path}/{MARKER}"):
+            files.create_file(self.spark, f"{folder.path}/{MARKER}")
+        self._published.append(folder)
+        return Version(number, folder.path)
+
+    def drop_own_versions(self, keep: int) -> None:
+        """Remove all but the last ``keep`` of the versions that this very object has published."""
+        while len(self._published) > max(keep, 1):
+            self._published.pop(0).remove()
 
 
 class VersionedTable(VersionedOutput):
@@ -74,7 +87,4 @@ class VersionedTable(VersionedOutput):
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. Declare the schema of a partitioned table, or types are guessed."""
-        latest = self.latest()
-        if latest is None:
-            raise SourceError(f"There is no finished table at {self.root}")
-        return self.spark.read.load(latest.path, "parquet", schema)
+        return self.spark.read.load(self.current_path(), "parquet", schema)

@@ -14,8 +14,8 @@ from versewood.model.classifier import Classifier
 from versewood.operators.corpus import usable
 from versewood.operators.evaluation import accuracy_with_unknowns
 from versewood.operators.monitoring import hourly_genre_mix
-from versewood.operators.replies import daily_outcomes
-from versewood.streaming.sinks import Sink, state_on_disk, upsert_totals
+from versewood.operators.replies import outcomes
+from versewood.streaming.sinks import Sink, add_up_counts, state_on_disk, upsert_totals
 
 
 def track_genre_mix(model: Classifier, requests: DataFrame, sink: Sink) -> StreamingQuery:
@@ -36,4 +36,16 @@ def track_reply_outcomes(log: DataFrame, sink: Sink) -> StreamingQuery:
     A copy may come at any time, so every id is remembered. That state is kept on disk.
     """
     with state_on_disk(log.sparkSession):
-        return upsert_totals(daily_outcomes(log), ["day", "outcome", "message"], sink)
+        replies = first_deliveries(outcomes(log))
+        return add_up_counts(replies, ["day", "outcome", "message"], "replies", sink)
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. For the update output mode.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation folds copies
+    inside each task first. The current time is that of the batch, also when a batch is repeated.
+    """
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(stream.columns)
+    is_new = F.min("_batch") == F.max("_batch")
+    return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")

@@ -1,17 +1,21 @@
-"""Where a stream writes, and three ways to write there so that a repeated batch does no harm."""
+"""Where a stream writes, and ways to write there so that a repeated batch does no harm."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from versewood.operators.merging import upsert
-from versewood.sources.versions import VersionedOutput, VersionedTable
+from versewood.sources.versions import Version, VersionedOutput, VersionedTable
+
+# A running stream keeps this many of the table versions that it wrote, for readers that lag.
+VERSIONS_KEPT = 20
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB_SETTINGS = {
@@ -61,15 +65,43 @@ def upsert_totals(totals: DataFrame, keys: Sequence[str], sink: Sink) -> Streami
     A batch brings the new totals of the keys that it touched, not increments, so writing it a
     second time gives the same table.
     """
+    table = VersionedTable(totals.sparkSession, sink.path)
 
     def write(changed: DataFrame, _batch_id: int) -> None:
-        table = VersionedTable(changed.sparkSession, sink.path)
-        merged = upsert(table.read(), changed, keys) if table.latest() else changed
-        table.write(merged)
+        latest = table.latest()
+        table.write(upsert(_read_beside(changed, latest), changed, keys) if latest else changed)
+        table.drop_own_versions(VERSIONS_KEPT)
 
     return sink.writer(totals).outputMode("update").foreachBatch(write).start()
 
 
+def add_up_counts(rows: DataFrame, keys: Sequence[str], count: str, sink: Sink) -> StreamingQuery:
+    """Keep the number of a stream's rows per key in a :class:`VersionedTable`.
+
+    A version has the number of the last batch that it includes, so no batch is added twice.
+    """
+    table = VersionedTable(rows.sparkSession, sink.path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest = table.latest()
+        if latest and latest.number >= batch_id:
+            # The batch still has to be computed, or the stream's own state would miss it.
+            batch.write.save(format="noop", mode="append")
+            return
+        counts = batch.select(*keys, F.lit(1).alias(count))
+        if latest:
+            counts = counts.unionByName(_read_beside(batch, latest))
+        table.publish(counts.groupBy(*keys).agg(F.sum(count).alias(count)).write.parquet, batch_id)
+        table.drop_own_versions(VERSIONS_KEPT)
+
+    return sink.writer(rows).outputMode("update").foreachBatch(write).start()
+
+
+def _read_beside(batch: DataFrame, version: Version) -> DataFrame:
+    """Read a version in the stream's own session, which holds the settings of its state."""
+    return batch.sparkSession.read.parquet(version.path)
+
+
 def append_batch_once(rows: DataFrame, batch_id: int, path: str) -> None:
     """Append from inside ``foreachBatch``, unless an earlier attempt has stored that batch."""
     batches = VersionedOutput(rows.sparkSession, path)
