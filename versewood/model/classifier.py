@@ -134,16 +134,14 @@ class Classifier:
         return forest.transform(weighted, wiring).withColumn(_VOTES, vector_to_array(_VOTES))
 
     def _distribution(self, votes: Column) -> Column:
-        probabilities = F.transform(self._known(votes), lambda vote: vote / self.num_trees)
-        return F.map_from_arrays(F.lit(self.labels), probabilities)
+        # Spelt out, because `transform` would take the scoring out of whole-stage code generation.
+        probabilities = [votes[index] / self.num_trees for index in range(len(self.labels))]
+        return F.map_from_arrays(F.lit(self.labels), F.array(probabilities))
 
     def winner(self, votes: Column) -> Column:
         """The label with most ``votes``; of equals, that with the lowest class index."""
-        return F.get(F.lit(self.labels), first_max_index(self._known(votes)))
+        return F.get(F.lit(self.labels), first_max_index(F.slice(votes, 1, len(self.labels))))
 
     def knows(self, label: str) -> Column:
         """Whether the value of column ``label`` is one that the model can predict."""
         return F.col(label).cast("string").isin(self.labels)
-
-    def _known(self, votes: Column) -> Column:
-        return F.slice(votes, 1, len(self.labels))

@@ -7,23 +7,25 @@ They do not grow with the songs.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versewood.functions.distribution import top
 from versewood.functions.text import is_present
-from versewood.functions.vectors import buckets_of, first_max_index
+from versewood.functions.vectors import first_max_index
 from versewood.model.classifier import Classifier
-from versewood.model.stages import TERM_COUNTS, TERMS
-from versewood.model.trees import leaf_paths, paths
+from versewood.model.stages import TERM_COUNTS, TERMS, apply_stages
+from versewood.model.trees import MAX_NODES, leaf_paths, paths
 from versewood.operators.answers import KEY
 from versewood.operators.evaluation import is_correct
 from versewood.operators.features import with_bucket
 from versewood.operators.profiles import RANK_DECIMALS
 from versewood.settings import LABEL, TEXT, Settings
-from versewood.sources.small import small_table
+from versewood.sources.small import collect_at_most, small_table
 
 # A bucket that moves the probability by no more than this is not given as a reason.
 MIN_CONTRIBUTION = 1e-6
@@ -69,6 +71,12 @@ def vote_table(model: Classifier, rows: DataFrame, key: str, text: str = TEXT) -
     )
 
 
+def tested_buckets(nodes: DataFrame) -> list[int]:
+    """The buckets that a model's rows of ``model_nodes`` test."""
+    tests = nodes.where(F.col("left_no") >= 0).select("split_bucket")
+    return sorted({bucket for (bucket,) in collect_at_most(tests, MAX_NODES, "nodes")})
+
+
 def bucket_importance(nodes: DataFrame) -> DataFrame:
     """Per bucket that a model's rows of ``model_nodes`` test, its splits and its importance.
 
@@ -95,61 +103,76 @@ def explain(
     Each step down a tree changes the genre's share, and the bucket that was tested is credited
     with the change. ``key`` must be unique; all shuffles are by it, so repeated texts cause no skew.
     """
-    texts = requests.where(is_present(text)).select(key, text)
+    per_term = (
+        _credits(model, requests.where(is_present(text)).select(key, text), key, text)
+        .repartition(key)
+        .groupBy(key, "top_class", "bucket", "term")
+        .agg((F.sum("credit") / model.num_trees).alias("contribution"))
+        .where(F.col("contribution") > MIN_CONTRIBUTION)
+    )
+    # The terms of one bucket all have the bucket's whole contribution.
+    per_bucket = per_term.groupBy(key, "top_class", "bucket").agg(
+        F.max("contribution").alias("contribution"),
+        F.array_join(F.sort_array(F.collect_list("term")), ", ").alias("terms"),
+    )
     largest_first = Window.partitionBy(key).orderBy(
         F.round("contribution", RANK_DECIMALS).desc(), "bucket"
     )
+    genre = F.lit(model.labels)[F.col("top_class")]
     return (
-        _contributions(model, texts, key, text)
-        .where(F.col("contribution") > MIN_CONTRIBUTION)
-        .join(_terms_by_bucket(model, texts, key, text), [key, "bucket"])
-        .withColumn("reason_rank", F.row_number().over(largest_first))
+        per_bucket.withColumn("reason_rank", F.row_number().over(largest_first))
         .where(F.col("reason_rank") <= how_many)
-        .select(key, "reason_rank", "genre", "bucket", "contribution", "terms")
+        .select(key, "reason_rank", genre.alias("genre"), "bucket", "contribution", "terms")
     )
 
 
-def _path_steps(spark: SparkSession, model: Classifier) -> DataFrame:
-    """Per leaf and step on the way to it: the bucket tested and the change of each class's share."""
-    steps = [
-        (tree_no, leaf_no, parent.split_bucket, [b - a for a, b in zip(parent.shares, child.shares)])
-        for tree_no, tree in enumerate(model.trees(spark))
-        for leaf_no, path in enumerate(leaf_paths(tree))
-        for parent, child in zip(path, path[1:])
-    ]
-    table = small_table(spark, steps, "tree_no int, leaf_no int, bucket int, changes array<double>")
-    return F.broadcast(table) if len(steps) * len(model.labels) <= MAX_BROADCAST_NUMBERS else table
-
-
-def _contributions(model: Classifier, texts: DataFrame, key: str, text: str) -> DataFrame:
-    labels = F.lit(model.labels)
-    top_class = F.array_position(labels, top(F.col("distribution"))["label"]).cast("int") - 1
-    credit = F.col("changes")[F.col("top_class")]
-    return (
-        model.score(texts, text)
-        .select(key, "leaves", top_class.alias("top_class"), buckets_of(TERM_COUNTS).alias("held"))
-        .select(key, "top_class", "held", F.posexplode_outer("leaves").alias("tree_no", "leaf_no"))
-        .join(_path_steps(texts.sparkSession, model), ["tree_no", "leaf_no"])
-        .where(F.array_contains("held", F.col("bucket")))
-        .groupBy(key, "bucket")
-        .agg(
-            labels[F.max("top_class")].alias("genre"),
-            (F.sum(credit) / model.num_trees).alias("contribution"),
-        )
+def _credits(model: Classifier, texts: DataFrame, key: str, text: str) -> DataFrame:
+    """A row for each distinct term of a text and each step taken at a test of that term's bucket."""
+    top_class = F.array_position(F.lit(model.labels), top(F.col("distribution"))["label"]) - 1
+    counted = apply_stages(
+        model.with_terms(texts, text), [model.term_hasher], F.col(TERMS), TERM_COUNTS
     )
-
-
-def _terms_by_bucket(model: Classifier, texts: DataFrame, key: str, text: str) -> DataFrame:
-    terms = model.with_terms(texts, text).select(
-        key, F.explode_outer(F.array_distinct(TERMS)).alias("term")
+    terms = (
+        model.score_counts(counted)
+        .select(key, TERMS, "leaves", top_class.cast("int").alias("top_class"))
+        .withColumn("term", F.explode_outer(F.array_distinct(TERMS)))
     )
+    leaf_reached = F.col("leaves")[F.col("tree_no")]
+    # Under an inner join the optimizer would hash every term twice, once only to filter out nulls.
     return (
         with_bucket(terms, Settings(num_buckets=model.term_hasher.getNumFeatures()))
-        .groupBy(key, "bucket")
-        .agg(F.array_join(F.sort_array(F.collect_list("term")), ", ").alias("terms"))
+        .join(_steps_by_bucket(texts.sparkSession, model), "bucket", "left")
+        .select(key, "top_class", "bucket", "term", "leaves", F.inline_outer("steps"))
+        .where(leaf_reached.between(F.col("first_leaf"), F.col("last_leaf")))
+        .select(key, "top_class", "bucket", "term", F.get("changes", "top_class").alias("credit"))
     )
 
 
+def _steps_by_bucket(spark: SparkSession, model: Classifier) -> DataFrame:
+    """Per tested bucket, the steps from its nodes to their children, and how the shares change.
+
+    Leaves are numbered from left to right, so a text took a step if it ended in a range of leaves.
+    """
+    steps = defaultdict(list)
+    for tree_no, tree in enumerate(model.trees(spark)):
+        leaves_below = defaultdict(list)
+        for leaf_no, path in enumerate(leaf_paths(tree)):
+            for parent, child in pairwise(path):
+                leaves_below[parent.node_no, child.node_no].append(leaf_no)
+        for (parent_no, child_no), leaves in leaves_below.items():
+            parent, child = tree[parent_no], tree[child_no]
+            changes = [after - before for before, after in zip(parent.shares, child.shares)]
+            steps[parent.split_bucket].append((tree_no, leaves[0], leaves[-1], changes))
+    table = small_table(
+        spark,
+        steps.items(),
+        "bucket int, "
+        "steps array<struct<tree_no int, first_leaf int, last_leaf int, changes array<double>>>",
+    )
+    numbers = sum(map(len, steps.values())) * len(model.labels)
+    return F.broadcast(table) if numbers <= MAX_BROADCAST_NUMBERS else table
+
+
 def accuracy_by_tree_count(
     model: Classifier,
     songs: DataFrame,
@@ -169,9 +192,13 @@ def accuracy_by_tree_count(
         F.transform("leaves", lambda leaf_no, tree_no: shares[tree_no][leaf_no]).alias("shares"),
         F.array_repeat(F.lit(0.0), len(model.labels)).alias("votes"),
     )
+
+    def add(votes: Column, more: Column) -> Column:
+        return F.array([votes[index] + more[index] for index in range(len(model.labels))])
+
     stops = sorted({*tree_counts, model.num_trees})
     for done, count in zip([0, *stops], stops):
-        votes = F.aggregate(F.slice("shares", done + 1, count - done), "votes", _add_arrays)
+        votes = F.aggregate(F.slice("shares", done + 1, count - done), "votes", add)
         tallied = tallied.withColumn("votes", votes).withColumn(
             f"by_{count}", model.winner(F.col("votes"))
         )
@@ -196,7 +223,3 @@ def _leaf_shares(spark: SparkSession, model: Classifier) -> Column:
     known = len(model.labels)
     shares = [[path[-1].shares[:known] for path in leaf_paths(t)] for t in model.trees(spark)]
     return F.from_json(F.lit(json.dumps(shares)), "array<array<array<double>>>")
-
-
-def _add_arrays(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a + b)

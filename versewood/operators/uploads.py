@@ -166,8 +166,11 @@ def infer_column_types(intake: DataFrame) -> DataFrame:
         )
 
     return (
-        intake.where(F.col("outcome") == ACCEPTED)
-        .groupBy("upload_id")
-        .agg(F.array(*map(profile, CORPUS_COLUMNS)).alias("profiles"))
+        intake.groupBy("upload_id")
+        .agg(
+            F.bool_or(F.col("outcome") == ACCEPTED).alias("accepted"),
+            F.array(*map(profile, CORPUS_COLUMNS)).alias("profiles"),
+        )
+        .where("accepted")
         .select("upload_id", F.inline_outer("profiles"))
     )

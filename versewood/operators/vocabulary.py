@@ -7,6 +7,7 @@ the corpus costs one row per task, like any other.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from versewood.functions.vectors import buckets_of
 from versewood.model.stages import TERM_COUNTS, TERMS, TOKENS, term_hasher
 from versewood.operators.features import inverse_document_frequency, with_bucket, with_terms
 from versewood.settings import DEFAULTS, LABEL, TEXT, Settings
+from versewood.sources.small import small_table
 
 # Sketches of 2^14 hashes are exact up to that many terms, then have a standard error of 0.8%.
 _LOG2_SKETCH_ENTRIES = 14
@@ -53,24 +55,32 @@ def bucket_collisions(rows: DataFrame, text: str = TEXT, settings: Settings = DE
     )
 
 
-def bucket_usage(rows: DataFrame, text: str = TEXT, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per bucket in use, its commonest term and the number of ``songs`` with any term in it.
+def bucket_usage(
+    rows: DataFrame, buckets: Sequence[int], text: str = TEXT, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For those of ``buckets`` that are in use, the commonest term and the ``songs`` that have any.
 
-    A text's terms and its buckets are unnested side by side and counted as two grouping sets, so
-    the texts are tokenized only once.
+    Each text lists its terms and then its wanted buckets. One aggregation counts both kinds of
+    item, so the texts are tokenized only once.
     """
     counted = term_hasher(settings).transform(with_terms(rows.select(text), text, settings))
-    side_by_side = F.arrays_zip(TERMS, buckets_of(TERM_COUNTS))
+    wanted = F.filter(buckets_of(TERM_COUNTS), lambda bucket: bucket.isin(buckets))
+    items = F.posexplode_outer(F.concat(TERMS, wanted.cast("array<string>"))).alias("pos", "item")
+    is_term, item = F.col("is_term"), F.col("item")
     counts = (
-        counted.select(F.inline_outer(side_by_side).alias("term", "song_bucket"))
-        .groupingSets([["term"], ["song_bucket"]], "term", "song_bucket")
+        counted.select(TERMS, TERM_COUNTS, F.size(TERMS).alias("n_terms"))
+        .select("n_terms", items)
+        .dropna()
+        .groupBy((F.col("pos") < F.col("n_terms")).alias("is_term"), item)
         .agg(F.count("*").alias("occurrences"))
+        .withColumn("term", F.when(is_term, item))
     )
-    songs = F.max(F.when(F.col("song_bucket").isNotNull(), F.col("occurrences")))
+    songs = F.max(F.when(~is_term, F.col("occurrences")))
     return (
-        with_bucket(counts.dropna(how="all", subset=["term", "song_bucket"]), settings)
-        .groupBy(F.coalesce("bucket", "song_bucket").alias("bucket"))
+        with_bucket(counts, settings)
+        .groupBy(F.when(is_term, F.col("bucket")).otherwise(item.try_cast("int")).alias("bucket"))
         .agg(_commonest_term().alias("top_term"), songs.alias("songs"))
+        .dropna(subset="songs")
     )
 
 
@@ -83,25 +93,18 @@ def top_terms_by_label(
 ) -> DataFrame:
     """The terms with the largest total TF-IDF weight in each label; terms are not hashed here.
 
-    Each song lists its distinct terms ahead of all its terms. One aggregation then yields both
-    songs and occurrences per term, and no song identifier has to be shuffled.
+    With a song's terms in order, a term that differs from the next is the last of its kind. One
+    aggregation thus counts both occurrences and songs, and no song identifier is shuffled.
     """
-    once_per_song = F.col("pos") < F.col("distinct_count")
+    with_next = F.arrays_zip(TERMS, F.slice(TERMS, 2, F.size(TERMS)))
+    last_in_song = ~F.col("term").eqNullSafe(F.col("next_term"))
     counts = (
         with_terms(songs.select(label, text), text, settings)
-        .withColumn("distinct_terms", F.array_distinct(TERMS))
-        .withColumn("distinct_count", F.size("distinct_terms"))
-        .select(
-            label,
-            "distinct_count",
-            F.posexplode_outer(F.concat("distinct_terms", TERMS)).alias("pos", "term"),
-        )
+        .withColumn(TERMS, F.sort_array(TERMS))
+        .select(label, F.inline_outer(with_next).alias("term", "next_term"))
         .dropna(subset="term")
         .groupBy(label, "term")
-        .agg(
-            F.count_if(once_per_song).alias("songs"),
-            F.count_if(~once_per_song).alias("occurrences"),
-        )
+        .agg(F.count("*").alias("occurrences"), F.count_if(last_in_song).alias("songs"))
     )
     doc_freq = F.sum("songs").over(Window.partitionBy("term"))
     idf = inverse_document_frequency(songs.agg(F.count("*")).scalar(), doc_freq)

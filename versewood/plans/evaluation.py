@@ -63,6 +63,7 @@ def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets that the shipped forest tests, their importance and the word behind each."""
-    importance = inspection.bucket_importance(ModelTables.read(spark, data_dir).nodes(CURRENT))
-    usage = vocabulary.bucket_usage(inputs.corpus(spark, data_dir, spread=True))
-    return importance.join(usage, "bucket", "left").fillna({"songs": 0})
+    nodes = ModelTables.read(spark, data_dir).nodes(CURRENT)
+    corpus = inputs.corpus(spark, data_dir, spread=True)
+    usage = vocabulary.bucket_usage(corpus, inspection.tested_buckets(nodes))
+    return inspection.bucket_importance(nodes).join(usage, "bucket", "left").fillna({"songs": 0})
