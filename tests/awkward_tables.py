@@ -1,4 +1,4 @@
-"""Small tables of edge cases. All songs, files and replies, damaged or not, are made up for tests."""
+"""Small tables of edge cases. All songs, files and replies, damaged or not, are made up."""
 
 from __future__ import annotations
 
@@ -118,7 +118,8 @@ def _rows() -> dict[str, list[tuple]]:
 def write(folder: Path, models_from: str, empty: bool = False) -> str:
     """Write the tables into ``folder``, with the model tables of another folder."""
     for name, rows in _rows().items():
-        pq.write_table(arrow_table([] if empty else rows, SCHEMAS[name]), folder / f"{name}.parquet")
+        table = arrow_table([] if empty else rows, SCHEMAS[name])
+        pq.write_table(table, folder / f"{name}.parquet")
     for name in ("saved_models", "model_nodes"):
         pq.write_table(pq.read_table(f"{models_from}/{name}.parquet"), folder / f"{name}.parquet")
     return str(folder)

@@ -18,9 +18,11 @@ def test_from_csv_sources_to_answers(spark, tmp_path, capsys):
 
     assert main(["classify", *model, WORDS["pop"], ""]) == 0
     printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-    assert [(r["genre"], r["error"]) for r in printed] == [("pop", None), (None, "No lyrics provided")]
+    assert [result["genre"] for result in printed] == ["pop", None]
+    assert [result["error"] for result in printed] == [None, "No lyrics provided"]
 
-    requests = small_table(spark, [(1, WORDS["rock"]), (2, None)], "request_id bigint, lyrics string")
+    rows = [(1, WORDS["rock"]), (2, None)]
+    requests = small_table(spark, rows, "request_id bigint, lyrics string")
     requests.write.parquet(f"{tmp_path}/table")
     requests.write.json(f"{tmp_path}/inbox")
     for command, folder in (("classify-table", "table"), ("serve", "inbox")):

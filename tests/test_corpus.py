@@ -28,9 +28,10 @@ def test_sources_are_matched_by_name_and_disagreeing_types_become_strings(spark)
 
 def test_the_built_corpus_has_every_row_and_replaces_the_earlier_one(spark, tmp_path, caplog):
     backwards = [(*row[::-1], "extra") for row in (SONG, OTHER)]
+    header = [*CORPUS_COLUMNS[::-1], "notes"]
     sources = {
         "large": write_csv_file(tmp_path / "large.csv", [SONG, BLANK]),
-        "small": write_csv_file(tmp_path / "small.csv", backwards, [*CORPUS_COLUMNS[::-1], "notes"]),
+        "small": write_csv_file(tmp_path / "small.csv", backwards, header),
     }
     build_corpus(spark, {"large": sources["large"]}, f"{tmp_path}/corpus")
     with caplog.at_level(logging.INFO, "versewood"):
@@ -64,7 +65,8 @@ def test_converting_twice_keeps_genres_that_look_like_paths_or_numbers(spark, tm
 
 def test_the_strict_check_stops_with_the_counts(spark, awkward_dir):
     corpus.require_ready({"clean": toy_songs.songs(spark, [SONG])})
-    with pytest.raises(TrainingDataError, match="missing_genre=1, missing_lyrics=2, unusable_rows=2"):
+    counts = "missing_genre=1, missing_lyrics=2, unusable_rows=2"
+    with pytest.raises(TrainingDataError, match=counts):
         corpus.require_ready({"dirty": toy_songs.songs(spark, [SONG, OTHER, BLANK])})
     with pytest.raises(TrainingDataError, match="source=catalog_songs"):
         training_readiness(spark, awkward_dir, strict=True)

@@ -36,7 +36,8 @@ def test_files_from_another_writer_are_read_whole(spark, tmp_path, line_end):
 def test_types_are_inferred_only_on_request(spark, tmp_path):
     path = write_csv_file(tmp_path / "songs.csv", [("A", "T", "1999", "pop", "la")])
     assert dict(csv_files.read_corpus(spark, path).dtypes)["release_date"] == "string"
-    assert dict(csv_files.read_corpus(spark, path, infer_types=True).dtypes)["release_date"] == "int"
+    inferred = csv_files.read_corpus(spark, path, infer_types=True)
+    assert dict(inferred.dtypes)["release_date"] == "int"
 
 
 def test_a_file_with_another_column_order_fails_instead_of_swapping_values(spark, tmp_path):

@@ -20,10 +20,8 @@ def test_ties_go_to_the_first_label_and_all_zeros_have_no_top(spark):
     rows = small_table(spark, [case[:1] for case in cases], "probabilities array<double>")
     named = F.map_from_arrays(F.lit(["rock", "pop", "jazz"]), "probabilities")
     top = distribution.top(named)
-    shown = rows.select(
-        "*", distribution.caption(top["label"], top["probability"]), distribution.ranking_text(named)
-    )
-    assert_rows(shown, cases)
+    caption = distribution.caption(top["label"], top["probability"])
+    assert_rows(rows.select("*", caption, distribution.ranking_text(named)), cases)
 
 
 def test_every_half_is_rounded_up(spark):

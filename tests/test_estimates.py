@@ -23,14 +23,16 @@ def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
 def long_tail(spark):
     """300,000 terms that occur once, beside 'often' (0.25% of all terms) and 'seldom' (0.08%)."""
     n = F.col("id")
-    words = [F.concat(F.lit("w"), n), F.when(n % 400 == 0, "often"), F.when(n % 1250 == 0, "seldom")]
+    repeated = F.when(n % 400 == 0, "often"), F.when(n % 1250 == 0, "seldom")
+    lyrics = F.concat_ws(" ", F.concat(F.lit("w"), n), *repeated)
     genre = F.when(n % 3 == 0, "pop").otherwise("rock")
-    return spark.range(300_000).select(genre.alias("genre"), F.concat_ws(" ", *words).alias("lyrics"))
+    return spark.range(300_000).select(genre.alias("genre"), lyrics.alias("lyrics"))
 
 
 def test_a_vocabulary_beyond_the_sketch_is_close_and_ignores_repeats(long_tail):
     def estimate(songs):
-        return dict(vocabulary.estimate_vocabulary(songs).select("genre", "distinct_terms").collect())
+        rows = vocabulary.estimate_vocabulary(songs).collect()
+        return {row.genre: row.distinct_terms for row in rows}
 
     once = estimate(long_tail)
     assert once == pytest.approx({"pop": 100_000, "rock": 200_000, None: 300_000}, rel=0.03)

@@ -12,6 +12,7 @@ from versewood.plans import (
     evaluation_sql,
     features,
     features_sql,
+    inputs,
     scoring,
     scoring_sql,
     streams,
@@ -72,6 +73,12 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def model_imported_once(monkeypatch, shipped):
+    """All three data folders hold the same saved models."""
+    monkeypatch.setattr(inputs, "shipped_model", lambda _spark, _data_dir: shipped)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])

@@ -74,7 +74,8 @@ def test_the_dictionary_orders_labels_as_mllib_does(spark):
     dictionary = labels.with_balancing_weight(labels.label_dictionary(rows))
     expected = [("pop", 2, 0, 0.75), ("rock", 2, 1, 0.75), ("Pop", 1, 2, 1.5), ("jazz", 1, 3, 1.5)]
     assert_rows(dictionary, expected)
-    assert StringIndexer(inputCol="genre", outputCol="i").fit(rows).labels == [e[0] for e in expected]
+    indexer = StringIndexer(inputCol="genre", outputCol="index").fit(rows)
+    assert indexer.labels == [genre for genre, *_ in expected]
 
 
 @pytest.mark.parametrize("max_bytes, join", [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])

@@ -99,7 +99,7 @@ def test_an_interrupted_upsert_is_finished_by_running_it_again(spark, toy_model,
     early, late = requests.where("request_id < 2"), requests.where("request_id > 0")
     before = sorted(classification.upsert_answers(shipped, "old", early, path).collect())
 
-    failing = F.when(F.col("request_id") < 2, F.col("request_id")).otherwise(F.raise_error(F.lit("!")))
+    failing = F.expr("if(request_id < 2, request_id, raise_error('made-up failure'))")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         interrupted = late.repartition(2).withColumn("request_id", failing)
         classification.upsert_answers(toy_model, "new", interrupted, path)

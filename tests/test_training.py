@@ -28,7 +28,7 @@ def test_the_model_does_not_depend_on_order_or_partitioning(spark, toy_model):
 
 def test_many_copies_of_one_row_are_all_kept_and_spread_evenly(spark):
     rows = [("hit",)] * 8003 + [("twice",)] * 2 + [(f"song {n}",) for n in range(100)]
-    arranged = arrange_by_content(small_table(spark, rows, "lyrics string"), 8)
+    arranged = arrange_by_content(small_table(spark, rows, "lyrics string"), 8, first_by="lyrics")
     assert_rows(arranged, rows)
     hits = arranged.withColumn("task", F.spark_partition_id()).where("lyrics = 'hit'")
     assert sorted(n for _, n in hits.groupBy("task").count().collect()) == [1000] * 5 + [1001] * 3

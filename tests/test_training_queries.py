@@ -37,7 +37,8 @@ def test_the_training_report_adds_up(spark, sample_dir):
     (report,) = training.train_evaluate_save(spark, sample_dir).collect()
     ((usable,),) = sql_rows(sample_dir, f"WITH {SONGS} SELECT count(*) FROM songs")
     assert report[:2] == sql_rows(sample_dir, corpus_sql.CORPUS_SUMMARY)[0][:2]
-    assert report.train_rows + report.test_rows == usable == report.corpus_rows - report.unusable_rows
+    assert report.train_rows + report.test_rows == usable
+    assert report.corpus_rows - report.unusable_rows == usable
     assert abs(report.test_rows - 0.2 * usable) <= 5 * (0.16 * usable) ** 0.5
     assert report.accuracy >= 0.5
 
@@ -101,7 +102,8 @@ def test_folds_are_made_of_whole_artists(spark, sample_dir):
 
 
 def _assert_best_is_chosen(data_dir: str, rows: list) -> None:
-    assert {(row.train_rows, row.test_rows) for row in rows} == set(sql_rows(data_dir, CATALOG_SIDES))
+    (sizes,) = sql_rows(data_dir, CATALOG_SIDES)
+    assert all((row.train_rows, row.test_rows) == sizes for row in rows)
     (chosen,) = [row for row in rows if row.chosen]
     assert chosen.accuracy == max(row.accuracy for row in rows) >= 0.55
 

@@ -11,6 +11,7 @@ from versewood.settings import CORPUS_COLUMNS
 from versewood.sources.small import small_table
 
 HEADER = ",".join(CORPUS_COLUMNS)
+_CHARACTERS = 'ab ,"\n\\é🎸'
 
 
 def delivered(spark, texts):
@@ -31,7 +32,7 @@ def _random_file(draw: random.Random) -> tuple[str, list[tuple]]:
     songs = []
     for record_no in range(1, draw.randrange(12)):
         size = len(header) + draw.choice([0, 0, 0, -1, -4, 1])
-        fields = ["".join(draw.choices('ab ,"\n\\é🎸', k=draw.randrange(5))) for _ in range(size)]
+        fields = ["".join(draw.choices(_CHARACTERS, k=draw.randrange(5))) for _ in range(size)]
         writer.writerows([fields] + [[]] * draw.randrange(2))
         if size <= len(header):
             padded = fields + [""] * len(header)

@@ -1,4 +1,4 @@
-"""A made-up corpus whose genres are told apart by a few words, and a forest that fits in a blink."""
+"""A made-up corpus whose genres are told apart by a few words, and a quick forest for it."""
 
 from __future__ import annotations
 

@@ -1,4 +1,6 @@
-"""Reading sparse MLlib vectors without expanding them to their full width."""
+"""Arrays, and sparse MLlib vectors read without expanding them to their full width."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ def entries_of(vector: str) -> Column:
     return F.arrays_zip(buckets_of(vector).alias("bucket"), values.alias("value"))
 
 
+def array_constant(values: list, array_type: str) -> Column:
+    """A long or nested list as one constant. ``F.lit`` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)
+
+
 def first_max_index(values: Column) -> Column:
     """The lowest position, from 0, at which an array has its maximum."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

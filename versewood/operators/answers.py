@@ -107,7 +107,8 @@ def answer_with_named_model(
         is_own = (name == model_name) & is_present(text)
         own_texts = routed.withColumn("_own", F.when(is_own, F.col(text)))
         found = F.when(is_own, F.col("_own")).otherwise(F.col("distribution"))
-        routed = model.with_distribution(own_texts, "_own", "_own").withColumn("distribution", found)
+        scored = model.with_distribution(own_texts, text="_own", output="_own")
+        routed = scored.withColumn("distribution", found)
     error = F.coalesce(request_error(text), F.when(~name.isin(list(models)), MODEL_NOT_LOADED))
     return routed.drop("_own").withColumn("error", error)
 

@@ -162,7 +162,7 @@ def best(outcomes: Sequence[Outcome]) -> Outcome:
     """The most accurate outcome. Ties go to fewer trees, then fewer buckets, then less depth."""
 
     def order(outcome: Outcome) -> tuple:
-        settings = outcome.settings
-        return -(outcome.accuracy or 0), settings.num_trees, settings.num_buckets, settings.max_depth
+        tried = outcome.settings
+        return -(outcome.accuracy or 0), tried.num_trees, tried.num_buckets, tried.max_depth
 
     return min(outcomes, key=order)

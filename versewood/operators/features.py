@@ -75,8 +75,9 @@ def idf_from_frequencies(frequencies: DataFrame, settings: Settings = DEFAULTS)
     """Turn document frequencies into ``(bucket, doc_freq, texts, idf)``, one row per bucket."""
     doc_freq, is_total = F.col("doc_freq"), F.col("bucket") == ALL_TEXTS
     idf = inverse_document_frequency(F.col("texts"), doc_freq)
+    texts = F.max(F.when(is_total, doc_freq)).over(Window.partitionBy())
     return (
-        frequencies.withColumn("texts", F.max(F.when(is_total, doc_freq)).over(Window.partitionBy()))
+        frequencies.withColumn("texts", texts)
         .where(~is_total)
         .withColumn("idf", F.when(doc_freq >= settings.min_doc_freq, idf).otherwise(0.0))
     )

@@ -6,7 +6,6 @@ They do not grow with the songs.
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from versewood.functions.distribution import top
 from versewood.functions.text import is_present
-from versewood.functions.vectors import first_max_index
+from versewood.functions.vectors import array_constant, first_max_index
 from versewood.model.classifier import Classifier
 from versewood.model.stages import TERM_COUNTS, TERMS, apply_stages
 from versewood.model.trees import MAX_NODES, leaf_paths, paths
@@ -71,10 +70,10 @@ def vote_table(model: Classifier, rows: DataFrame, key: str, text: str = TEXT) -
     )
 
 
-def tested_buckets(nodes: DataFrame) -> list[int]:
+def tested_buckets(nodes: DataFrame) -> set[int]:
     """The buckets that a model's rows of ``model_nodes`` test."""
     tests = nodes.where(F.col("left_no") >= 0).select("split_bucket")
-    return sorted({bucket for (bucket,) in collect_at_most(tests, MAX_NODES, "nodes")})
+    return {bucket for (bucket,) in collect_at_most(tests, MAX_NODES, "nodes in the forest")}
 
 
 def bucket_importance(nodes: DataFrame) -> DataFrame:
@@ -101,7 +100,7 @@ def explain(
     """Per request, the buckets of its words that pushed the forest most towards its top genre.
 
     Each step down a tree changes the genre's share, and the bucket that was tested is credited
-    with the change. ``key`` must be unique; all shuffles are by it, so repeated texts cause no skew.
+    with the change. The one shuffle is by the unique ``key``, so repeated texts cause no skew.
     """
     per_term = (
         _credits(model, requests.where(is_present(text)).select(key, text), key, text)
@@ -127,7 +126,7 @@ def explain(
 
 
 def _credits(model: Classifier, texts: DataFrame, key: str, text: str) -> DataFrame:
-    """A row for each distinct term of a text and each step taken at a test of that term's bucket."""
+    """A row for each distinct term of a text and each step taken at a test of its bucket."""
     top_class = F.array_position(F.lit(model.labels), top(F.col("distribution"))["label"]) - 1
     counted = apply_stages(
         model.with_terms(texts, text), [model.term_hasher], F.col(TERMS), TERM_COUNTS
@@ -138,13 +137,14 @@ def _credits(model: Classifier, texts: DataFrame, key: str, text: str) -> DataFr
         .withColumn("term", F.explode_outer(F.array_distinct(TERMS)))
     )
     leaf_reached = F.col("leaves")[F.col("tree_no")]
+    credit = F.col("changes")[F.col("top_class")]
     # Under an inner join the optimizer would hash every term twice, once only to filter out nulls.
     return (
         with_bucket(terms, Settings(num_buckets=model.term_hasher.getNumFeatures()))
         .join(_steps_by_bucket(texts.sparkSession, model), "bucket", "left")
         .select(key, "top_class", "bucket", "term", "leaves", F.inline_outer("steps"))
         .where(leaf_reached.between(F.col("first_leaf"), F.col("last_leaf")))
-        .select(key, "top_class", "bucket", "term", F.get("changes", "top_class").alias("credit"))
+        .select(key, "top_class", "bucket", "term", credit.alias("credit"))
     )
 
 
@@ -194,7 +194,7 @@ def accuracy_by_tree_count(
     )
 
     def add(votes: Column, more: Column) -> Column:
-        return F.array([votes[index] + more[index] for index in range(len(model.labels))])
+        return F.zip_with(votes, more, lambda so_far, share: so_far + share)
 
     stops = sorted({*tree_counts, model.num_trees})
     for done, count in zip([0, *stops], stops):
@@ -219,7 +219,7 @@ def accuracy_by_tree_count(
 
 
 def _leaf_shares(spark: SparkSession, model: Classifier) -> Column:
-    """Shares by tree, leaf and known class. As JSON they are one constant, not one per number."""
+    """Shares by tree, leaf and known class."""
     known = len(model.labels)
     shares = [[path[-1].shares[:known] for path in leaf_paths(t)] for t in model.trees(spark)]
-    return F.from_json(F.lit(json.dumps(shares)), "array<array<array<double>>>")
+    return array_constant(shares, "array<array<array<double>>>")

@@ -19,8 +19,8 @@ def _is_number(value: Column) -> Column:
     return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 
-def _members(body: Column) -> Column:
-    """The members of a JSON object with their JSON types kept; null for any other text.
+def _objects_with_sentinel(body: Column) -> Column:
+    """The members of the body, with their JSON types kept, and then those of a sentinel object.
 
     The parser stops after the first value and would overlook what follows it. Inside an array it
     has to read on, and must find the sentinel as the second and last element.
@@ -40,11 +40,12 @@ def parse_replies(log: DataFrame) -> DataFrame:
     message = F.try_element_at(members, F.lit(ERROR))
     is_result = F.forall(F.map_values(members), _is_number)
     is_error = F.schema_of_variant(message) == "STRING"
+    kind = F.when(is_result, RESULT).when(is_error, ERROR).otherwise(UNREADABLE)
     outcome = F.col("outcome")
     return (
-        log.withColumn("_padded", _members(F.col("body")))
+        log.withColumn("_padded", _objects_with_sentinel(F.col("body")))
         .withColumn("_members", F.when(is_whole, F.get(padded, 0)))
-        .withColumn("outcome", F.when(is_result, RESULT).when(is_error, ERROR).otherwise(UNREADABLE))
+        .withColumn("outcome", kind)
         .withColumns(
             {
                 "distribution": F.when(outcome == RESULT, members.cast("map<string, double>")),

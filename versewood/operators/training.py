@@ -71,7 +71,9 @@ def fit_counted(
 
     idf = stages.idf_estimator(settings).fit(examples)
     tasks = tasks_to_fit(sum(entry.train_rows for entry in entries), settings)
-    arranged = arrange_by_content(examples, _TASK_MULTIPLE * math.ceil(tasks / _TASK_MULTIPLE))
+    partitions = _TASK_MULTIPLE * math.ceil(tasks / _TASK_MULTIPLE)
+    # Rows of one label update the same counters, which then stay in the processor's cache.
+    arranged = arrange_by_content(examples, partitions, first_by="name")
     encoded = stages.label_indexer("name", labels).transform(idf.transform(arranged))
     if settings.balance_labels:
         weights = F.lit([entry.weight for entry in entries])
@@ -88,13 +90,13 @@ def tasks_to_fit(train_rows: int, settings: Settings) -> int:
     return max(1, math.ceil(size / _BYTES_PER_TASK))
 
 
-def arrange_by_content(rows: DataFrame, partitions: int) -> DataFrame:
+def arrange_by_content(rows: DataFrame, partitions: int, first_by: str) -> DataFrame:
     """The same rows, with the partition and the place of each decided by content alone.
 
     MLlib draws its bootstrap samples by partition and position. A layout that depends on nothing
     but the rows makes a fit repeatable, and lets a lost partition be rebuilt exactly as it was.
     Hashing alone would send all copies of a row to one task, so copies are counted first and then
-    dealt out over as many partitions as they can fill.
+    dealt out over as many partitions as they can fill. Each partition is ordered by ``first_by``.
     """
     copies, place, pile = F.col("_copies"), F.col("_place"), F.col("_pile")
     piles = F.least(copies, F.lit(partitions))
@@ -105,7 +107,7 @@ def arrange_by_content(rows: DataFrame, partitions: int) -> DataFrame:
         .withColumn("_place", F.xxhash64(*rows.columns))
         .withColumn("_pile", F.explode(F.sequence(F.lit(0), piles - 1)))
         .repartitionById(partitions, F.pmod(place % partitions + pile, partitions).cast("int"))
-        .sortWithinPartitions(place)
+        .sortWithinPartitions(first_by, place)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), pile_size)))
         .select(rows.columns)
     )

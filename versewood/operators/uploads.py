@@ -61,7 +61,8 @@ def take_in(uploads: DataFrame) -> DataFrame:
     """
     record_no, accepted = F.col("record_no"), F.col("file_outcome") == ACCEPTED
     overlong = accepted & (record_no > 0) & (F.size("fields") > F.col("header_fields"))
-    section = F.when(record_no == 0, LEDGER).when(accepted & ~overlong, CORPUS).otherwise(QUARANTINE)
+    is_song = accepted & ~overlong
+    section = F.when(record_no == 0, LEDGER).when(is_song, CORPUS).otherwise(QUARANTINE)
 
     def value(index: int) -> Column:
         field = F.get("fields", F.col("positions")[index])

@@ -7,12 +7,12 @@ the corpus costs one row per task, like any other.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Set
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from versewood.functions.vectors import buckets_of
+from versewood.functions.vectors import array_constant, buckets_of
 from versewood.model.stages import TERM_COUNTS, TERMS, TOKENS, term_hasher
 from versewood.operators.features import inverse_document_frequency, with_bucket, with_terms
 from versewood.settings import DEFAULTS, LABEL, TEXT, Settings
@@ -34,7 +34,9 @@ def _commonest_term() -> Column:
     return F.min_by("term", F.when(F.col("term").isNotNull(), order))
 
 
-def bucket_collisions(rows: DataFrame, text: str = TEXT, settings: Settings = DEFAULTS) -> DataFrame:
+def bucket_collisions(
+    rows: DataFrame, text: str = TEXT, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per bucket in use, how many terms share it, and the commonest of them with its share."""
     vocabulary = (
         with_terms(rows, text, settings)
@@ -56,7 +58,7 @@ def bucket_collisions(rows: DataFrame, text: str = TEXT, settings: Settings = DE
 
 
 def bucket_usage(
-    rows: DataFrame, buckets: Sequence[int], text: str = TEXT, settings: Settings = DEFAULTS
+    rows: DataFrame, buckets: Set[int], text: str = TEXT, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For those of ``buckets`` that are in use, the commonest term and the ``songs`` that have any.
 
@@ -64,12 +66,14 @@ def bucket_usage(
     item, so the texts are tokenized only once.
     """
     counted = term_hasher(settings).transform(with_terms(rows.select(text), text, settings))
-    wanted = F.filter(buckets_of(TERM_COUNTS), lambda bucket: bucket.isin(buckets))
-    items = F.posexplode_outer(F.concat(TERMS, wanted.cast("array<string>"))).alias("pos", "item")
+    flags = [bucket in buckets for bucket in range(settings.num_buckets)]
+    is_wanted = array_constant(flags, "array<boolean>")
+    wanted = F.filter(buckets_of(TERM_COUNTS), lambda bucket: is_wanted[bucket])
+    items = F.concat(TERMS, wanted.cast("array<string>"))
     is_term, item = F.col("is_term"), F.col("item")
     counts = (
-        counted.select(TERMS, TERM_COUNTS, F.size(TERMS).alias("n_terms"))
-        .select("n_terms", items)
+        counted.select(items.alias("items"), F.size(TERMS).alias("n_terms"))
+        .select("n_terms", F.posexplode_outer("items").alias("pos", "item"))
         .dropna()
         .groupBy((F.col("pos") < F.col("n_terms")).alias("is_term"), item)
         .agg(F.count("*").alias("occurrences"))

@@ -48,7 +48,8 @@ WITH texts AS (
 {TERM_COUNTS}
 SELECT id AS song_id, bucket, side,
        term_count * ln(((SELECT count(*) FROM texts WHERE side = 'train') + 1)
-                       / (count(*) FILTER (side = 'train') OVER (PARTITION BY bucket) + 1)) AS weight
+                       / (count(*) FILTER (side = 'train') OVER (PARTITION BY bucket) + 1))
+           AS weight
 FROM texts JOIN term_counts USING (id)
 """
 
@@ -91,7 +92,8 @@ term_idf AS (
 weighted AS (
     SELECT genre, term, count(*) AS occurrences, count(*) * any_value(idf) AS weight
     FROM songs JOIN terms USING (id) JOIN term_idf USING (term) GROUP BY genre, term)
-SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY weight DESC, term)::INTEGER AS term_rank,
+SELECT genre,
+       row_number() OVER (PARTITION BY genre ORDER BY weight DESC, term)::INTEGER AS term_rank,
        term, occurrences, weight
 FROM weighted QUALIFY term_rank <= 20
 """

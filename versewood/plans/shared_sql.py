@@ -67,7 +67,8 @@ tokens AS (
     FROM (SELECT DISTINCT id, regexp_extract_all({lower("lyrics")}, '[a-z0-9_]+') AS words
           FROM texts)),
 terms AS MATERIALIZED (
-    SELECT id, pos AS token_pos, token AS term FROM tokens WHERE token NOT IN {tuple(STOP_WORDS)})"""
+    SELECT id, pos AS token_pos, token AS term FROM tokens
+    WHERE token NOT IN {tuple(STOP_WORDS)})"""
 
 
 def _times(value: str, factor: int) -> str:

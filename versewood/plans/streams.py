@@ -27,7 +27,8 @@ def train_then_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = stream_table(spark, data_dir, "lyric_requests", spread=True)
     sink = Sink.inside(f"{folder}/answers")
     sources = inputs.song_sources(spark, data_dir, spread=True)
-    serving.launch(sources, f"{folder}/corpus", f"{folder}/model", requests, sink).awaitTermination()
+    service = serving.launch(sources, f"{folder}/corpus", f"{folder}/model", requests, sink)
+    service.awaitTermination()
     return serving.read_answers(spark, sink.path).drop("answered_by")
 
 

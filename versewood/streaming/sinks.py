@@ -55,7 +55,7 @@ class Sink:
 def append_rows(
     stream: DataFrame, sink: Sink, file_format: str = "parquet", partition_by: str | None = None
 ) -> StreamingQuery:
-    """Append to a folder. Spark's file sink lists finished files, and its readers see only those."""
+    """Append to a folder. Spark's file sink lists finished files, and readers see only those."""
     return sink.writer(stream).start(sink.path, file_format, "append", partition_by)
 
 
