@@ -52,6 +52,9 @@ def test_a_source_that_is_absent_or_lacks_columns_is_named(spark, tmp_path):
         build_corpus(spark, {"export": good, "handmade": bad}, f"{tmp_path}/corpus")
     with pytest.raises(SourceError, match="'handmade' was not found"):
         build_corpus(spark, {"export": good, "handmade": f"{bad}.gone"}, f"{tmp_path}/corpus")
+    (tmp_path / "nothing").mkdir()
+    with pytest.raises(SourceError, match="'handmade' lacks required columns"):
+        build_corpus(spark, {"handmade": f"{tmp_path}/nothing"}, f"{tmp_path}/corpus")
     assert find_corpus(spark, f"{tmp_path}/corpus") is None
 
 

@@ -28,7 +28,7 @@ def test_a_very_long_text_survives(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_files_from_another_writer_are_read_whole(spark, tmp_path, line_end):
-    rows = [("NA", "0047", "1999", "pop", 'one\n"two", \\three '), ("B", "T", "x", "rock", "la")]
+    rows = [("NA", "0047", "1999", "pop", 'a\n"b",\r\n\\c '), ("B", "T", "x", "rock", "la")]
     path = write_csv_file(tmp_path / "songs.csv", rows, line_end=line_end)
     assert_rows(csv_files.read_corpus(spark, path), rows)
 
@@ -40,9 +40,17 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
     assert dict(inferred.dtypes)["release_date"] == "int"
 
 
-def test_a_file_with_another_column_order_fails_instead_of_swapping_values(spark, tmp_path):
-    write_csv_file(tmp_path / "one.csv", [("pop", "la")], header=["genre", "lyrics"])
-    write_csv_file(tmp_path / "two.csv", [("la", "pop")], header=["lyrics", "genre"])
+def test_unnamed_and_repeated_columns_do_not_hide_the_required_ones(spark, tmp_path):
+    header = [chr(0xFEFF) + "lyrics", "", "Genre", "genre", "genre"]
+    for name in ("one.csv", "two.csv"):
+        write_csv_file(tmp_path / name, [("la", "0", "other", "pop", "second")], header)
+    assert_rows(csv_files.read_csv(spark, str(tmp_path))["genre", "lyrics"], [("pop", "la")] * 2)
+
+
+@pytest.mark.parametrize("extra", ["id", ""])
+def test_a_file_with_another_column_order_fails_instead_of_swapping_values(spark, tmp_path, extra):
+    write_csv_file(tmp_path / "one.csv", [(1, "pop", "la")], header=[extra, "genre", "lyrics"])
+    write_csv_file(tmp_path / "two.csv", [(2, "la", "pop")], header=[extra, "lyrics", "genre"])
     with pytest.raises(Exception, match="header does not conform"):
         csv_files.read_csv(spark, str(tmp_path)).collect()
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tests import toy_songs
 from tests.comparison import assert_rows
 from tests.toy_songs import QUICK
-from versewood import fit
+from versewood import Classifier, fit
 from versewood.errors import TrainingDataError
+from versewood.model.stages import unfitted_pipeline
 from versewood.operators import experiments
 from versewood.operators.evaluation import accuracy
 from versewood.operators.training import arrange_by_content
@@ -36,10 +37,17 @@ def test_many_copies_of_one_row_are_all_kept_and_spread_evenly(spark):
 
 def test_odd_texts_and_a_single_label_can_be_trained_on(spark):
     rows = small_table(spark, [(" ", 5), ("夜", 5), ("the", 5)], "features string, label int")
-    model = fit(rows, "features", "label", QUICK)
+    model = fit(rows, "features", "label", replace(QUICK, num_trees=100))
+    assert model.num_votes < model.num_trees
     assert_rows(model.score(rows, "features").select("distribution"), [({"5": 1.0},)] * 3)
 
 
+def test_the_unfitted_pipeline_learns_the_same_weights_and_labels(spark, toy_model):
+    fitted = Classifier(unfitted_pipeline("lyrics", "genre", QUICK).fit(toy_songs.songs(spark)))
+    assert fitted.counts_like(toy_model)
+    assert (fitted.idf(), fitted.labels) == (toy_model.idf(), toy_model.labels)
+
+
 def test_training_refuses_no_rows_and_rows_without_a_label(spark):
     with pytest.raises(TrainingDataError, match="no rows"):
         fit(toy_songs.songs(spark, []), settings=QUICK)

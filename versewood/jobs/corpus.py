@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versewood.operators import uploads
-from versewood.operators.corpus import merge_sources
+from versewood.operators.corpus import column_profile, merge_sources, require_columns
 from versewood.settings import CORPUS_COLUMNS, LABEL
 from versewood.sources.csv_files import CORPUS_SCHEMA, read_corpus, read_source, write_corpus
 from versewood.sources.versions import VersionedTable
@@ -40,6 +41,18 @@ def build_corpus(spark: SparkSession, sources: Mapping[str, str], corpus_path: s
     return _report(read_corpus(spark, version.path, CORPUS_SCHEMA))
 
 
+def infer_source_types(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+    """Per CSV source and corpus column, its inferred type: where do the sources disagree?"""
+
+    def profile(name: str) -> DataFrame:
+        source = read_source(spark, name, sources[name], infer_types=True)
+        require_columns(name, source)
+        return column_profile(source.select(*CORPUS_COLUMNS)).withColumn("source", F.lit(name))
+
+    profiles = reduce(DataFrame.unionByName, map(profile, sources))
+    return profiles.select("source", "column_name", "column_type", "filled")
+
+
 def build_corpus_from_uploads(delivered: DataFrame, intake_path: str) -> BuiltCorpus:
     """Store the corpus, quarantine and ledger of the uploads, replacing any earlier ones."""
     spark = delivered.sparkSession

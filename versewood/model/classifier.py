@@ -15,6 +15,7 @@ from pyspark.ml.feature import (
     StringIndexerModel,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,9 @@ class Classifier:
         self.forest = self._stage(RandomForestClassificationModel)
         self.labels: list[str] = list(self._stage(StringIndexerModel).labels)
         self.num_trees: int = self.forest.getNumTrees
+        # A tree whose bootstrap sample was empty, as happens with very few rows, casts no vote.
+        no_terms = Vectors.sparse(self.forest.numFeatures, [], [])
+        self.num_votes: int = round(sum(self.forest.predictRaw(no_terms)))
         self._counting = [self.tokenizer, self.stop_word_remover, self.term_hasher]
         self._trees = trees
 
@@ -100,7 +104,7 @@ class Classifier:
         """Score rows that have ``term_counts``. Spark computes only the added columns in use.
 
         * ``votes``: per class, the unknown slot included, the sum of its leaf shares.
-        * ``distribution``: a map from label to probability, which is votes per tree.
+        * ``distribution``: a map from label to probability, which is its part of all votes.
         * ``predicted``: the label with most votes; of equals, that with the lowest index.
         * ``leaves``: per tree, the position from the left of the leaf that the text reaches.
         """
@@ -135,7 +139,7 @@ class Classifier:
 
     def _distribution(self, votes: Column) -> Column:
         # Spelt out, because `transform` would take the scoring out of whole-stage code generation.
-        probabilities = [votes[index] / self.num_trees for index in range(len(self.labels))]
+        probabilities = [votes[index] / self.num_votes for index in range(len(self.labels))]
         return F.map_from_arrays(F.lit(self.labels), F.array(probabilities))
 
     def winner(self, votes: Column) -> Column:

@@ -7,7 +7,9 @@ that nothing here uses. The JVM objects, and so the saved form, are the stock on
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.wrapper import JavaParams
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +32,15 @@ def read_forest(spark: SparkSession, folder: str) -> Forest:
     """Load a forest that lies in ``folder`` in MLlib's saved form."""
     reader = spark._jvm.org.apache.spark.ml.classification.RandomForestClassificationModel.read()
     return Forest(reader.session(spark._jsparkSession).load(folder))
+
+
+def read_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
+    """Like ``PipelineModel.load``, with a :class:`Forest` for the forest stage."""
+
+    def wrap(stage):
+        is_forest = stage.getClass().getSimpleName() == RandomForestClassificationModel.__name__
+        return Forest(stage) if is_forest else JavaParams._from_java(stage)
+
+    reader = spark._jvm.org.apache.spark.ml.PipelineModel.read()
+    loaded = reader.session(spark._jsparkSession).load(folder)
+    return PipelineModel([wrap(stage) for stage in loaded.stages()])._resetUid(loaded.uid())

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.feature import (
     IDF,
     ElementwiseProduct,
     HashingTF,
     RegexTokenizer,
     StopWordsRemover,
+    StringIndexer,
     StringIndexerModel,
 )
 from pyspark.ml.linalg import Vectors
@@ -93,6 +94,16 @@ def forest_estimator(settings: Settings) -> ForestEstimator:
     return forest.setWeightCol(ROW_WEIGHT) if settings.balance_labels else forest
 
 
+def unfitted_pipeline(text: str, label: str, settings: Settings) -> Pipeline:
+    """All stages as one estimator, for MLlib's own tools such as ``CrossValidator``.
+
+    Otherwise prefer ``operators.training.fit``: it tokenizes once and its result is repeatable.
+    """
+    indexer = StringIndexer(inputCol=label, outputCol=LABEL_INDEX, handleInvalid="keep")
+    learners = [idf_estimator(settings), indexer, forest_estimator(settings)]
+    return Pipeline(stages=[*counting_stages(text, settings), *learners])
+
+
 def apply_stages(
     rows: DataFrame, stages: Sequence[Transformer], source: Column, output: str
 ) -> DataFrame:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from versewood.errors import ModelLoadError
 from versewood.model.classifier import Classifier
+from versewood.model.forest import read_pipeline
 from versewood.sources import files
 from versewood.sources.versions import Version, VersionedOutput
 
-# What MLlib raises for a folder whose files are missing, empty or not those of a pipeline.
-_LOAD_FAILURES = (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError)
+# What is raised for a folder whose files are missing, empty or not those of a classifier.
+_LOAD_FAILURES = (PySparkException, Py4JJavaError, ValueError)
 
 
 def save_model(spark: SparkSession, model: Classifier, path: str) -> Version:
@@ -32,6 +32,6 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
     if not files.exists(spark, f"{folder}/metadata"):
         raise ModelLoadError(path, "no finished model was found")
     try:
-        return Classifier(PipelineModel.load(folder))
+        return Classifier(read_pipeline(spark, folder))
     except _LOAD_FAILURES as failure:
         raise ModelLoadError(path, str(failure).partition("\n")[0]) from failure

@@ -92,6 +92,19 @@ def contents_by_genre(corpus: DataFrame) -> DataFrame:
     )
 
 
+def column_profile(table: DataFrame) -> DataFrame:
+    """Per column, the type that it was read with and the number of its non-null values."""
+    profiles = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("column_type"),
+            F.count(name).alias("filled"),
+        )
+        for name, data_type in table.dtypes
+    )
+    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline_outer("profiles"))
+
+
 def is_usable(text: str = TEXT, label: str = LABEL) -> Column:
     """True for a row that has both a text and a label."""
     return is_present(label) & is_present(text)

@@ -143,13 +143,13 @@ def deepen(
     settings: Settings = DEFAULTS,
 ) -> list[Outcome]:
     """Try the depths in order, up to the first that adds less than ``min_gain`` of accuracy."""
-    outcomes: list[Outcome] = []
+    trials = [_holdout_trial(replace(settings, max_depth=depth)) for depth in depths]
     with cached_term_counts(_slotted(songs, text, label, text), text, settings) as counted:
-        for depth in depths:
-            trial = _holdout_trial(replace(settings, max_depth=depth))
-            outcomes += run_trials(counted, [trial], text, label)
-            if len(outcomes) > 1 and _gain(*outcomes[-2:]) < min_gain:
+        outcomes = run_trials(counted, trials[:2], text, label)
+        for trial in trials[2:]:
+            if _gain(*outcomes[-2:]) < min_gain:
                 break
+            outcomes += run_trials(counted, [trial], text, label)
     return outcomes
 
 

@@ -64,7 +64,7 @@ def vote_table(model: Classifier, rows: DataFrame, key: str, text: str = TEXT) -
             class_index,
             F.get(F.lit(model.labels), class_index).alias("genre"),
             "votes",
-            (F.col("votes") / model.num_trees).alias("probability"),
+            (F.col("votes") / model.num_votes).alias("probability"),
             (class_index == F.col("winner")).alias("predicted"),
         )
     )
@@ -106,7 +106,7 @@ def explain(
         _credits(model, requests.where(is_present(text)).select(key, text), key, text)
         .repartition(key)
         .groupBy(key, "top_class", "bucket", "term")
-        .agg((F.sum("credit") / model.num_trees).alias("contribution"))
+        .agg((F.sum("credit") / model.num_votes).alias("contribution"))
         .where(F.col("contribution") > MIN_CONTRIBUTION)
     )
     # The terms of one bucket all have the bucket's whole contribution.

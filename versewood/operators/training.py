@@ -28,6 +28,10 @@ _BYTES_PER_BUCKET = 4
 _BYTES_PER_TASK = 512 << 20
 _TASK_MULTIPLE = 8
 
+# Each level of the trees is a shuffle from every task to every task. Past this many, tasks grow
+# instead, and MLlib keeps their rows compressed on disk.
+_MAX_TASKS = 32_768
+
 
 @contextmanager
 def cached_term_counts(
@@ -71,7 +75,7 @@ def fit_counted(
 
     idf = stages.idf_estimator(settings).fit(examples)
     tasks = tasks_to_fit(sum(entry.train_rows for entry in entries), settings)
-    partitions = _TASK_MULTIPLE * math.ceil(tasks / _TASK_MULTIPLE)
+    partitions = min(_TASK_MULTIPLE * math.ceil(tasks / _TASK_MULTIPLE), _MAX_TASKS)
     # Rows of one label update the same counters, which then stay in the processor's cache.
     arranged = arrange_by_content(examples, partitions, first_by="name")
     encoded = stages.label_indexer("name", labels).transform(idf.transform(arranged))

@@ -7,7 +7,11 @@ string comes back as null.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from versewood.errors import SourceError
 from versewood.settings import CORPUS_COLUMNS
@@ -33,19 +37,57 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or a folder of them; as strings, unless types are given or inferred.
 
-    Spark assigns the fields of a folder's files by position. The header of each file is therefore
-    checked, and one that differs fails the read instead of silently swapping columns.
+    Spark assigns the fields of a folder's files by position. All files must therefore start with
+    the same header line; one that differs fails the read instead of silently swapping columns.
     """
+    first_lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    header_line = (first_lines.first() or [""])[0]
+    header = next(csv.reader([header_line]))
+    names = _distinct_names(header)
+    # Spark compares each header with the column names as it reads, unless those had to be changed.
+    if names != header:
+        _require_same_header(first_lines, header_line)
+    strings = StructType([StructField(name, StringType()) for name in names])
     return spark.read.csv(
-        path, schema, multiLine=True, enforceSchema=False, inferSchema=infer_types, **_DIALECT
+        path,
+        schema or (None if infer_types else strings),
+        multiLine=True,
+        lineSep="\r\n" if header_line.endswith("\r") else "\n",
+        enforceSchema=names != header,
+        inferSchema=infer_types,
+        **_DIALECT,
+    )
+
+
+def _distinct_names(header: list[str]) -> list[str]:
+    """Names that Spark can tell apart. Of those that differ only in case, the lower-case stays."""
+    names = [f"_c{position}" for position in range(len(header))]
+    taken = {""}
+    for position, name in sorted(enumerate(header), key=lambda field: not field[1].islower()):
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            names[position] = name
+    return names
+
+
+def _require_same_header(first_lines: DataFrame, header_line: str) -> None:
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    deviating = (
+        first_lines.select("_metadata.file_path", "value", line_no)
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line_no").alias("header"))
+        .where(F.col("header") != header_line)
+        .first()
     )
+    if deviating:
+        raise SourceError(f"CSV header does not conform to the others in {deviating.file_path}")
 
 
-def read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read one named source of songs as strings."""
+def read_source(spark: SparkSession, name: str, path: str, infer_types: bool = False) -> DataFrame:
+    """Read one named source of songs; as strings, unless types are to be inferred."""
     if not files.exists(spark, path):
         raise SourceError(f"Source {name!r} was not found at {path}")
-    return read_csv(spark, path)
+    return read_csv(spark, path, infer_types=infer_types)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,10 @@ from versewood.sources.versions import Version, VersionedOutput, VersionedTable
 # A running stream keeps this many of the table versions that it wrote, for readers that lag.
 VERSIONS_KEPT = 20
 
+# Each partition of a stream's state writes files in every batch, and totals have few rows.
+_MAX_PARTITIONS_OF_TOTALS = 16
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
@@ -72,7 +76,9 @@ def upsert_totals(totals: DataFrame, keys: Sequence[str], sink: Sink) -> Streami
         table.write(upsert(_read_beside(changed, latest), changed, keys) if latest else changed)
         table.drop_own_versions(VERSIONS_KEPT)
 
-    return sink.writer(totals).outputMode("update").foreachBatch(write).start()
+    partitions = min(int(table.spark.conf.get(_PARTITIONS)), _MAX_PARTITIONS_OF_TOTALS)
+    with _starting_with(table.spark, {_PARTITIONS: str(partitions)}):
+        return sink.writer(totals).outputMode("update").foreachBatch(write).start()
 
 
 def add_up_counts(rows: DataFrame, keys: Sequence[str], count: str, sink: Sink) -> StreamingQuery:
@@ -115,11 +121,16 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(*folders)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started in this block keep their state in RocksDB, so it may outgrow the heap."""
-    before = {name: spark.conf.get(name, None) for name in _ROCKSDB_SETTINGS}
-    for name, value in _ROCKSDB_SETTINGS.items():
+    return _starting_with(spark, _ROCKSDB_SETTINGS)
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be restored right after."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
