@@ -70,6 +70,12 @@ BODIES = [
     '{"pop":0.5} and more',
     '{"pop":0.5},{"rock":0.5}',
     "{'pop':0.5}",
+    '{"pop":.5}',
+    '{"pop":00.5}',
+    '{"po\\p":0.5}',
+    '{"error":"cut"} off',
+    '{"error":"one"},{"error":"two"}',
+    '[{"error":"listed"}]',
     '{"error":"No lyrics provided"}\n',
     '{"error":""}',
     '{"pop":0.5,"error":"Said \\"no\\" \\u00e9"}',

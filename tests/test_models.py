@@ -13,7 +13,7 @@ from tests.comparison import assert_rows
 from versewood import classify_texts, load_model, save_model
 from versewood.errors import ModelLoadError
 from versewood.model.tables import ModelTables
-from versewood.operators import answers, evaluation, inspection
+from versewood.operators import answers, evaluation, features, inspection
 from versewood.sources.small import small_table
 from versewood.sources.tables import SCHEMAS
 
@@ -86,6 +86,13 @@ def test_only_words_of_the_text_that_help_are_given_as_reasons(spark, tiny):
     )
 
 
+def test_words_that_share_a_bucket_are_one_reason(spark, tiny):
+    candidates = spark.range(100_000).selectExpr("concat('w', id) AS term")
+    twin = features.with_bucket(candidates).where(f"bucket = {NIGHT}").first().term
+    reasons = inspection.explain(tiny, requests(spark, [f"{twin} night night love"]), how_many=1)
+    assert_rows(reasons, [(0, 1, "rock", NIGHT, 1 / 6, f"night, {twin}")])
+
+
 @pytest.mark.parametrize(
     "flaw, reason",
     [

@@ -109,19 +109,19 @@ def explain(
         .agg((F.sum("credit") / model.num_votes).alias("contribution"))
         .where(F.col("contribution") > MIN_CONTRIBUTION)
     )
-    # The terms of one bucket all have the bucket's whole contribution.
-    per_bucket = per_term.groupBy(key, "top_class", "bucket").agg(
-        F.max("contribution").alias("contribution"),
-        F.array_join(F.sort_array(F.collect_list("term")), ", ").alias("terms"),
-    )
+    # The terms of one bucket all have the bucket's whole contribution, and so share a rank.
     largest_first = Window.partitionBy(key).orderBy(
         F.round("contribution", RANK_DECIMALS).desc(), "bucket"
     )
     genre = F.lit(model.labels)[F.col("top_class")]
     return (
-        per_bucket.withColumn("reason_rank", F.row_number().over(largest_first))
+        per_term.withColumn("reason_rank", F.dense_rank().over(largest_first))
         .where(F.col("reason_rank") <= how_many)
-        .select(key, "reason_rank", genre.alias("genre"), "bucket", "contribution", "terms")
+        .groupBy(key, "reason_rank", genre.alias("genre"), "bucket")
+        .agg(
+            F.max("contribution").alias("contribution"),
+            F.array_join(F.sort_array(F.collect_list("term")), ", ").alias("terms"),
+        )
     )
 
 

@@ -14,19 +14,25 @@ RESULT = "result"
 ERROR = "error"
 UNREADABLE = "unreadable"
 
+# A JSON object (RFC 8259) whose values are all numbers. Spark's own reader cannot tell: it also
+# takes nulls, quoted 'NaN' and single quotes, and overlooks whatever follows the object.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SPACE}{_NUMBER}{_SPACE}"
+_OBJECT_OF_NUMBERS = rf"\A{_SPACE}\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}{_SPACE}\z"
 
-def _is_number(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
+def _error_message(body: Column) -> Column:
+    """The member 'error' of a JSON object if it is a string; null for any other text.
 
-def _objects_with_sentinel(body: Column) -> Column:
-    """The members of the body, with their JSON types kept, and then those of a sentinel object.
-
-    The parser stops after the first value and would overlook what follows it. Inside an array it
-    has to read on, and must find the sentinel as the second and last element.
+    The parser stops after the first value. Inside an array it has to read on, and the body was
+    whole only if a sentinel comes right after it.
     """
-    padded = F.try_parse_json(F.concat(F.lit("["), body, F.lit(', {"end": 0}]')))
-    return F.try_variant_get(padded, "$", "array<map<string, variant>>")
+    padded = F.try_parse_json(F.concat(F.lit("["), body, F.lit(', {"whole": true}]')))
+    is_whole = F.try_variant_get(padded, "$[1].whole", "boolean")
+    message = F.try_variant_get(padded, "$[0].error", "variant")
+    return F.when(is_whole & (F.schema_of_variant(message) == "STRING"), message.cast("string"))
 
 
 def parse_replies(log: DataFrame) -> DataFrame:
@@ -35,24 +41,19 @@ def parse_replies(log: DataFrame) -> DataFrame:
     A result is an object of numbers only, even if one of its keys is 'error'. An error is an
     object whose member 'error' is a string. All else is unreadable.
     """
-    padded, members = F.col("_padded"), F.col("_members")
-    is_whole = (F.array_size(padded) == 2) & F.map_contains_key(F.get(padded, 1), "end")
-    message = F.try_element_at(members, F.lit(ERROR))
-    is_result = F.forall(F.map_values(members), _is_number)
-    is_error = F.schema_of_variant(message) == "STRING"
-    kind = F.when(is_result, RESULT).when(is_error, ERROR).otherwise(UNREADABLE)
-    outcome = F.col("outcome")
+    body, is_result, message = F.col("body"), F.col("_is_result"), F.col("_message")
+    outcome = F.when(is_result, RESULT).when(message.isNotNull(), ERROR).otherwise(UNREADABLE)
     return (
-        log.withColumn("_padded", _objects_with_sentinel(F.col("body")))
-        .withColumn("_members", F.when(is_whole, F.get(padded, 0)))
-        .withColumn("outcome", kind)
+        log.withColumn("_is_result", body.rlike(_OBJECT_OF_NUMBERS).eqNullSafe(True))
+        .withColumn("_message", F.when(~is_result, _error_message(body)))
         .withColumns(
             {
-                "distribution": F.when(outcome == RESULT, members.cast("map<string, double>")),
-                "error": F.when(outcome == ERROR, message.cast("string")),
+                "outcome": outcome,
+                "distribution": F.when(is_result, F.from_json(body, "map<string, double>")),
+                "error": message,
             }
         )
-        .drop("_padded", "_members")
+        .drop("_is_result", "_message")
     )
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from versewood.errors import TrainingDataError
@@ -34,15 +34,19 @@ _MAX_TASKS = 32_768
 
 
 @contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """A cache keeps the lineage, so what a lost executor held is simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def cached_term_counts(
     rows: DataFrame, text: str = TEXT, settings: Settings = DEFAULTS
-) -> Iterator[DataFrame]:
+) -> AbstractContextManager[DataFrame]:
     """The rows with ``term_counts`` in place of the text, tokenized once for the whole block."""
-    counted = with_term_counts(rows, text, settings).drop(text).persist()
-    try:
-        yield counted
-    finally:
-        counted.unpersist()
+    return _cached(with_term_counts(rows, text, settings).drop(text))
 
 
 def fit(
@@ -65,29 +69,35 @@ def fit_counted(
 ) -> Classifier:
     """Like :func:`fit`, for rows from :func:`cached_term_counts`."""
     examples = counted.select(F.col(label).cast("string").alias("name"), TERM_COUNTS)
-    dictionary = with_balancing_weight(label_dictionary(examples, "name"))
-    entries = collect_at_most(dictionary.orderBy(LABEL_INDEX), MAX_LABELS, f"values of {label}")
-    if not entries:
-        raise TrainingDataError("There are no rows to train on")
-    if unlabelled := sum(entry.train_rows for entry in entries if not entry.name):
-        raise TrainingDataError(f"{unlabelled} training rows have no {label}")
-    labels = [entry.name for entry in entries]
-
+    classes = _collect_classes(examples, label)
+    labels = [entry.name for entry in classes]
     idf = stages.idf_estimator(settings).fit(examples)
-    tasks = tasks_to_fit(sum(entry.train_rows for entry in entries), settings)
+
+    tasks = tasks_to_fit(sum(entry.train_rows for entry in classes), settings)
     partitions = min(_TASK_MULTIPLE * math.ceil(tasks / _TASK_MULTIPLE), _MAX_TASKS)
     # Rows of one label update the same counters, which then stay in the processor's cache.
-    arranged = arrange_by_content(examples, partitions, first_by="name")
-    encoded = stages.label_indexer("name", labels).transform(idf.transform(arranged))
-    if settings.balance_labels:
-        weights = F.lit([entry.weight for entry in entries])
-        encoded = encoded.withColumn(ROW_WEIGHT, weights[F.col(LABEL_INDEX).cast("int")])
-    forest = stages.forest_estimator(settings).fit(encoded)
+    with _cached(arrange_by_content(examples, partitions, first_by="name")) as arranged:
+        encoded = stages.label_indexer("name", labels).transform(idf.transform(arranged))
+        if settings.balance_labels:
+            weights = F.lit([entry.weight for entry in classes])
+            encoded = encoded.withColumn(ROW_WEIGHT, weights[F.col(LABEL_INDEX).cast("int")])
+        forest = stages.forest_estimator(settings).fit(encoded)
 
     fitted = [idf, stages.label_indexer(label, labels), forest]
     return Classifier(PipelineModel([*stages.counting_stages(text, settings), *fitted]))
 
 
+def _collect_classes(examples: DataFrame, label: str) -> list[Row]:
+    """The label dictionary with its weights, by class index, once it is known to be usable."""
+    dictionary = with_balancing_weight(label_dictionary(examples, "name")).orderBy(LABEL_INDEX)
+    classes = collect_at_most(dictionary, MAX_LABELS, f"values of {label}")
+    if not classes:
+        raise TrainingDataError("There are no rows to train on")
+    if unlabelled := sum(entry.train_rows for entry in classes if not entry.name):
+        raise TrainingDataError(f"{unlabelled} training rows have no {label}")
+    return classes
+
+
 def tasks_to_fit(train_rows: int, settings: Settings) -> int:
     """How many tasks it takes to hold the rows of one fit."""
     size = train_rows * settings.num_buckets * _BYTES_PER_BUCKET
