@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests import toy_songs
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.toy_songs import QUICK, WORDS
-from versewood import load_model, save_model
+from versewood import load_model
 from versewood.errors import ModelLoadError
 from versewood.operators.uploads import ledger
 from versewood.plans import streams_sql

@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import assert_rows, sql_rows
 from versewood.plans import corpus_sql, scoring_sql, streams, training
-from versewood.plans.shared_sql import JUDGED, SONGS, USABLE, slot
+from versewood.plans.shared_sql import SCORED, SONGS, USABLE, slot
 
 HELD_OUT = f"{slot('lyrics')} >= 80"
 CATALOG_SIDES = f"""
@@ -156,8 +156,8 @@ def test_only_genres_of_the_catalog_carry_over_to_the_other_source(spark, sample
 def test_the_more_accurate_of_candidate_and_shipped_model_serves(spark, sample_dir):
     candidate, current = sorted(training.retrain_and_promote(spark, sample_dir).collect())
     exact = f"""WITH RECURSIVE {SONGS},
-                texts AS (SELECT *, 'current' AS model_name FROM songs WHERE {HELD_OUT}), {JUDGED}
-                SELECT 'current', count(*), avg(hit::INTEGER) FROM judged"""
+                texts AS (SELECT *, 'current' AS model_name FROM songs WHERE {HELD_OUT}), {SCORED}
+                SELECT 'current', count(*), avg(hit::INTEGER) FROM scored"""
     assert_rows([current[:3]], sql_rows(sample_dir, exact))
     assert candidate.test_rows == current.test_rows and candidate.accuracy >= 0.5
     assert candidate.serving == (candidate.accuracy > current.accuracy) != current.serving

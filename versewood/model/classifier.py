@@ -39,6 +39,9 @@ class Classifier:
         pipeline: The stages, as they are saved. Their column names do not matter here.
         labels: The K labels that the forest knows; a label's position is its class index.
             Class K is the slot for unknown labels.
+        num_trees: The trees of the forest.
+        num_votes: The trees that vote. One whose bootstrap sample was empty, as happens with
+            very few training rows, does not.
     """
 
     def __init__(self, pipeline: PipelineModel, trees: Sequence[Tree] | None = None):
@@ -50,7 +53,6 @@ class Classifier:
         self.forest = self._stage(RandomForestClassificationModel)
         self.labels: list[str] = list(self._stage(StringIndexerModel).labels)
         self.num_trees: int = self.forest.getNumTrees
-        # A tree whose bootstrap sample was empty, as happens with very few rows, casts no vote.
         no_terms = Vectors.sparse(self.forest.numFeatures, [], [])
         self.num_votes: int = round(sum(self.forest.predictRaw(no_terms)))
         self._counting = [self.tokenizer, self.stop_word_remover, self.term_hasher]

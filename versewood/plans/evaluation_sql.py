@@ -1,6 +1,6 @@
 """The exact queries of ``plans.evaluation`` in DuckDB's SQL."""
 
-from versewood.plans.shared_sql import CORPUS, JUDGED, LEAF_SHARES, SONGS, TERM_COUNTS, USABLE
+from versewood.plans.shared_sql import CORPUS, LEAF_SHARES, SCORED, SONGS, TERM_COUNTS, USABLE
 
 _SONG_TEXTS = f"{SONGS}, texts AS (SELECT *, 'current' AS model_name FROM songs)"
 
@@ -8,28 +8,28 @@ SAVED_MODEL_ACCURACY = f"""
 WITH RECURSIVE {SONGS},
 names AS (SELECT unnest(['current', 'previous']) AS model_name),
 texts AS (SELECT *, unnest(['current', 'previous']) AS model_name FROM songs),
-{JUDGED}
+{SCORED}
 SELECT model_name, count(id) AS songs, count(id) FILTER (hit) AS correct,
        count(id) FILTER (is_unknown) AS unknown_songs, avg(hit::INTEGER) AS accuracy,
        (SELECT max(n) / sum(n) FROM (SELECT count(*) AS n FROM songs GROUP BY genre))
            AS majority_share
-FROM names LEFT JOIN judged USING (model_name) GROUP BY model_name
+FROM names LEFT JOIN scored USING (model_name) GROUP BY model_name
 """
 
 CONFUSION_MATRIX = f"""
-WITH RECURSIVE {_SONG_TEXTS}, {JUDGED}
+WITH RECURSIVE {_SONG_TEXTS}, {SCORED}
 SELECT genre, predicted, count(*) AS songs,
        count(*) / sum(count(*)) OVER (PARTITION BY genre) AS genre_share
-FROM judged GROUP BY genre, predicted
+FROM scored GROUP BY genre, predicted
 """
 
 GENRE_PRECISION_RECALL = f"""
-WITH RECURSIVE {_SONG_TEXTS}, {JUDGED},
+WITH RECURSIVE {_SONG_TEXTS}, {SCORED},
 counts AS (
     SELECT genre,
-           (SELECT count(*) FROM judged WHERE judged.genre = known.genre) AS songs,
-           (SELECT count(*) FROM judged WHERE predicted = known.genre) AS predicted_songs,
-           (SELECT count(*) FROM judged WHERE predicted = known.genre AND hit) AS correct
+           (SELECT count(*) FROM scored WHERE scored.genre = known.genre) AS songs,
+           (SELECT count(*) FROM scored WHERE predicted = known.genre) AS predicted_songs,
+           (SELECT count(*) FROM scored WHERE predicted = known.genre AND hit) AS correct
     FROM (SELECT genre FROM songs
           UNION SELECT genre FROM model_genres WHERE model_name = 'current') AS known)
 SELECT *, correct / nullif(predicted_songs, 0) AS precision_score,
@@ -39,7 +39,7 @@ FROM counts
 """
 
 TOP_K_ACCURACY = f"""
-WITH RECURSIVE {_SONG_TEXTS}, {JUDGED},
+WITH RECURSIVE {_SONG_TEXTS}, {SCORED},
 own_ranks AS (SELECT genre_rank FROM texts JOIN ranked USING (id, genre)),
 counts AS (
     SELECT (class_index + 1)::INTEGER AS k, (SELECT count(*) FROM songs) AS songs,
@@ -49,11 +49,11 @@ SELECT *, hits / nullif(songs, 0) AS accuracy FROM counts
 """
 
 CONFIDENCE_CALIBRATION = f"""
-WITH RECURSIVE {_SONG_TEXTS}, {JUDGED},
+WITH RECURSIVE {_SONG_TEXTS}, {SCORED},
 bands AS (
     SELECT least(floor(20 * probability), 19)::INTEGER AS band, count(*) AS n,
            avg(probability) AS mean_confidence, count(*) FILTER (hit) AS hits
-    FROM judged GROUP BY band)
+    FROM scored GROUP BY band)
 SELECT band, n AS songs, mean_confidence, hits / n AS accuracy,
        sum(n) OVER from_here / sum(n) OVER () AS coverage_from_here,
        sum(hits) OVER from_here / sum(n) OVER from_here AS accuracy_from_here
@@ -64,10 +64,10 @@ ACCURACY_BY_DECADE = f"""
 WITH RECURSIVE texts AS (
     SELECT song_id AS id, release_date, genre, lyrics, 'current' AS model_name
     FROM catalog_songs WHERE {USABLE}),
-{JUDGED}
+{SCORED}
 SELECT CASE WHEN release_date > 0 THEN release_date // 10 * 10 END AS decade, genre,
        count(*) AS songs, count(*) FILTER (hit) AS correct, avg(hit::INTEGER) AS accuracy
-FROM judged GROUP BY 1, 2
+FROM scored GROUP BY 1, 2
 """
 
 ACCURACY_BY_TREE_COUNT = f"""

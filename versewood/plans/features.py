@@ -74,7 +74,7 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which terms share each bucket, to judge whether there are enough buckets."""
+    """Which terms share each bucket, to see whether there are enough buckets."""
     return vocabulary.bucket_collisions(inputs.corpus(spark, data_dir, spread=True))
 
 

@@ -156,8 +156,8 @@ ranked AS MATERIALIZED (
     FROM votes JOIN model_genres USING (model_name, class_index))"""
 
 # For texts that have a `genre`: their rows with the prediction and how it turned out.
-JUDGED = f"""{RANKED},
-judged AS (
+SCORED = f"""{RANKED},
+scored AS (
     SELECT texts.*, ranked.genre AS predicted, probability, ranked.genre = texts.genre AS hit,
            NOT list_contains(genres, texts.genre) AS is_unknown
     FROM texts JOIN ranked USING (id, model_name) JOIN saved_models USING (model_name)

@@ -1,11 +1,11 @@
 """What the streams of ``plans.streams`` have stored in the end, in DuckDB's SQL."""
 
 from versewood.plans.shared_sql import (
-    JUDGED,
     NO_LYRICS_ERROR,
     RANKED,
     REPLIES,
     REQUEST_TEXTS,
+    SCORED,
     TERM_COUNTS,
     UPLOAD_RECORDS,
     USABLE,
@@ -59,10 +59,10 @@ DAILY_ACCURACY = f"""
 WITH RECURSIVE texts AS MATERIALIZED (
     SELECT row_number() OVER () AS id, added_at, genre, lyrics, 'current' AS model_name
     FROM contributed_songs WHERE {USABLE}),
-{JUDGED}
+{SCORED}
 SELECT added_at::DATE AS day, count(*) AS songs, count(*) FILTER (hit) AS correct,
        count(*) FILTER (is_unknown) AS unknown_songs, avg(hit::INTEGER) AS accuracy
-FROM judged GROUP BY day
+FROM scored GROUP BY day
 """
 
 DAILY_REPLY_OUTCOMES = f"""
