@@ -62,8 +62,8 @@ def test_converting_twice_keeps_genres_that_look_like_paths_or_numbers(spark, tm
     genres = ["007", "7", "r&b/soul", "a=b", "100%", "%2F", "..", "soul ", "Soul", "forró", None]
     rows = [("A", "T", "1999", genre, "la") for genre in genres]
     write_corpus(toy_songs.songs(spark, rows), f"{tmp_path}/csv")
-    for _ in range(2):
-        assert_rows(convert_corpus(spark, f"{tmp_path}/csv", f"{tmp_path}/table"), rows)
+    for compact in (False, True):
+        assert_rows(convert_corpus(spark, f"{tmp_path}/csv", f"{tmp_path}/table", compact), rows)
 
 
 def test_the_strict_check_stops_with_the_counts(spark, awkward_dir):

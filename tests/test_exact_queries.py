@@ -62,6 +62,7 @@ STATEMENTS = {
     evaluation.bucket_importance: evaluation_sql.BUCKET_IMPORTANCE,
     traffic.request_validation: traffic_sql.REQUEST_SIZES,
     traffic.request_feature_drift: traffic_sql.DAILY_FEATURE_DRIFT,
+    traffic.model_availability: traffic_sql.MODEL_AVAILABILITY,
     traffic.reply_top_genre: traffic_sql.REPLY_TOP_GENRES,
     traffic.reply_ranking: traffic_sql.REPLY_RANKINGS,
     streams.stream_upload_ingest: streams_sql.UPLOAD_LEDGER,

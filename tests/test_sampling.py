@@ -15,7 +15,8 @@ def test_the_random_split_is_complete_repeatable_and_near_a_fifth(spark, sample_
     assert_rows(random_split(spark, sample_dir), split)
     assert {row.side for row in split} == {"train", "test"}
 
-    groups = [split] + [[r for r in split if r.genre == genre] for genre in dict(catalog).values()]
+    genres = {genre for _, genre in catalog}
+    groups = [split] + [[row for row in split if row.genre == genre] for genre in genres]
     for group in (group for group in groups if len(group) >= 100):
         held_out = sum(row.side == "test" for row in group)
         assert abs(held_out - 0.2 * len(group)) <= 2 * math.sqrt(len(group))

@@ -35,7 +35,10 @@ def test_a_writer_drops_only_versions_of_its_own(spark, tmp_path):
 
 
 def _session_like(master: str, shared: str | None):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(conf={files.SHARED_FOLDER_SETTING: shared}, sparkContext=context)
 
 
@@ -50,6 +53,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         files.work_folder(_session_like("yarn", None), "model")
 
 
+def test_a_local_session_is_given_one_folder_if_it_names_none():
+    local = _session_like("local[2]", None)
+    assert Path(files.shared_folder(local)).is_dir()
+    assert files.shared_folder(local) == files.shared_folder(local)
+
+
 def test_a_temporary_folder_is_gone_afterwards(spark):
     with files.temporary_folder(spark, "test") as folder:
         files.create_file(spark, f"{folder}/file", b"content")
@@ -73,6 +82,14 @@ def test_only_a_table_with_few_row_groups_is_shuffled_to_spread_it(spark, sample
     assert many_files.sameSemantics(read_table(spark, str(tmp_path), "catalog_songs"))
 
 
+def test_hidden_and_empty_files_are_not_data(spark, tmp_path):
+    table = tmp_path / "_staging/table"
+    for name in ("day=1/part-0", "_SUCCESS", ".part-1", "_temporary/0/part-2"):
+        files.create_file(spark, f"{table}/{name}", b"content")
+    files.create_file(spark, f"{table}/part-3")
+    assert list(files.data_files(spark, str(table))) == [f"file:{table}/day=1/part-0"]
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="reply_log"):
         read_table(spark, str(tmp_path), "reply_log")

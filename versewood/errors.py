@@ -22,6 +22,7 @@ class ModelLoadError(VersewoodError):
 
     def __init__(self, model: str, reason: str):
         super().__init__(f"{MODEL_NOT_LOADED} {model!r}: {reason}")
+        self.reason = reason
 
 
 class TooLargeError(VersewoodError):

@@ -65,14 +65,18 @@ def read_intake(spark: SparkSession, intake_path: str) -> DataFrame:
     return VersionedTable(spark, intake_path).read(uploads.INTAKE_SCHEMA)
 
 
-def convert_corpus(spark: SparkSession, corpus_path: str, table_path: str) -> DataFrame:
+def convert_corpus(
+    spark: SparkSession, corpus_path: str, table_path: str, compact: bool = False
+) -> DataFrame:
     """Store a CSV corpus as Parquet partitioned by genre, and return the stored table.
 
     Every task writes its own files for each genre. Nothing is shuffled, so a dominant genre is
-    written by as many tasks as read it.
+    written by as many tasks as read it. ``compact`` spends a shuffle on fewer and evenly sized
+    files; adaptive execution then splits the large genres.
     """
+    corpus = read_corpus(spark, corpus_path, CORPUS_SCHEMA)
     table = VersionedTable(spark, table_path)
-    table.write(read_corpus(spark, corpus_path, CORPUS_SCHEMA), partition_by=LABEL)
+    table.write(corpus.hint("rebalance", LABEL) if compact else corpus, partition_by=LABEL)
     return table.read(CORPUS_SCHEMA).select(*CORPUS_COLUMNS)
 
 

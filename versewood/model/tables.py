@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 CURRENT = "current"
 PREVIOUS = "previous"
 
+NOT_SAVED = "it is not among the saved models"
+
 # Models that are loaded together all travel with each task.
 MAX_MODELS = 100
 _LOADS_AT_ONCE = 4
@@ -61,6 +63,19 @@ class ModelTables:
             small_table(spark, nodes, SCHEMAS["model_nodes"]),
         )
 
+    def names(self) -> list[str]:
+        """The names of all saved models, complete or not."""
+        rows = collect_at_most(self.saved_models.select("model_name"), MAX_MODELS, "saved models")
+        return sorted(row.model_name for row in rows)
+
+    def flaw(self, name: str) -> str | None:
+        """Why the model does not load; None if it does."""
+        try:
+            self._parts(name)
+        except ModelLoadError as failure:
+            return failure.reason
+        return None
+
     def nodes(self, name: str) -> DataFrame:
         """The node rows of one model."""
         return self.model_nodes.where(F.col("model_name") == name)
@@ -79,12 +94,7 @@ class ModelTables:
         Raises:
             ModelLoadError: The model is absent, or lacks genres, weights, trees or nodes.
         """
-        header = self._header(name)
-        trees = collect_trees(self.nodes(name))
-        try:
-            _check_forest(header, trees)
-        except ValueError as flaw:
-            raise ModelLoadError(name, str(flaw)) from flaw
+        header, trees = self._parts(name)
         pipeline = PipelineModel(
             [
                 *stages.counting_stages(TEXT, Settings(num_buckets=header.num_features)),
@@ -102,9 +112,7 @@ class ModelTables:
 
     def load_complete(self) -> dict[str, Classifier]:
         """All models that load. The others are logged and left out."""
-        rows = collect_at_most(self.saved_models.select("model_name"), MAX_MODELS, "saved models")
-        names = sorted(row.model_name for row in rows)
-        spark = self.saved_models.sparkSession
+        spark, names = self.saved_models.sparkSession, self.names()
         models = map_concurrently(spark, self._try_load, names, _LOADS_AT_ONCE)
         return {name: model for name, model in zip(names, models) if model}
 
@@ -115,10 +123,18 @@ class ModelTables:
             logger.warning("%s", failure)
             return None
 
+    def _parts(self, name: str) -> tuple[Row, list[Tree]]:
+        header, trees = self._header(name), collect_trees(self.nodes(name))
+        try:
+            _check_forest(header, trees)
+        except ValueError as flaw:
+            raise ModelLoadError(name, str(flaw)) from flaw
+        return header, trees
+
     def _header(self, name: str) -> Row:
         header = self.saved_models.where(F.col("model_name") == name).first()
         if header is None:
-            raise ModelLoadError(name, "it is not among the saved models")
+            raise ModelLoadError(name, NOT_SAVED)
         if not header.genres:
             raise ModelLoadError(name, "it has no genres")
         if len(header.idf) != header.num_features:

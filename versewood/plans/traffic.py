@@ -1,9 +1,10 @@
-"""Queries on the requests that came in and the replies that went out. They need no model."""
+"""Queries on the requests that came in and the replies that went out. None scores a text."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from versewood.model.tables import CURRENT, ModelTables
 from versewood.operators import answers, monitoring, replies
 from versewood.plans import inputs
 from versewood.sources.tables import read_table
@@ -24,6 +25,12 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.feature_drift(inputs.requests(spark, data_dir), inputs.songs(spark, data_dir))
 
 
+def model_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check before serving: which models load, and how many requests ask for each."""
+    requests = read_table(spark, data_dir, "lyric_requests")
+    return monitoring.model_availability(ModelTables.read(spark, data_dir), requests, CURRENT)
+
+
 def reply_top_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was shown for every logged reply: its top genre and caption, or its error."""
     return replies.top_genres(read_table(spark, data_dir, "reply_log"))

@@ -38,6 +38,23 @@ FROM (SELECT received_at::DATE AS day, count(*) AS requests FROM lyric_requests
 LEFT JOIN compared USING (day)
 """
 
+MODEL_AVAILABILITY = """
+WITH demand AS (
+    SELECT coalesce(model_name, 'current') AS model_name, count(*) AS n
+    FROM lyric_requests GROUP BY 1),
+forests AS (SELECT model_name, count(DISTINCT tree_no) AS trees FROM model_nodes GROUP BY 1),
+checked AS (
+    SELECT model_name, coalesce(n, 0) AS requests,
+           CASE WHEN genres IS NULL THEN 'it is not among the saved models'
+                WHEN len(genres) = 0 THEN 'it has no genres'
+                WHEN len(idf) <> num_features
+                    THEN format('it has {} of {} weights', len(idf), num_features)
+                WHEN trees IS DISTINCT FROM num_trees
+                    THEN format('it has {} of {} trees', coalesce(trees, 0), num_trees) END AS flaw
+    FROM saved_models LEFT JOIN forests USING (model_name) FULL JOIN demand USING (model_name))
+SELECT model_name, flaw IS NULL AS loads, flaw, requests FROM checked
+"""
+
 _RANKED_MEMBERS = f"""{REPLIES},
 ranked AS (
     SELECT reply_id, key AS genre, try_cast(content AS DOUBLE) AS probability,

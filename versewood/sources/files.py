@@ -48,11 +48,14 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     """The data files at or below ``path``, listed only as far as the caller reads."""
     file_system, target = _resolve(spark, path)
+    root = file_system.makeQualified(target).toString()
     listing = file_system.listFiles(target, True)
     while listing.hasNext():
-        file = listing.next().getPath()
-        if not file.getName().startswith(("_", ".")):
-            yield file.toString()
+        status = listing.next()
+        file = status.getPath().toString()
+        is_hidden = re.search(r"/[_.]", file.removeprefix(root))
+        if status.getLen() and not is_hidden:
+            yield file
 
 
 def row_group_count(spark: SparkSession, parquet_file: str) -> int:
