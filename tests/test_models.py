@@ -172,6 +172,17 @@ def test_a_model_exported_as_tables_comes_back_the_same(spark, toy_model):
     assert votes(spark, imported) == votes(spark, toy_model)
 
 
+def test_the_accuracy_of_the_first_trees_is_that_of_a_forest_cut_to_them(spark, toy_model):
+    songs = toy_songs.songs(spark)
+
+    def correct_with(count):
+        smaller = toy_model.with_trees(spark, toy_model.trees(spark)[:count])
+        return evaluation.accuracy(smaller.score(songs)).first().correct
+
+    report = inspection.accuracy_by_tree_count(toy_model, songs, [1, 3])
+    assert_rows(report.select("n_trees", "correct"), [(n, correct_with(n)) for n in (1, 3)])
+
+
 def test_models_with_different_hash_widths_are_compared_in_one_pass(spark, toy_model, tiny):
     songs, models = toy_songs.songs(spark), {"toy": toy_model, "tiny": tiny}
     assert not toy_model.counts_like(tiny)

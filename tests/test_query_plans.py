@@ -8,6 +8,7 @@ from versewood.operators import answers, evaluation, features, inspection, profi
 from versewood.operators.corpus import usable
 from versewood.operators.uploads import infer_column_types, take_in
 from versewood.plans import corpus
+from versewood.plans.evaluation import bucket_importance
 from versewood.sources.tables import read_table
 
 
@@ -55,6 +56,10 @@ def test_each_text_is_read_and_tokenized_once_in_the_jvm(shipped, catalog, plan_
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_a_join_does_not_push_the_hashing_down_to_each_occurrence(spark, sample_dir, plan_of):
+    assert not re.search(r"- Filter .*UDF", plan_of(bucket_importance(spark, sample_dir)))
+
+
 def test_scoring_is_compiled_together_with_the_scan(shipped, catalog, plan_of):
     lines = plan_of(answers.classify(shipped, catalog, "song_id")).splitlines()
     assert ["*(1)" in line for line in lines if "UDF(coalesce(lyrics" in line] == [True]

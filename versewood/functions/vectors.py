@@ -18,7 +18,7 @@ def entries_of(vector: str) -> Column:
 
 
 def array_constant(values: list, array_type: str) -> Column:
-    """A long or nested list as one constant. ``F.lit`` would make an expression of each element."""
+    """A long list as one constant. ``F.lit`` would make an expression of each element."""
     return F.from_json(F.lit(json.dumps(values)), array_type)
 
 

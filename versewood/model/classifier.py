@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from versewood.functions.text import or_empty
 from versewood.functions.vectors import first_max_index
 from versewood.model.stages import TERM_COUNTS, TERMS, apply_stages
-from versewood.model.trees import Tree, from_mllib
+from versewood.model.trees import Tree, from_mllib, to_mllib
 from versewood.settings import TEXT
 
 _FEATURES = "_features"
@@ -76,6 +76,12 @@ class Classifier:
             self._trees = from_mllib(spark, self.forest)
         return self._trees
 
+    def with_trees(self, spark: SparkSession, trees: Sequence[Tree]) -> Classifier:
+        """This classifier with another forest, such as the first of its own trees."""
+        forest = to_mllib(spark, trees, self.forest.numFeatures)
+        stages = [forest if stage is self.forest else stage for stage in self.pipeline.stages]
+        return Classifier(PipelineModel(stages), trees)
+
     def counts_like(self, other: Classifier) -> bool:
         """Whether both turn a text into the same term counts, so that they can share them."""
         return self._counting_rules() == other._counting_rules()

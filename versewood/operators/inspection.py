@@ -6,6 +6,7 @@ They do not grow with the songs.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from versewood.functions.distribution import top
 from versewood.functions.text import is_present
-from versewood.functions.vectors import array_constant, first_max_index
+from versewood.functions.vectors import first_max_index
 from versewood.model.classifier import Classifier
 from versewood.model.stages import TERM_COUNTS, TERMS, apply_stages
-from versewood.model.trees import MAX_NODES, leaf_paths, paths
+from versewood.model.trees import MAX_NODES, Node, leaf_paths, paths
 from versewood.operators.answers import KEY
 from versewood.operators.evaluation import is_correct
 from versewood.operators.features import with_bucket
@@ -182,26 +183,20 @@ def accuracy_by_tree_count(
 ) -> DataFrame:
     """For each count, the accuracy of the first trees and their agreement with the whole forest.
 
-    Each song goes through the forest once; the smaller forests are running sums of its leaves.
+    Each song goes through the forest once; the smaller forests are running sums of its votes.
     """
     if not all(0 < count <= model.num_trees for count in tree_counts):
         raise ValueError(f"Tree counts must lie between 1 and {model.num_trees}")
-    shares = _leaf_shares(songs.sparkSession, model)
-    tallied = model.score(songs, text).select(
-        label,
-        F.transform("leaves", lambda leaf_no, tree_no: shares[tree_no][leaf_no]).alias("shares"),
-        F.array_repeat(F.lit(0.0), len(model.labels)).alias("votes"),
+    stops, width = sorted({*tree_counts, model.num_trees}), model.forest.numClasses
+    tallied = (
+        _voting_in_blocks(songs.sparkSession, model, stops)
+        .score(songs, text)
+        .select(label, "votes", F.array_repeat(F.lit(0.0), width).alias("so_far"))
     )
-
-    def add(votes: Column, more: Column) -> Column:
-        return F.zip_with(votes, more, lambda so_far, share: so_far + share)
-
-    stops = sorted({*tree_counts, model.num_trees})
-    for done, count in zip([0, *stops], stops):
-        votes = F.aggregate(F.slice("shares", done + 1, count - done), "votes", add)
-        tallied = tallied.withColumn("votes", votes).withColumn(
-            f"by_{count}", model.winner(F.col("votes"))
-        )
+    for block, count in enumerate(stops):
+        of_block = F.slice("votes", block * width + 1, width)
+        tallied = tallied.withColumn("so_far", F.zip_with("so_far", of_block, lambda a, b: a + b))
+        tallied = tallied.withColumn(f"by_{count}", model.winner(F.col("so_far")))
 
     def result(count: int) -> Column:
         correct = F.count_if(is_correct(label, f"by_{count}"))
@@ -218,8 +213,16 @@ def accuracy_by_tree_count(
     return results.select(F.inline_outer("results"))
 
 
-def _leaf_shares(spark: SparkSession, model: Classifier) -> Column:
-    """Shares by tree, leaf and known class."""
-    known = len(model.labels)
-    shares = [[path[-1].shares[:known] for path in leaf_paths(t)] for t in model.trees(spark)]
-    return array_constant(shares, "array<array<array<double>>>")
+def _voting_in_blocks(spark: SparkSession, model: Classifier, stops: Sequence[int]) -> Classifier:
+    """The same trees, with those between two stops voting in their own stretch of ``votes``."""
+    unused = [0.0] * model.forest.numClasses
+
+    def shifted(node: Node, block: int) -> Node:
+        before, after = unused * block, unused * (len(stops) - block - 1)
+        return node._replace(class_counts=[*before, *node.class_counts, *after])
+
+    trees = [
+        {node_no: shifted(node, bisect_right(stops, tree_no)) for node_no, node in tree.items()}
+        for tree_no, tree in enumerate(model.trees(spark))
+    ]
+    return model.with_trees(spark, trees)

@@ -80,9 +80,11 @@ def bucket_usage(
         .withColumn("term", F.when(is_term, item))
     )
     songs = F.max(F.when(~is_term, F.col("occurrences")))
+    # Were this nullable, a later join would push its null check, hashing and all, below the count.
+    bucket = F.coalesce("bucket", item.try_cast("int"), F.lit(-1))
     return (
         with_bucket(counts, settings)
-        .groupBy(F.when(is_term, F.col("bucket")).otherwise(item.try_cast("int")).alias("bucket"))
+        .groupBy(bucket.alias("bucket"))
         .agg(_commonest_term().alias("top_term"), songs.alias("songs"))
         .dropna(subset="songs")
     )
