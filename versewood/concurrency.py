@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:
     """Apply ``action`` to all items, keeping their order and the caller's job group and pool."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:

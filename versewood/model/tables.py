@@ -29,7 +29,6 @@ NOT_SAVED = "it is not among the saved models"
 
 # Models that are loaded together all travel with each task.
 MAX_MODELS = 100
-_LOADS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -108,12 +107,12 @@ class ModelTables:
     def load_each(self, names: Sequence[str]) -> dict[str, Classifier]:
         """The named models, all of which must be complete."""
         spark = self.saved_models.sparkSession
-        return dict(zip(names, map_concurrently(spark, self.load, names, _LOADS_AT_ONCE)))
+        return dict(zip(names, map_concurrently(spark, self.load, names)))
 
     def load_complete(self) -> dict[str, Classifier]:
         """All models that load. The others are logged and left out."""
         spark, names = self.saved_models.sparkSession, self.names()
-        models = map_concurrently(spark, self._try_load, names, _LOADS_AT_ONCE)
+        models = map_concurrently(spark, self._try_load, names)
         return {name: model for name, model in zip(names, models) if model}
 
     def _try_load(self, name: str) -> Classifier | None:

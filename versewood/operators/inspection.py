@@ -6,7 +6,6 @@ They do not grow with the songs.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
@@ -14,12 +13,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from versewood.concurrency import map_concurrently
 from versewood.functions.distribution import top
 from versewood.functions.text import is_present
 from versewood.functions.vectors import first_max_index
 from versewood.model.classifier import Classifier
 from versewood.model.stages import TERM_COUNTS, TERMS, apply_stages
-from versewood.model.trees import MAX_NODES, Node, leaf_paths, paths
+from versewood.model.trees import MAX_NODES, leaf_paths, paths
 from versewood.operators.answers import KEY
 from versewood.operators.evaluation import is_correct
 from versewood.operators.features import with_bucket
@@ -183,20 +183,19 @@ def accuracy_by_tree_count(
 ) -> DataFrame:
     """For each count, the accuracy of the first trees and their agreement with the whole forest.
 
-    Each song goes through the forest once; the smaller forests are running sums of its votes.
+    Each song goes through each tree once: the forest is cut into parts, whose votes are added up.
     """
     if not all(0 < count <= model.num_trees for count in tree_counts):
         raise ValueError(f"Tree counts must lie between 1 and {model.num_trees}")
-    stops, width = sorted({*tree_counts, model.num_trees}), model.forest.numClasses
-    tallied = (
-        _voting_in_blocks(songs.sparkSession, model, stops)
-        .score(songs, text)
-        .select(label, "votes", F.array_repeat(F.lit(0.0), width).alias("so_far"))
-    )
-    for block, count in enumerate(stops):
-        of_block = F.slice("votes", block * width + 1, width)
-        tallied = tallied.withColumn("so_far", F.zip_with("so_far", of_block, lambda a, b: a + b))
-        tallied = tallied.withColumn(f"by_{count}", model.winner(F.col("so_far")))
+    stops = sorted({*tree_counts, model.num_trees})
+    no_votes = F.array_repeat(F.lit(0.0), model.forest.numClasses)
+    tallied = model.with_term_counts(songs.select(text, label), text).withColumn("so_far", no_votes)
+    for count, part in zip(stops, _cut_forest(songs.sparkSession, model, stops)):
+        tallied = (
+            part.score_counts(tallied)
+            .withColumn("so_far", F.zip_with("so_far", "votes", lambda before, more: before + more))
+            .withColumn(f"by_{count}", model.winner(F.col("so_far")))
+        )
 
     def result(count: int) -> Column:
         correct = F.count_if(is_correct(label, f"by_{count}"))
@@ -213,16 +212,7 @@ def accuracy_by_tree_count(
     return results.select(F.inline_outer("results"))
 
 
-def _voting_in_blocks(spark: SparkSession, model: Classifier, stops: Sequence[int]) -> Classifier:
-    """The same trees, with those between two stops voting in their own stretch of ``votes``."""
-    unused = [0.0] * model.forest.numClasses
-
-    def shifted(node: Node, block: int) -> Node:
-        before, after = unused * block, unused * (len(stops) - block - 1)
-        return node._replace(class_counts=[*before, *node.class_counts, *after])
-
-    trees = [
-        {node_no: shifted(node, bisect_right(stops, tree_no)) for node_no, node in tree.items()}
-        for tree_no, tree in enumerate(model.trees(spark))
-    ]
-    return model.with_trees(spark, trees)
+def _cut_forest(spark: SparkSession, model: Classifier, stops: Sequence[int]) -> list[Classifier]:
+    """A classifier for the trees up to the first stop, one for those up to the next, and so on."""
+    parts = [model.trees(spark)[start:stop] for start, stop in pairwise([0, *stops])]
+    return map_concurrently(spark, lambda trees: model.with_trees(spark, trees), parts)
