@@ -14,10 +14,14 @@ from versewood.operators import uploads
 from versewood.operators.corpus import column_profile, merge_sources, require_columns
 from versewood.settings import CORPUS_COLUMNS, LABEL
 from versewood.sources.csv_files import CORPUS_SCHEMA, read_corpus, read_source, write_corpus
+from versewood.sources.files import materialize
 from versewood.sources.versions import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+# The log names the largest genres; the returned report has all of them.
+_GENRES_LOGGED = 100
+
 
 @dataclass(frozen=True)
 class BuiltCorpus:
@@ -81,10 +85,10 @@ def convert_corpus(
 
 
 def _report(songs: DataFrame) -> BuiltCorpus:
-    counts = songs.groupBy(LABEL).agg(F.count("*").alias("songs")).orderBy(F.desc("songs"), LABEL)
-    rows = 0
-    for genre, count in counts.toLocalIterator():
-        rows += count
-        logger.info("%s: %d songs", "No genre" if genre is None else f"Genre {genre!r}", count)
-    logger.info("The corpus has %d rows", rows)
-    return BuiltCorpus(songs, rows, counts.dropna(subset=LABEL))
+    counts = materialize(songs.groupBy(LABEL).agg(F.count("*").alias("songs")), "genre-counts")
+    rows, genres = counts.agg(F.zeroifnull(F.sum("songs")), F.count(LABEL)).first()
+    largest_first = counts.dropna(subset=LABEL).orderBy(F.desc("songs"), LABEL)
+    logger.info("The corpus has %d rows and %d genres", rows, genres)
+    for genre, count in largest_first.take(_GENRES_LOGGED):
+        logger.info("Genre %r: %d songs", genre, count)
+    return BuiltCorpus(songs, rows, largest_first)

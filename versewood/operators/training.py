@@ -55,7 +55,7 @@ def fit(
     """Fit IDF weights, a label dictionary and a random forest to all the given rows.
 
     The same rows and settings give the same model, whatever their order, their partitioning and
-    the size of the cluster. Labels of any type are treated as strings.
+    the size of the cluster. Labels of any type are treated as strings, and a null text as empty.
 
     Raises:
         TrainingDataError: There are no rows, or some have no label.

@@ -32,7 +32,7 @@ _ROCKSDB_SETTINGS = {
 
 @dataclass(frozen=True)
 class Sink:
-    """The output of one stream.
+    """The output of one stream. Table and checkpoint belong together: keep both or neither.
 
     Attributes:
         path: The folder of the table that it writes.
