@@ -13,6 +13,7 @@ from versewood.settings import CORPUS_COLUMNS
 from versewood.sources.csv_files import find_corpus, read_corpus, write_corpus
 from versewood.sources.small import small_table
 
+# Songs made up for these tests.
 SONG = ("NA", "0047", "1999", "pop", 'La,\n"la"')
 OTHER = ("B", "None", "2001-05-03", "rock", None)
 BLANK = (None,) * 5

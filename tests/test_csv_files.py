@@ -8,6 +8,7 @@ from versewood.errors import SourceError
 from versewood.sources import csv_files
 from versewood.sources.small import small_table
 
+# Made-up values, from the characters that CSV dialects disagree about.
 _TRICKY = st.text(alphabet="\",\\\r\n\t #';a0é🎸\0" + chr(0xFEFF), max_size=6)
 _VALUES = st.none() | _TRICKY | st.sampled_from(["NA", "null", "NaN", "0047", '""', "\\N"])
 

@@ -11,7 +11,7 @@ from versewood.errors import TrainingDataError
 from versewood.model.stages import unfitted_pipeline
 from versewood.operators import experiments
 from versewood.operators.evaluation import accuracy
-from versewood.operators.training import arrange_by_content
+from versewood.operators.training import arrange_by_content, cached_term_counts
 from versewood.sources.small import small_table
 
 
@@ -35,6 +35,17 @@ def test_many_copies_of_one_row_are_all_kept_and_spread_evenly(spark):
     assert sorted(n for _, n in hits.groupBy("task").count().collect()) == [1000] * 5 + [1001] * 3
 
 
+def test_one_fit_does_not_release_the_cached_rows_of_another(spark, capsys):
+    songs = toy_songs.songs(spark)
+    with cached_term_counts(songs) as running:
+        with cached_term_counts(songs):
+            pass
+        running.where("genre = 'pop'").explain()
+        assert "InMemoryTableScan" in capsys.readouterr().out
+    running.where("genre = 'pop'").explain()
+    assert "InMemoryTableScan" not in capsys.readouterr().out
+
+
 def test_odd_texts_and_a_single_label_can_be_trained_on(spark):
     rows = small_table(spark, [(" ", 5), ("夜", 5), ("the", 5)], "features string, label int")
     model = fit(rows, "features", "label", replace(QUICK, num_trees=100))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -35,11 +36,16 @@ _MAX_TASKS = 32_768
 
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """A cache keeps the lineage, so what a lost executor held is simply computed again."""
+    """Cache rows for a block. The lineage stays, so what a lost executor held is computed again.
+
+    Spark shares one cache between equal plans. The tag keeps a fit that ends from releasing the
+    rows of another that runs beside it.
+    """
+    tagged = rows.withColumn("_owner", F.lit(uuid.uuid4().hex)).persist()
     try:
-        yield rows.persist()
+        yield tagged.drop("_owner")
     finally:
-        rows.unpersist()
+        tagged.unpersist()
 
 
 def cached_term_counts(
