@@ -96,3 +96,9 @@ def test_streamed_responses_match_their_sql_and_carry_the_same_as_json(spark, da
             assert list(body) == sorted(body) and len(body) == row.n_genres
             assert body[row.genre] == row.probability == max(body.values())
             assert sum(body.values()) == pytest.approx(1)
+
+
+def test_rescoring_a_second_time_changes_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        results = scoring.rescore_after_model_swap(spark, awkward_dir, folder=str(tmp_path))
+        assert_matches_sql(results, awkward_dir, scoring_sql.RESCORED_REQUESTS)

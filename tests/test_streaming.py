@@ -17,7 +17,7 @@ from tests.toy_songs import QUICK, WORDS
 from versewood import load_model
 from versewood.errors import ModelLoadError
 from versewood.operators.uploads import ledger
-from versewood.plans import streams_sql
+from versewood.plans import streams, streams_sql
 from versewood.sources.csv_files import CORPUS_SCHEMA
 from versewood.sources.small import arrow_table
 from versewood.sources.tables import SCHEMAS, read_table, stream_folder
@@ -141,6 +141,16 @@ def test_a_reply_is_recognised_after_a_restart(spark, awkward_dir, in_parts, cra
     assert spark.conf.get(provider) == usual_provider
 
 
+def test_a_query_resumes_in_its_folder_as_its_table_grows(spark, awkward_dir, tmp_path):
+    table = Inbox(spark, tmp_path / "csv_uploads.parquet", SCHEMAS["csv_uploads"])
+    uploads = pq.read_table(f"{awkward_dir}/csv_uploads.parquet")
+    for delivery in (uploads[:10], uploads[10:]):
+        table.deliver(delivery)
+        stored = streams.stream_upload_ingest(spark, str(tmp_path), folder=f"{tmp_path}/out")
+        assert_matches_sql(stored, str(tmp_path), streams_sql.UPLOAD_LEDGER)
+    assert (tmp_path / "out/checkpoint/commits/1").exists()
+
+
 def test_a_running_stream_keeps_few_versions_of_its_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "VERSIONS_KEPT", 2)
     inbox = Inbox(spark, tmp_path / "inbox", "genre string")

@@ -6,6 +6,7 @@ from statistics import mean
 import pytest
 
 from tests.comparison import assert_rows, sql_rows
+from versewood import load_model
 from versewood.plans import corpus_sql, scoring_sql, streams, training
 from versewood.plans.shared_sql import SCORED, SONGS, USABLE, slot
 
@@ -108,8 +109,10 @@ def _assert_best_is_chosen(data_dir: str, rows: list) -> None:
     assert chosen.accuracy == max(row.accuracy for row in rows) >= 0.55
 
 
-def test_the_search_tries_every_pair(spark, sample_dir):
-    rows = training.forest_parameter_search(spark, sample_dir).collect()
+def test_the_search_tries_every_pair_and_saves_the_best(spark, sample_dir, tmp_path):
+    rows = training.forest_parameter_search(spark, sample_dir, folder=str(tmp_path)).collect()
+    saved = load_model(spark, str(tmp_path))
+    assert [row[:2] for row in rows if row.chosen] == [(len(saved.idf()), saved.num_trees)]
     assert_rows([row[:2] for row in rows], [(2000, 20), (2000, 100), (10000, 20), (10000, 100)])
     _assert_best_is_chosen(sample_dir, rows)
 

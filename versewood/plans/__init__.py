@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of song tables. Each is ``query(spark, data_dir) -> DataFrame``.
 
-Queries that store something use a fresh folder below the session's ``spark.checkpoint.dir``; call
-the jobs directly to choose the paths. The ``*_sql`` modules state the exact queries a second time
-in DuckDB's SQL, and the tests hold the two against each other.
+Queries that store something also take a ``folder``, by default a fresh one below the session's
+``spark.checkpoint.dir``. The ``*_sql`` modules state the exact queries a second time in DuckDB's
+SQL, and the tests hold the two against each other.
 """

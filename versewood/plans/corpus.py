@@ -17,10 +17,12 @@ from versewood.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 
-def build_corpus_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_corpus_from_uploads(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """The songs of all readable uploads, as stored; what cannot be read is quarantined."""
     delivered = read_table(spark, data_dir, "csv_uploads", spread=True)
-    return jobs.build_corpus_from_uploads(delivered, work_folder(spark, "intake")).songs
+    return jobs.build_corpus_from_uploads(delivered, folder or work_folder(spark, "intake")).songs
 
 
 def upload_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_readiness(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def training_readiness(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Per source, the rows without a genre or lyrics. With ``strict``, any such row is an error."""
     sources = inputs.song_sources(spark, data_dir)
     if strict:
@@ -84,8 +86,10 @@ def split_sizes_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.side_sizes(sampling.with_keyed_side(songs, "lyrics"), "genre")
 
 
-def corpus_table_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_table_by_genre(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Write the CSV corpus, convert it to a table partitioned by genre, and total that table."""
-    folder = work_folder(spark, "corpus")
+    folder = folder or work_folder(spark, "corpus")
     write_corpus(inputs.corpus(spark, data_dir, spread=True), f"{folder}/csv")
     return corpus.contents_by_genre(jobs.convert_corpus(spark, f"{folder}/csv", f"{folder}/table"))

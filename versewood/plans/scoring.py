@@ -13,13 +13,16 @@ from versewood.operators import answers, inspection, profiles
 from versewood.plans import inputs
 from versewood.sources.files import work_folder
 from versewood.sources.tables import read_table
+from versewood.sources.versions import VersionedTable
 
 
-def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_requests(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Top genre, probability, caption and ranking of every request, or its error, as stored."""
     model = inputs.shipped_model(spark, data_dir)
     requests = inputs.requests(spark, data_dir)
-    return jobs.classify_table(model, requests, work_folder(spark, "results"))
+    return jobs.classify_table(model, requests, folder or work_folder(spark, "results"))
 
 
 def classify_by_requested_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,24 +50,29 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.explain(model, inputs.requests(spark, data_dir), how_many=3)
 
 
-def fill_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_missing_genres(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """A stored copy of the catalog in which songs without a genre have the predicted one."""
     model = inputs.shipped_model(spark, data_dir)
-    path = work_folder(spark, "catalog")
-    tagging.store_catalog(read_table(spark, data_dir, "catalog_songs"), path)
-    tagging.fill_missing_genres(spark, model, path)
-    return tagging.read_catalog(spark, path).select("song_id", "genre", "origin", "probability")
+    folder = folder or work_folder(spark, "catalog")
+    tagging.store_catalog(read_table(spark, data_dir, "catalog_songs"), folder)
+    tagging.fill_missing_genres(spark, model, folder)
+    return tagging.read_catalog(spark, folder).select("song_id", "genre", "origin", "probability")
 
 
-def rescore_after_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_after_model_swap(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """The stored answers of the previous model, after those of the shipped one are merged in."""
     tables = ModelTables.read(spark, data_dir)
     models = tables.load_each([PREVIOUS, CURRENT])
     requests = inputs.requests(spark, data_dir)
     before_swap = requests.where(F.col("received_at") < tables.saved_at(CURRENT))
-    path = work_folder(spark, "results")
-    jobs.upsert_answers(models[PREVIOUS], PREVIOUS, before_swap, path)
-    return jobs.upsert_answers(models[CURRENT], CURRENT, requests, path).drop("answered_by")
+    folder = folder or work_folder(spark, "results")
+    if VersionedTable(spark, folder).latest() is None:
+        jobs.upsert_answers(models[PREVIOUS], PREVIOUS, before_swap, folder)
+    return jobs.upsert_answers(models[CURRENT], CURRENT, requests, folder).drop("answered_by")
 
 
 def artist_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:

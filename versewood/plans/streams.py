@@ -1,4 +1,7 @@
-"""Queries that read a table as a stream until it is worked off, and return what the job stored."""
+"""Queries that read a table as a stream until it is worked off, and return what the job stored.
+
+Called again with the same ``folder``, a query resumes and takes in only the files that are new.
+"""
 
 from __future__ import annotations
 
@@ -12,18 +15,22 @@ from versewood.sources.versions import VersionedTable
 from versewood.streaming import Sink, ingest, monitors, serving
 
 
-def classify_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_request_stream(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """The JSON response of the shipped model to every arriving request."""
     model = inputs.shipped_model(spark, data_dir)
     requests = stream_table(spark, data_dir, "lyric_requests", spread=True)
-    sink = Sink.inside(work_folder(spark, "responses"))
+    sink = Sink.inside(folder or work_folder(spark, "responses"))
     serving.serve_responses(model, requests, sink).awaitTermination()
     return serving.read_responses(spark, sink.path)
 
 
-def train_then_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_then_serve_stream(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Merge the sources, train and save a model, then answer the arriving requests with it."""
-    folder = work_folder(spark, "service")
+    folder = folder or work_folder(spark, "service")
     requests = stream_table(spark, data_dir, "lyric_requests", spread=True)
     sink = Sink.inside(f"{folder}/answers")
     sources = inputs.song_sources(spark, data_dir, spread=True)
@@ -32,52 +39,64 @@ def train_then_serve_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.read_answers(spark, sink.path).drop("answered_by")
 
 
-def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_ingest(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """The ledger of a corpus that grows from arriving CSV files."""
     uploads = stream_table(spark, data_dir, "csv_uploads", spread=True)
-    sink = Sink.inside(work_folder(spark, "intake"))
+    sink = Sink.inside(folder or work_folder(spark, "intake"))
     ingest.ingest_uploads(uploads, sink).awaitTermination()
     return ledger(ingest.read_intake(spark, sink.path))
 
 
-def stream_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_counts(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """The songs per genre, starting from the catalog and updated by arriving contributions."""
     catalog = read_table(spark, data_dir, "catalog_songs")
     arriving = stream_table(spark, data_dir, "contributed_songs")
-    sink = Sink.inside(work_folder(spark, "genre-counts"))
+    sink = Sink.inside(folder or work_folder(spark, "genre-counts"))
     ingest.count_genres(catalog, arriving, sink).awaitTermination()
     return ingest.read_genre_counts(spark, sink.path)
 
 
-def stream_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_idf_weights(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Document frequencies and IDF weights, updated as labelled catalog songs arrive."""
     arriving = stream_table(spark, data_dir, "catalog_songs", spread=True)
-    sink = Sink.inside(work_folder(spark, "frequencies"))
+    sink = Sink.inside(folder or work_folder(spark, "frequencies"))
     ingest.count_document_frequencies(arriving, sink).awaitTermination()
     return ingest.read_idf_weights(spark, sink.path)
 
 
-def stream_hourly_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_genre_mix(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Arriving requests, their text volume and the confidence, per hour and predicted genre."""
     model = inputs.shipped_model(spark, data_dir)
     requests = stream_table(spark, data_dir, "lyric_requests", spread=True)
-    sink = Sink.inside(work_folder(spark, "genre-mix"))
+    sink = Sink.inside(folder or work_folder(spark, "genre-mix"))
     monitors.track_genre_mix(model, requests, sink).awaitTermination()
     return VersionedTable(spark, sink.path).read()
 
 
-def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_accuracy(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """The shipped model's accuracy on arriving contributed songs, per day."""
     model = inputs.shipped_model(spark, data_dir)
     arriving = stream_table(spark, data_dir, "contributed_songs", spread=True)
-    sink = Sink.inside(work_folder(spark, "accuracy"))
+    sink = Sink.inside(folder or work_folder(spark, "accuracy"))
     monitors.track_accuracy(model, arriving, sink).awaitTermination()
     return VersionedTable(spark, sink.path).read()
 
 
-def stream_reply_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reply_outcomes(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Results, errors and unreadable bodies per day, from a log that repeats some replies."""
-    sink = Sink.inside(work_folder(spark, "reply-outcomes"))
+    sink = Sink.inside(folder or work_folder(spark, "reply-outcomes"))
     log = stream_table(spark, data_dir, "reply_log", spread=True)
     monitors.track_reply_outcomes(log, sink).awaitTermination()
     return VersionedTable(spark, sink.path).read()

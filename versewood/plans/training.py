@@ -25,11 +25,14 @@ from versewood.sources.csv_files import write_corpus
 from versewood.sources.files import work_folder
 from versewood.sources.small import small_table
 from versewood.sources.tables import read_table
+from versewood.sources.versions import VersionedOutput
 
 
-def train_evaluate_save(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_evaluate_save(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Write the corpus, train on a random 80% of it, test on the rest and save the model."""
-    folder = work_folder(spark, "training")
+    folder = folder or work_folder(spark, "training")
     write_corpus(inputs.corpus(spark, data_dir, spread=True), f"{folder}/corpus")
     report = jobs.train(spark, f"{folder}/corpus", f"{folder}/model")
     return small_table(
@@ -40,9 +43,11 @@ def train_evaluate_save(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_then_classify(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Train, save and reload a model, and store its distribution for every request."""
-    folder = work_folder(spark, "training")
+    folder = folder or work_folder(spark, "training")
     training, _ = inputs.holdout(inputs.songs(spark, data_dir))
     save_model(spark, fit(training), f"{folder}/model")
     model = load_model(spark, f"{folder}/model")
@@ -71,10 +76,12 @@ def predict_held_out(rows: DataFrame, key: str, text: str, label: str) -> DataFr
     return predict(fit(training, text, label), test, key, text, label)
 
 
-def fitted_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_forest_nodes(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Fit and save a forest on all labelled catalog songs, and list its nodes."""
     model = fit(usable(inputs.catalog(spark, data_dir)))
-    save_model(spark, model, work_folder(spark, "model"))
+    save_model(spark, model, folder or work_folder(spark, "model"))
     return node_table(spark, model)
 
 
@@ -88,27 +95,34 @@ def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_parameter_search(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Held-out accuracy for two hash widths and two forest sizes. The best model is saved."""
     songs = usable(inputs.catalog(spark, data_dir))
     outcomes = experiments.search_sizes(songs, bucket_counts=(2000, 10000), tree_counts=(20, 100))
-    return _keep_best(spark, outcomes, varied=("num_buckets", "num_trees"))
+    return _keep_best(spark, outcomes, folder, varied=("num_buckets", "num_trees"))
 
 
-def deepen_until_no_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def deepen_until_no_gain(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Held-out accuracy of ever deeper trees, until it stops rising. The best model is saved."""
     songs = usable(inputs.catalog(spark, data_dir))
     outcomes = experiments.deepen(songs, depths=(5, 8, 11, 14), min_gain=0.01)
-    return _keep_best(spark, outcomes, varied=("max_depth",))
+    return _keep_best(spark, outcomes, folder, varied=("max_depth",))
 
 
 def _keep_best(
-    spark: SparkSession, outcomes: Sequence[experiments.Outcome], varied: Sequence[str]
+    spark: SparkSession,
+    outcomes: Sequence[experiments.Outcome],
+    folder: str | None,
+    varied: Sequence[str],
 ) -> DataFrame:
     """Save the best model, and list the outcomes by the settings that were varied."""
     chosen = experiments.best(outcomes)
     if chosen.model:
-        save_model(spark, chosen.model, work_folder(spark, "model"))
+        save_model(spark, chosen.model, folder or work_folder(spark, "model"))
     rows = [
         [getattr(o.settings, name) for name in varied]
         + [o.train_rows, o.test_rows, o.accuracy, o is chosen]
@@ -161,9 +175,12 @@ def cross_source_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the shipped model in service, and replace it if one trained on the corpus is better."""
-    folder = work_folder(spark, "promotion")
-    save_model(spark, inputs.shipped_model(spark, data_dir), f"{folder}/serving")
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Replace the serving model, at first the shipped one, if a newly trained one is better."""
+    folder = folder or work_folder(spark, "promotion")
+    if VersionedOutput(spark, f"{folder}/serving").latest() is None:
+        save_model(spark, inputs.shipped_model(spark, data_dir), f"{folder}/serving")
     songs = inputs.songs(spark, data_dir)
     return jobs.retrain_and_promote(songs, f"{folder}/candidate", f"{folder}/serving")

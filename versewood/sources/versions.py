@@ -13,6 +13,7 @@ writer can drop the versions that it wrote itself; expire others by the rules of
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from versewood.errors import SourceError
 from versewood.sources import files
 
+logger = logging.getLogger(__name__)
+
 MARKER = "_SUCCESS"
 _MARKED_VERSION = re.compile(rf"(?P<path>.*/v(?P<number>\d+)-[0-9a-f]+)/{MARKER}")
 
@@ -70,6 +73,7 @@ class VersionedOutput:
         if not files.exists(self.spark, f"{folder.path}/{MARKER}"):
             files.create_file(self.spark, f"{folder.path}/{MARKER}")
         self._published.append(folder)
+        logger.info("Stored %s", folder.path)
         return Version(number, folder.path)
 
     def drop_own_versions(self, keep: int) -> None:
