@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from versewood.errors import VersewoodError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "VERSEWOOD_WORK_DIR"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -99,15 +100,15 @@ class OwnFolder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach, as the session names it.
 
-    Only a local session may leave it unset; it is then given a temporary folder.
+    Only a local session may leave it unset. It then works in the folder that the environment
+    variable ``VERSEWOOD_WORK_DIR`` names, or else in its warehouse. The session is not changed.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise VersewoodError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="versewood-"))
-        folder = context.getCheckpointDir()
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 

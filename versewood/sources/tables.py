@@ -1,4 +1,4 @@
-"""The song tables: their schemas, and how to read them from a folder as tables or as streams.
+"""The input tables: their schemas, and how to read them from a folder as tables or as streams.
 
 A table called ``name`` lies at ``<data_dir>/<name>.parquet``, as one file or a folder of files.
 Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
@@ -36,6 +36,8 @@ SCHEMAS = {
         "left_no bigint, right_no bigint, gain double, class_counts array<double>"
     ),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "pages": "page_id bigint, url string, html string",
 }
 
 # A backlog is worked off in micro-batches of this size, so that a stop loses little work.
