@@ -23,6 +23,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     file_system, target = _resolve(spark, path)
