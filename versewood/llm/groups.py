@@ -33,6 +33,13 @@ def with_group_totals(
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"])
 
 
+def look_up(rows: DataFrame, key: str, member: str, table: DataFrame) -> DataFrame:
+    """A left join with a ``table`` of one row per key, done part by part for each group."""
+    salted = rows.withColumn("salt", salt(member))
+    answers = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(answers, [key, "salt"], "left").drop("salt")
+
+
 def with_rank_in_group(rows: DataFrame, key: str, *identity: str) -> DataFrame:
     """Add ``rank``, which numbers the rows of each group from 0 without gaps.
 

@@ -40,10 +40,13 @@ _STEPS = 1000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's shape. It is fitted on at most ``trees * points_per_tree`` texts."""
+    """The forest's shape. It is fitted on at most ``trees * points_per_tree`` texts.
 
-    trees: int = 200
-    points_per_tree: int = 256
+    Junk comes in clusters of similar texts, which are isolated early only in small subsets.
+    """
+
+    trees: int = 300
+    points_per_tree: int = 128
     seed: int = 42
 
 

@@ -8,14 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versewood.llm import exact_dedup, quality_rules, secret_scan
+from versewood.llm import bpe, exact_dedup, near_dedup, packing, quality_rules, secret_scan
 from versewood.llm.labels import held_out
+from versewood.llm.language_model import train_and_score
 from versewood.llm.rule_ensemble import RuleEnsemble
+from versewood.llm.toxicity import ToxicityModel
 from versewood.llm.warc import Archive
 from versewood.sources.tables import read_table
 
 CLASSIFIER_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 QUALITY_CUTOFF = 0.3
+TOXICITY_CUTOFF = 0.5
+
+WORD_VOCABULARY = "word_bpe_49k.json"
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_ID = 2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +42,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of near copies and whether it is the one that stays."""
+    return near_dedup.find_near_copies(read_documents(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its main counts and whether the quality rules keep it."""
     labels = read_labels(spark, data_dir, "quality")
@@ -75,6 +89,51 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the number and digest of its ids, and the digest of their decoding."""
+    tokenizer = bpe.BpeTokenizer.load(WORD_VOCABULARY)
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer).select(
+        "doc_id",
+        bpe.token_count(F.col("ids")).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its log10 probability by a model learnt without the held-out ones."""
+    is_held_out = held_out(LANGUAGE_MODEL_FOLDS)
+    model, scores = train_and_score(read_documents(spark, data_dir), ~is_held_out)
+    return scores.select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each piece of each document, its place in a training sequence."""
+    return packing_layout(read_documents(spark, data_dir))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """The places of the pieces of ``docs``. A checksum is carried along in place of the ids."""
+    tokenizer = bpe.BpeTokenizer.load(PACKING_VOCABULARY)
+    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how likely it is toxic, as learnt without the held-out labels."""
+    docs = read_documents(spark, data_dir)
+    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(model.score(docs), TOXICITY_CUTOFF)
+
+
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive all pages in ``folder``, then read every record back through the index."""
     archive = Archive.write(read_table(spark, data_dir, "pages"), folder)

@@ -63,10 +63,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def hashes(self) -> np.ndarray:
-        """For each word a 64-bit hash that is the same in any slice."""
+    def entry_hashes(self) -> np.ndarray:
+        """For each entry of the vocabulary, a 64-bit hash that is the same in any slice."""
         distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
-        return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.ids]
+        return np.fromiter(distinct, np.uint64, len(self.vocabulary))
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """For each text, the sum of an integer or flag that is given for each word."""
