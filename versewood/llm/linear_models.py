@@ -1,15 +1,45 @@
-"""Two small solvers for training sets that fit into memory."""
+"""Small solvers for bounded training sets."""
 
 from __future__ import annotations
 
 import numpy as np
 
 _MAX_STEPS = 50
+_MAX_LASSO_STEPS = 3000
 
 
-def fit_svm(
-    points: np.ndarray, signs: np.ndarray, costs: np.ndarray
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def fit_lasso(
+    points: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
+    """Weights and intercept that minimise the mean logistic loss plus ``penalty * sum of |w|``.
+
+    Each point stands for ``counts`` rows. The method is accelerated proximal gradient descent
+    (Beck and Teboulle, 2009), which sets unhelpful weights to exactly 0.
+    """
+    shares = (counts / counts.sum()).astype(np.float32)
+    design = np.column_stack([points, np.ones(len(points), bool)]).astype(np.float32)
+    means = shares @ design[:, :-1]
+    design[:, :-1] -= means
+    rate = 4 / np.linalg.eigvalsh((design.T * shares) @ design)[-1]
+    shrinkage = np.append(np.full(len(means), rate * penalty), 0).astype(np.float32)
+
+    model = ahead = np.zeros(design.shape[1], np.float32)
+    for step in range(_MAX_LASSO_STEPS):
+        errors = _sigmoid(design @ ahead) - labels.astype(np.float32)
+        moved = ahead - rate * ((shares * errors) @ design)
+        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        is_optimal = np.abs(shrunk - ahead).max() < rate * penalty / 1000
+        model, ahead = shrunk, shrunk + step / (step + 3) * (shrunk - model)
+        if is_optimal:
+            break
+    return model[:-1], float(model[-1] - model[:-1] @ means)
+
+
+def fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Direction and bias of the support vector machine with squared hinge loss, by Newton's method.
 
     It minimises ``|w|^2 + b^2 + sum of cost * max(0, 1 - sign * (w . point + b))^2``.
@@ -51,7 +81,7 @@ def fit_sigmoid(
 
     model = np.zeros(2)
     for _ in range(_MAX_STEPS):
-        chances = np.exp(-np.logaddexp(0, -design @ model))
+        chances = _sigmoid(design @ model)
         curvature = (design.T * totals * chances * (1 - chances)) @ design + 1e-9 * np.eye(2)
         step = np.linalg.solve(curvature, design.T @ (hits - totals * chances))
         model = min((model + step / 2**halvings for halvings in range(10)), key=loss)

@@ -9,19 +9,23 @@ from __future__ import annotations
 
 import math
 import operator
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versewood.llm.labels import fitting_sample, usable_labels
+from versewood.llm.linear_models import fit_lasso
 from versewood.llm.staging import Scratch
 from versewood.llm.text_statistics import RATIOS, ratio, text_statistics
+from versewood.model.forest import ForestEstimator
 
 FEATURES = ("n_words", *RATIOS)
 
@@ -70,6 +74,11 @@ class Rule:
         """1.0 where the rule holds, else 0.0."""
         return F.expr(self.sql()).cast("double")
 
+    def holds(self, rows: pa.Table) -> np.ndarray:
+        """For each row of a collected sample, whether the rule holds."""
+        tests = ((rows[feature].to_numpy(), *bounds) for feature, *bounds in self.intervals)
+        return np.all([(above < values) & (values <= up_to) for values, above, up_to in tests], 0)
+
 
 @dataclass(frozen=True)
 class RuleEnsemble:
@@ -93,14 +102,12 @@ class RuleEnsemble:
             features = quality_features(docs.join(chosen, "doc_id", "left_semi"))
             rows = fitting_sample(features.join(chosen, "doc_id"), settings.max_rows, settings.seed)
             sample = scratch.store("rule-sample", rows.drop("doc_id"))
-            total, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-            rules = _propose_rules(sample, settings) if 0 < good < total else []
-            if not rules:
-                return cls(math.log((good + 1) / (total - good + 1)), {})
-            lasso = LogisticRegression(regParam=settings.penalty, elasticNetParam=1.0, tol=1e-5)
-            model = lasso.fit(_as_vectors(sample, [rule.indicator() for rule in rules]))
-        weights = zip(rules, model.coefficients.toArray().tolist())
-        return cls(model.intercept, {rule: weight for rule, weight in weights if weight})
+            examples = sample.toArrow()
+            good = int(examples["label"].to_numpy().sum())
+            rules = _propose_rules(sample, settings) if 0 < good < len(examples) else []
+        if not rules:
+            return cls(math.log((good + 1) / (len(examples) - good + 1)), {})
+        return cls(*_weigh_rules(rules, examples, settings.penalty))
 
     def probability(self) -> Column:
         """The ensemble as one expression over the columns of :func:`quality_features`."""
@@ -127,17 +134,34 @@ def quality_features(docs: DataFrame) -> DataFrame:
     return text_statistics(docs).select("doc_id", "n_words", *ratios)
 
 
-def _as_vectors(sample: DataFrame, values: list[Column]) -> DataFrame:
-    return sample.select("label", array_to_vector(F.array(*values)).alias("features"))
+def _weigh_rules(
+    rules: list[Rule], examples: pa.Table, penalty: float
+) -> tuple[float, dict[Rule, float]]:
+    """The lasso's intercept and the rules that it keeps.
+
+    Rules that hold for the same rows compete as one. The shortest of them share its weight, so that
+    they vote where they disagree on new rows. Rows for which the same rules hold are counted.
+    """
+    alike = defaultdict(list)
+    for rule in sorted(rules, key=lambda rule: len(rule.intervals)):
+        group = alike[np.packbits(rule.holds(examples)).tobytes()]
+        if not group or len(rule.intervals) == len(group[0].intervals):
+            group.append(rule)
+    is_good = examples["label"].to_numpy() == 1
+    flags = np.column_stack([is_good, *(group[0].holds(examples) for group in alike.values())])
+    _, rows, counts = np.unique(np.packbits(flags, 1), axis=0, return_index=True, return_counts=True)
+    weights, intercept = fit_lasso(flags[rows, 1:], is_good[rows], counts, penalty)
+    chosen = ((group, weight) for group, weight in zip(alike.values(), weights.tolist()) if weight)
+    return intercept, {rule: weight / len(group) for group, weight in chosen for rule in group}
 
 
 def _propose_rules(sample: DataFrame, settings: EnsembleSettings) -> list[Rule]:
     """The different paths of a random forest, to inner nodes as well as to leaves."""
-    learner = RandomForestClassifier(
+    learner = ForestEstimator(
         numTrees=settings.trees, maxDepth=settings.depth, maxBins=128, seed=settings.seed
     )
-    forest = learner.fit(_as_vectors(sample, [F.col(name).cast("double") for name in FEATURES]))
-    roots = (tree._java_obj.rootNode() for tree in forest.trees)
+    forest = learner.fit(sample.withColumn("features", array_to_vector(F.array(*FEATURES))))
+    roots = (tree.rootNode() for tree in forest._java_obj.trees())
     return sorted({rule for root in roots for rule in _paths_below(root, Rule())})
 
 
