@@ -17,7 +17,7 @@ the sorted list of these intervals instead of a matrix of states by tokens.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,6 +120,10 @@ class TokenAutomaton:
 
         places, removed = _arrange_labels(list(base.values()), merges, size)
         missing = _missing_arcs(np.unique(targets), np.array(copied_from), removed, size)
+        applies = _ever_applies(merges, places, np.array(copied_from), removed)
+        for (left, right, merged), is_used in zip(merges, applies):
+            if not (is_used and spellings[left] and spellings[right]):
+                spellings[merged] = ()
         lengths = np.array([len(spelling) for spelling in spellings])
         return cls(lengths, np.array(targets), places, missing, *LabelTrie.build(spellings))
 
@@ -220,16 +224,36 @@ def _arrange_labels(
     return np.array(places), np.array(removed)
 
 
+def _gadgets_behind(
+    states: np.ndarray, copied_from: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices into ``states`` with the gadgets that made them, their originals, and so on back."""
+    indices = np.arange(len(states))
+    while len(indices := indices[states != _START]):
+        states = states[states != _START]
+        yield indices, states
+        states = copied_from[states]
+
+
+def _ever_applies(
+    merges: Sequence[Merge], places: np.ndarray, copied_from: np.ndarray, removed: np.ndarray
+) -> np.ndarray:
+    """For each merge, whether ``left right`` is still a path at its turn. If not, it adds no arc."""
+    rights = places[[right for _, right, _ in merges]]
+    applies = np.ones(len(merges), bool)
+    for indices, gadgets in _gadgets_behind(copied_from[1:], copied_from):
+        starts, ends = removed[gadgets].T
+        applies[indices] &= (rights[indices] < starts) | (ends <= rights[indices])
+    return applies
+
+
 def _missing_arcs(
     states: np.ndarray, copied_from: np.ndarray, removed: np.ndarray, size: int
 ) -> np.ndarray:
     """The sorted bounds of all that the states lack, by their own gadget or by being a copy."""
     intervals = [np.empty((0, 2), np.int64)]
-    origins = states
-    while len(states := states[origins != _START]):
-        origins = origins[origins != _START]
-        intervals.append(states[:, None] * size + removed[origins])
-        origins = copied_from[origins]
+    for indices, gadgets in _gadgets_behind(states, copied_from):
+        intervals.append(states[indices, None] * size + removed[gadgets])
     # With starts and ends sorted apart, the union has a gap wherever an end precedes the next start.
     bounds = np.sort(np.concatenate(intervals), axis=0)
     is_outer = np.ones(bounds.shape, bool)
