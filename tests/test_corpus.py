@@ -12,6 +12,7 @@ from versewood.plans.corpus import training_readiness
 from versewood.settings import CORPUS_COLUMNS
 from versewood.sources.csv_files import find_corpus, read_corpus, write_corpus
 from versewood.sources.small import small_table
+from versewood.sources.versions import VersionedTable
 
 # Songs made up for these tests.
 SONG = ("NA", "0047", "1999", "pop", 'La,\n"la"')
@@ -59,8 +60,19 @@ def test_a_source_that_is_absent_or_lacks_columns_is_named(spark, tmp_path):
     assert find_corpus(spark, f"{tmp_path}/corpus") is None
 
 
+def test_every_genre_is_reported_and_stored_beside_the_corpus(spark, tmp_path, caplog):
+    genres = [f"genre {n}" for n in range(150)]
+    source = write_csv_file(tmp_path / "songs.csv", [("A", "T", "1", g, "la") for g in genres])
+    with caplog.at_level(logging.INFO, "versewood"):
+        build_corpus(spark, {"songs": source}, f"{tmp_path}/corpus")
+    assert all(f"Genre {genre!r}: 1 songs" in caplog.text for genre in genres)
+    stored = VersionedTable(spark, f"{tmp_path}/corpus/genre_counts").read()
+    assert_rows(stored, [(genre, 1) for genre in genres])
+
+
 def test_converting_twice_keeps_genres_that_look_like_paths_or_numbers(spark, tmp_path):
     genres = ["007", "7", "r&b/soul", "a=b", "100%", "%2F", "..", "soul ", "Soul", "forró", None]
+    genres += ["x" * 300, "x" * 301, "__HIVE_DEFAULT_PARTITION__", "none"]
     rows = [("A", "T", "1999", genre, "la") for genre in genres]
     write_corpus(toy_songs.songs(spark, rows), f"{tmp_path}/csv")
     for compact in (False, True):

@@ -35,11 +35,9 @@ def test_a_writer_drops_only_versions_of_its_own(spark, tmp_path):
 
 
 def _session_like(master: str, shared: str | None):
-    folders = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
-    return SimpleNamespace(conf={files.SHARED_FOLDER_SETTING: shared}, sparkContext=context)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    conf = {files.SHARED_FOLDER_SETTING: shared, "spark.sql.warehouse.dir": "file:/warehouse"}
+    return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 def test_work_folders_lie_in_the_folder_that_the_cluster_names():
@@ -48,15 +46,18 @@ def test_work_folders_lie_in_the_folder_that_the_cluster_names():
     assert first.startswith("hdfs:///shared/versewood/model-") and first != second
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_a_cluster_never_falls_back_to_a_local_folder(monkeypatch):
+    monkeypatch.setenv(files.LOCAL_FOLDER_VARIABLE, "/scratch")
     with pytest.raises(VersewoodError, match=files.SHARED_FOLDER_SETTING):
         files.work_folder(_session_like("yarn", None), "model")
 
 
-def test_a_local_session_is_given_one_folder_if_it_names_none():
+def test_a_local_session_that_names_no_folder_uses_the_variable_or_its_warehouse(monkeypatch):
     local = _session_like("local[2]", None)
-    assert Path(files.shared_folder(local)).is_dir()
-    assert files.shared_folder(local) == files.shared_folder(local)
+    monkeypatch.setenv(files.LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert files.shared_folder(local) == "/scratch"
+    monkeypatch.delenv(files.LOCAL_FOLDER_VARIABLE)
+    assert files.shared_folder(local) == "file:/warehouse"
 
 
 def test_a_temporary_folder_is_gone_afterwards(spark):

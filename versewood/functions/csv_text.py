@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 _QUOTED = r'"[^"]*+"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED})++'
 _FIELD_AND_COMMA = rf'((?:[^",]++|{_QUOTED})*+),'
+_FIELD = rf'(?:(?:{_QUOTED})++|[^",]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIRST_LINE = r"\A\x{FEFF}?+([^\r\n]*+)"
 
 
@@ -25,6 +27,16 @@ def raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether all quotes of a record enclose whole fields, or are doubled inside such fields."""
+    return record.rlike(_WELL_QUOTED)
+
+
+def without_final_cr(record: Column) -> Column:
+    """A record that was cut off at LF, without the CR if its line end was CRLF."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
 def unquote(field: Column) -> Column:
     """The value that a raw field stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

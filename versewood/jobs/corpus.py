@@ -6,21 +6,38 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versewood.errors import SourceError
 from versewood.operators import uploads
-from versewood.operators.corpus import column_profile, merge_sources, require_columns
+from versewood.operators.corpus import column_profile, require_columns
 from versewood.settings import CORPUS_COLUMNS, LABEL
-from versewood.sources.csv_files import CORPUS_SCHEMA, read_corpus, read_source, write_corpus
-from versewood.sources.files import materialize
+from versewood.sources.csv_files import (
+    CORPUS_SCHEMA,
+    read_corpus,
+    read_source,
+    read_written,
+    require_source,
+    write_corpus,
+)
+from versewood.sources.csv_records import ParsedFiles, field, file_name, read_lines
+from versewood.sources.files import temporary_folder, work_folder
+from versewood.sources.small import small_table
 from versewood.sources.versions import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# The log names the largest genres; the returned report has all of them.
-_GENRES_LOGGED = 100
+NOT_FOUND = "not_found"
+MISSING_COLUMN = "missing_column"
+
+# The tables that are kept beside a corpus, below its path.
+GENRE_COUNTS = "genre_counts"
+QUARANTINE = "quarantine"
+
+GENRE_KEY = "genre_key"
 
 
 @dataclass(frozen=True)
@@ -32,17 +49,97 @@ class BuiltCorpus:
     genre_counts: DataFrame
 
 
+@dataclass(frozen=True)
+class MergedFiles:
+    """A corpus, each of its songs with its ``source``, and each failed source with its ``error``."""
+
+    corpus: BuiltCorpus
+    songs_by_source: DataFrame
+    quarantine: DataFrame
+
+
 def build_corpus(spark: SparkSession, sources: Mapping[str, str], corpus_path: str) -> BuiltCorpus:
     """Merge CSV sources, given as name and path, into a CSV corpus that replaces any earlier one.
 
-    Each source is read on its own, so its column order and extra columns do not matter.
+    Each file is read by its own header, so column order and extra columns do not matter.
 
     Raises:
-        SourceError: A source is absent or lacks a required column. Nothing is written then.
+        SourceError: A source is absent, lacks a required column or has a file that cannot be read
+            (see :class:`ParsedFiles`). Nothing is written then.
     """
-    merged = merge_sources({name: read_source(spark, name, path) for name, path in sources.items()})
-    version = write_corpus(merged, corpus_path)
-    return _report(read_corpus(spark, version.path, CORPUS_SCHEMA))
+    if not sources:
+        raise SourceError("There are no sources to merge")
+    for name, path in sources.items():
+        require_source(spark, name, path)
+    lines = (read_lines(spark, path, F.lit(name)) for name, path in sources.items())
+    expected = small_table(spark, zip(sources), "source string").withColumn("found", F.lit(True))
+    with temporary_folder(spark, "csv") as folder:
+        parsed = ParsedFiles.parse(reduce(DataFrame.union, lines), folder)
+        judged = _judge_files(expected, parsed)
+        _require_readable(judged)
+        return _store_corpus(_songs(parsed, judged), corpus_path)
+
+
+def merge_files(
+    names: DataFrame, inbox: str, corpus_path: str, strict: bool = False, folder: str | None = None
+) -> MergedFiles:
+    """Merge the files in ``inbox`` that the column ``source`` of ``names`` lists, however many.
+
+    A file is taken whole or not at all. One that fails goes to the table ``quarantine`` beside the
+    corpus, as 'not_found', 'missing_column' or with its flaw (see :class:`ParsedFiles`). The
+    parsed records are kept in the new ``folder``, by default in the shared folder.
+
+    Raises:
+        SourceError: With ``strict``, a file fails. No corpus is written then.
+    """
+    spark = names.sparkSession
+    lines = read_lines(spark, inbox, file_name())
+    parsed = ParsedFiles.parse(lines, folder or work_folder(spark, "csv"))
+    # A scan passes over empty files, so the listing that Spark has made says what is there.
+    listed = (unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles())
+    found = small_table(spark, zip(set(listed)), "source string").withColumn("found", F.lit(True))
+    judged = _judge_files(names.select("source").distinct().join(found, "source", "left"), parsed)
+    if strict:
+        _require_readable(judged)
+    quarantine = VersionedTable(spark, f"{corpus_path}/{QUARANTINE}")
+    quarantine.write(judged.dropna(subset="error").select("source", "error"))
+    songs = _songs(parsed, judged)
+    return MergedFiles(_store_corpus(songs, corpus_path), songs, quarantine.read())
+
+
+def _judge_files(expected: DataFrame, parsed: ParsedFiles) -> DataFrame:
+    """Each expected source with its files, the columns that they lack, and their ``error``."""
+    missing = F.array_except(F.lit(list(CORPUS_COLUMNS)), F.coalesce("header", F.array()))
+    error = (
+        F.when(F.col("found").isNull(), NOT_FOUND)
+        .when(F.size(missing) > 0, MISSING_COLUMN)
+        .otherwise(F.col("flaw"))
+    )
+    files = expected.join(parsed.files, "source", "left")
+    return files.withColumns({"missing": missing, "error": error})
+
+
+def _require_readable(judged: DataFrame) -> None:
+    if failed := judged.dropna(subset="error").orderBy("source", "file").first():
+        reasons = {
+            NOT_FOUND: "was not found",
+            MISSING_COLUMN: f"lacks required columns: {', '.join(failed.missing)}",
+        }
+        reason = reasons.get(failed.error, f"cannot be read: {failed.error} in {failed.file}")
+        raise SourceError(f"Source {failed.source!r} {reason}")
+
+
+def _songs(parsed: ParsedFiles, judged: DataFrame) -> DataFrame:
+    """The records of the files without an error. Of a repeated column the first counts."""
+    positions = {name: F.array_position("header", name).cast("int") - 1 for name in CORPUS_COLUMNS}
+    readable = judged.where(F.col("error").isNull()).withColumns(positions)
+    values = (field(F.col(name)).alias(name) for name in CORPUS_COLUMNS)
+    return parsed.records_of(readable).select("source", *values)
+
+
+def _store_corpus(songs: DataFrame, corpus_path: str) -> BuiltCorpus:
+    version = write_corpus(songs.select(*CORPUS_COLUMNS), corpus_path)
+    return _report(read_written(songs.sparkSession, version.path, CORPUS_SCHEMA), corpus_path)
 
 
 def infer_source_types(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
@@ -61,7 +158,7 @@ def build_corpus_from_uploads(delivered: DataFrame, intake_path: str) -> BuiltCo
     """Store the corpus, quarantine and ledger of the uploads, replacing any earlier ones."""
     spark = delivered.sparkSession
     VersionedTable(spark, intake_path).write(uploads.take_in(delivered), partition_by="section")
-    return _report(uploads.accepted_songs(read_intake(spark, intake_path)))
+    return _report(uploads.accepted_songs(read_intake(spark, intake_path)), intake_path)
 
 
 def read_intake(spark: SparkSession, intake_path: str) -> DataFrame:
@@ -69,26 +166,40 @@ def read_intake(spark: SparkSession, intake_path: str) -> DataFrame:
     return VersionedTable(spark, intake_path).read(uploads.INTAKE_SCHEMA)
 
 
+def genre_key(genre: Column) -> Column:
+    """The partition of a genre: a short name that is safe in any path, and a digest.
+
+    Filter on ``F.col("genre_key") == genre_key(F.lit("pop"))`` to read only that partition.
+    """
+    readable = F.regexp_replace(F.left(genre, F.lit(32)), "[^A-Za-z0-9]", "_")
+    return F.coalesce(F.concat(readable, F.lit("-"), F.md5(genre)), F.lit("none"))
+
+
 def convert_corpus(
     spark: SparkSession, corpus_path: str, table_path: str, compact: bool = False
 ) -> DataFrame:
-    """Store a CSV corpus as Parquet partitioned by genre, and return the stored table.
+    """Store a CSV corpus as Parquet with one partition per genre, and return its songs.
 
     Every task writes its own files for each genre. Nothing is shuffled, so a dominant genre is
     written by as many tasks as read it. ``compact`` spends a shuffle on fewer and evenly sized
     files; adaptive execution then splits the large genres.
     """
     corpus = read_corpus(spark, corpus_path, CORPUS_SCHEMA)
+    keyed = corpus.withColumn(GENRE_KEY, genre_key(F.col(LABEL)))
     table = VersionedTable(spark, table_path)
-    table.write(corpus.hint("rebalance", LABEL) if compact else corpus, partition_by=LABEL)
-    return table.read(CORPUS_SCHEMA).select(*CORPUS_COLUMNS)
+    table.write(keyed.hint("rebalance", GENRE_KEY) if compact else keyed, partition_by=GENRE_KEY)
+    return table.read(f"{CORPUS_SCHEMA}, {GENRE_KEY} string").select(*CORPUS_COLUMNS)
 
 
-def _report(songs: DataFrame) -> BuiltCorpus:
-    counts = materialize(songs.groupBy(LABEL).agg(F.count("*").alias("songs")), "genre-counts")
+def _report(songs: DataFrame, corpus_path: str) -> BuiltCorpus:
+    """Store the songs per genre beside the corpus, and log them all."""
+    table = VersionedTable(songs.sparkSession, f"{corpus_path}/{GENRE_COUNTS}")
+    table.write(songs.groupBy(LABEL).agg(F.count("*").alias("songs")))
+    counts = table.read(f"{LABEL} string, songs bigint")
     rows, genres = counts.agg(F.zeroifnull(F.sum("songs")), F.count(LABEL)).first()
     largest_first = counts.dropna(subset=LABEL).orderBy(F.desc("songs"), LABEL)
     logger.info("The corpus has %d rows and %d genres", rows, genres)
-    for genre, count in largest_first.take(_GENRES_LOGGED):
-        logger.info("Genre %r: %d songs", genre, count)
+    if logger.isEnabledFor(logging.INFO):
+        for genre, count in largest_first.toLocalIterator():
+            logger.info("Genre %r: %d songs", genre, count)
     return BuiltCorpus(songs, rows, largest_first)

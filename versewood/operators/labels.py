@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from versewood.model.stages import LABEL_INDEX
 from versewood.settings import LABEL
-from versewood.sources.files import materialize
+from versewood.sources.files import materialize, work_folder
 
 # A dictionary whose entries take more bytes than this is joined by a shuffle, not broadcast.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -32,13 +32,15 @@ def encode_labels(
     dictionary: DataFrame,
     label: str = LABEL,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    folder: str | None = None,
 ) -> DataFrame:
     """Add ``label_index`` and ``known``. With K entries, a label that has none gets index K.
 
-    The dictionary is computed once and measured. If it is too large to broadcast, adaptive
-    execution splits the partitions of frequent labels in the shuffled join.
+    The dictionary is stored in the new ``folder`` and measured. If it is too large to broadcast,
+    adaptive execution splits the partitions of frequent labels in the shuffled join.
     """
-    entries = materialize(dictionary.select(label, LABEL_INDEX), "labels")
+    folder = folder or work_folder(rows.sparkSession, "labels")
+    entries = materialize(dictionary.select(label, LABEL_INDEX), folder)
     entry_bytes = F.octet_length(F.col(label).cast("string")) + _BYTES_PER_ENTRY
     unknown_index, size = entries.agg(F.count("*"), F.zeroifnull(F.sum(entry_bytes))).first()
     entries = entries.hint("broadcast" if size <= max_broadcast_bytes else "merge")

@@ -11,7 +11,7 @@ from versewood.operators import features, labels, vocabulary
 from versewood.operators.corpus import usable
 from versewood.operators.sampling import sides, with_keyed_side
 from versewood.plans import inputs
-from versewood.sources.files import materialize
+from versewood.sources.files import materialize, work_folder
 
 
 def song_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +40,14 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select("bucket", F.col("texts").alias("train_rows"), "doc_freq", "idf")
 
 
-def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The TF-IDF features of all labelled catalog songs, weighted by the training side."""
+def tfidf_features(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """The TF-IDF features of all labelled catalog songs, weighted by the training side.
+
+    The term counts are stored in the new ``folder``, and the result reads them from there.
+    """
     songs = with_keyed_side(usable(inputs.catalog(spark, data_dir)), "lyrics")
     counted = features.with_term_counts(songs).select("song_id", "side", TERM_COUNTS)
-    counted = materialize(counted, "term-counts")
+    counted = materialize(counted, folder or work_folder(spark, "term-counts"))
     training, _ = sides(counted)
     weighted = features.with_tfidf(counted, features.collect_idf(training))
     weights = features.bucket_rows(weighted, ["song_id", "side"], FEATURES, "weight")
@@ -64,12 +67,13 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_dictionary(training)
 
 
-def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_labels(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The genres of the contributed songs as numbers of the catalog's dictionary."""
     sources = inputs.song_sources(spark, data_dir)
     return labels.encode_labels(
         sources["contributed_songs"].select("artist_name", "track_name", "genre"),
         labels.label_dictionary(usable(sources["catalog_songs"])),
+        folder=folder,
     )
 
 

@@ -3,96 +3,114 @@
 Spark's default dialect breaks records at line ends inside quotes, escapes with backslashes and
 trims values, all of which damage lyrics. The one change that remains is inherent in CSV: an empty
 string comes back as null.
+
+A corpus that was written here is scanned by Spark's CSV reader. All other files may have been
+edited, and go through the checks of :mod:`csv_records`.
 """
 
 from __future__ import annotations
 
-import csv
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from versewood.errors import SourceError
 from versewood.settings import CORPUS_COLUMNS
 from versewood.sources import files
+from versewood.sources.csv_records import ParsedFiles, field, read_lines
 from versewood.sources.versions import MARKER, Version, VersionedOutput
 
 CORPUS_SCHEMA = ", ".join(f"{name} string" for name in CORPUS_COLUMNS)
 
 _DIALECT = {
     "header": True,
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with multi-line fields is read by one task, so no file may grow large.
+# Spark's CSV reader gives a file with multi-line fields to one task, so no file may grow large.
 _RECORDS_PER_FILE = 100_000
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    infer_types: bool = False,
+    folder: str | None = None,
 ) -> DataFrame:
     """Read a CSV file or a folder of them; as strings, unless types are given or inferred.
 
-    Spark assigns the fields of a folder's files by position. All files must therefore start with
-    the same header line; one that differs fails the read instead of silently swapping columns.
+    The checked records are kept in the new ``folder``, by default in the shared folder.
+
+    Raises:
+        SourceError: A file has a flaw (see :class:`ParsedFiles`) or a header unlike the others.
     """
-    first_lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    header_line = (first_lines.first() or [""])[0]
-    header = next(csv.reader([header_line]))
-    names = _distinct_names(header)
-    # Spark compares each header with the column names as it reads, unless those had to be changed.
-    if names != header:
-        _require_same_header(first_lines, header_line)
-    strings = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.csv(
-        path,
-        schema or (None if infer_types else strings),
-        multiLine=True,
-        lineSep="\r\n" if header_line.endswith("\r") else "\n",
-        enforceSchema=names != header,
-        inferSchema=infer_types,
-        **_DIALECT,
-    )
+    folder = folder or files.work_folder(spark, "csv")
+    parsed = ParsedFiles.parse(read_lines(spark, path, F.lit(path)), folder)
+    names = _distinct_names(_common_header(parsed.files))
+    values = (field(position).alias(name) for position, name in enumerate(names))
+    strings = parsed.records_of(parsed.files).select(*values)
+    if schema:
+        return strings.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))
+    if infer_types and names:
+        write_csv(strings, f"{folder}/regular")
+        return read_written(spark, f"{folder}/regular", infer_types=True)
+    return strings
+
+
+def _common_header(described: DataFrame) -> list[str]:
+    first = described.orderBy(F.col("flaw").isNull(), "file").first()
+    if first is None:
+        return []
+    if first.flaw:
+        raise SourceError(f"{first.file} cannot be read: {first.flaw}")
+    if deviating := described.where(F.col("header") != F.lit(first.header)).first():
+        raise SourceError(f"CSV header does not conform to the others in {deviating.file}")
+    return first.header
 
 
 def _distinct_names(header: list[str]) -> list[str]:
     """Names that Spark can tell apart. Of those that differ only in case, the lower-case stays."""
     names = [f"_c{position}" for position in range(len(header))]
     taken = {""}
-    for position, name in sorted(enumerate(header), key=lambda field: not field[1].islower()):
+    for position, name in sorted(enumerate(header), key=lambda entry: not entry[1].islower()):
         if name.lower() not in taken:
             taken.add(name.lower())
             names[position] = name
     return names
 
 
-def _require_same_header(first_lines: DataFrame, header_line: str) -> None:
-    line_no = F.monotonically_increasing_id().alias("line_no")
-    deviating = (
-        first_lines.select("_metadata.file_path", "value", line_no)
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line_no").alias("header"))
-        .where(F.col("header") != header_line)
-        .first()
-    )
-    if deviating:
-        raise SourceError(f"CSV header does not conform to the others in {deviating.file_path}")
+def require_source(spark: SparkSession, name: str, path: str) -> None:
+    """Fail, naming the source, if there is nothing at its path."""
+    if not files.exists(spark, path):
+        raise SourceError(f"Source {name!r} was not found at {path}")
 
 
 def read_source(spark: SparkSession, name: str, path: str, infer_types: bool = False) -> DataFrame:
     """Read one named source of songs; as strings, unless types are to be inferred."""
-    if not files.exists(spark, path):
-        raise SourceError(f"Source {name!r} was not found at {path}")
-    return read_csv(spark, path, infer_types=infer_types)
+    require_source(spark, name, path)
+    try:
+        return read_csv(spark, path, infer_types=infer_types)
+    except SourceError as failure:
+        raise SourceError(f"Source {name!r}: {failure}") from failure
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
-    rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(path, lineSep="\n", **_DIALECT)
+    rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(path, **_DIALECT)
+
+
+def read_written(
+    spark: SparkSession, path: str, schema: str | None = None, infer_types: bool = False
+) -> DataFrame:
+    """Scan a folder that :func:`write_csv` has made."""
+    return spark.read.csv(
+        path, schema, multiLine=True, enforceSchema=False, inferSchema=infer_types, **_DIALECT
+    )
 
 
 def write_corpus(corpus: DataFrame, path: str) -> Version:
@@ -121,10 +139,5 @@ def read_corpus(
     location = find_corpus(spark, path)
     if location is None:
         raise SourceError(f"There is no finished corpus at {path}")
-    return read_csv(spark, location, schema, infer_types)
-
-
-def spread_files(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a CSV scan to all cores if it has too few files to keep them busy."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    read = read_csv if location == path else read_written
+    return read(spark, location, schema, infer_types)

@@ -98,6 +98,12 @@ class OwnFolder:
     def path(self) -> str:
         return self._path
 
+    def move_to(self, path: str) -> None:
+        """Give the folder its final name. From then on it cannot be removed."""
+        file_system, source = _resolve(self._spark, self._path)
+        if not file_system.rename(source, _resolve(self._spark, path)[1]):
+            raise VersewoodError(f"{self._path} could not be renamed to {path}")
+
     def remove(self) -> None:
         file_system, target = _resolve(self._spark, self._path)
         file_system.delete(target, True)
@@ -137,9 +143,7 @@ def _own_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, f"{shared_folder(spark)}/versewood/{purpose}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` once into a new table, where they outlive the loss of any executor."""
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
