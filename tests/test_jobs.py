@@ -12,6 +12,7 @@ from tests.toy_songs import QUICK, WORDS, write_csv_file
 from versewood import fit, load_model, save_model
 from versewood.errors import SourceError, TrainingDataError
 from versewood.jobs import classification, tagging, training
+from versewood.sources.csv_files import write_corpus
 from versewood.sources.small import small_table
 from versewood.sources.versions import VersionedTable
 
@@ -32,6 +33,16 @@ def test_training_counts_and_drops_unusable_rows_unless_it_is_strict(spark, tmp_
     assert set(load_model(spark, f"{tmp_path}/model").labels) == set(WORDS)
 
 
+def test_training_gives_the_same_report_and_trees_for_any_files(spark, tmp_path):
+    rows, results = toy_songs.song_rows() + toy_songs.song_rows(20), []
+    for files, songs in ((1, rows), (23, rows[::-1])):
+        corpus, model = f"{tmp_path}/corpus{files}", f"{tmp_path}/model{files}"
+        write_corpus(toy_songs.songs(spark, songs).repartition(files), corpus)
+        report = training.train(spark, corpus, model, QUICK)
+        results.append((report, load_model(spark, model).trees(spark)))
+    assert results[0] == results[1]
+
+
 def test_training_needs_all_corpus_columns(spark, tmp_path):
     corpus = write_csv_file(tmp_path / "corpus.csv", [("pop", "la")], ["genre", "lyrics"])
     with pytest.raises(SourceError, match="artist_name, track_name, release_date"):

@@ -27,6 +27,14 @@ def test_copies_of_a_row_are_drawn_independently(spark):
     assert 0.16 < sampling.side_sizes(sampling.with_random_side(copies)).first().test_share < 0.24
 
 
+def test_the_random_side_depends_on_the_seed_but_not_on_the_layout(spark):
+    rows = [(f"song {n % 70}",) for n in range(200)]
+    split = sampling.with_random_side(small_table(spark, rows, "lyrics string")).collect()
+    rearranged = small_table(spark, rows[::-1], "lyrics string").repartition(19)
+    assert_rows(sampling.with_random_side(rearranged), split)
+    assert Counter(sampling.with_random_side(rearranged, seed=1).collect()) != Counter(split)
+
+
 def test_the_keyed_side_follows_from_the_key_alone(spark):
     def side(key):
         digest = hashlib.md5(f"7:{key or ''}".encode()).hexdigest()

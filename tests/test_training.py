@@ -1,4 +1,5 @@
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from versewood.model.stages import unfitted_pipeline
 from versewood.operators import experiments
 from versewood.operators.evaluation import accuracy
 from versewood.operators.training import arrange_by_content, cached_term_counts
+from versewood.plans import inputs
 from versewood.sources.small import small_table
 
 
@@ -87,6 +89,16 @@ def test_deepening_stops_after_the_first_depth_that_does_not_pay(spark):
     assert experiments.best(outcomes).settings.max_depth == 8
 
 
+def test_a_search_prepares_its_training_rows_once_per_hash_width(spark, monkeypatch):
+    arrange = Mock(wraps=arrange_by_content)
+    monkeypatch.setattr("versewood.operators.training.arrange_by_content", arrange)
+    songs = toy_songs.songs(spark)
+    outcomes = experiments.search_sizes(songs, [32, 64], [2, 8], settings=QUICK)
+    assert (len(outcomes), arrange.call_count) == (4, 2)
+    alone = fit(inputs.holdout(songs)[0], settings=QUICK)
+    assert outcomes[-1].model.trees(spark) == alone.trees(spark)
+
+
 def test_equally_accurate_outcomes_go_to_the_cheaper_model():
     def outcome(trees, buckets, measured):
         settings = replace(QUICK, num_trees=trees, num_buckets=buckets)

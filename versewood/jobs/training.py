@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versewood.errors import ModelLoadError
-from versewood.functions.text import is_present
+from versewood.functions.text import empty_to_null, is_present
 from versewood.jobs.corpus import build_corpus
 from versewood.model.classifier import Classifier
 from versewood.model.store import load_model, save_model
@@ -19,8 +19,8 @@ from versewood.operators.evaluation import accuracy, compare_models
 from versewood.operators.sampling import side_sizes, sides, with_keyed_side, with_random_side
 from versewood.operators.training import cached_term_counts, fit, fit_counted
 from versewood.settings import DEFAULTS, LABEL, TEXT, Settings
-from versewood.sources.csv_files import find_corpus, read_corpus, spread_files
-from versewood.sources.small import small_table
+from versewood.sources.csv_files import find_corpus, read_corpus
+from versewood.sources.small import collect_at_most, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def train(
     Columns are read as strings. Inferring their types costs one more pass over the files.
     """
     corpus = read_corpus(spark, corpus_path, infer_types=infer_types)
-    return train_on(spread_files(corpus), model_path, settings, strict)
+    return train_on(corpus, model_path, settings, strict)
 
 
 def train_on(
@@ -75,6 +75,7 @@ def train_on(
     """Train on a random 80% of the corpus, test on the rest, and save that very model.
 
     Rows without a genre or lyrics are counted and dropped; with ``strict`` they fail the job.
+    The same rows give the same split and the same model, whatever their files and the cluster.
     """
     corpus_ops.require_columns("corpus", corpus)
     if strict:
@@ -82,11 +83,14 @@ def train_on(
     split = with_random_side(corpus.select(TEXT, LABEL), seed=settings.seed)
     flagged = split.withColumn("has_text", is_present(TEXT))
     with cached_term_counts(flagged, TEXT, settings) as counted:
-        summary = corpus_ops.summarize(counted).first()
-        logger.info("The corpus has %d genre values: %s", summary.genre_values, summary.genres)
+        counts = counted.groupBy(empty_to_null(F.col(LABEL).cast("string"))).count()
+        genres = dict(collect_at_most(counts, settings.max_labels + 1, f"values of {LABEL}"))
+        names = ", ".join(sorted(filter(None, genres)))
+        logger.info("The corpus has %d genre values: %s", len(genres), names)
         usable = counted.where(F.col("has_text") & is_present(LABEL))
         train_rows, test_rows, _ = side_sizes(usable).first()
-        unusable = summary.corpus_rows - train_rows - test_rows
+        rows = sum(genres.values())
+        unusable = rows - train_rows - test_rows
         logger.info("%d training rows, %d test rows, %d unusable", train_rows, test_rows, unusable)
 
         training, test = sides(usable)
@@ -94,9 +98,7 @@ def train_on(
         test_accuracy = accuracy(model.score_counts(test)).first().accuracy
         logger.info("Accuracy on the test rows: %s", test_accuracy)
     save_model(corpus.sparkSession, model, model_path)
-    return TrainingReport(
-        summary.corpus_rows, summary.genre_values, unusable, train_rows, test_rows, test_accuracy
-    )
+    return TrainingReport(rows, len(genres), unusable, train_rows, test_rows, test_accuracy)
 
 
 def ensure_corpus(spark: SparkSession, sources: Mapping[str, str], corpus_path: str) -> str:

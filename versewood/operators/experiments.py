@@ -1,22 +1,24 @@
 """Experiments that fit several classifiers: cross-validation, learning curves and searches.
 
-The songs are tokenized once for all fits that can share their term counts. IDF weights, labels and
-trees always come from a fit's own training rows. Only counts of rows and the models leave Spark.
+The songs are tokenized once for all fits that can share their term counts, and each training set is
+prepared once for all forests that are grown on it. IDF weights, labels and trees always come from a
+fit's own training rows. Only counts of rows and the models leave Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from versewood.concurrency import map_concurrently
 from versewood.functions.splits import key_slot
 from versewood.model.classifier import Classifier
 from versewood.operators.evaluation import accuracy
-from versewood.operators.training import cached_term_counts, fit_counted, tasks_to_fit
+from versewood.operators.training import cached_term_counts, tasks_to_fit, training_set
 from versewood.settings import DEFAULTS, LABEL, TEXT, TRAIN_PERCENT, Settings
 
 _SLOT = "_slot"
@@ -53,28 +55,61 @@ def run_trials(
 
     Fits run side by side as far as their rows fit on the cluster together, and else one by one.
     """
-    spark = counted.sparkSession
-    size_of_trial = (F.array(F.count_if(t.trains_on), F.count_if(t.tests_on)) for t in trials)
-    sized = list(zip(trials, counted.agg(F.array(*size_of_trial)).first()[0]))
+    sized = list(zip(trials, _sizes(counted, trials)))
 
     def run(sized_trial: tuple[Trial, Sequence[int]]) -> Outcome:
-        trial, (train_rows, test_rows) = sized_trial
-        if not train_rows:
-            return Outcome(trial.settings, train_rows, test_rows)
-        model = fit_counted(counted.where(trial.trains_on), text, label, trial.settings)
+        trial, sizes = sized_trial
+        with _prepared(counted, trial, sizes, text, label) as attempt:
+            return attempt(trial.settings)
+
+    at_once = min(_fits_at_once(counted, rows, trial.settings) for trial, (rows, _) in sized)
+    return map_concurrently(counted.sparkSession, run, sized, at_once)
+
+
+def _sizes(counted: DataFrame, trials: Sequence[Trial]) -> list[Sequence[int]]:
+    """The training rows and the test rows of each trial."""
+    size_of_trial = (F.array(F.count_if(t.trains_on), F.count_if(t.tests_on)) for t in trials)
+    return counted.agg(F.array(*size_of_trial)).first()[0]
+
+
+def _fits_at_once(counted: DataFrame, train_rows: int, settings: Settings) -> int:
+    cores = counted.sparkSession.sparkContext.defaultParallelism
+    return min(max(1, cores // tasks_to_fit(train_rows, settings)), _MOST_FITS_AT_ONCE)
 
-        def measure(rows: Column):
-            return accuracy(model.score_counts(counted.where(rows)), label=label).first()
 
-        test = measure(trial.tests_on)
-        on_training = measure(trial.trains_on).accuracy if trial.also_score_training_rows else None
-        return Outcome(
-            trial.settings, train_rows, test_rows, model, test.correct, test.accuracy, on_training
-        )
+@contextmanager
+def _prepared(
+    counted: DataFrame, trial: Trial, sizes: Sequence[int], text: str, label: str
+) -> Iterator[Callable[[Settings], Outcome]]:
+    """A function that grows and tests one more forest on the rows of the trial."""
+    if not sizes[0]:
+        yield lambda settings: Outcome(settings, *sizes)
+        return
 
-    tasks = max(tasks_to_fit(train_rows, trial.settings) for trial, (train_rows, _) in sized)
-    at_once = min(max(1, spark.sparkContext.defaultParallelism // tasks), _MOST_FITS_AT_ONCE)
-    return map_concurrently(spark, run, sized, at_once)
+    def measure(model: Classifier, rows: Column) -> Row:
+        return accuracy(model.score_counts(counted.where(rows)), label=label).first()
+
+    def attempt(settings: Settings) -> Outcome:
+        model = grow(settings)
+        test = measure(model, trial.tests_on)
+        seen = measure(model, trial.trains_on).accuracy if trial.also_score_training_rows else None
+        return Outcome(settings, *sizes, model, test.correct, test.accuracy, seen)
+
+    with training_set(counted.where(trial.trains_on), text, label, trial.settings) as grow:
+        yield attempt
+
+
+@contextmanager
+def _holdout_forests(
+    songs: DataFrame, text: str, label: str, settings: Settings
+) -> Iterator[Callable[[Sequence[Settings]], list[Outcome]]]:
+    """A function that tries variants of the forest, side by side, on one split by text."""
+    trial = _holdout_trial(settings)
+    with cached_term_counts(_slotted(songs, text, label, text), text, settings) as counted:
+        (sizes,) = _sizes(counted, [trial])
+        at_once = _fits_at_once(counted, sizes[0], settings)
+        with _prepared(counted, trial, sizes, text, label) as attempt:
+            yield lambda variants: map_concurrently(songs.sparkSession, attempt, variants, at_once)
 
 
 def _slotted(songs: DataFrame, text: str, label: str, key: str, slots: int = 100) -> DataFrame:
@@ -124,13 +159,11 @@ def search_sizes(
     settings: Settings = DEFAULTS,
 ) -> list[Outcome]:
     """Try every pair of a hash width and a forest size on the same held-out songs."""
-    slotted = _slotted(songs, text, label, text)
     outcomes = []
     for num_buckets in bucket_counts:
         of_width = replace(settings, num_buckets=num_buckets)
-        trials = [_holdout_trial(replace(of_width, num_trees=trees)) for trees in tree_counts]
-        with cached_term_counts(slotted, text, of_width) as counted:
-            outcomes += run_trials(counted, trials, text, label)
+        with _holdout_forests(songs, text, label, of_width) as try_all:
+            outcomes += try_all([replace(of_width, num_trees=trees) for trees in tree_counts])
     return outcomes
 
 
@@ -143,13 +176,13 @@ def deepen(
     settings: Settings = DEFAULTS,
 ) -> list[Outcome]:
     """Try the depths in order, up to the first that adds less than ``min_gain`` of accuracy."""
-    trials = [_holdout_trial(replace(settings, max_depth=depth)) for depth in depths]
-    with cached_term_counts(_slotted(songs, text, label, text), text, settings) as counted:
-        outcomes = run_trials(counted, trials[:2], text, label)
-        for trial in trials[2:]:
+    variants = [replace(settings, max_depth=depth) for depth in depths]
+    with _holdout_forests(songs, text, label, settings) as try_all:
+        outcomes = try_all(variants[:2])
+        for variant in variants[2:]:
             if _gain(*outcomes[-2:]) < min_gain:
                 break
-            outcomes += run_trials(counted, [trial], text, label)
+            outcomes += try_all([variant])
     return outcomes
 
 

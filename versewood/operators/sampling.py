@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versewood.functions.splits import TEST, TRAIN, keyed_side
+from versewood.operators.copies import COPY, number_copies
 from versewood.settings import SEED, TRAIN_PERCENT
 
 SIDE = "side"
@@ -18,12 +19,15 @@ def with_random_side(
 ) -> DataFrame:
     """Add ``side``, drawn independently for each row, copies included.
 
-    Like ``DataFrame.randomSplit``, it orders each partition first, so that a task that is run
-    again draws the same sides; unlike it, it yields both sides in one pass. The sides depend on
-    the partitioning. Use :func:`with_keyed_side` where they must not.
+    The draw is a seeded hash of the row and of its number among its copies, so neither the order
+    of the rows nor their files nor the cluster can change it. Numbering the copies takes two
+    shuffles. Rows that have a unique key need none: use :func:`with_keyed_side`.
     """
-    side = F.when(F.rand(seed) < train_percent / 100, TRAIN).otherwise(TEST)
-    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(SIDE, side)
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, COPY), F.lit(100))
+    side = F.when(draw < train_percent, TRAIN).otherwise(TEST)
+    return number_copies(rows, tasks).withColumn(SIDE, side).drop(COPY)
 
 
 def with_keyed_side(

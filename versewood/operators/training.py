@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.ml import PipelineModel
@@ -15,14 +15,12 @@ from versewood.errors import TrainingDataError
 from versewood.model import stages
 from versewood.model.classifier import Classifier
 from versewood.model.stages import LABEL_INDEX, ROW_WEIGHT, TERM_COUNTS
+from versewood.operators.copies import COPY, number_copies
 from versewood.operators.features import with_term_counts
 from versewood.operators.labels import label_dictionary, with_balancing_weight
 from versewood.settings import DEFAULTS, LABEL, TEXT, Settings
 from versewood.sources.small import collect_at_most
 
-# Every node of every tree holds a count for each label.
-MAX_LABELS = 10_000
-
 # While it grows trees, MLlib holds each row as one four-byte bin number per bucket, however sparse
 # the row is. Tasks are sized by that form, not by the far smaller input.
 _BYTES_PER_BUCKET = 4
@@ -66,37 +64,51 @@ def fit(
     Raises:
         TrainingDataError: There are no rows, or some have no label.
     """
-    with cached_term_counts(rows.select(text, label), text, settings) as counted:
-        return fit_counted(counted, text, label, settings)
+    counted = with_term_counts(rows.select(text, label), text, settings)
+    return fit_counted(counted, text, label, settings)
 
 
 def fit_counted(
     counted: DataFrame, text: str = TEXT, label: str = LABEL, settings: Settings = DEFAULTS
 ) -> Classifier:
-    """Like :func:`fit`, for rows from :func:`cached_term_counts`."""
+    """Like :func:`fit`, for rows that have ``term_counts``."""
+    with training_set(counted, text, label, settings) as grow:
+        return grow(settings)
+
+
+@contextmanager
+def training_set(
+    counted: DataFrame, text: str = TEXT, label: str = LABEL, settings: Settings = DEFAULTS
+) -> Iterator[Callable[[Settings], Classifier]]:
+    """Count the labels, arrange the rows and fit the IDF weights once, for any number of forests.
+
+    The block gets a function from settings to a classifier. Those settings may differ from
+    ``settings`` only in how the forest is grown. The term counts are computed once.
+    """
     examples = counted.select(F.col(label).cast("string").alias("name"), TERM_COUNTS)
-    classes = _collect_classes(examples, label)
+    classes = _collect_classes(examples, label, settings.max_labels)
     labels = [entry.name for entry in classes]
-    idf = stages.idf_estimator(settings).fit(examples)
 
     tasks = tasks_to_fit(sum(entry.train_rows for entry in classes), settings)
     partitions = min(_TASK_MULTIPLE * math.ceil(tasks / _TASK_MULTIPLE), _MAX_TASKS)
     # Rows of one label update the same counters, which then stay in the processor's cache.
     with _cached(arrange_by_content(examples, partitions, first_by="name")) as arranged:
+        idf = stages.idf_estimator(settings).fit(arranged)
         encoded = stages.label_indexer("name", labels).transform(idf.transform(arranged))
-        if settings.balance_labels:
-            weights = F.lit([entry.weight for entry in classes])
-            encoded = encoded.withColumn(ROW_WEIGHT, weights[F.col(LABEL_INDEX).cast("int")])
-        forest = stages.forest_estimator(settings).fit(encoded)
+        weight = F.lit([entry.weight for entry in classes])[F.col(LABEL_INDEX).cast("int")]
+        shared = [*stages.counting_stages(text, settings), idf, stages.label_indexer(label, labels)]
+
+        def grow(variant: Settings) -> Classifier:
+            forest = stages.forest_estimator(variant).fit(encoded.withColumn(ROW_WEIGHT, weight))
+            return Classifier(PipelineModel([*shared, forest]))
 
-    fitted = [idf, stages.label_indexer(label, labels), forest]
-    return Classifier(PipelineModel([*stages.counting_stages(text, settings), *fitted]))
+        yield grow
 
 
-def _collect_classes(examples: DataFrame, label: str) -> list[Row]:
+def _collect_classes(examples: DataFrame, label: str, max_labels: int) -> list[Row]:
     """The label dictionary with its weights, by class index, once it is known to be usable."""
     dictionary = with_balancing_weight(label_dictionary(examples, "name")).orderBy(LABEL_INDEX)
-    classes = collect_at_most(dictionary, MAX_LABELS, f"values of {label}")
+    classes = collect_at_most(dictionary, max_labels, f"values of {label}")
     if not classes:
         raise TrainingDataError("There are no rows to train on")
     if unlabelled := sum(entry.train_rows for entry in classes if not entry.name):
@@ -115,19 +127,6 @@ def arrange_by_content(rows: DataFrame, partitions: int, first_by: str) -> DataF
 
     MLlib draws its bootstrap samples by partition and position. A layout that depends on nothing
     but the rows makes a fit repeatable, and lets a lost partition be rebuilt exactly as it was.
-    Hashing alone would send all copies of a row to one task, so copies are counted first and then
-    dealt out over as many partitions as they can fill. Each partition is ordered by ``first_by``.
+    Each partition is ordered by ``first_by``.
     """
-    copies, place, pile = F.col("_copies"), F.col("_place"), F.col("_pile")
-    piles = F.least(copies, F.lit(partitions))
-    pile_size = F.floor((copies - pile - 1) / piles) + 1
-    return (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_place", F.xxhash64(*rows.columns))
-        .withColumn("_pile", F.explode(F.sequence(F.lit(0), piles - 1)))
-        .repartitionById(partitions, F.pmod(place % partitions + pile, partitions).cast("int"))
-        .sortWithinPartitions(first_by, place)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), pile_size)))
-        .select(rows.columns)
-    )
+    return number_copies(rows, partitions, first_by).drop(COPY)

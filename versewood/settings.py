@@ -32,6 +32,8 @@ class Settings:
         min_rows_per_node: Fewest rows that a split may leave on either side.
         min_gain: Smallest fall in Gini impurity that justifies a split.
         balance_labels: Weigh rows so that all labels count equally, whatever their size.
+        max_labels: Most labels to train on; more fail the fit. Every node of every tree holds a
+            count for each label, so this guards against fitting to an id column by mistake.
         seed: Seed of the bootstrap samples and of the choice of buckets.
     """
 
@@ -47,6 +49,7 @@ class Settings:
     min_rows_per_node: int = 1
     min_gain: float = 0.0
     balance_labels: bool = False
+    max_labels: int = 10_000
     seed: int = SEED
 
 
