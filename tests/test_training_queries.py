@@ -7,7 +7,10 @@ import pytest
 
 from tests.comparison import assert_rows, sql_rows
 from versewood import load_model
-from versewood.plans import corpus_sql, scoring_sql, streams, training
+from versewood.model.trees import paths
+from versewood.operators.corpus import usable
+from versewood.operators.evaluation import accuracy
+from versewood.plans import corpus_sql, inputs, scoring_sql, streams, training
 from versewood.plans.shared_sql import SCORED, SONGS, USABLE, slot
 
 HELD_OUT = f"{slot('lyrics')} >= 80"
@@ -72,8 +75,17 @@ def test_a_newly_trained_service_answers_every_request(spark, sample_dir):
     _assert_agrees_with_shipped_model(sample_dir, top_genres)
 
 
-def test_the_listed_nodes_form_bootstrapped_gini_trees(spark, sample_dir):
-    rows = training.fitted_forest_nodes(spark, sample_dir).collect()
+def test_the_listed_nodes_form_bootstrapped_gini_trees(spark, sample_dir, tmp_path):
+    rows = training.fitted_forest_nodes(spark, sample_dir, folder=str(tmp_path)).collect()
+    saved = load_model(spark, str(tmp_path))
+    assert_rows(
+        [row[:6] for row in rows],
+        [
+            (n, node.node_no, len(above), node.weight, saved.labels[node.commonest_class], node.impurity)
+            for n, tree in enumerate(saved.trees(spark))
+            for *above, node in paths(tree)
+        ],
+    )
     nodes = {(row.tree_no, row.node_no): row for row in rows}
     children = []
     for node in rows:
@@ -114,11 +126,17 @@ def test_the_search_tries_every_pair_and_saves_the_best(spark, sample_dir, tmp_p
     saved = load_model(spark, str(tmp_path))
     assert [row[:2] for row in rows if row.chosen] == [(len(saved.idf()), saved.num_trees)]
     assert_rows([row[:2] for row in rows], [(2000, 20), (2000, 100), (10000, 20), (10000, 100)])
+    assert all(row.accuracy >= 0.4 for row in rows)
     _assert_best_is_chosen(sample_dir, rows)
 
 
-def test_trees_are_deepened_only_while_it_pays(spark, sample_dir):
-    rows = sorted(training.deepen_until_no_gain(spark, sample_dir).collect())
+def test_trees_are_deepened_only_while_it_pays(spark, sample_dir, tmp_path):
+    rows = sorted(training.deepen_until_no_gain(spark, sample_dir, folder=str(tmp_path)).collect())
+    saved = load_model(spark, str(tmp_path))
+    _, held_out = inputs.holdout(usable(inputs.catalog(spark, sample_dir)))
+    measured = saved.forest.getMaxDepth(), accuracy(saved.score(held_out)).first().accuracy
+    assert [(row.max_depth, row.accuracy) for row in rows if row.chosen] == [measured]
+    assert all(row.accuracy >= 0.55 for row in rows)
     assert [row.max_depth for row in rows] == [5, 8, 11, 14][: len(rows)]
     *earlier_gains, last_gain = (b.accuracy - a.accuracy for a, b in zip(rows, rows[1:]))
     assert all(gain >= 0.01 for gain in earlier_gains) and (last_gain < 0.01 or len(rows) == 4)

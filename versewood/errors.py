@@ -3,6 +3,7 @@
 # What a client is told when its request cannot be answered.
 NO_LYRICS = "No lyrics provided"
 MODEL_NOT_LOADED = "Failed to load model"
+UNREADABLE_REQUEST = "Failed to make prediction"
 
 
 class VersewoodError(Exception):

@@ -1,7 +1,14 @@
-"""Saving and loading a classifier as an MLlib ``PipelineModel``."""
+"""Saving and loading a classifier as an MLlib ``PipelineModel``.
+
+Each whole version also gets a file ``version.json`` with its ``number`` and its ``folder``, by
+which applications without this library find the newest one (see :mod:`plain_reader`).
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -18,7 +25,23 @@ _LOAD_FAILURES = (PySparkException, Py4JJavaError, ValueError)
 
 def save_model(spark: SparkSession, model: Classifier, path: str) -> Version:
     """Make ``model`` the one at ``path``. Its predecessor stays in place until it is whole."""
-    return VersionedOutput(spark, path).publish(model.pipeline.save)
+    return publish_model(VersionedOutput(spark, path), model)
+
+
+def publish_model(
+    output: VersionedOutput, model: Classifier, check: Callable[[str], None] | None = None
+) -> Version:
+    """Save ``model`` as the next version. ``check`` gets its folder before any reader can."""
+
+    def write(folder: str) -> None:
+        model.pipeline.save(folder)
+        if check:
+            check(folder)
+
+    version = output.publish(write)
+    pointer = {"number": version.number, "folder": version.path.rpartition("/")[2]}
+    files.create_file(output.spark, f"{version.path}/version.json", json.dumps(pointer).encode())
+    return version
 
 
 def load_model(spark: SparkSession, path: str) -> Classifier:

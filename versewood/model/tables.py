@@ -10,14 +10,16 @@ from datetime import datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from versewood.concurrency import map_concurrently
-from versewood.errors import ModelLoadError
+from versewood.errors import ModelLoadError, TooLargeError
 from versewood.model import stages
 from versewood.model.classifier import Classifier
-from versewood.model.trees import Tree, collect_trees, paths, to_mllib
+from versewood.model.trees import MAX_NODES, Tree, collect_trees, paths, read_nodes, to_mllib
 from versewood.settings import LABEL, TEXT, Settings
-from versewood.sources.small import collect_at_most, small_table
+from versewood.sources.files import work_folder
+from versewood.sources.small import small_table
 from versewood.sources.tables import SCHEMAS, read_table
 
 logger = logging.getLogger(__name__)
@@ -26,54 +28,74 @@ CURRENT = "current"
 PREVIOUS = "previous"
 
 NOT_SAVED = "it is not among the saved models"
-
-# Models that are loaded together all travel with each task.
-MAX_MODELS = 100
+_NO_GENRES = "it has no genres"
+_FEW_WEIGHTS = "it has %d of %d weights"
+_FEW_TREES = "it has %d of %d trees"
 
 
 @dataclass(frozen=True)
 class ModelTables:
-    """Named classifiers: a row of genres and IDF weights for each, and a row per tree node."""
+    """Named classifiers: a row of genres and IDF weights for each, and a row per tree node.
+
+    A model that is loaded passes through this process and travels with each task that scores. One
+    with more than ``max_nodes`` nodes does not load.
+    """
 
     saved_models: DataFrame
     model_nodes: DataFrame
+    max_nodes: int = MAX_NODES
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> ModelTables:
+    def read(cls, spark: SparkSession, data_dir: str, max_nodes: int = MAX_NODES) -> ModelTables:
         """The two tables in ``data_dir``."""
-        return cls(
-            read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_nodes")
-        )
+        tables = (read_table(spark, data_dir, name) for name in ("saved_models", "model_nodes"))
+        return cls(*tables, max_nodes)
+
+    def write(self, data_dir: str) -> None:
+        """Store the two tables in ``data_dir``, which must not have them yet."""
+        self.saved_models.write.parquet(f"{data_dir}/saved_models.parquet")
+        self.model_nodes.write.parquet(f"{data_dir}/model_nodes.parquet")
 
     @classmethod
     def export(
-        cls, spark: SparkSession, model: Classifier, name: str, saved_at: datetime
+        cls,
+        spark: SparkSession,
+        model: Classifier,
+        name: str,
+        saved_at: datetime,
+        folder: str | None = None,
     ) -> ModelTables:
-        """The rows that describe ``model``. They imply the default tokens and stop words."""
+        """The rows that describe ``model``. They imply the default tokens and stop words.
+
+        The nodes, however many, are read from a copy of the forest in the new ``folder``.
+        """
         idf = model.idf()
         header = (name, saved_at, len(idf), model.num_trees, model.labels, idf)
-        nodes = [
-            (name, tree_no, *node)
-            for tree_no, tree in enumerate(model.trees(spark))
-            for node in tree.values()
-        ]
+        folder = folder or work_folder(spark, "forest")
+        model.forest.save(folder)
+        named = read_nodes(spark, folder).withColumn("model_name", F.lit(name))
         return cls(
             small_table(spark, [header], SCHEMAS["saved_models"]),
-            small_table(spark, nodes, SCHEMAS["model_nodes"]),
+            named.to(StructType.fromDDL(SCHEMAS["model_nodes"])),
         )
 
-    def names(self) -> list[str]:
-        """The names of all saved models, complete or not."""
-        rows = collect_at_most(self.saved_models.select("model_name"), MAX_MODELS, "saved models")
-        return sorted(row.model_name for row in rows)
-
-    def flaw(self, name: str) -> str | None:
-        """Why the model does not load; None if it does."""
-        try:
-            self._parts(name)
-        except ModelLoadError as failure:
-            return failure.reason
-        return None
+    def flaws(self) -> DataFrame:
+        """Per saved ``model_name``, the ``flaw`` that makes it incomplete, or null."""
+        forests = self.model_nodes.groupBy("model_name").agg(F.count_distinct("tree_no").alias("n"))
+        weights, trees = F.size("idf"), F.zeroifnull("n")
+        flaw = (
+            F.when(F.size("genres") == 0, _NO_GENRES)
+            .when(
+                weights != F.col("num_features"),
+                F.format_string(_FEW_WEIGHTS, weights, "num_features"),
+            )
+            .when(
+                ~F.col("n").eqNullSafe(F.col("num_trees")),
+                F.format_string(_FEW_TREES, trees, "num_trees"),
+            )
+        )
+        checked = self.saved_models.join(forests, "model_name", "left")
+        return checked.select("model_name", flaw.alias("flaw"))
 
     def nodes(self, name: str) -> DataFrame:
         """The node rows of one model."""
@@ -109,9 +131,12 @@ class ModelTables:
         spark = self.saved_models.sparkSession
         return dict(zip(names, map_concurrently(spark, self.load, names)))
 
-    def load_complete(self) -> dict[str, Classifier]:
-        """All models that load. The others are logged and left out."""
-        spark, names = self.saved_models.sparkSession, self.names()
+    def load_complete(self, wanted: DataFrame | None = None) -> dict[str, Classifier]:
+        """The models that load: all of them, or those with a ``model_name`` in ``wanted``."""
+        complete = self.flaws().where(F.col("flaw").isNull())
+        if wanted is not None:
+            complete = complete.join(wanted.select("model_name").distinct(), "model_name", "semi")
+        spark, names = self.saved_models.sparkSession, sorted(dict(complete.collect()))
         models = map_concurrently(spark, self._try_load, names)
         return {name: model for name, model in zip(names, models) if model}
 
@@ -123,10 +148,11 @@ class ModelTables:
             return None
 
     def _parts(self, name: str) -> tuple[Row, list[Tree]]:
-        header, trees = self._header(name), collect_trees(self.nodes(name))
+        header = self._header(name)
         try:
+            trees = collect_trees(self.nodes(name), self.max_nodes)
             _check_forest(header, trees)
-        except ValueError as flaw:
+        except (TooLargeError, ValueError) as flaw:
             raise ModelLoadError(name, str(flaw)) from flaw
         return header, trees
 
@@ -135,15 +161,15 @@ class ModelTables:
         if header is None:
             raise ModelLoadError(name, NOT_SAVED)
         if not header.genres:
-            raise ModelLoadError(name, "it has no genres")
+            raise ModelLoadError(name, _NO_GENRES)
         if len(header.idf) != header.num_features:
-            raise ModelLoadError(name, f"it has {len(header.idf)} of {header.num_features} weights")
+            raise ModelLoadError(name, _FEW_WEIGHTS % (len(header.idf), header.num_features))
         return header
 
 
 def _check_forest(header: Row, trees: Sequence[Tree]) -> None:
     if not trees or len(trees) != header.num_trees:
-        raise ValueError(f"it has {len(trees)} of {header.num_trees} trees")
+        raise ValueError(_FEW_TREES % (len(trees), header.num_trees))
     num_classes, num_buckets = len(header.genres) + 1, header.num_features
     for tree in trees:
         for *_, node in paths(tree):

@@ -23,7 +23,7 @@ from versewood.model.forest import read_forest
 from versewood.sources import files
 from versewood.sources.small import arrow_table, collect_at_most
 
-# A forest travels with every task that scores, and tables made from it are broadcast.
+# The default bound on the nodes of a forest that is imported from a table.
 MAX_NODES = 1_000_000
 
 _MLLIB_PACKAGE = "org.apache.spark.ml.classification"
@@ -98,32 +98,36 @@ def leaf_paths(tree: Tree) -> list[tuple[Node, ...]]:
     return [path for path in paths(tree) if path[-1].is_leaf]
 
 
-def collect_trees(nodes: DataFrame) -> list[Tree]:
+def collect_trees(nodes: DataFrame, max_nodes: int = MAX_NODES) -> list[Tree]:
     """The trees in a table that has ``tree_no`` and the fields of :class:`Node`, by number."""
     trees: dict[int, Tree] = defaultdict(dict)
-    rows = collect_at_most(nodes.select("tree_no", *Node._fields), MAX_NODES, "nodes in the forest")
+    rows = collect_at_most(nodes.select("tree_no", *Node._fields), max_nodes, "nodes in the forest")
     for tree_no, *fields in rows:
         node = Node(*fields)
         trees[tree_no][node.node_no] = node
     return [trees[tree_no] for tree_no in sorted(trees)]
 
 
-def from_mllib(spark: SparkSession, forest: RandomForestClassificationModel) -> list[Tree]:
-    """The trees of a fitted forest."""
+def read_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """``tree_no`` and the fields of :class:`Node`, for the forest that MLlib saved in ``folder``."""
     split = F.col("nodeData.split")
+    return spark.read.parquet(f"{folder}/data").select(
+        F.col("treeID").alias("tree_no"),
+        F.col("nodeData.id").alias("node_no"),
+        split["featureIndex"].alias("split_bucket"),
+        F.coalesce(F.get(split["leftCategoriesOrThreshold"], 0), F.lit(0.0)).alias("threshold"),
+        F.col("nodeData.leftChild").alias("left_no"),
+        F.col("nodeData.rightChild").alias("right_no"),
+        F.greatest("nodeData.gain", F.lit(0.0)).alias("gain"),
+        F.col("nodeData.impurityStats").alias("class_counts"),
+    )
+
+
+def from_mllib(spark: SparkSession, forest: RandomForestClassificationModel) -> list[Tree]:
+    """The trees of a fitted forest, which this process holds already."""
     with files.temporary_folder(spark, "forest") as folder:
         forest.save(folder)
-        nodes = spark.read.parquet(f"{folder}/data").select(
-            F.col("treeID").alias("tree_no"),
-            F.col("nodeData.id").alias("node_no"),
-            split["featureIndex"].alias("split_bucket"),
-            F.coalesce(F.get(split["leftCategoriesOrThreshold"], 0), F.lit(0.0)).alias("threshold"),
-            F.col("nodeData.leftChild").alias("left_no"),
-            F.col("nodeData.rightChild").alias("right_no"),
-            F.greatest("nodeData.gain", F.lit(0.0)).alias("gain"),
-            F.col("nodeData.impurityStats").alias("class_counts"),
-        )
-        return collect_trees(nodes)
+        return collect_trees(read_nodes(spark, folder), forest.totalNumNodes)
 
 
 def to_mllib(

@@ -7,21 +7,28 @@ and a genre may well be called 'error'. Nothing here shuffles.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versewood.errors import MODEL_NOT_LOADED
+from versewood.errors import MODEL_NOT_LOADED, UNREADABLE_REQUEST
 from versewood.functions.distribution import caption, ranked, ranking_text, response_json, top
+from versewood.functions.json_text import padded_json, whole_member
 from versewood.functions.text import char_count, is_present, request_error
 from versewood.model.classifier import Classifier
 from versewood.model.stages import TERMS
 from versewood.operators.features import with_terms
 from versewood.settings import DEFAULTS, TEXT, Settings
+from versewood.sources.files import work_folder
 from versewood.sources.small import small_table
 
 KEY = "request_id"
 
+# Up to this many models each scan the requests for their own. For more, that costs more than
+# writing the requests once, partitioned by model.
+_MOST_RESCANS = 3
+
 
 def validate(
     requests: DataFrame, key: str = KEY, text: str = TEXT, settings: Settings = DEFAULTS
@@ -77,40 +84,84 @@ def classify_texts(
 
 def respond(model: Classifier, requests: DataFrame, key: str = KEY, text: str = TEXT) -> DataFrame:
     """Per request, what a program is sent (``response``, as JSON) and what is worth logging."""
-    return answer(model, requests.select(key, text), text).select(
-        key,
+    return answer(model, requests.select(key, text), text).select(key, *_response_columns(text))
+
+
+def _response_columns(text: str) -> list[Column | str]:
+    return [
         char_count(text).alias("n_chars"),
         F.array_size(F.map_keys("distribution")).alias("n_genres"),
         "genre",
         "probability",
         response_json(F.col("distribution"), F.col("error")).alias("response"),
         "error",
+    ]
+
+
+def parse_request_lines(lines: DataFrame) -> DataFrame:
+    """``request_id`` and ``lyrics`` of each JSON line in ``value``, or the line as ``raw_line``.
+
+    A line is readable if it is exactly one JSON object, with an integer as its ``request_id``.
+    """
+    line, padded, is_readable = F.col("value"), F.col("padded"), F.col(KEY).isNotNull()
+    return (
+        lines.withColumn("padded", padded_json(line))
+        .withColumn(KEY, whole_member(line, padded, KEY, "BIGINT"))
+        .select(
+            KEY,
+            F.when(is_readable, F.try_variant_get(padded, f"$[0].{TEXT}", "string")).alias(TEXT),
+            F.when(~is_readable, line).alias("raw_line"),
+        )
     )
 
 
+def respond_to_lines(model: Classifier, lines: DataFrame) -> DataFrame:
+    """:func:`respond` for JSON lines. An unreadable one has its own error, and its ``raw_line``."""
+    error = F.when(F.col(KEY).isNull(), UNREADABLE_REQUEST).otherwise(F.col("error"))
+    answered = answer(model, parse_request_lines(lines)).withColumn("error", error)
+    return answered.select(KEY, *_response_columns(TEXT), "raw_line")
+
+
+def with_default_model(requests: DataFrame, default: str) -> DataFrame:
+    """The requests, with ``default`` in place of a null ``model_name``."""
+    return requests.withColumn("model_name", F.coalesce("model_name", F.lit(default)))
+
+
 def answer_with_named_model(
-    models: Mapping[str, Classifier], requests: DataFrame, default: str, text: str = TEXT
+    models: Mapping[str, Classifier],
+    requests: DataFrame,
+    default: str,
+    text: str = TEXT,
+    folder: str | None = None,
 ) -> DataFrame:
     """Add ``distribution`` and ``error``, from the model that each row names in ``model_name``.
 
-    A null name is replaced by ``default``. The requests are read once, whatever the number of
-    models, and each text is handed only to its own model.
+    A null name is replaced by ``default``. Each text meets only its own model. With many models
+    the requests are first stored by model in the new ``folder``, so that each reads only its own.
     """
-    name = F.col("model_name")
-    routed = requests.withColumns(
+    spark = requests.sparkSession
+    position = F.array_position(F.lit(list(models)).cast("array<string>"), F.col("model_name"))
+    route = F.when(is_present(text), position).otherwise(0)
+    routed = with_default_model(requests, default).withColumn("_route", route)
+    if len(models) > _MOST_RESCANS and not requests.isStreaming:
+        folder = folder or work_folder(spark, "routed-requests")
+        routed.write.parquet(folder, partitionBy="_route")
+        routed = spark.read.schema(routed.schema).parquet(folder)
+
+    def sent_to(number: int) -> DataFrame:
+        return routed.where(F.col("_route") == number).drop("_route")
+
+    refused = sent_to(0).withColumns(
         {
-            "model_name": F.coalesce(name, F.lit(default)),
             "distribution": F.lit(None).cast("map<string, double>"),
+            "error": F.coalesce(request_error(text), F.lit(MODEL_NOT_LOADED)),
         }
     )
-    for model_name, model in models.items():
-        is_own = (name == model_name) & is_present(text)
-        own_texts = routed.withColumn("_own", F.when(is_own, F.col(text)))
-        found = F.when(is_own, F.col("_own")).otherwise(F.col("distribution"))
-        scored = model.with_distribution(own_texts, text="_own", output="_own")
-        routed = scored.withColumn("distribution", found)
-    error = F.coalesce(request_error(text), F.when(~name.isin(list(models)), MODEL_NOT_LOADED))
-    return routed.drop("_own").withColumn("error", error)
+    answered = (
+        model.with_distribution(sent_to(number), text).withColumn("error", F.lit(None))
+        for number, model in enumerate(models.values(), 1)
+    )
+    return reduce(DataFrame.unionByName, answered, refused)
 
 
 def distribution_rows(answers: DataFrame, *keys: str) -> DataFrame:

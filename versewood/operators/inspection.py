@@ -1,55 +1,79 @@
 """Looking inside a forest: its nodes, the buckets it relies on and the reasons for an answer.
 
-The lookup tables here are made from a forest whose size was checked when its trees were read.
-They do not grow with the songs.
+The lookup arrays here are made from a forest that has been loaded. They do not grow with the songs.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from versewood.concurrency import map_concurrently
 from versewood.functions.distribution import top
 from versewood.functions.text import is_present
-from versewood.functions.vectors import first_max_index
+from versewood.functions.vectors import array_constant, buckets_of, first_max_index
 from versewood.model.classifier import Classifier
 from versewood.model.stages import TERM_COUNTS, TERMS, apply_stages
-from versewood.model.trees import MAX_NODES, leaf_paths, paths
+from versewood.model.trees import Tree, leaf_paths
 from versewood.operators.answers import KEY
 from versewood.operators.evaluation import is_correct
 from versewood.operators.features import with_bucket
 from versewood.operators.profiles import RANK_DECIMALS
 from versewood.settings import LABEL, TEXT, Settings
-from versewood.sources.small import collect_at_most, small_table
 
 # A bucket that moves the probability by no more than this is not given as a reason.
 MIN_CONTRIBUTION = 1e-6
 
-# A table of path steps that holds more numbers than this is joined by a shuffle, not broadcast.
-MAX_BROADCAST_NUMBERS = 4_000_000
-
-
-def node_table(spark: SparkSession, model: Classifier) -> DataFrame:
-    """One row per node: its depth, weight, commonest genre and impurity, and its test if any."""
-    rows = []
-    for tree_no, tree in enumerate(model.trees(spark)):
-        for *ancestors, node in paths(tree):
-            genre = model.labels[node.commonest_class]
-            test = (node.split_bucket, node.threshold, node.left_no, node.right_no)
-            rows.append(
-                (tree_no, node.node_no, len(ancestors), node.weight, genre, node.impurity)
-                + ((None,) * len(test) if node.is_leaf else test)
-            )
-    return small_table(
-        spark,
-        rows,
-        "tree_no int, node_no int, depth int, weight double, genre string, impurity double, "
-        "split_bucket int, threshold double, left_no int, right_no int",
+# MLlib grows no tree deeper than this.
+_MAX_DEPTH = 30
+
+
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def node_table(nodes: DataFrame, labels: list[str]) -> DataFrame:
+    """Per row of ``read_nodes``: its depth, weight, commonest genre and impurity, and its test."""
+    shares = F.transform("class_counts", lambda count: F.zeroifnull(F.try_divide(count, "weight")))
+    test = ("split_bucket", "threshold", "left_no", "right_no")
+    return (
+        nodes.join(_depths(nodes), ["tree_no", "node_no"], "left")
+        .withColumn("weight", _total("class_counts"))
+        .select(
+            "tree_no",
+            "node_no",
+            F.zeroifnull("depth").alias("depth"),
+            "weight",
+            F.lit(labels)[first_max_index(F.col("class_counts"))].alias("genre"),
+            _total(F.transform(shares, lambda share: share * (1 - share))).alias("impurity"),
+            *(F.when(F.col("left_no") >= 0, F.col(name)).alias(name) for name in test),
+        )
+    )
+
+
+def _depths(nodes: DataFrame) -> DataFrame:
+    """The ``depth`` of all nodes but the roots. A tree's nodes are numbered without gaps."""
+    parents = F.col("parents")
+
+    def climb(ancestors: Column, _: Column) -> Column:
+        highest = ancestors[0]
+        return F.when(highest == 0, ancestors).otherwise(
+            F.array_prepend(ancestors, parents[highest - 1])
+        )
+
+    def depth(parent: Column) -> Column:
+        levels = F.sequence(F.lit(2), F.lit(_MAX_DEPTH))
+        return F.size(F.aggregate(levels, F.array(parent).cast("array<int>"), climb))
+
+    return (
+        nodes.where(F.col("left_no") >= 0)
+        .withColumn("child", F.explode(F.array("left_no", "right_no")))
+        .groupBy("tree_no")
+        .agg(F.sort_array(F.collect_list(F.struct("child", "node_no")))["node_no"].alias("parents"))
+        .select("tree_no", F.posexplode(F.transform(parents, depth)).alias("node_no", "depth"))
+        .withColumn("node_no", F.col("node_no") + 1)
     )
 
 
@@ -73,8 +97,8 @@ def vote_table(model: Classifier, rows: DataFrame, key: str, text: str = TEXT) -
 
 def tested_buckets(nodes: DataFrame) -> set[int]:
     """The buckets that a model's rows of ``model_nodes`` test."""
-    tests = nodes.where(F.col("left_no") >= 0).select("split_bucket")
-    return {bucket for (bucket,) in collect_at_most(tests, MAX_NODES, "nodes in the forest")}
+    tests = nodes.where(F.col("left_no") >= 0).select("split_bucket").distinct()
+    return {bucket for (bucket,) in tests.collect()}
 
 
 def bucket_importance(nodes: DataFrame) -> DataFrame:
@@ -83,8 +107,7 @@ def bucket_importance(nodes: DataFrame) -> DataFrame:
     A split is worth its gain times the weight that reaches it. Worths are scaled to a sum of one
     in each tree, and then averaged over the trees.
     """
-    weight = F.aggregate("class_counts", F.lit(0.0), lambda total, count: total + count)
-    worth = F.col("gain") * weight
+    worth = F.col("gain") * _total("class_counts")
     num_trees = nodes.agg(F.count_distinct("tree_no")).scalar()
     return (
         nodes.where(F.col("left_no") >= 0)
@@ -101,77 +124,74 @@ def explain(
     """Per request, the buckets of its words that pushed the forest most towards its top genre.
 
     Each step down a tree changes the genre's share, and the bucket that was tested is credited
-    with the change. The one shuffle is by the unique ``key``, so repeated texts cause no skew.
+    with the change. Credits are summed and ranked inside the request's own row. The one shuffle
+    only gathers the terms of each reason, and is by the unique ``key``.
     """
-    per_term = (
-        _credits(model, requests.where(is_present(text)).select(key, text), key, text)
-        .repartition(key)
-        .groupBy(key, "top_class", "bucket", "term")
-        .agg((F.sum("credit") / model.num_votes).alias("contribution"))
-        .where(F.col("contribution") > MIN_CONTRIBUTION)
-    )
-    # The terms of one bucket all have the bucket's whole contribution, and so share a rank.
-    largest_first = Window.partitionBy(key).orderBy(
-        F.round("contribution", RANK_DECIMALS).desc(), "bucket"
-    )
-    genre = F.lit(model.labels)[F.col("top_class")]
-    return (
-        per_term.withColumn("reason_rank", F.dense_rank().over(largest_first))
-        .where(F.col("reason_rank") <= how_many)
-        .groupBy(key, "reason_rank", genre.alias("genre"), "bucket")
-        .agg(
-            F.max("contribution").alias("contribution"),
-            F.array_join(F.sort_array(F.collect_list("term")), ", ").alias("terms"),
-        )
-    )
-
-
-def _credits(model: Classifier, texts: DataFrame, key: str, text: str) -> DataFrame:
-    """A row for each distinct term of a text and each step taken at a test of its bucket."""
+    texts = model.with_terms(requests.where(is_present(text)).select(key, text), text)
+    counted = apply_stages(texts, [model.term_hasher], F.col(TERMS), TERM_COUNTS)
     top_class = F.array_position(F.lit(model.labels), top(F.col("distribution"))["label"]) - 1
-    counted = apply_stages(
-        model.with_terms(texts, text), [model.term_hasher], F.col(TERMS), TERM_COUNTS
-    )
     terms = (
         model.score_counts(counted)
-        .select(key, TERMS, "leaves", top_class.cast("int").alias("top_class"))
+        .withColumns({"top_class": top_class.cast("int"), "buckets": buckets_of(TERM_COUNTS)})
+        .withColumn("credits", _credits(model.trees(requests.sparkSession)))
+        .select(key, TERMS, "top_class", _reasons(model.num_votes, how_many).alias("reasons"))
         .withColumn("term", F.explode_outer(F.array_distinct(TERMS)))
     )
-    leaf_reached = F.col("leaves")[F.col("tree_no")]
-    credit = F.col("changes")[F.col("top_class")]
-    # Under an inner join the optimizer would hash every term twice, once only to filter out nulls.
+    # Were the rank nullable, the optimizer would score every text again only to filter out nulls.
+    rank = F.zeroifnull(F.array_position("reasons.bucket", F.col("bucket"))).cast("int")
+    reason = F.element_at("reasons", F.col("reason_rank"))
     return (
         with_bucket(terms, Settings(num_buckets=model.term_hasher.getNumFeatures()))
-        .join(_steps_by_bucket(texts.sparkSession, model), "bucket", "left")
-        .select(key, "top_class", "bucket", "term", "leaves", F.inline_outer("steps"))
-        .where(leaf_reached.between(F.col("first_leaf"), F.col("last_leaf")))
-        .select(key, "top_class", "bucket", "term", credit.alias("credit"))
+        .withColumn("reason_rank", rank)
+        .where(F.col("reason_rank") > 0)
+        .groupBy(key, "reason_rank", F.lit(model.labels)[F.col("top_class")].alias("genre"), "bucket")
+        .agg(
+            F.max(reason["contribution"]).alias("contribution"),
+            F.array_join(F.sort_array(F.collect_list("term")), ", ").alias("terms"),
+        )
     )
 
 
-def _steps_by_bucket(spark: SparkSession, model: Classifier) -> DataFrame:
-    """Per tested bucket, the steps from its nodes to their children, and how the shares change.
-
-    Leaves are numbered from left to right, so a text took a step if it ended in a range of leaves.
-    """
-    steps = defaultdict(list)
-    for tree_no, tree in enumerate(model.trees(spark)):
-        leaves_below = defaultdict(list)
-        for leaf_no, path in enumerate(leaf_paths(tree)):
-            for parent, child in pairwise(path):
-                leaves_below[parent.node_no, child.node_no].append(leaf_no)
-        for (parent_no, child_no), leaves in leaves_below.items():
-            parent, child = tree[parent_no], tree[child_no]
+def _credits(trees: Sequence[Tree]) -> Column:
+    """The ``bucket`` and ``credit`` of each step that a row took at a test of one of its buckets."""
+    steps, routes = {}, []
+    for tree_no, tree in enumerate(trees):
+        ways = [list(pairwise(path)) for path in leaf_paths(tree)]
+        for parent, child in (step for way in ways for step in way):
             changes = [after - before for before, after in zip(parent.shares, child.shares)]
-            steps[parent.split_bucket].append((tree_no, leaves[0], leaves[-1], changes))
-    table = small_table(
-        spark,
-        steps.items(),
-        "bucket int, "
-        "steps array<struct<tree_no int, first_leaf int, last_leaf int, changes array<double>>>",
-    )
-    numbers = sum(map(len, steps.values())) * len(model.labels)
-    return F.broadcast(table) if numbers <= MAX_BROADCAST_NUMBERS else table
+            steps.setdefault((tree_no, child.node_no), (len(steps), parent.split_bucket, changes))
+        routes.append([[steps[tree_no, child.node_no][0] for _, child in way] for way in ways])
+    steps_to_leaf = array_constant(routes, "array<array<array<int>>>")
+    tested = array_constant([bucket for _, bucket, _ in steps.values()], "array<int>")
+    change = array_constant([changes for _, _, changes in steps.values()], "array<array<double>>")
+
+    def of_row(row: Column) -> Column:
+        def credit(step: Column) -> Column:
+            amount = change[step][row["top_class"]]
+            return F.struct(tested[step].alias("bucket"), amount.alias("credit"))
+
+        taken = F.flatten(F.transform(row["leaves"], lambda leaf, tree: steps_to_leaf[tree][leaf]))
+        own = F.filter(taken, lambda step: F.array_contains(row["buckets"], tested[step]))
+        return F.transform(own, credit)
+
+    # As the argument of a function, the row's scores are computed once and not for every step.
+    return F.transform(F.array(F.struct("leaves", "buckets", "top_class")), of_row)[0]
+
+
+def _reasons(num_votes: int, how_many: int) -> Column:
+    """The leading buckets among a row's ``credits``, each with its ``contribution``."""
+
+    def summed(bucket: Column) -> Column:
+        own = F.filter("credits", lambda credit: credit["bucket"] == bucket)["credit"]
+        return F.struct(bucket.alias("bucket"), (_total(own) / num_votes).alias("contribution"))
+
+    def ranked(reason: Column) -> Column:
+        order = -F.round(reason["contribution"], RANK_DECIMALS)
+        return F.struct(order.alias("order"), reason.alias("reason"))
+
+    reasons = F.transform(F.array_distinct("credits.bucket"), summed)
+    helpful = F.filter(reasons, lambda reason: reason["contribution"] > MIN_CONTRIBUTION)
+    return F.slice(F.sort_array(F.transform(helpful, ranked))["reason"], 1, how_many)
 
 
 def accuracy_by_tree_count(
@@ -183,19 +203,17 @@ def accuracy_by_tree_count(
 ) -> DataFrame:
     """For each count, the accuracy of the first trees and their agreement with the whole forest.
 
-    Each song goes through each tree once: the forest is cut into parts, whose votes are added up.
+    Each song goes through each tree once: the shares of its leaves are added up tree by tree.
     """
     if not all(0 < count <= model.num_trees for count in tree_counts):
         raise ValueError(f"Tree counts must lie between 1 and {model.num_trees}")
     stops = sorted({*tree_counts, model.num_trees})
     no_votes = F.array_repeat(F.lit(0.0), model.forest.numClasses)
-    tallied = model.with_term_counts(songs.select(text, label), text).withColumn("so_far", no_votes)
-    for count, part in zip(stops, _cut_forest(songs.sparkSession, model, stops)):
-        tallied = (
-            part.score_counts(tallied)
-            .withColumn("so_far", F.zip_with("so_far", "votes", lambda before, more: before + more))
-            .withColumn(f"by_{count}", model.winner(F.col("so_far")))
-        )
+    trees = model.trees(songs.sparkSession)
+    tallied = model.score(songs.select(text, label), text).withColumn("so_far", no_votes)
+    for start, stop in pairwise([0, *stops]):
+        tallied = tallied.withColumn("so_far", _add_votes(trees, start, stop))
+        tallied = tallied.withColumn(f"by_{stop}", model.winner(F.col("so_far")))
 
     def result(count: int) -> Column:
         correct = F.count_if(is_correct(label, f"by_{count}"))
@@ -212,7 +230,16 @@ def accuracy_by_tree_count(
     return results.select(F.inline_outer("results"))
 
 
-def _cut_forest(spark: SparkSession, model: Classifier, stops: Sequence[int]) -> list[Classifier]:
-    """A classifier for the trees up to the first stop, one for those up to the next, and so on."""
-    parts = [model.trees(spark)[start:stop] for start, stop in pairwise([0, *stops])]
-    return map_concurrently(spark, lambda trees: model.with_trees(spark, trees), parts)
+def _add_votes(trees: Sequence[Tree], start: int, stop: int) -> Column:
+    """``so_far`` plus the shares of the ``leaves`` that a row reached in a range of trees."""
+    shares = [[path[-1].shares for path in leaf_paths(tree)] for tree in trees[start:stop]]
+    reached = F.zip_with(
+        array_constant(shares, "array<array<array<double>>>"),
+        F.slice("leaves", start + 1, stop - start),
+        lambda of_tree, leaf: of_tree[leaf],
+    )
+    return F.aggregate(
+        reached,
+        F.col("so_far").cast("array<double>"),
+        lambda votes, more: F.zip_with(votes, more, lambda before, share: before + share),
+    )

@@ -14,7 +14,6 @@ from versewood.model.tables import NOT_SAVED, ModelTables
 from versewood.operators.answers import answer
 from versewood.operators.features import with_term_counts
 from versewood.settings import DEFAULTS, TEXT, Settings
-from versewood.sources.small import small_table
 
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 2000
@@ -79,11 +78,7 @@ def feature_drift(
 
 def model_availability(models: ModelTables, requests: DataFrame, default: str) -> DataFrame:
     """Per model that is saved or asked for: whether it loads, why not, and its requests."""
-    saved = small_table(
-        requests.sparkSession,
-        [(name, True, models.flaw(name)) for name in models.names()],
-        "model_name string, is_saved boolean, flaw string",
-    )
+    saved = models.flaws().withColumn("is_saved", F.lit(True))
     demand = requests.groupBy(F.coalesce("model_name", F.lit(default)).alias("model_name")).count()
     flaw = F.when(F.col("is_saved"), F.col("flaw")).otherwise(NOT_SAVED)
     return demand.join(saved, "model_name", "full").select(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versewood.functions.distribution import caption, percent_text, ranked, top
+from versewood.functions.json_text import padded_json, whole_member
 
 RESULT = "result"
 ERROR = "error"
@@ -23,18 +24,6 @@ _MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SPACE}{_NUMBER}{_SPACE}"
 _OBJECT_OF_NUMBERS = rf"\A{_SPACE}\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}{_SPACE}\z"
 
 
-def _error_message(body: Column) -> Column:
-    """The member 'error' of a JSON object if it is a string; null for any other text.
-
-    The parser stops after the first value. Inside an array it has to read on, and the body was
-    whole only if a sentinel comes right after it.
-    """
-    padded = F.try_parse_json(F.concat(F.lit("["), body, F.lit(', {"whole": true}]')))
-    is_whole = F.try_variant_get(padded, "$[1].whole", "boolean")
-    message = F.try_variant_get(padded, "$[0].error", "variant")
-    return F.when(is_whole & (F.schema_of_variant(message) == "STRING"), message.cast("string"))
-
-
 def parse_replies(log: DataFrame) -> DataFrame:
     """Add ``outcome`` and, as far as they apply, the ``distribution`` or the ``error``.
 
@@ -45,7 +34,8 @@ def parse_replies(log: DataFrame) -> DataFrame:
     outcome = F.when(is_result, RESULT).when(message.isNotNull(), ERROR).otherwise(UNREADABLE)
     return (
         log.withColumn("_is_result", body.rlike(_OBJECT_OF_NUMBERS).eqNullSafe(True))
-        .withColumn("_message", F.when(~is_result, _error_message(body)))
+        .withColumn("_message", F.when(~is_result, padded_json(body)))
+        .withColumn("_message", whole_member(body, message, "error", "STRING"))
         .withColumns(
             {
                 "outcome": outcome,

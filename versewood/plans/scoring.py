@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from versewood.functions.text import is_present
 from versewood.jobs import classification as jobs
 from versewood.jobs import tagging
+from versewood.jobs.publishing import offer_model
+from versewood.model import plain_reader
 from versewood.model.tables import CURRENT, PREVIOUS, ModelTables
 from versewood.operators import answers, inspection, profiles
 from versewood.plans import inputs
 from versewood.sources.files import work_folder
+from versewood.sources.small import small_table
 from versewood.sources.tables import read_table
 from versewood.sources.versions import VersionedTable
 
@@ -25,13 +28,43 @@ def classify_requests(
     return jobs.classify_table(model, requests, folder or work_folder(spark, "results"))
 
 
-def classify_by_requested_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_by_requested_model(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """The distribution of every request under the saved model that it names, or its error."""
-    models = ModelTables.read(spark, data_dir).load_complete()
-    answered = answers.answer_with_named_model(models, inputs.requests(spark, data_dir), CURRENT)
+    wanted = answers.with_default_model(read_table(spark, data_dir, "lyric_requests"), CURRENT)
+    models = ModelTables.read(spark, data_dir).load_complete(wanted)
+    requests = inputs.requests(spark, data_dir)
+    answered = answers.answer_with_named_model(models, requests, CURRENT, folder=folder)
     return answers.distribution_rows(answered, "request_id", "model_name")
 
 
+def publish_model_at_fixed_path(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Offer the saved models to ``folder``, oldest first, and show what others get after each.
+
+    Per offer and genre of the model that an application without this library then loads: whether
+    the offer was taken, and how that model sees the requests. If it loads none, there is one row.
+    """
+    folder = folder or work_folder(spark, "published-model")
+    tables = ModelTables.read(spark, data_dir)
+    texts = inputs.requests(spark, data_dir).where(is_present("lyrics")).select("lyrics")
+    offers = tables.saved_models.orderBy("saved_at", "model_name").select("model_name")
+    rows = []
+    for (name,) in offers.collect():
+        published = offer_model(tables, name, folder)
+        model = plain_reader.load_published(spark, folder)
+        genres = plain_reader.genre_summary(model, texts).collect() if model else [(None,) * 4]
+        rows += [(name, genre, published, *figures) for genre, *figures in genres]
+    return small_table(
+        spark,
+        rows,
+        "model_name string, genre string, published boolean, class_index int, "
+        "mean_probability double, top_requests bigint",
+    )
+
+
 def ranked_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most probable genres of every request that has lyrics."""
     model = inputs.shipped_model(spark, data_dir)

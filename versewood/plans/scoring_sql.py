@@ -114,3 +114,26 @@ SELECT genre,
        id AS song_id, own_genre, probability
 FROM texts JOIN ranked USING (id) QUALIFY song_rank <= 25
 """
+
+VIEW_AFTER_EACH_OFFER = f"""
+WITH RECURSIVE offers AS (
+    SELECT model_name AS offered,
+           len(genres) > 0 AND len(idf) = num_features AND coalesce(trees = num_trees, false)
+               AS published,
+           last_value(CASE WHEN published THEN model_name END IGNORE NULLS)
+               OVER (ORDER BY saved_at, model_name) AS loaded
+    FROM saved_models
+    LEFT JOIN (SELECT model_name, count(DISTINCT tree_no) AS trees FROM model_nodes GROUP BY ALL)
+        USING (model_name)),
+texts AS (
+    SELECT request_id || offered AS id, lyrics, offered AS model_name
+    FROM lyric_requests, offers WHERE lyrics <> '' AND published),
+{RANKED},
+figures AS (
+    SELECT model_name AS loaded, genre, class_index, favg(probability) AS mean_probability,
+           count(*) FILTER (index_rank = 1) AS top_requests
+    FROM model_genres LEFT JOIN ranked USING (model_name, genre, class_index) GROUP BY ALL)
+SELECT offered AS model_name, genre, published, class_index::INTEGER AS class_index,
+       mean_probability, top_requests
+FROM offers LEFT JOIN figures USING (loaded)
+"""

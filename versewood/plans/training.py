@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from versewood.jobs import training as jobs
 from versewood.jobs.classification import store_distributions
+from versewood.jobs.publishing import export_model
 from versewood.model.store import load_model, save_model
+from versewood.model.trees import read_nodes
 from versewood.operators import experiments
 from versewood.operators.answers import predict
 from versewood.operators.corpus import usable
@@ -81,8 +83,34 @@ def fitted_forest_nodes(
 ) -> DataFrame:
     """Fit and save a forest on all labelled catalog songs, and list its nodes."""
     model = fit(usable(inputs.catalog(spark, data_dir)))
-    save_model(spark, model, folder or work_folder(spark, "model"))
-    return node_table(spark, model)
+    version = save_model(spark, model, folder or work_folder(spark, "model"))
+    return node_table(read_nodes(spark, f"{version.path}/stages/*_{model.forest.uid}"), model.labels)
+
+
+def export_model_tables(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Train a forest, store it as model 'exported' in two tables, and list what they hold.
+
+    There is one row for each genre, each bucket's weight and each node; ``part`` says which.
+    """
+    training, test = inputs.holdout(inputs.songs(spark, data_dir))
+    tables = export_model(fit(training), "exported", folder or work_folder(spark, "export"), test)
+    genres, weights = (
+        tables.saved_models.select(
+            F.lit(part).alias("part"),
+            F.lit(None).cast("long").alias("tree_no"),
+            F.posexplode(column).alias("position", part),
+        )
+        for part, column in (("genre", "genres"), ("idf", "idf"))
+    )
+    nodes = (
+        tables.model_nodes.drop("model_name")
+        .withColumns({"part": F.lit("node"), "class_counts": F.to_json("class_counts")})
+        .withColumnRenamed("node_no", "position")
+    )
+    header = genres.unionByName(weights, allowMissingColumns=True)
+    return header.unionByName(nodes, allowMissingColumns=True)
 
 
 def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
