@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import threading
 from pathlib import Path
 
 import pyarrow as pa
@@ -235,5 +236,56 @@ def test_requests_get_the_newest_complete_model_while_it_is_retrained(spark, tmp
     stored = retraining.read_newest_answers(spark, answers.path)
     assert_rows(
         stored.select("request_id", "answered_by", "genre"),
-        [(1, "v1", "rock"), (2, "v2", "pop"), (3, "v2", "rock"), (4, "v2", None)],
+        [(1, "v1", "rock"), (2, "v3", "pop"), (3, "v3", "rock"), (4, "v3", None)],
     )
+
+
+def test_a_few_new_songs_are_learnt_and_a_half_saved_model_is_not_served(spark, tmp_path):
+    model_path = f"{tmp_path}/model"
+    songs = Inbox(spark, tmp_path / "songs", "genre string, lyrics string")
+    requests = Inbox(spark, tmp_path / "requests", REQUESTS)
+    history, answers = (Sink.inside(f"{tmp_path}/{n}", "50 milliseconds") for n in ("h", "a"))
+    is_saving, may_finish = threading.Event(), threading.Event()
+
+    def hold_second_save(folder):
+        if "/v000002-" in folder:
+            is_saving.set()
+            assert may_finish.wait(120)
+
+    songs.deliver([("rock", WORDS["rock"])] * 1000)
+    trainer = retraining.retrain_on_arrival(songs.stream, model_path, history, QUICK, hold_second_save)
+    trainer.processAllAvailable()
+    songs.deliver([("soul", WORDS["pop"])] * 49)
+    assert is_saving.wait(120)
+    requests.deliver([(1, WORDS["pop"])])
+    server = retraining.serve_newest(model_path, requests.stream, answers)
+    server.processAllAvailable()
+
+    may_finish.set()
+    trainer.processAllAvailable()
+    requests.deliver([(2, WORDS["pop"])])
+    server.processAllAvailable()
+    trainer.stop()
+    server.processAllAvailable()
+    server.stop()
+    stored = retraining.read_newest_answers(spark, answers.path)
+    assert_rows(stored["request_id", "answered_by", "genre"], [(1, "v1", "rock"), (2, "v2", "soul")])
+
+
+def test_a_trainer_keeps_few_folders_and_counts_a_repeated_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(retraining, "VERSIONS_KEPT", 2)
+    history, model_path = Sink.inside(f"{tmp_path}/history"), f"{tmp_path}/model"
+    songs = Inbox(spark, tmp_path / "songs", CORPUS_SCHEMA)
+    for seed in range(4):
+        songs.deliver(toy_songs.song_rows(10, seed))
+    one_by_one = spark.readStream.load(str(songs.folder), "parquet", CORPUS_SCHEMA, maxFilesPerTrigger=1)
+
+    def crash(_folder):
+        raise RuntimeError("made-up failure")
+
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        retraining.retrain_on_arrival(one_by_one, model_path, history, QUICK, crash).awaitTermination()
+    retraining.retrain_on_arrival(one_by_one, model_path, history, QUICK).awaitTermination()
+    assert [version.number for version in VersionedOutput(spark, model_path).versions()] == [3, 4]
+    table = VersionedTable(spark, history.path)
+    assert table.read().count() == 40 and len(table.versions()) <= 2

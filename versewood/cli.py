@@ -21,9 +21,8 @@ from versewood.model.store import load_model
 from versewood.operators.answers import KEY, classify_texts
 from versewood.operators.corpus import require_columns
 from versewood.settings import DEFAULTS, TEXT, Settings
-from versewood.sources.tables import stream_folder
 from versewood.streaming import Sink
-from versewood.streaming.serving import serve_responses
+from versewood.streaming.serving import serve_request_lines
 
 _TUNABLE = ("num_buckets", "num_trees", "max_depth", "seed")
 
@@ -69,8 +68,8 @@ def _classify_table(spark: SparkSession, args: argparse.Namespace) -> None:
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the JSON lines of request_id and lyrics that arrive in a folder."""
     model = load_model(spark, args.model)
-    requests = stream_folder(spark, args.requests, f"{KEY} bigint, {TEXT} string", "json")
-    serve_responses(model, requests, Sink.inside(args.output, args.interval)).awaitTermination()
+    sink = Sink.inside(args.output, args.interval)
+    serve_request_lines(spark, model, args.requests, sink).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -88,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--output", required=True, help="path of the results")
 
     parser = argparse.ArgumentParser(prog="versewood", description=__doc__)
+    parser.add_argument("--work-dir", help="shared folder to use if spark.checkpoint.dir is unset")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -113,8 +113,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("versewood").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("versewood").getOrCreate()
+    if args.work_dir:
+        spark.sparkContext.setCheckpointDir(args.work_dir)
     try:
-        args.run(SparkSession.builder.appName("versewood").getOrCreate(), args)
+        args.run(spark, args)
     except VersewoodError as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -7,20 +7,21 @@ it has been saved in full.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from versewood.errors import ModelLoadError
 from versewood.model.classifier import Classifier
-from versewood.model.store import load_model, save_model
+from versewood.model.store import load_model, publish_model
 from versewood.operators.corpus import usable
 from versewood.operators.features import with_term_counts
 from versewood.operators.training import fit_counted
 from versewood.settings import DEFAULTS, LABEL, TEXT, Settings
 from versewood.sources.versions import VersionedOutput
 from versewood.streaming.serving import ANSWERS_SCHEMA, signed_answers
-from versewood.streaming.sinks import Sink, append_batch_once, read_batches
+from versewood.streaming.sinks import VERSIONS_KEPT, Sink, append_batch_once, read_batches
 
 logger = logging.getLogger(__name__)
 
@@ -29,27 +30,32 @@ def retrain_on_arrival(
     songs: DataFrame,
     model_path: str,
     sink: Sink,
-    min_growth: float = 0.05,
     settings: Settings = DEFAULTS,
+    check: Callable[[str], None] | None = None,
 ) -> StreamingQuery:
-    """Store the term counts of arriving songs in ``sink``, and retrain on all songs so far.
+    """Retrain on all songs so far, after each batch that brings a usable one.
 
-    A forest has to be grown anew from all rows. It is retrained on the first batch after a start,
-    and then whenever the songs have grown by ``min_growth``; that keeps the total work
-    proportional to the final number of songs, however small the batches are.
+    A forest has to be grown anew from all rows, so the sink's interval sets the cost. The term
+    counts so far are kept in ``sink`` as one table, which each such batch replaces. Old tables and
+    models are dropped, and so a batch lists no more after a year than after a minute.
+
+    ``check`` gets the folder of each saved model before it goes live, and may raise to stop.
     """
-    trained_on = 0
+    history = VersionedOutput(songs.sparkSession, sink.path)
+    models = VersionedOutput(songs.sparkSession, model_path)
 
     def retrain(batch: DataFrame, batch_id: int) -> None:
-        nonlocal trained_on
-        spark = batch.sparkSession
-        append_batch_once(batch, batch_id, sink.path)
-        so_far = read_batches(spark, sink.path, batch.schema)
-        available = so_far.count()
-        if available > trained_on * (1 + min_growth):
-            version = save_model(spark, fit_counted(so_far, settings=settings), model_path)
-            logger.info("Model version %d was trained on %d songs", version.number, available)
-            trained_on = available
+        if batch.isEmpty():
+            return
+        read = batch.sparkSession.read.schema(batch.schema).parquet
+        latest = history.latest()
+        if latest is None or latest.number < batch_id:
+            so_far = batch.union(read(latest.path)) if latest else batch
+            latest = history.publish(so_far.write.parquet, batch_id)
+        version = publish_model(models, fit_counted(read(latest.path), settings=settings), check)
+        logger.info("Model version %d includes batch %d", version.number, batch_id)
+        history.drop_own_versions(keep=1)
+        models.drop_own_versions(VERSIONS_KEPT)
 
     counted = with_term_counts(usable(songs).select(TEXT, LABEL), TEXT, settings).drop(TEXT)
     return sink.writer(counted).foreachBatch(retrain).start()

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from versewood.jobs.training import ensure_model
 from versewood.model.classifier import Classifier
-from versewood.operators.answers import KEY, answer, respond
+from versewood.operators.answers import KEY, answer, respond, respond_to_lines
 from versewood.operators.corpus import merge_sources
 from versewood.settings import DEFAULTS, TEXT, Settings
 from versewood.sources.csv_files import find_corpus, write_corpus
+from versewood.sources.tables import stream_folder
 from versewood.streaming.sinks import Sink, append_rows
 
 RESPONSES_SCHEMA = (
@@ -39,6 +40,22 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, RESPONSES_SCHEMA)
 
 
+def serve_request_lines(
+    spark: SparkSession, model: Classifier, inbox: str, sink: Sink
+) -> StreamingQuery:
+    """:func:`serve_responses` for the JSON lines of the text files that arrive in ``inbox``.
+
+    Every line gets one response. One that cannot be read gets its own error and is kept.
+    """
+    lines = stream_folder(spark, inbox, "value string", "text")
+    return append_rows(respond_to_lines(model, lines), sink, "json")
+
+
+def read_line_responses(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`serve_request_lines` has written."""
+    return spark.read.json(path, f"{RESPONSES_SCHEMA}, raw_line string")
+
+
 def signed_answers(model: Classifier, model_name: str, requests: DataFrame) -> DataFrame:
     """Each request's top genre or error, with the name of the model as ``answered_by``."""
     return answer(model, requests.select(KEY, TEXT)).select(

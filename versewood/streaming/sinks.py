@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from versewood.operators.merging import upsert
+from versewood.sources import files
 from versewood.sources.versions import Version, VersionedOutput, VersionedTable
 
 # A running stream keeps this many of the table versions that it wrote, for readers that lag.
@@ -109,16 +110,22 @@ def _read_beside(batch: DataFrame, version: Version) -> DataFrame:
 
 
 def append_batch_once(rows: DataFrame, batch_id: int, path: str) -> None:
-    """Append from inside ``foreachBatch``, unless an earlier attempt has stored that batch."""
-    batches = VersionedOutput(rows.sparkSession, path)
-    if not batches.versions(batch_id):
-        batches.publish(rows.write.parquet, batch_id)
+    """Append from inside ``foreachBatch``, unless an earlier attempt has stored that batch.
+
+    The batch is written to a hidden folder and appears by a rename, so ``path`` must be on storage
+    that renames atomically, as a stream's checkpoint must. Nothing is listed.
+    """
+    spark, partition = rows.sparkSession, f"{path}/batch={batch_id}"
+    if not files.exists(spark, partition):
+        attempt = files.OwnFolder(spark, f"{path}/_attempt")
+        rows.write.parquet(attempt.path)
+        attempt.move_to(partition)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """All that :func:`append_batch_once` has stored at ``path``."""
-    folders = [version.path for version in VersionedOutput(spark, path).versions()]
-    return spark.read.schema(schema).parquet(*folders)
+    roots = [path] if files.exists(spark, path) else []
+    return spark.read.schema(schema).parquet(*roots).drop("batch")
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
