@@ -3,7 +3,8 @@
 A sentence is as toxic as its worst word, its *witness*, and a text as its worst sentence, so one
 insult counts however long the text is. The machine learns from labelled sentences. Where a label
 is that of a longer text, all sentences of a clean text are clean and the worst one of a toxic text
-is toxic; as the machine improves, so does the choice of that sentence (Andrews et al., 2002).
+is toxic; as the machine improves, so does the choice of that sentence (Andrews et al., 2002). The
+next worst count as toxic too if their witness is hardly ever found in a clean text.
 
 Marks inside a word are dropped and words spelt out letter by letter are joined. Letters that are
 put in are bridged by the kernel's gaps.
@@ -36,7 +37,8 @@ _SLICE_BYTES = 4 << 20
 _STEM_LETTERS = 5
 _SENTENCES_PER_TEXT = 3
 _INSERTED_LETTER = "?"
-_MARGIN_STEPS = 100
+_TELLTALE_SHARE = 0.75
+_EVIDENCE_STEPS = 1000
 
 WordScorer = Callable[[list[str]], np.ndarray]
 
@@ -61,7 +63,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The margin of a word, and the line that turns a text's largest margin into log-odds."""
+    """The margin of a word, and the line that turns the evidence against a text into log-odds."""
 
     margins: KernelExpansion
     slope: float
@@ -83,7 +85,7 @@ class ToxicityModel:
             clues = scratch.store("clues", _count_clues(sample, settings))
             scorer, clean = _suspicion(clues, settings), _common_words(clues, settings)
             for _ in range(settings.passes):
-                sentences = scratch.store("sentences", _label_sentences(sample, scorer))
+                sentences = scratch.store("sentences", _label_sentences(sample, scorer, clues))
                 toxic = _witnesses(sentences, 1, settings)
                 clean = _witnesses(sentences, 0, settings) | clean
                 if not (toxic and clean):
@@ -105,7 +107,7 @@ class ToxicityModel:
         equally bad words the first is the witness. An empty table gives no rows.
         """
         worst = docs.select("doc_id", F.get(_worst_sentences(self.margins, 1), 0).alias("worst"))
-        log_odds = self.slope * F.greatest("worst.margin", F.lit(CLEAN_MARGIN)) + self.intercept
+        log_odds = self.slope * _evidence(F.col("worst")) + self.intercept
         return worst.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "worst.witness")
 
 
@@ -150,24 +152,37 @@ def _worst_sentences(scorer: WordScorer, count: int) -> Column:
     return over_slices(rank, text_or_empty(), result_type, _SLICE_BYTES)
 
 
-def _label_sentences(sample: DataFrame, scorer: WordScorer) -> DataFrame:
-    """The worst sentence of each toxic text, and the few worst of each clean one."""
+def _evidence(worst_sentence: Column) -> Column:
+    """The margin, squashed so that a disguised insult weighs nearly as much as a plain one."""
+    return F.tanh(F.greatest(worst_sentence["margin"], F.lit(CLEAN_MARGIN)))
+
+
+def _label_sentences(sample: DataFrame, scorer: WordScorer, clues: DataFrame) -> DataFrame:
+    """The ``sentences`` whose ``label`` can be told, counted by ``witness``."""
     ranked = sample.select("label", _worst_sentences(scorer, _SENTENCES_PER_TEXT).alias("worst"))
-    count = F.when(F.col("label") == 1, 1).otherwise(_SENTENCES_PER_TEXT)
-    return ranked.select("label", F.inline(F.slice("worst", 1, count)))
+    telltales = clues.where(F.col("share") >= _TELLTALE_SHARE).select("clue")
+    return (
+        ranked.select("label", F.posexplode_outer("worst").alias("place", "sentence"))
+        .select("label", "place", "sentence.*")
+        .groupBy("label", "witness", (F.col("place") == 0).alias("is_worst"))
+        .agg(F.count("*").alias("sentences"), F.max("margin").alias("margin"))
+        .join(telltales, F.col("witness") == F.col("clue"), "left")
+        .where((F.col("label") == 0) | F.col("is_worst") | F.col("clue").isNotNull())
+    )
 
 
 def _witnesses(sentences: DataFrame, label: int, settings: ToxicitySettings) -> Counter[str]:
     """Witnesses and their numbers of sentences: the commonest toxic or the hardest clean ones."""
     fitting = (F.col("label") == label) & (F.length("witness") <= settings.max_word_length)
-    priority = F.count("*") if label else F.max("margin")
-    counted = sentences.where(fitting).groupBy("witness").agg(F.count("*"), priority.alias("first"))
+    count = F.sum("sentences")
+    priority = count if label else F.max("margin")
+    counted = sentences.where(fitting).groupBy("witness").agg(count, priority.alias("first"))
     rows = counted.orderBy(F.desc("first"), "witness").take(settings.max_words)
     return Counter({word: count for word, count, _ in rows})
 
 
 def _count_clues(sample: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """For each word and each stem (which ends in ``*``), the ``texts`` and ``toxic`` ones with it."""
+    """Per word and stem (ending in ``*``): its ``texts``, ``toxic`` ones, and a cautious share."""
 
     def distinct_words(texts: pa.Array) -> pa.Array:
         words, _ = _read(texts)
@@ -184,13 +199,13 @@ def _count_clues(sample: DataFrame, settings: ToxicitySettings) -> DataFrame:
         .where(F.length("clue").between(1, settings.max_word_length))
         .groupBy("clue")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+        .withColumn("share", F.col("toxic") / (F.col("texts") + 5))
     )
 
 
 def _suspicion(clues: DataFrame, settings: ToxicitySettings) -> WordScorer:
     """The first guess, before any machine: how often a word and its stem come with label 1."""
-    share = (F.col("toxic") / (F.col("texts") + 5)).alias("share")
-    ranked = clues.select("clue", share).orderBy(F.desc("share"), "clue")
+    ranked = clues.select("clue", "share").orderBy(F.desc("share"), "clue")
     shares = dict(ranked.take(10 * settings.max_words))
 
     def suspicion(words: list[str]) -> np.ndarray:
@@ -225,9 +240,9 @@ def _fit_machine(
 
 
 def _calibrate(sample: DataFrame, margins: KernelExpansion) -> tuple[float, float]:
-    """Platt scaling on a histogram of the texts' margins."""
-    margin = F.greatest(F.get(_worst_sentences(margins, 1), 0)["margin"], F.lit(CLEAN_MARGIN))
-    step = F.round(F.least(margin, F.lit(_MARGIN_STEPS)) * _MARGIN_STEPS).alias("step")
+    """Platt scaling on a histogram of the evidence against each text."""
+    evidence = _evidence(F.get(_worst_sentences(margins, 1), 0))
+    step = F.round(evidence * _EVIDENCE_STEPS).alias("step")
     counted = sample.select("label", step).groupBy("step").agg(F.sum("label"), F.count("*"))
     steps, toxic, texts = np.array(sorted(counted.collect())).T
-    return fit_sigmoid(steps / _MARGIN_STEPS, toxic, texts - toxic)
+    return fit_sigmoid(steps / _EVIDENCE_STEPS, toxic, texts - toxic)
