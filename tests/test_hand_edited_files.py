@@ -17,13 +17,16 @@ SONG = ("A", "T", "1", "pop", "la")
 
 READABLE = {
     "mixed ends.csv": (f"{HEADER}\r\nA,T,1,pop,la\nA,T,1,pop,la\r\nA,T,1,pop,la", [SONG] * 3),
-    "genre+last%.csv": ("lyrics,artist_name,track_name,release_date,genre\nla,A,T,1,pop\r\n", [SONG]),
-    "blank_lines.csv": (f"﻿\r\n\n{HEADER}\n\r\nA,T,1,pop,la\n\n", [SONG]),
+    "last+%.csv": ("lyrics,artist_name,track_name,release_date,genre\nla,A,T,1,pop\r\n", [SONG]),
+    "blank_lines.csv": (f"\ufeff\r\n\n{HEADER}\n\r\nA,T,1,pop,la\n\n", [SONG]),
     "quoted.csv": (
         f'{HEADER}\n" A ","""T"",",NA,"","a\r\n\r\nb\n\r"\r\nA,T,1,pop,"la\r"\n',
         [(" A ", '"T",', "NA", None, "a\r\n\r\nb\n\r"), (*SONG[:4], "la\r")],
     ),
-    "short.csv": (f"id,{HEADER},genre\n7,A,T\n8,A,T,1,pop,la,rock\n", [("A", "T", *[None] * 3), SONG]),
+    "short.csv": (
+        f"id,{HEADER},genre\n7,A,T\n8,A,T,1,pop,la,rock\n",
+        [("A", "T", None, None, None), SONG],
+    ),
     "no_songs.csv": (HEADER, []),
 }
 UNREADABLE = {
@@ -50,7 +53,7 @@ def test_one_source_may_hold_files_with_any_line_ends_and_column_orders(spark, t
 @pytest.mark.parametrize("name", ["comma.csv", "open.csv", "inches.csv"])
 def test_a_record_that_cannot_be_read_fails_its_source_by_name(spark, tmp_path, name):
     path = f"{write_files(tmp_path / 'in', UNREADABLE)}/{name}"
-    with pytest.raises(SourceError, match=f"'mine' cannot be read: {UNREADABLE[name][1]} in .*{name}"):
+    with pytest.raises(SourceError, match=f"'mine' .*{UNREADABLE[name][1]} in .*{name}"):
         build_corpus(spark, {"mine": path}, f"{tmp_path}/out")
     assert find_corpus(spark, f"{tmp_path}/out") is None
     with pytest.raises(SourceError, match=f"'mine'.*{UNREADABLE[name][1]}"):

@@ -51,7 +51,8 @@ def test_exported_tables_predict_held_out_songs_without_spark(spark, sample_dir,
     genres = f"SELECT label_index, genre FROM ({features_sql.LABEL_DICTIONARY})"
     weights = f"SELECT bucket, idf FROM ({features_sql.IDF_WEIGHTS})"
     for part, sql in (("genre", genres), ("idf", weights)):
-        assert_rows([(r.position, r[part]) for r in rows if r.part == part], sql_rows(sample_dir, sql))
+        listed = [(row.position, row[part]) for row in rows if row.part == part]
+        assert_rows(listed, sql_rows(sample_dir, sql))
 
     (export,) = tmp_path.glob("v*")
     nodes = [(*r[1:3], *r[5:10], json.loads(r.class_counts)) for r in rows if r.part == "node"]
@@ -61,11 +62,12 @@ def test_exported_tables_predict_held_out_songs_without_spark(spark, sample_dir,
     for table in ("catalog_songs.parquet", "contributed_songs.parquet"):
         (export / table).symlink_to(f"{sample_dir}/{table}")
     held_out = f"SELECT *, 'exported' AS model_name FROM songs WHERE {slot('lyrics')} >= 80"
-    hits = f"WITH RECURSIVE {SONGS}, texts AS ({held_out}), {SCORED} SELECT avg(hit::INT) FROM scored"
+    hits = f"""WITH RECURSIVE {SONGS}, texts AS ({held_out}), {SCORED}
+               SELECT avg(hit::INTEGER) FROM scored"""
     assert sql_rows(str(export), hits)[0][0] >= 0.5
 
 
-def test_an_export_that_would_score_differently_does_not_replace_the_last(spark, toy_model, tmp_path):
+def test_an_export_that_scores_differently_does_not_replace_the_last(spark, toy_model, tmp_path):
     songs = toy_songs.songs(spark)
     exported = export_model(toy_model, "toy", str(tmp_path), songs)
     assert votes(spark, exported.load("toy")) == votes(spark, toy_model)

@@ -17,7 +17,13 @@ from versewood.operators.training import fit
 from versewood.plans import inputs, training
 from versewood.sources.small import small_table
 
-SONGS = [("rock", "night"), ("pop", "night"), ("pop", "love love"), ("rock", "rain"), ("ska", "rain")]
+SONGS = [
+    ("rock", "night"),
+    ("pop", "night"),
+    ("pop", "love love"),
+    ("rock", "rain"),
+    ("ska", "rain"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +48,8 @@ def test_precision_and_recall(tiny, songs):
 
 
 def test_top_k_ranks_ties_by_name_and_never_hits_an_unknown_genre(tiny, songs):
-    assert_rows(evaluation.top_k_accuracy(tiny.score(songs), tiny), [(1, 5, 2, 0.4), (2, 5, 4, 0.8)])
+    report = evaluation.top_k_accuracy(tiny.score(songs), tiny)
+    assert_rows(report, [(1, 5, 2, 0.4), (2, 5, 4, 0.8)])
 
 
 def test_calibration(tiny, songs):
@@ -96,7 +103,7 @@ def test_an_unreadable_line_is_not_taken_for_an_empty_request(spark, tiny):
         '{"lyrics":"love"}',
         "",
     ]
-    readable = [' {"lyrics": "night", "request_id": -2, "more": []}', '{"request_id":3,"lyrics":null}']
+    readable = [' {"lyrics": "night", "request_id": -2, "x": []}', '{"request_id":3,"lyrics":null}']
     lines = small_table(spark, zip(unreadable + readable), "value string")
     assert_rows(
         answers.respond_to_lines(tiny, lines)["request_id", "raw_line", "genre", "error"],

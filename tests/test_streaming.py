@@ -247,13 +247,13 @@ def test_a_few_new_songs_are_learnt_and_a_half_saved_model_is_not_served(spark,
     history, answers = (Sink.inside(f"{tmp_path}/{n}", "50 milliseconds") for n in ("h", "a"))
     is_saving, may_finish = threading.Event(), threading.Event()
 
-    def hold_second_save(folder):
+    def hold_second(folder):
         if "/v000002-" in folder:
             is_saving.set()
             assert may_finish.wait(120)
 
     songs.deliver([("rock", WORDS["rock"])] * 1000)
-    trainer = retraining.retrain_on_arrival(songs.stream, model_path, history, QUICK, hold_second_save)
+    trainer = retraining.retrain_on_arrival(songs.stream, model_path, history, QUICK, hold_second)
     trainer.processAllAvailable()
     songs.deliver([("soul", WORDS["pop"])] * 49)
     assert is_saving.wait(120)
@@ -269,7 +269,7 @@ def test_a_few_new_songs_are_learnt_and_a_half_saved_model_is_not_served(spark,
     server.processAllAvailable()
     server.stop()
     stored = retraining.read_newest_answers(spark, answers.path)
-    assert_rows(stored["request_id", "answered_by", "genre"], [(1, "v1", "rock"), (2, "v2", "soul")])
+    assert_rows(stored.drop("probability", "error"), [(1, "v1", "rock"), (2, "v2", "soul")])
 
 
 def test_a_trainer_keeps_few_folders_and_counts_a_repeated_batch_once(spark, tmp_path, monkeypatch):
@@ -278,14 +278,15 @@ def test_a_trainer_keeps_few_folders_and_counts_a_repeated_batch_once(spark, tmp
     songs = Inbox(spark, tmp_path / "songs", CORPUS_SCHEMA)
     for seed in range(4):
         songs.deliver(toy_songs.song_rows(10, seed))
-    one_by_one = spark.readStream.load(str(songs.folder), "parquet", CORPUS_SCHEMA, maxFilesPerTrigger=1)
+    reader = spark.readStream.schema(CORPUS_SCHEMA).option("maxFilesPerTrigger", 1)
+    singly = reader.parquet(str(songs.folder))
 
     def crash(_folder):
         raise RuntimeError("made-up failure")
 
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        retraining.retrain_on_arrival(one_by_one, model_path, history, QUICK, crash).awaitTermination()
-    retraining.retrain_on_arrival(one_by_one, model_path, history, QUICK).awaitTermination()
+        retraining.retrain_on_arrival(singly, model_path, history, QUICK, crash).awaitTermination()
+    retraining.retrain_on_arrival(singly, model_path, history, QUICK).awaitTermination()
     assert [version.number for version in VersionedOutput(spark, model_path).versions()] == [3, 4]
     table = VersionedTable(spark, history.path)
     assert table.read().count() == 40 and len(table.versions()) <= 2

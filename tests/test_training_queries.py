@@ -78,14 +78,12 @@ def test_a_newly_trained_service_answers_every_request(spark, sample_dir):
 def test_the_listed_nodes_form_bootstrapped_gini_trees(spark, sample_dir, tmp_path):
     rows = training.fitted_forest_nodes(spark, sample_dir, folder=str(tmp_path)).collect()
     saved = load_model(spark, str(tmp_path))
-    assert_rows(
-        [row[:6] for row in rows],
-        [
-            (n, node.node_no, len(above), node.weight, saved.labels[node.commonest_class], node.impurity)
-            for n, tree in enumerate(saved.trees(spark))
-            for *above, node in paths(tree)
-        ],
-    )
+    described = [
+        (tree_no, n.node_no, len(above), n.weight, saved.labels[n.commonest_class], n.impurity)
+        for tree_no, tree in enumerate(saved.trees(spark))
+        for *above, n in paths(tree)
+    ]
+    assert_rows([row[:6] for row in rows], described)
     nodes = {(row.tree_no, row.node_no): row for row in rows}
     children = []
     for node in rows:

@@ -51,7 +51,7 @@ class BuiltCorpus:
 
 @dataclass(frozen=True)
 class MergedFiles:
-    """A corpus, each of its songs with its ``source``, and each failed source with its ``error``."""
+    """A corpus, its songs with their ``source``, and the failed sources with their ``error``."""
 
     corpus: BuiltCorpus
     songs_by_source: DataFrame

@@ -109,7 +109,7 @@ def collect_trees(nodes: DataFrame, max_nodes: int = MAX_NODES) -> list[Tree]:
 
 
 def read_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """``tree_no`` and the fields of :class:`Node`, for the forest that MLlib saved in ``folder``."""
+    """``tree_no`` and the fields of :class:`Node`, for the forest saved in ``folder``."""
     split = F.col("nodeData.split")
     return spark.read.parquet(f"{folder}/data").select(
         F.col("treeID").alias("tree_no"),

@@ -16,11 +16,12 @@ def number_copies(rows: DataFrame, partitions: int, first_by: str | None = None)
     fill. With ``first_by``, each partition is ordered by that column and then by content.
     """
     copies, place, pile = F.col("_copies"), F.col("_place"), F.col("_pile")
+    last_pile = F.least(copies, F.lit(partitions)) - 1
     piles = (
         rows.groupBy(rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_place", F.xxhash64(*rows.columns))
-        .withColumn("_pile", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(partitions)) - 1)))
+        .withColumn("_pile", F.explode(F.sequence(F.lit(0), last_pile)))
         .repartitionById(partitions, F.pmod(place % partitions + pile, partitions).cast("int"))
     )
     ordered = piles.sortWithinPartitions(first_by, place) if first_by else piles

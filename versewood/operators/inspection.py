@@ -140,11 +140,12 @@ def explain(
     # Were the rank nullable, the optimizer would score every text again only to filter out nulls.
     rank = F.zeroifnull(F.array_position("reasons.bucket", F.col("bucket"))).cast("int")
     reason = F.element_at("reasons", F.col("reason_rank"))
+    genre = F.lit(model.labels)[F.col("top_class")].alias("genre")
     return (
         with_bucket(terms, Settings(num_buckets=model.term_hasher.getNumFeatures()))
         .withColumn("reason_rank", rank)
         .where(F.col("reason_rank") > 0)
-        .groupBy(key, "reason_rank", F.lit(model.labels)[F.col("top_class")].alias("genre"), "bucket")
+        .groupBy(key, "reason_rank", genre, "bucket")
         .agg(
             F.max(reason["contribution"]).alias("contribution"),
             F.array_join(F.sort_array(F.collect_list("term")), ", ").alias("terms"),
@@ -153,7 +154,7 @@ def explain(
 
 
 def _credits(trees: Sequence[Tree]) -> Column:
-    """The ``bucket`` and ``credit`` of each step that a row took at a test of one of its buckets."""
+    """The ``bucket`` and ``credit`` of each step that a row took at a test of its own buckets."""
     steps, routes = {}, []
     for tree_no, tree in enumerate(trees):
         ways = [list(pairwise(path)) for path in leaf_paths(tree)]

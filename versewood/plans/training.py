@@ -84,7 +84,8 @@ def fitted_forest_nodes(
     """Fit and save a forest on all labelled catalog songs, and list its nodes."""
     model = fit(usable(inputs.catalog(spark, data_dir)))
     version = save_model(spark, model, folder or work_folder(spark, "model"))
-    return node_table(read_nodes(spark, f"{version.path}/stages/*_{model.forest.uid}"), model.labels)
+    nodes = read_nodes(spark, f"{version.path}/stages/*_{model.forest.uid}")
+    return node_table(nodes, model.labels)
 
 
 def export_model_tables(

@@ -134,5 +134,9 @@ def _describe_files(records: DataFrame) -> DataFrame:
         .when(F.col("widest") > F.size("first.fields"), OVERLONG_RECORD)
         .when(~is_well_quoted, STRAY_QUOTE)
     )
-    header = F.transform("first.fields", csv_text.unquote).alias("header")
-    return files.select(*_FILE, F.col("first.place").alias("header_place"), header, flaw.alias("flaw"))
+    return files.select(
+        *_FILE,
+        F.col("first.place").alias("header_place"),
+        F.transform("first.fields", csv_text.unquote).alias("header"),
+        flaw.alias("flaw"),
+    )

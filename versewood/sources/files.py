@@ -126,20 +126,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path of its own in the shared folder, for the outputs of one run."""
-    return _own_work_folder(spark, purpose).path
+    return own_work_folder(spark, purpose).path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A :func:`work_folder` that is removed at the end of the block."""
-    folder = _own_work_folder(spark, purpose)
+    folder = own_work_folder(spark, purpose)
     try:
         yield folder.path
     finally:
         folder.remove()
 
 
-def _own_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+def own_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A :func:`work_folder` that the caller can remove."""
     return OwnFolder(spark, f"{shared_folder(spark)}/versewood/{purpose}")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from versewood.operators.merging import upsert
 from versewood.sources import files
-from versewood.sources.versions import Version, VersionedOutput, VersionedTable
+from versewood.sources.versions import Version, VersionedTable
 
 # A running stream keeps this many of the table versions that it wrote, for readers that lag.
 VERSIONS_KEPT = 20
