@@ -34,7 +34,9 @@ def scores_by_brute_force(training, rows, quantised: bool):
     counts = Counter()
     for text in training:
         tokens = [END, *tokens_of(text)]
-        counts.update([*zip(tokens[1:]), *zip(tokens, tokens[1:]), *zip(tokens, tokens[1:], tokens[2:])])
+        counts.update(zip(tokens[1:]))
+        counts.update(zip(tokens, tokens[1:]))
+        counts.update(zip(tokens, tokens[1:], tokens[2:]))
     unigrams = [count for gram, count in counts.items() if len(gram) == 1]
     step = math.log10(sum(unigrams) + 2 * PRIOR) / 254
 
@@ -75,7 +77,7 @@ def test_a_mapped_trie_finds_exactly_its_trigrams_in_a_few_bytes_each(tmp_path):
 
     random = np.random.default_rng(0)
     known, asked = (trigrams_of(random.zipf(1.4, (3, 40_000)) % 50_000) for _ in range(2))
-    codes = Codes(*(a.astype(np.uint8) for a in (known.pairs % 97, known.pairs % 89, known.words % 83)))
+    codes = Codes(*map(np.uint8, (known.pairs % 97, known.pairs % 89, known.words % 83)))
     name, stream = task_files.create(str(tmp_path), "trie", ".arrow")
     with stream:
         Trie.build(known, codes).write(stream)

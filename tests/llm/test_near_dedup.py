@@ -90,7 +90,8 @@ def tangled_texts():
         chain.append(edited(chain[-1], 2, step))
     texts = [edited(template, n % 6, n) for n in range(90)] + chain
     sharing = [f"{passage} {prose(('own', n), 8 + n % 25)}" for n in range(70)]
-    texts += sharing + [edited(text, 1, 0) for text in sharing[-10:]] + [prose(n) for n in range(20)]
+    texts += sharing + [edited(text, 1, 0) for text in sharing[-10:]]
+    texts += [prose(n) for n in range(20)]
     random.Random(1).shuffle(texts)
     return texts, classes_by_brute_force(texts)
 

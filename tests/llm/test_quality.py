@@ -25,7 +25,7 @@ ROWS = [(n, junk(n) if n % 11 == 0 else prose(n)) for n in range(600)]
 KNOWN = [(n, int(n % 11 != 0)) for n in range(400)]
 UNUSABLE_LABELS = [(None, 1), (400, None), (401, 7), (402, 0), (402, 1), (1, 1), (10**9, 0)]
 
-_PIECES = st.sampled_from(["a ", "a ", "b ", "a b a b ", "\n", "\r", "\x0b", "é#", "\xa0", "\x1c", "<"])
+_PIECES = st.sampled_from(["a ", "a ", "b ", "a b a b ", "é#", *"\n\r\x0b\xa0\x1c<"])
 
 
 def counts_by_brute_force(text):
@@ -105,7 +105,7 @@ def test_the_lasso_meets_its_optimality_conditions():
     points, penalty = random.random((2000, 30)) < 0.4, 0.02
     truth = random.random(2000) < 1 / (1 + np.exp(1 - 3 * points[:, 0] + 2 * points[:, 1]))
     weights, intercept = fit_lasso(points, truth, np.ones(2000), penalty)
-    gradient = (1 / (1 + np.exp(-points.astype(float) @ weights - intercept)) - truth) @ points / 2000
+    gradient = (1 / (1 + np.exp(-(points @ weights) - intercept)) - truth) @ points / 2000
     assert list(np.flatnonzero(weights)) == [0, 1]
     assert gradient[:2] == pytest.approx([-penalty, penalty], rel=0.01)
     assert (np.abs(gradient[2:]) <= penalty).all()
@@ -128,7 +128,8 @@ def test_a_few_rules_classify_unlabelled_rows_and_score_odd_ones(corpus, ensembl
 def test_the_compiled_expression_adds_up_the_rules_that_hold(spark, ensemble):
     features = quality_features(documents(spark, ROWS[:40]))
     table = features.withColumn("score", ensemble.probability()).toArrow()
-    log_odds = ensemble.intercept + sum(w * rule.holds(table) for rule, w in ensemble.weights.items())
+    terms = (weight * rule.holds(table) for rule, weight in ensemble.weights.items())
+    log_odds = sum(terms, ensemble.intercept)
     assert table["score"].to_numpy() == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 

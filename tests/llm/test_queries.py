@@ -41,7 +41,8 @@ def assert_columns(result, schema: str) -> None:
 
 
 def test_exact_copies_match_their_sql(spark, sample_dir):
-    assert_matches_sql(queries.exact_copies(spark, sample_dir), sample_dir, queries_sql.EXACT_COPIES)
+    result = queries.exact_copies(spark, sample_dir)
+    assert_matches_sql(result, sample_dir, queries_sql.EXACT_COPIES)
 
 
 def test_near_copies_match_comparing_all_pairs(spark, small_dir, texts):
@@ -132,8 +133,8 @@ def test_archived_pages_match_their_payloads(spark, sample_dir):
 def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, tmp_path):
     clean = [(n, prose(n)) for n in range(200)]
     spoilt = [(n, junk(n)) for n in range(200, 215)]
-    # The password is made up.
-    planted = [(300, prose(1)), (301, edited(prose(2), 1, 0)), (302, f"{prose(302)} passwd=made-up")]
+    with_password = f"{prose(302)} passwd=made-up"  # Made up for the test.
+    planted = [(300, prose(1)), (301, edited(prose(2), 1, 0)), (302, with_password)]
     marks = [(n, int(n < 200), 0) for n in range(0, 215, 2)]
     small_table(spark, marks, SCHEMAS["labels"]).write.parquet(f"{tmp_path}/labels.parquet")
 

@@ -20,7 +20,7 @@ _DEFINITIONS = [
     (r"[0-9a-f]+", 0, 24),
 ]
 _PIECES = st.sampled_from(
-    ["Token", "api_KEY", "ſecret", "=", " : ", "'", "abc", "0123456789ab", "AKIA", "ZZZZZZZZ", "😀", " "]
+    ["Token", "api_KEY", "ſecret", " : ", "abc", "0123456789ab", "AKIA", "ZZZZZZZZ", *"='😀 "]
 )
 
 

@@ -55,23 +55,26 @@ def test_the_embedding_is_exact_on_landmarks_and_folds_into_one_table():
 
 
 def test_the_solvers_find_the_widest_margin_and_the_observed_odds():
-    direction, bias = fit_svm(np.array([[-3.0], [-1], [1], [9]]), np.array([-1, -1, 1, 1]), np.full(4, 1e4))
+    points = np.array([[-3.0], [-1], [1], [9]])
+    direction, bias = fit_svm(points, np.sign(points[:, 0]), np.full(4, 1e4))
     assert (direction[0], bias) == pytest.approx((1, 0), abs=0.01)
     counts = np.array([2e6, 8e6])
-    assert fit_sigmoid(np.array([-1, 1]), counts, counts[::-1]) == pytest.approx((math.log(4), 0), abs=1e-4)
+    line = fit_sigmoid(np.array([-1, 1]), counts, counts[::-1])
+    assert line == pytest.approx((math.log(4), 0), abs=1e-4)
 
 
 @pytest.fixture(scope="module", params=[8, 80], ids=["sentences", "documents"])
 def model(request, spark):
     size = request.param
-    rows = [(n, prose(n, size) if n % 5 else insulting(n, INSULTS[n % 4], size)) for n in range(300)]
+    texts = (prose(n, size) if n % 5 else insulting(n, INSULTS[n % 4], size) for n in range(300))
+    rows = list(enumerate(texts))
     marks = [(n, int(n % 5 == 0)) for n in range(300)] + [(None, 1), (9001, 0), (9004, None)]
     return ToxicityModel.fit(documents(spark, rows + ODD_ROWS[:-1]), labels(spark, marks))
 
 
 def test_unseen_texts_are_told_apart_also_if_the_insult_is_disguised(spark, model):
-    disguises = [*INSULTS, "NITWIT!!!", "n.i.t.w.i.t", "b l o c k h e a d", "numbskuull", "blockxhead"]
-    rows = [(n, insulting(n, insult)) for n, insult in enumerate(disguises * 3, 1000)]
+    disguises = ["NITWIT!!!", "n.i.t.w.i.t", "b l o c k h e a d", "numbskuull", "blockxhead"]
+    rows = [(n, insulting(n, insult)) for n, insult in enumerate((INSULTS + disguises) * 3, 1000)]
     rows += [(n, prose(n)) for n in range(2000, 2100)]
     scores = model.score(documents(spark, rows)).collect()
     assert [row for row in scores if (row.score >= 0.5) != (row.doc_id < 2000)] == []

@@ -51,7 +51,7 @@ def archive(spark, tmp_path_factory):
 
 def test_each_payload_is_stored_once_and_revisited_otherwise(archive):
     records = archive.read_records(archive.index())
-    summary = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    summary = records["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     assert_rows(summary, list(records_by_brute_force(PAGES)))
 
 
@@ -73,7 +73,8 @@ def test_the_files_are_plain_warc_and_the_index_covers_them_without_gaps(archive
             end += length
             head, block = gzip.decompress(data[offset:end]).split(b"\r\n\r\n", 1)
             fields = dict(re.findall(r"\r\n([\w-]+): ([^\r]*)", head.decode("ascii")))
-            assert head.startswith(b"WARC/1.1\r\n") and fields["WARC-Date"] == "2025-03-01T00:00:00Z"
+            assert head.startswith(b"WARC/1.1\r\n")
+            assert fields["WARC-Date"] == "2025-03-01T00:00:00Z"
             assert len(block) == int(fields["Content-Length"]) + 4 and block.startswith(b"HTTP/1.1")
             if fields["WARC-Type"] == "response":
                 responses.add(fields["WARC-Record-ID"])

@@ -45,7 +45,7 @@ def banded_matches(shorter: np.ndarray, longer: np.ndarray, slack: int) -> int:
 
 
 def are_similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether two shingle sequences reach ``similarity``. Exact: the band widens until it is sure."""
+    """Whether two shingle sequences reach ``similarity``. The band widens until that is sure."""
     shorter, longer = sorted((a, b), key=len)
     needed = int(matches_needed(len(a), len(b), similarity))
     # An alignment that strays further has skipped too many shingles of the shorter text.

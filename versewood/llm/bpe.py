@@ -131,9 +131,10 @@ class BpeTokenizer:
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
         special_ids = {added["content"]: added["id"] for added in definition["added_tokens"]}
 
-        base = {byte: ids[chr(code)] for code, byte in _BYTE_OF_CHARACTER.items()}
+        letters = {byte: chr(code) for code, byte in _BYTE_OF_CHARACTER.items()}
+        base = {byte: ids[letter] for byte, letter in letters.items()}
         if suffix:
-            base |= {WORD_END + b: ids[chr(code) + suffix] for code, b in _BYTE_OF_CHARACTER.items()}
+            base |= {WORD_END + byte: ids[letter + suffix] for byte, letter in letters.items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
 

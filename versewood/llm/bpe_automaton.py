@@ -238,7 +238,7 @@ def _gadgets_behind(
 def _ever_applies(
     merges: Sequence[Merge], places: np.ndarray, copied_from: np.ndarray, removed: np.ndarray
 ) -> np.ndarray:
-    """For each merge, whether ``left right`` is still a path at its turn. If not, it adds no arc."""
+    """For each merge, whether ``left right`` is still a path at its turn, as its arc needs."""
     rights = places[[right for _, right, _ in merges]]
     applies = np.ones(len(merges), bool)
     for indices, gadgets in _gadgets_behind(copied_from[1:], copied_from):
@@ -254,7 +254,7 @@ def _missing_arcs(
     intervals = [np.empty((0, 2), np.int64)]
     for indices, gadgets in _gadgets_behind(states, copied_from):
         intervals.append(states[indices, None] * size + removed[gadgets])
-    # With starts and ends sorted apart, the union has a gap wherever an end precedes the next start.
+    # With starts and ends sorted apart, the union has a gap where an end precedes the next start.
     bounds = np.sort(np.concatenate(intervals), axis=0)
     is_outer = np.ones(bounds.shape, bool)
     is_outer[1:, 0] = is_outer[:-1, 1] = bounds[:-1, 1] < bounds[1:, 0]

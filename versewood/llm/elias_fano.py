@@ -79,7 +79,7 @@ class EliasFano(NamedTuple):
         return at_any_byte[bit >> 3] >> (bit & 7) & ((1 << self.low_width[0]) - 1)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """The positions of the set (or else the clear) bits that have ``ranks`` such bits before."""
+        """The positions of the set, or else clear, bits that have ``ranks`` such bits before."""
         before = self.ones if ones else self.zeros
         cells = np.searchsorted(before, ranks.astype(before.dtype), side="right") - 1
         words = self.high[cells] if ones else ~self.high[cells]

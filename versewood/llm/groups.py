@@ -56,5 +56,5 @@ def with_rank_in_group(rows: DataFrame, key: str, *identity: str) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Broadcast a stored table of narrow rows if it has few. A larger one is joined by a shuffle."""
+    """Broadcast a stored table of narrow rows if it has few; else it is joined by a shuffle."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

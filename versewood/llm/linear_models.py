@@ -58,7 +58,7 @@ def fit_svm(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[n
         weighted = points[supports].T * costs[supports].astype(points.dtype)
         curvature = weighted @ points[supports] + np.eye(len(model))
         target = np.linalg.solve(curvature, weighted @ signs[supports].astype(points.dtype))
-        better = min((model + (target - model) / 2**halvings for halvings in range(6)), key=objective)
+        better = min((model + (target - model) / 2**cut for cut in range(6)), key=objective)
         if objective(better) > objective(model) * (1 - 1e-5):
             break
         model = better
@@ -84,5 +84,5 @@ def fit_sigmoid(
         chances = _sigmoid(design @ model)
         curvature = (design.T * totals * chances * (1 - chances)) @ design + 1e-9 * np.eye(2)
         step = np.linalg.solve(curvature, design.T @ (hits - totals * chances))
-        model = min((model + step / 2**halvings for halvings in range(10)), key=loss)
+        model = min((model + step / 2**cut for cut in range(10)), key=loss)
     return float(model[0]), float(model[1])

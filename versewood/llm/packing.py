@@ -57,16 +57,19 @@ def pack(pieces: DataFrame, capacity: int, folder: str | None = None) -> DataFra
     gives no rows. The pieces are stored in the new ``folder``, by default in the shared folder.
     """
     spark = pieces.sparkSession
-    stored = store(pieces.drop("sequence_id", "offset"), folder or files.work_folder(spark, "pieces"))
+    folder = folder or files.work_folder(spark, "pieces")
+    stored = store(pieces.drop("sequence_id", "offset"), folder)
     counts = collect_at_most(stored.groupBy("length").count(), capacity, "different piece lengths")
     seats = list(_seats(plan_sequences(dict(counts), capacity)))
     seat_table = small_table(spark, seats, _SEATS)
+    if len(seats) <= BROADCAST_ROWS:
+        seat_table = F.broadcast(seat_table)
 
     rows = stored.select("length", F.struct("*").alias("piece"))
     ranked = with_rank_in_group(rows.withColumn("tie", F.xxhash64("piece")), "length", "tie")
     turn = F.col("rank") - F.col("first_rank")
     return (
-        ranked.join(F.broadcast(seat_table) if len(seats) <= BROADCAST_ROWS else seat_table, "length")
+        ranked.join(seat_table, "length")
         .where((turn >= 0) & (turn < F.col("sequences")))
         .select("piece.*", (F.col("first_sequence") + turn).alias("sequence_id"), "offset")
     )

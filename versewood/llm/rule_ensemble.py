@@ -149,7 +149,8 @@ def _weigh_rules(
             group.append(rule)
     is_good = examples["label"].to_numpy() == 1
     flags = np.column_stack([is_good, *(group[0].holds(examples) for group in alike.values())])
-    _, rows, counts = np.unique(np.packbits(flags, 1), axis=0, return_index=True, return_counts=True)
+    patterns = np.packbits(flags, axis=1)
+    _, rows, counts = np.unique(patterns, axis=0, return_index=True, return_counts=True)
     weights, intercept = fit_lasso(flags[rows, 1:], is_good[rows], counts, penalty)
     chosen = ((group, weight) for group, weight in zip(alike.values(), weights.tolist()) if weight)
     return intercept, {rule: weight / len(group) for group, weight in chosen for rule in group}

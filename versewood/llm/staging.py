@@ -39,7 +39,7 @@ class Scratch:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows``. They may be computed from the table of that name, which they replace."""
-        folder = files.OwnFolder(self._spark, f"{files.shared_folder(self._spark)}/versewood/{name}")
+        folder = files.own_work_folder(self._spark, name)
         stored = store(rows, folder.path)
         if name in self._folders:
             self.release(name)
