@@ -38,7 +38,8 @@ from versewood.llm.bpe_automaton import WORD_END, TokenAutomaton
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
+# Larger than usual, as each distinct word is encoded once per slice.
+SLICE_BYTES = 4 << 20
 
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -203,7 +204,7 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     null or empty text has no ids, and an empty table gives no rows. The spelling of a special
     token in a text becomes that token, as in the tokenizers library.
     """
-    ids = over_slices(tokenizer.encode_slice, text_or_empty(), "binary", _SLICE_BYTES)
+    ids = over_slices(tokenizer.encode_slice, text_or_empty(), "binary", SLICE_BYTES)
     return docs.select("doc_id", ids.alias("ids"))
 
 
@@ -219,7 +220,7 @@ def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         ids = tokenizer.encode_slice(texts)
         return struct_array(ids=ids, decoded=tokenizer.decode_slice(ids))
 
-    result = over_slices(both, text_or_empty(), "ids binary, decoded string", _SLICE_BYTES)
+    result = over_slices(both, text_or_empty(), "ids binary, decoded string", SLICE_BYTES)
     return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 

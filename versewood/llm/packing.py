@@ -9,16 +9,28 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versewood.llm import bpe
+from versewood.llm.batches import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    over_slices,
+    run_positions,
+    struct_array,
+    text_or_empty,
+)
 from versewood.llm.groups import BROADCAST_ROWS, with_rank_in_group
 from versewood.llm.packing_plan import Pattern, plan_sequences
 from versewood.llm.staging import store
 from versewood.sources import files
 from versewood.sources.small import collect_at_most, small_table
 
+_PIECES = "array<struct<piece int, start long, length long, ids binary>>"
 _SEATS = "length long, first_rank long, sequences long, first_sequence long, offset long"
 
 
@@ -31,21 +43,26 @@ def cut_pieces(
     piece of one token. Only documents over ``capacity`` are cut, and only their first piece may be
     shorter than that. Rows with a null or repeated id get pieces like any other.
     """
-    width = bpe.ID_TYPE.itemsize
-    ended = F.concat("ids", F.lit(end_id.to_bytes(width, "little")))
-    tokens = bpe.token_count(F.col("ids"))
-    shortfall = F.pmod(-tokens, F.lit(capacity))
-
-    def piece(number: Column) -> Column:
-        start = F.greatest(number * capacity - shortfall, F.lit(0))
-        length = (number + 1) * capacity - shortfall - start
-        ids = F.col("ids").substr((start * width + 1).cast("int"), (length * width).cast("int"))
-        fields = {"piece": number.cast("int"), "start": start, "length": length, "ids": ids}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    numbers = F.sequence(F.lit(0), F.ceil(tokens / capacity) - 1)
-    encoded = bpe.encode(docs, tokenizer).withColumn("ids", ended)
-    return encoded.select("doc_id", F.inline(F.transform(numbers, piece)))
+
+    def cut(texts: pa.Array) -> pa.Array:
+        data, byte_offsets = flat_bytes(tokenizer.encode_slice(texts))
+        offsets = byte_offsets // bpe.ID_TYPE.itemsize
+        ids = np.insert(data.view(bpe.ID_TYPE), offsets[1:], end_id)
+        tokens = np.diff(offsets) + 1
+        counts = -(-tokens // capacity)
+        numbers = run_positions(np.zeros_like(counts), counts)
+        ends = (numbers + 1) * capacity - np.repeat(-tokens % capacity, counts)
+        starts = np.maximum(ends - capacity, 0)
+        pieces = struct_array(
+            piece=numbers.astype(np.int32),
+            start=starts,
+            length=ends - starts,
+            ids=binary_array(ids, offsets_of(ends - starts)),
+        )
+        return pa.ListArray.from_arrays(offsets_of(counts), pieces)
+
+    pieces = over_slices(cut, text_or_empty(), _PIECES, bpe.SLICE_BYTES)
+    return docs.select("doc_id", F.inline_outer(pieces))
 
 
 def pack(pieces: DataFrame, capacity: int, folder: str | None = None) -> DataFrame:
