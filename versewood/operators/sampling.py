@@ -15,19 +15,21 @@ SIDE = "side"
 
 
 def with_random_side(
-    rows: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+    rows: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED, distinct: bool = False
 ) -> DataFrame:
     """Add ``side``, drawn independently for each row, copies included.
 
     The draw is a seeded hash of the row and of its number among its copies, so neither the order
     of the rows nor their files nor the cluster can change it. Numbering the copies takes two
-    shuffles. Rows that have a unique key need none: use :func:`with_keyed_side`.
+    shuffles, which are saved if the rows are known to be ``distinct``.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    if distinct:
+        numbered = rows.withColumn(COPY, F.lit(0).cast("long"))
+    else:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        numbered = number_copies(rows, max(cores, rows.rdd.getNumPartitions()))
     draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, COPY), F.lit(100))
-    side = F.when(draw < train_percent, TRAIN).otherwise(TEST)
-    return number_copies(rows, tasks).withColumn(SIDE, side).drop(COPY)
+    return numbered.withColumn(SIDE, F.when(draw < train_percent, TRAIN).otherwise(TEST)).drop(COPY)
 
 
 def with_keyed_side(

@@ -65,7 +65,7 @@ def usable_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random side, 80% 'train' and 20% 'test', for every catalog song."""
     catalog = read_table(spark, data_dir, "catalog_songs")
-    split = sampling.with_random_side(catalog.select("song_id", "genre"))
+    split = sampling.with_random_side(catalog.select("song_id", "genre"), distinct=True)
     sizes = sampling.side_sizes(split).first()
     logger.info("%d training rows, %d test rows", sizes.train_rows, sizes.test_rows)
     return split
