@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
 
 def text_or_empty(column: str = "text") -> Column:
     """The text as valid UTF-8, or the empty text for null."""
@@ -49,14 +53,16 @@ def run_positions(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return positions
 
 
-def slice_bounds(cells: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """The start and length of slices of similar size. A longer cell is never cut."""
+def slices(rows: Rows, cells: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
+    """Parts of ``rows`` whose ``cells`` are of similar total size. A longer cell is never cut."""
     ends = flat_bytes(cells)[1][1:]
     if len(ends):
         parts = max(1, -(-int(ends[-1]) // slice_bytes))
         cuts = np.searchsorted(ends, np.arange(1, parts) * (ends[-1] / parts), side="right")
-        bounds = np.unique([0, *cuts, len(ends)]).tolist()
-        yield from ((start, end - start) for start, end in zip(bounds, bounds[1:]))
+        for start, end in pairwise(np.unique([0, *cuts, len(ends)]).tolist()):
+            yield rows.slice(start, end - start)
+    # Arrow keeps freed memory for itself, where NumPy and the next operator cannot use it.
+    pa.default_memory_pool().release_unused()
 
 
 def over_slices(
@@ -69,8 +75,7 @@ def over_slices(
 
     def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start, length in slice_bounds(batch, slice_bytes):
-                yield compute(batch.slice(start, length))
+            yield from map(compute, slices(batch, batch, slice_bytes))
 
     return F.arrow_udf(sliced, result_type)(cells)
 

@@ -52,8 +52,8 @@ class ModelSettings:
 
     bigram_prior: float = 1000.0
     trigram_prior: float = 1000.0
-    chunk_bytes: int = 6 << 20
-    shard_tokens: int = 1 << 20
+    chunk_bytes: int = 4 << 20
+    shard_tokens: int = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -120,10 +120,12 @@ class LanguageModel:
             words = self.smoothing.words
             shards = _vocabulary_shards(chunks, settings, words)
             chunks = scratch.store("chunks", apply_vocabulary(chunks, vocabulary, words, shards))
-            scores = self._score_chunks(chunks, settings)
+            scores = self._score_chunks(chunks, scratch, settings)
             return store(scores, folder or files.work_folder(self.spark, "lm-scores"))
 
-    def _score_chunks(self, chunks: DataFrame, settings: ModelSettings) -> DataFrame:
+    def _score_chunks(
+        self, chunks: DataFrame, scratch: Scratch, settings: ModelSettings
+    ) -> DataFrame:
         tries, smoothing, router = f"{self.folder}/tries", self.smoothing, self.router
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +158,9 @@ class LanguageModel:
             .cogroup(shards.withColumn("turn", every_turn).groupBy("shard", "turn"))
             .applyInArrow(answer, "shard long, chunk long, codes binary")
         )
-        return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(add_up, _SCORES)
+        # Stored, the answers let go of the far larger questions before the chunks are shuffled.
+        by_chunk = scratch.store("answers", answers).groupBy("chunk")
+        return chunks.groupBy("chunk").cogroup(by_chunk).applyInArrow(add_up, _SCORES)
 
 
 def train_and_score(
@@ -189,7 +193,7 @@ def train_and_score(
         store(small_table(spark, [summary], _SUMMARY), f"{folder}/summary")
 
         model = LanguageModel(spark, folder, smoothing, router)
-        return model, store(model._score_chunks(chunks, settings), f"{folder}/scores")
+        return model, store(model._score_chunks(chunks, scratch, settings), f"{folder}/scores")
 
 
 def _vocabulary_shards(chunks: DataFrame, settings: ModelSettings, known_words: int = 0) -> int:

@@ -22,6 +22,9 @@ ABSENT = 255
 ID_BITS = 32
 _ID_MASK = (1 << ID_BITS) - 1
 
+# Few enough for the arrays of a search to stay in the processor's cache.
+_SEARCHES_AT_ONCE = 1 << 14
+
 
 def join_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Two ids as one integer that sorts by the first."""
@@ -70,6 +73,15 @@ class _Level(NamedTuple):
 
     def find(self, parents: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word below ``parents[context]``; -1 if it or its parent is missing."""
+        nodes = []
+        for start in range(0, len(words), _SEARCHES_AT_ONCE):
+            some = slice(start, start + _SEARCHES_AT_ONCE)
+            first, last = contexts[some][[0, -1]]
+            in_use = parents[first : last + 1]
+            nodes.append(self._search(in_use, contexts[some] - first, words[some]))
+        return np.concatenate(nodes)
+
+    def _search(self, parents: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         is_known = parents >= 0
         bases, ends = np.zeros((2, len(parents)), np.int64)
         bases[is_known] = self.words.at(self.pointers.at(parents[is_known]))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from versewood.llm.batches import binary_array, flat_bytes, slice_bounds, text_or_empty
+from versewood.llm.batches import binary_array, flat_bytes, slices, text_or_empty
 from versewood.llm.groups import with_rank_in_group
 from versewood.llm.staging import Scratch
 from versewood.llm.words import Words
@@ -77,8 +77,7 @@ def tokenize(docs: DataFrame, is_training: Column, chunk_bytes: int) -> DataFram
 
     def make_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bounds in slice_bounds(batch["text"], chunk_bytes):
-                rows = batch.slice(*bounds)
+            for rows in slices(batch, batch["text"], chunk_bytes):
                 words = Words.of(pc.ascii_lower(rows["text"]))
                 hashes = np.append(words.entry_hashes(), np.uint64(END))
                 distinct, places = np.unique(hashes, return_inverse=True)
