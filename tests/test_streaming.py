@@ -216,6 +216,8 @@ def test_requests_get_the_newest_complete_model_while_it_is_retrained(spark, tmp
 
     def feed(inbox, rows, query):
         inbox.deliver(rows)
+        # The first wait may end with a poll that began before the delivery.
+        query.processAllAvailable()
         query.processAllAvailable()
 
     rows = toy_songs.song_rows()
