@@ -132,7 +132,8 @@ def test_trees_are_deepened_only_while_it_pays(spark, sample_dir, tmp_path):
     rows = sorted(training.deepen_until_no_gain(spark, sample_dir, folder=str(tmp_path)).collect())
     saved = load_model(spark, str(tmp_path))
     _, held_out = inputs.holdout(usable(inputs.catalog(spark, sample_dir)))
-    measured = saved.forest.getMaxDepth(), accuracy(saved.score(held_out)).first().accuracy
+    depth = max(len(path) for tree in saved.trees(spark) for path in paths(tree)) - 1
+    measured = depth, accuracy(saved.score(held_out)).first().accuracy
     assert [(row.max_depth, row.accuracy) for row in rows if row.chosen] == [measured]
     assert all(row.accuracy >= 0.55 for row in rows)
     assert [row.max_depth for row in rows] == [5, 8, 11, 14][: len(rows)]
