@@ -95,24 +95,29 @@ def _record_parts(lines: DataFrame) -> DataFrame:
 
 
 def _records(parts: DataFrame) -> DataFrame:
-    """Whole records. Only the parts at the two ends of each split move again."""
+    """Whole records with their ``place`` in the file and their raw ``fields``."""
     placed = parts.withColumn("place", F.struct("split", "number"))
+    whole = placed if parts.where(F.col("number") == 0).isEmpty() else _stitch(placed)
+    return (
+        whole.where(~F.col("text").isin("", "\r"))
+        .withColumn("text", csv_text.without_final_cr(F.col("text")))
+        .withColumn("fields", csv_text.raw_fields(F.col("text")))
+    )
+
+
+def _stitch(parts: DataFrame) -> DataFrame:
+    """Join records that cross splits. Only the parts at the two ends of each split move again."""
     at_edge = (F.col("number") == 0) | F.col("is_last")
     opened = F.count_if(F.col("number") > 0).over(Window.partitionBy(_FILE).orderBy("place"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
     stitched = (
-        placed.where(at_edge)
+        parts.where(at_edge)
         .withColumn("record", opened)
         .groupBy(*_FILE, "record")
         .agg(F.min("place").alias("place"), F.array_join(in_order, "\n").alias("text"))
         .drop("record")
     )
-    return (
-        stitched.union(placed.where(~at_edge).select(stitched.columns))
-        .where(~F.col("text").isin("", "\r"))
-        .withColumn("text", csv_text.without_final_cr(F.col("text")))
-        .withColumn("fields", csv_text.raw_fields(F.col("text")))
-    )
+    return stitched.union(parts.where(~at_edge).select(stitched.columns))
 
 
 def _describe_files(records: DataFrame) -> DataFrame:
