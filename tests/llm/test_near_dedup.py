@@ -19,6 +19,7 @@ from tests.llm.corpora import (
     prose,
     words_of,
 )
+from versewood.llm import near_dedup
 from versewood.llm.alignment import are_similar, banded_matches
 from versewood.llm.components import connected_components
 from versewood.llm.near_dedup import NearSettings, drop_near_copies, find_near_copies
@@ -105,6 +106,26 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tangled_texts, block_
     assert_rows(found, [(n, c, classes.count(c), n == c) for n, c in enumerate(classes)])
 
 
+def test_large_groups_that_share_buckets_are_not_compared_block_by_block(spark, monkeypatch):
+    common = prose("common", 130)
+    versions = [f"{common} {prose(('version', n), 24)}" for n in range(3)]
+    texts = [edited(version, 1, (n, version)) for version in versions for n in range(45)]
+    texts += [edited(versions[n % 3], 5, n) for n in range(12)]
+    loose_nodes, meet_in_buckets = [], near_dedup._meet_in_buckets
+
+    def counting(unsettled, *others):
+        loose_nodes.append(unsettled.where("crowded and loose").select("node").distinct().count())
+        return meet_in_buckets(unsettled, *others)
+
+    monkeypatch.setattr(near_dedup, "_meet_in_buckets", counting)
+    docs = documents(spark, enumerate(texts))
+    found = find_near_copies(docs, settings=NearSettings(block_bytes=30_000))
+    classes = classes_by_brute_force(texts)
+    assert [size >= 45 for _, size in Counter(classes).most_common(4)] == [True] * 3 + [False]
+    assert_rows(found, [(n, c, classes.count(c), n == c) for n, c in enumerate(classes)])
+    assert loose_nodes[0] <= 12
+
+
 def test_one_odd_row_of_each_class_stays_with_all_its_columns(spark):
     halves = prose("first half"), prose("second half")
     more = [

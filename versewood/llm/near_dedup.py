@@ -5,12 +5,14 @@ vector share a *bucket*. Any two nodes of a bucket that are similar end up in on
 pairs of a bucket are never listed:
 
 1. Each node meets its *anchor*, the most central node of its buckets, together with a bounded block
-   of the others that chose that anchor. This settles most groups of any size in linear time.
-2. A bucket is still *open* if it has nodes of different classes that have not met. Its nodes
-   outside the leading class then meet all of its nodes, block by block. Before that, crowded
-   buckets shed the nodes with too many shingles of their own to be similar to any other, as are
-   texts that merely share a passage.
-3. The classes that these meetings have joined are merged as connected components.
+   of the others that chose that anchor. Classes that form apart from the anchor send a *delegate*
+   to meet those of the other blocks. This settles most groups of any size in linear time.
+2. A bucket is still *open* if it has nodes of different classes that have not met. Those outside
+   its leading class are *loose*. Where it is *crowded* with more than a block, counting shingles
+   proves in linear time what needs no meeting: *loners*, such as texts that merely share a passage,
+   and *rival* groups, such as the copies of two versions of a page.
+3. The nodes that are still loose meet all nodes of their bucket, block by block.
+4. The classes that these meetings have joined are merged as connected components.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versewood.llm.alignment import merge_similar
-from versewood.llm.batches import over_slices, text_or_empty
+from versewood.llm.batches import over_slices, struct_array, text_or_empty
 from versewood.llm.components import connected_components
 from versewood.llm.groups import broadcast_if_small, look_up, with_group_totals
 from versewood.llm.order_minhash import Shingles
@@ -98,9 +100,8 @@ def _classify(docs: DataFrame, folder: str | None, settings: NearSettings) -> Da
         texts = scratch.store("candidate-texts", texts)
 
         anchors = scratch.store("anchors", _anchors(candidates))
-        labels = scratch.store("labels", _meet_anchors(anchors, texts, settings))
-        unsettled = scratch.store("open-buckets", _open_buckets(candidates.join(labels, "node")))
-        unsettled = scratch.store("open-buckets", _shed_loners(unsettled, texts, settings))
+        labels = _label_around_anchors(anchors, texts, scratch, settings)
+        unsettled = _unsettled(candidates.join(labels, "node"), texts, scratch, settings)
         links = _meet_in_buckets(unsettled, texts, settings).union(_anchor_links(labels))
         merged = connected_components(links, scratch).toDF("label", "root")
 
@@ -111,17 +112,20 @@ def _classify(docs: DataFrame, folder: str | None, settings: NearSettings) -> Da
 
 
 def _sketch(rows: DataFrame, settings: NearSettings) -> DataFrame:
-    def buckets(texts: pa.Array) -> pa.Array:
+    def sketch(texts: pa.Array) -> pa.Array:
         shingles = Shingles.of(texts, settings.shingle_words)
         keys = shingles.sketch(settings.vectors, settings.picks, settings.seed).view(np.int64)
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * settings.vectors, keys.ravel())
+        lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * settings.vectors, keys.ravel())
+        return struct_array(n_shingles=shingles.counts, buckets=lists)
 
-    return rows.select(
+    sketch_type = "struct<n_shingles long, buckets array<long>>"
+    sketched = rows.select(
         "doc_id",
         "node",
         (F.octet_length("text").cast("long") + _NODE_BYTES).alias("bytes"),
-        over_slices(buckets, F.col("text"), "array<long>").alias("buckets"),
+        over_slices(sketch, F.col("text"), sketch_type).alias("sketch"),
     )
+    return sketched.select("doc_id", "node", "bytes", "sketch.*")
 
 
 def _members(nodes: DataFrame) -> DataFrame:
@@ -130,10 +134,11 @@ def _members(nodes: DataFrame) -> DataFrame:
 
 def _candidates(sketches: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with those ``buckets`` and their summed sizes."""
-    nodes = sketches.groupBy("node", "bytes", "buckets").agg(F.min("doc_id").alias("doc_id"))
+    by_node = sketches.groupBy("node", "bytes", "n_shingles", "buckets")
+    nodes = by_node.agg(F.min("doc_id").alias("doc_id"))
     size = F.count("*").alias("size")
     shared = with_group_totals(_members(nodes), "bucket", "node", size, having=F.col("size") > 1)
-    return shared.groupBy("node", "doc_id", "bytes").agg(
+    return shared.groupBy("node", "doc_id", "bytes", "n_shingles").agg(
         F.collect_list("bucket").alias("buckets"), F.sum("size").alias("centrality")
     )
 
@@ -141,7 +146,7 @@ def _candidates(sketches: DataFrame) -> DataFrame:
 def _anchors(candidates: DataFrame) -> DataFrame:
     leader = F.max(F.struct("centrality", "node")).alias("leader")
     led = with_group_totals(_members(candidates), "bucket", "node", leader)
-    return led.groupBy("node", "bytes").agg(F.max("leader")["node"].alias("anchor"))
+    return led.groupBy("node", "bytes", "centrality").agg(F.max("leader")["node"].alias("anchor"))
 
 
 def _blocks(weight: Column, settings: NearSettings) -> Column:
@@ -158,28 +163,57 @@ def _merge(meeting: pa.Table, classes: np.ndarray, settings: NearSettings) -> np
     return merge_similar(shingles, classes, settings.similarity)
 
 
+def _label_around_anchors(
+    anchors: DataFrame, texts: DataFrame, scratch: Scratch, settings: NearSettings
+) -> DataFrame:
+    """Each node's first ``meeting``, and its ``label``: a node of its class.
+
+    A delegate stands for two nodes or more, so each pass has at most half the nodes of the last.
+    """
+    latest = labels = scratch.store("labels", _meet_anchors(anchors, texts, settings))
+    while not (delegates := latest.where("is_delegate")).isEmpty():
+        invited = anchors.join(delegates, "node", "left_semi")
+        latest = scratch.store("delegates", _meet_anchors(invited, texts, settings))
+        moves = latest.select("node", "label").toDF("label", "new_label")
+        moved = look_up(labels.select("node", "meeting", "label"), "label", "node", moves)
+        label = F.coalesce("new_label", "label").alias("label")
+        labels = scratch.store("labels", moved.select("node", "meeting", label))
+    return labels.select("node", "meeting", "label")
+
+
 def _meet_anchors(anchors: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """Each node's ``meeting``, and its ``label``: a node of its class, if possible the anchor."""
+    """Label each class of each meeting by the anchor, or else by its most central node."""
+    precedence = [(name, "descending") for name in ("is_anchor", "centrality", "node")]
 
     def label(meeting: pa.Table) -> pa.Table:
-        meeting = meeting.sort_by([("is_anchor", "descending"), ("node", "ascending")])
+        meeting = meeting.sort_by(precedence)
         classes = _merge(meeting, np.arange(len(meeting)), settings)
-        labelled = meeting.append_column("label", meeting["node"].take(classes))
-        return labelled.select(["node", "meeting", "label"]).filter(meeting["is_at_home"])
+        is_delegate = np.bincount(classes, minlength=len(meeting)) > 1
+        is_delegate &= ~meeting["is_anchor"].to_numpy() & (meeting["blocks"].to_numpy() > 1)
+        columns = {
+            "node": meeting["node"],
+            "meeting": meeting["meeting"],
+            "label": meeting["node"].take(classes),
+            "is_delegate": is_delegate,
+        }
+        return pa.table(columns).filter(meeting["is_at_home"])
 
     blocks = _blocks(F.col("bytes"), settings).alias("blocks")
-    homes = with_group_totals(anchors, "anchor", "node", blocks).select(
-        "anchor", _block_of_node(F.col("blocks")).alias("block"), F.col("node").alias("resident")
+    homes = with_group_totals(anchors, "anchor", "node", blocks).withColumns(
+        {"block": _block_of_node(F.col("blocks")), "resident": F.col("node")}
     )
     seats = (
         homes.withColumn("node", F.explode(F.array("resident", "anchor")))
-        .groupBy("anchor", "block", "node")
-        .agg(F.bool_or(F.col("node") == F.col("resident")).alias("is_at_home"))
+        .groupBy("anchor", "blocks", "block", "node")
+        .agg(
+            F.bool_or(F.col("node") == F.col("resident")).alias("is_at_home"),
+            F.max("centrality").alias("centrality"),
+        )
         .withColumn("is_anchor", F.col("node") == F.col("anchor"))
         .withColumn("meeting", F.xxhash64("anchor", "block"))
     )
-    meetings = seats.join(texts, "node").groupBy("anchor", "block")
-    return meetings.applyInArrow(label, "node binary, meeting long, label binary")
+    schema = "node binary, meeting long, label binary, is_delegate boolean"
+    return seats.join(texts, "node").groupBy("anchor", "block").applyInArrow(label, schema)
 
 
 def _anchor_links(labels: DataFrame) -> DataFrame:
@@ -189,48 +223,98 @@ def _anchor_links(labels: DataFrame) -> DataFrame:
     return moved.join(in_use, "node", "left_semi").select("node", "label")
 
 
-def _open_buckets(labelled: DataFrame) -> DataFrame:
-    """The members of open buckets. They are ``loose`` unless they are in the leading class."""
+def _unsettled(
+    labelled: DataFrame, texts: DataFrame, scratch: Scratch, settings: NearSettings
+) -> DataFrame:
+    """The members of open buckets, with as few ``loose`` ones as counting shingles allows."""
+    members = scratch.store("open-buckets", _open_buckets(labelled, settings))
+    if members.where("crowded").isEmpty():
+        return members
+    members = scratch.store("open-buckets", _shed_loners(members, texts, settings))
+    rivals = scratch.store("rivals", _rivals(members, settings))
+    if rivals.isEmpty():
+        return members
+    return scratch.store("open-buckets", _settle_rivals(members, rivals, texts, settings))
+
+
+def _varies(column: str) -> Column:
+    return F.min(column) != F.max(column)
 
-    def varies(column: str) -> Column:
-        return F.min(column) != F.max(column)
 
+def _open_buckets(labelled: DataFrame, settings: NearSettings) -> DataFrame:
+    """The members of open buckets, with the ``fewest`` shingles that any text there has."""
     members = with_group_totals(
         _members(labelled),
         "bucket",
         "node",
-        (varies("label") & varies("meeting")).alias("is_open"),
+        (_varies("label") & _varies("meeting")).alias("is_open"),
         F.max(F.struct("centrality", "label"))["label"].alias("leading"),
-        F.sum("bytes").alias("load"),
+        (F.sum("bytes") > settings.block_bytes).alias("crowded"),
+        F.min("n_shingles").alias("fewest"),
         having=F.col("is_open"),
     )
-    is_loose = (F.col("label") != F.col("leading")).alias("loose")
-    return members.select("bucket", "node", "bytes", "label", "load", is_loose)
+    loose = (F.col("label") != F.col("leading")).alias("loose")
+    carried = "bucket", "node", "bytes", "n_shingles", "label", "crowded", "fewest"
+    return members.select(*carried, loose)
 
 
-def _shed_loners(unsettled: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """Take out of crowded buckets the nodes that share too few shingles with all others there."""
+def _shingle_rows(texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """In place of each ``text``, one row for each labelled ``shingle`` of it."""
 
     def labelled_shingles(some_texts: pa.Array) -> pa.Array:
         shingles = Shingles.of(some_texts, settings.shingle_words)
         return pa.ListArray.from_arrays(shingles.offsets, shingles.labelled.view(np.int64))
 
-    members = unsettled.withColumn("crowded", F.col("load") > settings.block_bytes)
-    shingles = over_slices(labelled_shingles, F.col("text"), "array<long>").alias("shingles")
-    lists = texts.join(members.where("crowded"), "node", "left_semi").select("node", shingles)
-    owner = F.struct("node", F.size("shingles").alias("size")).alias("owner")
+    shingles = over_slices(labelled_shingles, F.col("text"), "array<long>")
+    return texts.withColumn("shingle", F.explode_outer(shingles)).drop("text")
+
+
+def _is_apart(settings: NearSettings) -> Column:
+    """Whether a member of a crowded bucket is unlike all there that lack its ``private`` shingles.
+
+    At best its other shingles all match, in a text that is as short as the bucket allows.
+    """
+    private = F.zeroifnull("private")
+    matched = F.col("n_shingles") - private
+    best = matched / (private + F.greatest(matched, "fewest"))
+    return F.col("crowded") & (best < settings.similarity - 1e-9)
+
+
+def _shed_loners(members: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """Take out of crowded buckets the nodes that share too few shingles with all others there."""
     private = (
-        lists.select(owner, "shingles")
-        .select("owner", F.explode_outer("shingles").alias("shingle"))
+        _shingle_rows(texts.join(members.where("crowded"), "node", "left_semi"), settings)
         .groupBy("shingle")
-        .agg(F.count("*").alias("owners"), F.first("owner").alias("owner"))
+        .agg(F.count("*").alias("owners"), F.first("node").alias("node"))
         .where(F.col("owners") == 1)
-        .groupBy("owner.node", "owner.size")
-        .count()
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
     )
-    shared = (F.col("size") - F.col("count")) / F.col("size")
-    loners = private.where(shared < settings.similarity - 1e-9).withColumn("crowded", F.lit(True))
-    return members.join(loners, ["node", "crowded"], "left_anti")
+    return members.join(private, "node", "left").where(~_is_apart(settings)).drop("private")
+
+
+def _rivals(members: DataFrame, settings: NearSettings) -> DataFrame:
+    """The loose nodes of crowded buckets, where those of one class fill more than a block."""
+    loose = members.where(F.col("crowded") & F.col("loose")).select("node", "label", "bytes")
+    is_large = (F.sum("bytes") > settings.block_bytes).alias("is_large")
+    large = with_group_totals(loose.distinct(), "label", "node", is_large, having=F.col("is_large"))
+    return large.select("node", "label")
+
+
+def _settle_rivals(
+    members: DataFrame, rivals: DataFrame, texts: DataFrame, settings: NearSettings
+) -> DataFrame:
+    """A rival that shares too little with all other rival and leading classes is no longer loose.
+
+    Small classes take no part, so a few stray variants cannot spoil the proof. They stay loose, and
+    thus still meet every node.
+    """
+    led = members.where(F.col("crowded") & ~F.col("loose")).select("node", "label")
+    shingles = _shingle_rows(texts.join(rivals.union(led).distinct(), "node"), settings)
+    is_shared = _varies("label").alias("is_shared")
+    own = with_group_totals(shingles, "shingle", "node", is_shared, having=~F.col("is_shared"))
+    counted = members.join(own.groupBy("node").agg(F.count("*").alias("private")), "node", "left")
+    return counted.withColumn("loose", F.col("loose") & ~_is_apart(settings)).drop("private")
 
 
 def _meet_in_buckets(unsettled: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
@@ -254,8 +338,8 @@ def _meet_in_buckets(unsettled: DataFrame, texts: DataFrame, settings: NearSetti
         "node",
         _blocks(loose_bytes, settings).alias("loose_blocks"),
         F.greatest(_blocks(led_bytes, settings), F.lit(1)).alias("led_blocks"),
-        (F.min("label") != F.max("label")).alias("is_open"),
-        having=F.col("is_open"),
+        _varies("label").alias("is_open"),
+        having=F.col("is_open") & (loose_blocks > 0),
     )
     own = F.when(F.col("loose"), _block_of_node(loose_blocks))
     last = F.when(F.col("loose"), loose_blocks + led_blocks).otherwise(loose_blocks) - 1
