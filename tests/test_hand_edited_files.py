@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from contextlib import contextmanager
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.comparison import assert_rows
 from versewood.errors import SourceError
 from versewood.jobs.corpus import build_corpus, merge_files
 from versewood.sources.csv_files import find_corpus, read_csv, read_source
+from versewood.sources.csv_records import ParsedFiles, RawFiles, file_name
 from versewood.sources.small import small_table
 
 HEADER = "artist_name,track_name,release_date,genre,lyrics"
@@ -45,6 +47,15 @@ def write_files(folder, files) -> str:
     return str(folder)
 
 
+@contextmanager
+def splits_of(spark, size: int):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_one_source_may_hold_files_with_any_line_ends_and_column_orders(spark, tmp_path):
     built = build_corpus(spark, {"all": write_files(tmp_path / "in", READABLE)}, f"{tmp_path}/out")
     assert_rows(built.songs, [song for _, songs in READABLE.values() for song in songs])
@@ -83,10 +94,28 @@ def test_a_file_is_read_in_many_splits_even_where_a_field_spans_several(spark, t
         csv.writer(content, lineterminator=draw.choice(["\n", "\r\n", "\n\n"])).writerow(row)
     (tmp_path / "large.csv").write_bytes(content.getvalue().encode())
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
-    try:
+    with splits_of(spark, 400):
         table = read_csv(spark, f"{tmp_path}/large.csv", folder=f"{tmp_path}/parsed")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_rows(table, rows)
     assert spark.read.parquet(f"{tmp_path}/parsed/records").select("split").distinct().count() > 20
+
+
+def test_a_file_gives_the_same_records_and_flaw_read_whole_or_by_line(spark, tmp_path):
+    draw = random.Random(1)
+    marks = ["a", "é", ",", "\n", "\r\n", "\r", '"', ',"x\n""y",', "\ufeff"]
+    noise = {f"{n}.csv": ("".join(draw.choices(marks, k=n)), None) for n in range(18)}
+    inbox = write_files(tmp_path / "in", READABLE | UNREADABLE | noise)
+
+    def parse(split_bytes: int) -> tuple[int, list, list]:
+        with splits_of(spark, split_bytes):
+            raw = RawFiles.read(spark, inbox, file_name())
+        with splits_of(spark, max(split_bytes, 400)):
+            parsed = ParsedFiles.parse(raw, f"{tmp_path}/parsed-{split_bytes}")
+        records = parsed.records_of(parsed.files).select("source", "fields").collect()
+        described = parsed.files.select("source", "header", "flaw").collect()
+        assert len(raw.paths()) == len(READABLE | UNREADABLE | noise)
+        return raw.lines.count(), sorted(described), sorted(records)
+
+    (no_lines, *whole), (many_lines, *by_line) = parse(1 << 20), parse(1)
+    assert no_lines == 0 and many_lines > 50
+    assert whole == by_line

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # keeps matching linear in time and flat on the stack however long a field is.
 _QUOTED = r'"[^"]*+"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED})++'
+_UNCLOSED = r'"(?:[^\n]++|\n(?!\z))*+'
+_RECORD_TO_CHECK = rf'(?:[^"\n]++|{_QUOTED}|{_UNCLOSED})++'
 _FIELD_AND_COMMA = rf'((?:[^",]++|{_QUOTED})*+),'
 _FIELD = rf'(?:(?:{_QUOTED})++|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -22,6 +24,15 @@ def records(csv_text: Column) -> Column:
     return F.regexp_extract_all(csv_text, F.lit(_RECORD), 0)
 
 
+def records_to_check(csv_text: Column) -> Column:
+    """A file after any byte order mark, cut at each LF outside quotes, without empty lines.
+
+    Unlike :func:`records` it hides no flaw: CR stays, and an unclosed quote takes all later lines.
+    """
+    unmarked = F.when(csv_text.startswith("\ufeff"), F.substr(csv_text, F.lit(2)))
+    return F.regexp_extract_all(unmarked.otherwise(csv_text), F.lit(_RECORD_TO_CHECK), 0)
+
+
 def raw_fields(record: Column) -> Column:
     """The fields of one record, still in their quotes."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

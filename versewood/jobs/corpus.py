@@ -23,7 +23,7 @@ from versewood.sources.csv_files import (
     require_source,
     write_corpus,
 )
-from versewood.sources.csv_records import ParsedFiles, field, file_name, read_lines
+from versewood.sources.csv_records import ParsedFiles, RawFiles, field, file_name
 from versewood.sources.files import temporary_folder, work_folder
 from versewood.sources.small import small_table
 from versewood.sources.versions import VersionedTable
@@ -71,10 +71,10 @@ def build_corpus(spark: SparkSession, sources: Mapping[str, str], corpus_path: s
         raise SourceError("There are no sources to merge")
     for name, path in sources.items():
         require_source(spark, name, path)
-    lines = (read_lines(spark, path, F.lit(name)) for name, path in sources.items())
+    raw = (RawFiles.read(spark, path, F.lit(name)) for name, path in sources.items())
     expected = small_table(spark, zip(sources), "source string").withColumn("found", F.lit(True))
     with temporary_folder(spark, "csv") as folder:
-        parsed = ParsedFiles.parse(reduce(DataFrame.union, lines), folder)
+        parsed = ParsedFiles.parse(reduce(RawFiles.union, raw), folder)
         judged = _judge_files(expected, parsed)
         _require_readable(judged)
         return _store_corpus(_songs(parsed, judged), corpus_path)
@@ -93,10 +93,10 @@ def merge_files(
         SourceError: With ``strict``, a file fails. No corpus is written then.
     """
     spark = names.sparkSession
-    lines = read_lines(spark, inbox, file_name())
-    parsed = ParsedFiles.parse(lines, folder or work_folder(spark, "csv"))
+    raw = RawFiles.read(spark, inbox, file_name())
+    parsed = ParsedFiles.parse(raw, folder or work_folder(spark, "csv"))
     # A scan passes over empty files, so the listing that Spark has made says what is there.
-    listed = (unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles())
+    listed = (unquote(uri.rpartition("/")[2]) for uri in raw.paths())
     found = small_table(spark, zip(set(listed)), "source string").withColumn("found", F.lit(True))
     judged = _judge_files(names.select("source").distinct().join(found, "source", "left"), parsed)
     if strict:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from versewood.errors import SourceError
 from versewood.settings import CORPUS_COLUMNS
 from versewood.sources import files
-from versewood.sources.csv_records import ParsedFiles, field, read_lines
+from versewood.sources.csv_records import ParsedFiles, RawFiles, field
 from versewood.sources.versions import MARKER, Version, VersionedOutput
 
 CORPUS_SCHEMA = ", ".join(f"{name} string" for name in CORPUS_COLUMNS)
@@ -50,7 +50,7 @@ def read_csv(
         SourceError: A file has a flaw (see :class:`ParsedFiles`) or a header unlike the others.
     """
     folder = folder or files.work_folder(spark, "csv")
-    parsed = ParsedFiles.parse(read_lines(spark, path, F.lit(path)), folder)
+    parsed = ParsedFiles.parse(RawFiles.read(spark, path, F.lit(path)), folder)
     names = _distinct_names(_common_header(parsed.files))
     values = (field(position).alias(name) for position, name in enumerate(names))
     strings = parsed.records_of(parsed.files).select(*values)

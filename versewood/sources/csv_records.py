@@ -1,8 +1,9 @@
 """Reading CSV files that people have edited: rightly, or with a reason why not.
 
 Spark's CSV reader takes one line end and one header for a whole source, and passes over unclosed
-quotes in silence. Here files are read as lines instead, which also lets many tasks share a large
-file. A line opens a record if an even number of quotes comes before it in its file.
+quotes in silence. Here files are read as text instead, and a line opens a record if an even number
+of quotes comes before it in its file. Many tasks share the lines of a large file, which a shuffle
+puts together. A file that is too small to be shared is cut into the same records where it is read.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from versewood.functions import csv_text
 from versewood.functions.text import empty_to_null
-from versewood.sources.files import materialize
+from versewood.sources.files import materialize, smallest_split_bytes
 
 UNCLOSED_QUOTE = "unclosed_quote"
 OVERLONG_RECORD = "overlong_record"
@@ -23,20 +24,45 @@ STRAY_QUOTE = "stray_quote"
 _FILE = ["source", "file"]
 _SPLIT = [*_FILE, "split"]
 
+# The most files whose path and column positions are sent to every executor.
+_BROADCAST_FILES = 200_000
 
-def read_lines(spark: SparkSession, path: str, source: Column) -> DataFrame:
-    """The lines of a file or folder, with the ``source`` that they belong to. CR is kept."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        source.alias("source"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
+
+@dataclass(frozen=True)
+class RawFiles:
+    """The ``text`` of files with its ``source``: small files whole, and the lines of the others."""
+
+    whole: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, source: Column) -> RawFiles:
+        """Read a file or folder. Each scan opens only the files of its size. CR is kept."""
+
+        def scan(chosen: Column, **options) -> DataFrame:
+            texts = spark.read.text(path, recursiveFileLookup=True, **options)
+            return texts.where(chosen).select(
+                source.alias("source"),
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("split"),
+                F.col("value").alias("text"),
+            )
+
+        is_small = F.col("_metadata.file_size") <= smallest_split_bytes(spark)
+        lines = scan(~is_small, lineSep="\n").withColumn("line_no", F.monotonically_increasing_id())
+        return cls(scan(is_small, wholetext=True), lines)
+
+    def union(self, other: RawFiles) -> RawFiles:
+        """The files of both."""
+        return RawFiles(self.whole.union(other.whole), self.lines.union(other.lines))
+
+    def paths(self) -> list[str]:
+        """The URIs of all files as Spark has listed them, empty ones included."""
+        return self.whole.inputFiles()
 
 
 def file_name() -> Column:
-    """As the ``source`` of :func:`read_lines`, this makes each file a source of its own name."""
+    """As the ``source`` of :meth:`RawFiles.read`, this makes each file a source of its name."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
@@ -61,20 +87,30 @@ class ParsedFiles:
     _records: DataFrame
 
     @classmethod
-    def parse(cls, lines: DataFrame, folder: str) -> ParsedFiles:
-        """Parse the result of :func:`read_lines` once, into tables in the new ``folder``."""
-        records = _records(materialize(_record_parts(lines), f"{folder}/records"))
+    def parse(cls, raw: RawFiles, folder: str) -> ParsedFiles:
+        """Parse the files once, into tables in the new ``folder``."""
+        parts = _cut_files(raw.whole).unionByName(_join_lines(raw.lines))
+        records = _records(materialize(parts, f"{folder}/records"))
         return cls(materialize(_describe_files(records), f"{folder}/files"), records)
 
     def records_of(self, files: DataFrame) -> DataFrame:
         """The raw ``fields`` of each record below the header, beside its row of ``files``."""
+        if self.files.count() <= _BROADCAST_FILES:
+            files = F.broadcast(files)
         records = self._records.select(*_FILE, "place", "fields").join(files, _FILE)
         return records.where(F.col("place") != F.col("header_place"))
 
 
-def _record_parts(lines: DataFrame) -> DataFrame:
+def _cut_files(whole: DataFrame) -> DataFrame:
+    """The records of whole files, numbered from 1. None of them goes on in another split."""
+    records = F.posexplode(csv_text.records_to_check(F.col("text"))).alias("number", "text")
+    cut = whole.select(*_SPLIT, records)
+    return cut.withColumns({"number": F.col("number") + 1, "is_last": F.lit(False)})
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each split into records. Number 0 continues one from an earlier split."""
-    counted = lines.withColumn("odd", csv_text.ends_inside_quotes(F.col("line")).cast("long"))
+    counted = lines.withColumn("odd", csv_text.ends_inside_quotes(F.col("text")).cast("long"))
     in_file = Window.partitionBy(_FILE).orderBy("split")
     splits = (
         counted.groupBy(_SPLIT)
@@ -84,7 +120,7 @@ def _record_parts(lines: DataFrame) -> DataFrame:
     in_split = Window.partitionBy(_SPLIT).orderBy("line_no")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens = (F.col("odd_before") + F.sum("odd").over(so_far) - F.col("odd")) % 2 == 0
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     return (
         counted.join(splits, _SPLIT)
         .withColumns({"opens": opens, "is_last": F.lead("line_no").over(in_split).isNull()})

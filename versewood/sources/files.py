@@ -65,6 +65,12 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
             yield file
 
 
+def smallest_split_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark never shares a file among tasks: 4 MB by default."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
 def row_group_count(spark: SparkSession, parquet_file: str) -> int:
     """The number of row groups in a Parquet file, from its footer."""
     file_system, target = _resolve(spark, parquet_file)
