@@ -8,12 +8,15 @@ any other, texts of any length are processed whole, and an empty table stays emp
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versewood.llm import exact_dedup, near_dedup, quality_rules, queries, secret_scan
 from versewood.llm.staging import store
 from versewood.sources import files
+from versewood.sources.versions import VersionedTable
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,11 +59,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``.
 
-    The result of each stage is a Parquet table of its name in the new ``folder``, by default in the
-    shared folder, and the next stage reads it from there.
+    The result of each stage is a :class:`VersionedTable` of its name in ``folder``, by default a
+    new one in the shared folder, and the next stage reads it from there. A run that is given the
+    folder of an interrupted one goes on with the first stage that was not finished.
     """
     folder = folder or files.work_folder(spark, "corpus-pipeline")
     docs = queries.read_documents(spark, sf_dir)
+    is_reused = True
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        result = VersionedTable(spark, f"{folder}/{name}")
+        is_reused = is_reused and result.latest() is not None
+        if not is_reused:
+            result.publish(partial(store, stage(spark, docs, sf_dir)))
+        docs = result.read()
     return docs

@@ -6,6 +6,7 @@ import zlib
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
@@ -20,6 +21,7 @@ from versewood.llm import queries, queries_sql
 from versewood.llm.staging import store
 from versewood.sources.small import small_table
 from versewood.sources.tables import SCHEMAS
+from versewood.sources.versions import VersionedTable
 
 
 @pytest.fixture(scope="module")
@@ -156,4 +158,27 @@ def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         small_table(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     assert_rows(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"), [])
-    assert_columns(spark.read.parquet(f"{tmp_path}/out/secret_scan"), SCHEMAS["documents"])
+    redacted = VersionedTable(spark, f"{tmp_path}/out/secret_scan").read()
+    assert_columns(redacted, SCHEMAS["documents"])
+
+
+def test_an_interrupted_pipeline_goes_on_with_its_unfinished_stage(
+    spark, small_dir, texts, tmp_path, monkeypatch
+):
+    calls = []
+
+    def odd_ids(spark, docs, data_dir):
+        calls.append("odd_ids")
+        return docs.where(F.col("doc_id") % 2 == 1)
+
+    def fails_once(spark, docs, data_dir):
+        calls.append("fails_once")
+        lost = F.raise_error(F.lit("made-up failure")).cast("string")
+        return docs.withColumn("text", lost) if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", odd_ids), ("second", fails_once)])
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    result = corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    assert_rows(result.select("doc_id", "text"), [row for row in texts if row[0] % 2])
+    assert calls == ["odd_ids", "fails_once", "fails_once"]
