@@ -93,5 +93,30 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashes(small_table(spark, rows, "doc_id bigint, text string").coalesce(2))
 
 
+def repeated_rows(count: int) -> list[tuple[int | None, str]]:
+    """A third of these rows are one row, and another third are one text without an id."""
+    repeats = (7, prose("one row", 20)), (None, prose("no id", 20))
+    return [repeats[n % 3] if n % 3 < 2 else (100 + n, prose(n, 20)) for n in range(count)]
+
+
+def spread_documents(spark: SparkSession, rows: Iterable[tuple], partitions: int) -> DataFrame:
+    """Like :func:`documents`, dealt out evenly over many partitions."""
+    return documents(spark, rows).repartition(partitions)
+
+
+def watch_parts(monkeypatch, module, watched_key: str) -> list[int]:
+    """The rows in the largest part of a group, each time ``module`` groups by ``watched_key``."""
+    largest, with_group_totals = [], module.with_group_totals
+
+    def watching(rows, key, *others, **options):
+        result = with_group_totals(rows, key, *others, **options)
+        if key == watched_key:
+            largest.append(result.groupBy(key, "salt").count().agg(F.max("count")).first()[0])
+        return result
+
+    monkeypatch.setattr(module, "with_group_totals", watching)
+    return largest
+
+
 def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, rows, "doc_id bigint, label int")

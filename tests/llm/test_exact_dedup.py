@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, documents, prose
+from tests.llm.corpora import (
+    CLASHING_NAMES,
+    ODD_ROWS,
+    documents,
+    prose,
+    repeated_rows,
+    spread_documents,
+)
 from versewood.llm.exact_dedup import IndexSettings, drop_copies, find_copies
 
 NEARLY_EQUAL = ["é", "é", "É", "é ", "é\n"]
@@ -43,6 +50,14 @@ def test_the_directory_doubles_and_a_hot_text_overflows_to_many_owners(spark, tm
     assert loads.agg(F.max("count")).first()[0] < 250
 
 
+def test_copies_with_one_id_or_none_also_overflow_to_many_owners(spark, tmp_path):
+    rows = repeated_rows(3000)
+    result = find_copies(spread_documents(spark, rows, 16), f"{tmp_path}/index", SMALL_BUCKETS)
+    assert_rows(result, list(by_brute_force(rows)))
+    loads = spark.read.parquet(f"{tmp_path}/index/pages").groupBy("owner", "key").count()
+    assert loads.agg(F.max("count")).first()[0] < 250
+
+
 @pytest.mark.parametrize("key_bits", [1, 5])
 def test_texts_whose_keys_collide_are_told_apart_by_their_bytes(spark, key_bits):
     settings = IndexSettings(SMALL_BUCKETS.bucket_bytes, key_bits)

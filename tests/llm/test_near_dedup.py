@@ -17,6 +17,8 @@ from tests.llm.corpora import (
     documents,
     edited,
     prose,
+    repeated_rows,
+    watch_parts,
     words_of,
 )
 from versewood.llm import near_dedup
@@ -142,6 +144,14 @@ def test_one_odd_row_of_each_class_stays_with_all_its_columns(spark):
     assert all(row[:2] in ODD_ROWS + more and list(row[2:]) == CLASHING_NAMES for row in kept)
 
 
+def test_copies_with_one_id_or_none_are_split_and_exactly_one_stays(spark, monkeypatch):
+    rows, largest_parts = repeated_rows(1500), watch_parts(monkeypatch, near_dedup, "class")
+    found = find_near_copies(documents(spark, rows))
+    sizes = Counter(doc_id for doc_id, _ in rows)
+    assert_rows(found, [(n, n, size, not at) for n, size in sizes.items() for at in range(size)])
+    assert largest_parts[0] < 10
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(2).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7), (900, 900)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from versewood.llm import packing
 from versewood.llm.packing import assemble_sequences, cut_pieces, pack
 from versewood.llm.packing_plan import Pattern, plan_sequences
 from versewood.sources.small import small_table
@@ -92,6 +93,23 @@ def test_seats_depend_on_neither_order_nor_column_names_even_if_one_length_domin
     assert_rows(packed(rows[::-1]), first)
 
 
+def test_copies_of_one_piece_are_ranked_in_piles_whatever_their_layout(spark, monkeypatch):
+    rows = [(n, 1 + n % 20) if n % 30 == 0 else (None, 7) for n in range(3000)]
+    pieces = small_table(spark, rows, "origin long, length long")
+    ranked_rows, with_rank_in_group = [], packing.with_rank_in_group
+
+    def counting(piles, *others, **options):
+        ranked_rows.append(piles.count())
+        return with_rank_in_group(piles, *others, **options)
+
+    monkeypatch.setattr(packing, "with_rank_in_group", counting)
+    together, spread = (pack(pieces.repartition(tasks), 20).collect() for tasks in (1, 9))
+    count_valid_sequences(spread, 20)
+    assert_rows([piece[:2] for piece in spread], rows)
+    assert_rows(together, spread)
+    assert ranked_rows == [100 + 1, 100 + 9]
+
+
 def test_an_empty_table_gives_no_rows(spark, tokenizers_for):
     tokenizer, _ = tokenizers_for("byte_bpe_50k.json")
     assert_rows(pack(cut_pieces(documents(spark, []), tokenizer, 128, 2), 128), [])

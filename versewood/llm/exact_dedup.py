@@ -142,20 +142,21 @@ def _double(directory: DataFrame) -> DataFrame:
 
 
 def _send_to_owners(entries: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
-    """One task per page. Owners follow the key order; overflow pages go to the next owners."""
+    """One task per page. Owners follow the key order; overflow pages go to the next owners.
+
+    Each sender starts at another page, which spreads even copies that share their id. A sender that
+    is run again chooses the same pages, in whatever order it gets its rows.
+    """
     slots_of_bucket = F.pow(F.lit(2), depth - F.col("local_depth")).cast("long")
     first_slot = F.col("slot") - F.col("slot") % slots_of_bucket
     owners = directory.where(F.col("slot") == first_slot).agg(F.sum("pages")).first()[0]
-    page = F.pmod(F.xxhash64("doc_id"), F.col("pages"))
+    pages = F.col("pages")
+    page = (F.pmod(F.xxhash64("doc_id"), pages) + F.spark_partition_id()) % pages
     owner = (F.shiftright(first_slot * owners, depth) + page) % owners
     return (
         entries.withColumn("slot", _slot(depth))
         .join(F.broadcast(directory), "slot")
-        .select(
-            *entries.columns,
-            owner.cast("int").alias("owner"),
-            (F.col("pages") > 1).alias("overflowed"),
-        )
+        .select(*entries.columns, owner.cast("int").alias("owner"), (pages > 1).alias("overflowed"))
         .repartitionById(owners, "owner")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Into how many parts a group is split. It is fixed, so that no result depends on the cluster.
@@ -17,6 +17,17 @@ def salt(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
 
 
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add ``row``, a number that tells even equal rows apart. Store the result before using it."""
+    return rows.withColumn("row", F.monotonically_increasing_id())
+
+
+def first_by(*columns: str) -> Column:
+    """An aggregate: the ``columns`` of the row that they sort first, nulls sorting last."""
+    order = (part for name in columns for part in (F.isnull(name).alias(f"no_{name}"), name))
+    return F.min(F.struct(*order))
+
+
 def with_group_totals(
     rows: DataFrame, key: str, member: str, *totals: Column, having: Column | None = None
 ) -> DataFrame:
@@ -40,19 +51,26 @@ def look_up(rows: DataFrame, key: str, member: str, table: DataFrame) -> DataFra
     return salted.join(answers, [key, "salt"], "left").drop("salt")
 
 
-def with_rank_in_group(rows: DataFrame, key: str, *identity: str) -> DataFrame:
+def with_rank_in_group(
+    rows: DataFrame, key: str, member: str, *then_by: str, size: str | None = None
+) -> DataFrame:
     """Add ``rank``, which numbers the rows of each group from 0 without gaps.
 
-    The order is arbitrary, but depends only on the ``identity`` columns. Each part of a group is
-    numbered on its own and shifted by the sizes of the parts before it.
+    The order is arbitrary, but depends only on the ``member`` values; rows that share one follow
+    each other as ``then_by`` sorts them. A row with a ``size`` takes up that many numbers. Each
+    part of a group is numbered on its own and shifted by the sizes of the parts before it.
     """
-    salted = rows.withColumn("salt", salt(*identity))
-    so_far = F.sum("count").over(Window.partitionBy(key).orderBy("salt"))
-    sizes = salted.groupBy(key, "salt").count()
-    shifts = sizes.select(key, "salt", (so_far - F.col("count")).alias("rank"))
-    in_part = F.row_number().over(Window.partitionBy(key, "salt").orderBy(*identity)) - 1
-    ranked = salted.join(shifts, [key, "salt"]).withColumn("rank", F.col("rank") + in_part)
-    return ranked.drop("salt")
+
+    def before(amount: Column, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
+
+    weight = F.col(size) if size else F.lit(1)
+    salted = rows.withColumn("salt", salt(member))
+    parts = salted.groupBy(key, "salt").agg(F.sum(weight).alias("total"))
+    shift = before(F.col("total"), Window.partitionBy(key).orderBy("salt"))
+    in_part = before(weight, Window.partitionBy(key, "salt").orderBy(member, *then_by))
+    shifted = salted.join(parts.select(key, "salt", shift.alias("rank")), [key, "salt"])
+    return shifted.withColumn("rank", F.col("rank") + in_part).drop("salt")
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

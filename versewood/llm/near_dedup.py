@@ -21,13 +21,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versewood.llm.alignment import merge_similar
 from versewood.llm.batches import over_slices, struct_array, text_or_empty
 from versewood.llm.components import connected_components
-from versewood.llm.groups import broadcast_if_small, look_up, with_group_totals
+from versewood.llm.groups import (
+    broadcast_if_small,
+    first_by,
+    look_up,
+    with_group_totals,
+    with_row_ids,
+)
 from versewood.llm.order_minhash import Shingles
 from versewood.llm.staging import Scratch, store
 from versewood.sources import files
@@ -94,7 +100,7 @@ def _classify(docs: DataFrame, folder: str | None, settings: NearSettings) -> Da
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
         rows = docs.select("doc_id", _node(), text_or_empty().alias("text"))
-        sketches = scratch.store("sketches", _sketch(rows, settings))
+        sketches = scratch.store("sketches", with_row_ids(_sketch(rows, settings)))
         candidates = scratch.store("candidates", _candidates(sketches))
         texts = _matching(rows, candidates, "left_semi").drop("doc_id").dropDuplicates(["node"])
         texts = scratch.store("candidate-texts", texts)
@@ -355,10 +361,13 @@ def _meet_in_buckets(unsettled: DataFrame, texts: DataFrame, settings: NearSetti
 
 def _name_classes(sketches: DataFrame, roots: DataFrame) -> DataFrame:
     """Carry the classes from nodes to rows, and choose the row that stays."""
-    rows = look_up(sketches.select("doc_id", "node"), "node", "doc_id", roots)
+    rows = look_up(sketches.select("doc_id", "node", "row"), "node", "row", roots)
     rows = rows.withColumn("class", F.coalesce("root", "node"))
-    totals = F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
-    turn = F.row_number().over(Window.partitionBy("class", "salt", "doc_id").orderBy("node"))
-    kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (turn == 1)
-    named = with_group_totals(rows, "class", "doc_id", *totals)
-    return named.select("doc_id", "class_id", "class_size", kept.alias("kept"), "node")
+    totals = first_by("doc_id", "node", "row").alias("first"), F.count("*").alias("class_size")
+    return with_group_totals(rows, "class", "row", *totals).select(
+        "doc_id",
+        F.col("first.doc_id").alias("class_id"),
+        "class_size",
+        (F.col("row") == F.col("first.row")).alias("kept"),
+        "node",
+    )

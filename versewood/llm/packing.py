@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from versewood.llm import bpe
@@ -75,18 +75,18 @@ def pack(pieces: DataFrame, capacity: int, folder: str | None = None) -> DataFra
     """
     spark = pieces.sparkSession
     folder = folder or files.work_folder(spark, "pieces")
-    stored = store(pieces.drop("sequence_id", "offset"), folder)
+    rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
+    stored = store(rows.withColumn("origin", F.spark_partition_id()), folder)
     counts = collect_at_most(stored.groupBy("length").count(), capacity, "different piece lengths")
     seats = list(_seats(plan_sequences(dict(counts), capacity)))
     seat_table = small_table(spark, seats, _SEATS)
     if len(seats) <= BROADCAST_ROWS:
         seat_table = F.broadcast(seat_table)
 
-    rows = stored.select("length", F.struct("*").alias("piece"))
-    ranked = with_rank_in_group(rows.withColumn("tie", F.xxhash64("piece")), "length", "tie")
     turn = F.col("rank") - F.col("first_rank")
     return (
-        ranked.join(seat_table, "length")
+        _rank_by_length(stored)
+        .join(seat_table, "length")
         .where((turn >= 0) & (turn < F.col("sequences")))
         .select("piece.*", (F.col("first_sequence") + turn).alias("sequence_id"), "offset")
     )
@@ -107,6 +107,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _rank_by_length(stored: DataFrame) -> DataFrame:
+    """Add ``rank``, which numbers the pieces of each length from 0.
+
+    The copies of a piece that one task has stored form a *pile*, and are ranked as one row. So no
+    task gathers all copies, and they get the same run of ranks however they were spread.
+    """
+    pile = ["length", "tie", "origin"]
+    rows = stored.withColumn("tie", F.xxhash64("piece"))
+    piles = with_rank_in_group(rows.groupBy(pile).count(), *pile, size="count")
+    in_pile = F.row_number().over(Window.partitionBy(pile).orderBy("piece")) - 1
+    return rows.join(piles, pile).withColumn("rank", F.col("rank") + in_pile)
+
+
 def _seats(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each place in each pattern, the ranks of the pieces that take it, as in ``_SEATS``."""
     seated: Counter[int] = Counter()
