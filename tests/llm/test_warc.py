@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.comparison import assert_rows
-from tests.llm.corpora import LONG_TEXT, prose, with_clashes
+from tests.llm.corpora import LONG_TEXT, prose, repeated_rows, watch_parts, with_clashes
+from versewood.llm import warc
 from versewood.llm.warc import Archive, ReadSettings, coalesce_ranges
 from versewood.sources.small import small_table
 
@@ -84,6 +85,19 @@ def test_the_files_are_plain_warc_and_the_index_covers_them_without_gaps(archive
     assert len(referred) == 4 and referred < responses
 
 
+def test_copies_with_one_id_or_none_are_split_and_get_records_of_their_own(spark, monkeypatch):
+    pages = [(page_id, "http://example.com/", html) for page_id, html in repeated_rows(1500)]
+    written = watch_parts(monkeypatch, warc, "content")
+    read = watch_parts(monkeypatch, warc, "response_id")
+    repeats = Archive.write(table(spark, pages))
+    records = repeats.read_records(repeats.index())
+    summary = records["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert_rows(summary, list(records_by_brute_force(pages)))
+    assert records.select("record_id").distinct().count() == len(pages)
+    assert_rows(repeats.read_pages(repeats.index()), pages)
+    assert written[0] < 10 and read[0] < 10
+
+
 def test_near_ranges_become_one_read_and_far_or_many_ones_do_not():
     ranges = [(0, 10), (10, 10), (25, 10), (41, 10), (51, 95), (146, 500), (146, 500)]
     rows = [{"offset": offset, "length": length} for offset, length in ranges]

@@ -16,13 +16,13 @@ from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from versewood.llm import task_files, warc_records
-from versewood.llm.groups import with_group_totals
-from versewood.llm.staging import store
+from versewood.llm.groups import first_by, with_group_totals, with_row_ids
+from versewood.llm.staging import Scratch, store
 from versewood.llm.warc_records import Record
 from versewood.sources import files
 
@@ -96,8 +96,9 @@ class Archive:
             entries = _write_files(_rows(batches), f"{folder}/archives", date, file_bytes)
             return _batches(entries, _INDEX)
 
-        index = _choose_responses(pages).mapInArrow(write_partition, from_arrow_schema(_INDEX))
-        store(index, f"{folder}/index")
+        with Scratch(spark) as scratch:
+            records = _choose_responses(pages, scratch)
+            store(records.mapInArrow(write_partition, from_arrow_schema(_INDEX)), f"{folder}/index")
         return cls(spark, folder)
 
     def index(self) -> DataFrame:
@@ -116,10 +117,11 @@ class Archive:
         """``page_id``, ``url`` and ``html`` of each selected index row, revisits resolved."""
         responses = self.index().where(F.col("record_type") == "response")
         places = responses.select("response_id", F.struct("file", "offset", "length").alias("own"))
-        wanted = selection.select("response_id", "page_id", "url")
+        visit = F.xxhash64("file", "offset").alias("visit")
+        wanted = selection.select("response_id", "page_id", "url", visit)
         both = wanted.unionByName(places, allowMissingColumns=True)
         totals = F.max("own").alias("place"), F.count("*").alias("visits")
-        placed = with_group_totals(both, "response_id", "page_id", *totals)
+        placed = with_group_totals(both, "response_id", "visit", *totals)
         # A response that very many pages revisit is fetched by several tasks.
         parts = F.ceil(F.col("visits") * F.col("place.length") / _BYTES_PER_TASK)
         ranges = placed.where(F.col("own").isNull()).select(
@@ -168,36 +170,50 @@ def coalesce_ranges(ranges: Iterable[dict], reads: ReadSettings) -> Iterator[lis
         yield group
 
 
-def _choose_responses(pages: DataFrame) -> DataFrame:
-    """Add ``first_id``, the smallest id with the row's payload, and number repeats as ``copy``."""
+def _choose_responses(pages: DataFrame, scratch: Scratch) -> DataFrame:
+    """The responses with their ``payload``, and the revisits with the ``first_id`` that has theirs.
+
+    A task sends each payload once, however many copies it reads. Revisits travel without theirs.
+    """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
         "url",
         payload.alias("payload"),
-        F.sha2(payload, 256).alias("content"),
+        F.unhex(F.sha2(payload, 256)).alias("content"),
+    )
+    measures = {"payload_bytes": F.octet_length("payload"), "sha1": F.unhex(F.sha1("payload"))}
+
+    firsts = rows.groupBy("content").agg(first_by("page_id", "url", "payload").alias("first"))
+    responses = firsts.select("content", "first.page_id", "first.url", "first.payload")
+
+    visits = scratch.store("visits", with_row_ids(rows.withColumns(measures).drop("payload")))
+    first = first_by("page_id", "url", "row")
+    totals = first["page_id"].alias("first_id"), first["row"].alias("first_row")
+    is_repeated = (F.count("*") > 1).alias("is_repeated")
+    repeated = with_group_totals(
+        visits, "content", "row", *totals, is_repeated, having=F.col("is_repeated")
     )
-    marked = with_group_totals(rows, "content", "page_id", F.min("page_id").alias("first_id"))
-    repeats = Window.partitionBy("content", "salt", "page_id").orderBy(F.asc_nulls_last("url"))
-    return marked.withColumn("copy", F.row_number().over(repeats)).drop("salt")
+    revisits = repeated.where(F.col("row") != F.col("first_row"))[[*visits.columns, "first_id"]]
+    return responses.withColumns(measures).unionByName(revisits, allowMissingColumns=True)
 
 
 def _record(page: dict) -> Record:
-    def record_id(page_id: int | None, copy: int) -> str:
-        name = f"{page['content']}/{page_id}/{copy}"
+    def record_id(page_id: int | None, row: int | None = None) -> str:
+        name = f"{page['content'].hex()}/{page_id}/{row}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, name).urn}>"
 
-    is_response = page["page_id"] == page["first_id"] and page["copy"] == 1
+    is_response = page["payload"] is not None
     return Record(
         page_id=page["page_id"],
-        record_id=record_id(page["page_id"], page["copy"]),
+        record_id=record_id(page["page_id"], page["row"]),
         record_type="response" if is_response else "revisit",
         target_uri=warc_records.target_uri(page["url"]),
-        refers_to=None if is_response else page["first_id"],
-        refers_to_record=None if is_response else record_id(page["first_id"], 1),
-        payload_bytes=len(page["payload"]),
-        payload_digest=warc_records.digest(page["payload"]),
-        payload=page["payload"] if is_response else None,
+        refers_to=page["first_id"],
+        refers_to_record=None if is_response else record_id(page["first_id"]),
+        payload_bytes=page["payload_bytes"],
+        payload_digest=warc_records.spell_digest(page["sha1"]),
+        payload=page["payload"],
     )
 
 

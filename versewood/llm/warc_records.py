@@ -35,8 +35,13 @@ class Record(NamedTuple):
 
 
 def digest(payload: bytes) -> str:
-    """SHA-1 in upper-case base32, as web archives write it."""
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    """The payload's SHA-1, spelt by :func:`spell_digest`."""
+    return spell_digest(hashlib.sha1(payload).digest())
+
+
+def spell_digest(sha1: bytes) -> str:
+    """Upper-case base32, as web archives write their digests."""
+    return base64.b32encode(sha1).decode()
 
 
 def target_uri(url: str | None) -> str:
