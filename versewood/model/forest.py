@@ -27,6 +27,11 @@ class ForestEstimator(RandomForestClassifier):
     def _create_model(self, java_model) -> Forest:
         return Forest(java_model)
 
+    def checked_params(self) -> dict:
+        """The parameters that are set, by name. Raises as ``fit`` does if one is not valid."""
+        self._transfer_params_to_java()
+        return {param.name: self.getOrDefault(param) for param in self.params if self.isSet(param)}
+
 
 def read_forest(spark: SparkSession, folder: str) -> Forest:
     """Load a forest that lies in ``folder`` in MLlib's saved form."""

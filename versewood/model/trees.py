@@ -131,13 +131,16 @@ def from_mllib(spark: SparkSession, forest: RandomForestClassificationModel) ->
 
 
 def to_mllib(
-    spark: SparkSession, trees: Sequence[Tree], num_buckets: int
+    spark: SparkSession, trees: Sequence[Tree], num_buckets: int, params: dict | None = None
 ) -> RandomForestClassificationModel:
-    """A forest of the given trees, which scores in the JVM like one that was fitted here."""
+    """A forest of the given trees, which scores in the JVM like one that was fitted here.
+
+    ``params`` says, by MLlib's names, how the trees were grown.
+    """
     forest_metadata = _metadata(
         spark,
         "RandomForestClassificationModel",
-        {"impurity": "gini", "numTrees": len(trees)},
+        {**(params or {}), "impurity": "gini", "numTrees": len(trees)},
         numFeatures=num_buckets,
         numClasses=len(trees[0][0].class_counts),
         numTrees=len(trees),

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import cache
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from versewood.errors import TrainingDataError
-from versewood.model import stages
+from versewood.model import sparse_forest, stages
 from versewood.model.classifier import Classifier
+from versewood.model.forest import Forest
 from versewood.model.stages import LABEL_INDEX, ROW_WEIGHT, TERM_COUNTS
+from versewood.model.trees import to_mllib
 from versewood.operators.copies import COPY, number_copies
 from versewood.operators.features import with_term_counts
 from versewood.operators.labels import label_dictionary, with_balancing_weight
@@ -22,13 +27,14 @@ from versewood.settings import DEFAULTS, LABEL, TEXT, Settings
 from versewood.sources.small import collect_at_most
 
 # While it grows trees, MLlib holds each row as one four-byte bin number per bucket, however sparse
-# the row is. Tasks are sized by that form, not by the far smaller input.
+# the row is. A training set that would be larger than this in that form stays sparse instead.
+_MAX_DENSE_BYTES = 512 << 20
 _BYTES_PER_BUCKET = 4
-_BYTES_PER_TASK = 512 << 20
+
+_ROWS_PER_TASK = 40_000
 _TASK_MULTIPLE = 8
 
-# Each level of the trees is a shuffle from every task to every task. Past this many, tasks grow
-# instead, and MLlib keeps their rows compressed on disk.
+# Arranging the rows is a shuffle from every task to every task. Past this many, tasks grow instead.
 _MAX_TASKS = 32_768
 
 
@@ -89,19 +95,52 @@ def training_set(
     classes = _collect_classes(examples, label, settings.max_labels)
     labels = [entry.name for entry in classes]
 
-    tasks = tasks_to_fit(sum(entry.train_rows for entry in classes), settings)
+    train_rows = sum(entry.train_rows for entry in classes)
+    forests = _dense_forests if _fits_dense(train_rows, settings) else _sparse_forests
+    tasks = tasks_to_fit(train_rows, settings)
     partitions = min(_TASK_MULTIPLE * math.ceil(tasks / _TASK_MULTIPLE), _MAX_TASKS)
     # Rows of one label update the same counters, which then stay in the processor's cache.
     with _cached(arrange_by_content(examples, partitions, first_by="name")) as arranged:
         idf = stages.idf_estimator(settings).fit(arranged)
-        encoded = stages.label_indexer("name", labels).transform(idf.transform(arranged))
-        weight = F.lit([entry.weight for entry in classes])[F.col(LABEL_INDEX).cast("int")]
+        encoded = stages.label_indexer("name", labels).transform(arranged)
         shared = [*stages.counting_stages(text, settings), idf, stages.label_indexer(label, labels)]
+        with forests(encoded, idf, classes) as grow:
+            yield lambda variant: Classifier(PipelineModel([*shared, grow(variant)]))
+
+
+@contextmanager
+def _dense_forests(
+    encoded: DataFrame, idf: IDFModel, classes: Sequence[Row]
+) -> Iterator[Callable[[Settings], Forest]]:
+    """A function that has MLlib grow a forest."""
+    weight = F.lit([entry.weight for entry in classes])[F.col(LABEL_INDEX).cast("int")]
+    weighted = idf.transform(encoded).withColumn(ROW_WEIGHT, weight)
+    yield lambda variant: stages.forest_estimator(variant).fit(weighted)
 
-        def grow(variant: Settings) -> Classifier:
-            forest = stages.forest_estimator(variant).fit(encoded.withColumn(ROW_WEIGHT, weight))
-            return Classifier(PipelineModel([*shared, forest]))
 
+@contextmanager
+def _sparse_forests(
+    encoded: DataFrame, idf: IDFModel, classes: Sequence[Row]
+) -> Iterator[Callable[[Settings], Forest]]:
+    """A function that grows a forest on sparse rows, which are binned once per number of bins."""
+    train_rows, weights = sum(entry.train_rows for entry in classes), idf.idf.toArray()
+    binning = threading.Lock()
+
+    @cache
+    def binned(max_bins: int) -> tuple[DataFrame, list]:
+        cuts = sparse_forest.find_cuts(encoded, train_rows, weights, max_bins)
+        blocks = caches.enter_context(_cached(sparse_forest.binned_blocks(encoded, cuts)))
+        return blocks, [of_bucket * weight for of_bucket, weight in zip(cuts, weights)]
+
+    def grow(variant: Settings) -> Forest:
+        params = stages.forest_estimator(variant).checked_params()
+        rules = sparse_forest.rules_of(variant, [entry.weight for entry in classes])
+        with binning:
+            prepared = binned(variant.max_bins)
+        trees = sparse_forest.grow_trees(*prepared, rules, variant.num_trees, variant.max_depth)
+        return to_mllib(encoded.sparkSession, trees, variant.num_buckets, params)
+
+    with ExitStack() as caches:
         yield grow
 
 
@@ -116,10 +155,13 @@ def _collect_classes(examples: DataFrame, label: str, max_labels: int) -> list[R
     return classes
 
 
+def _fits_dense(train_rows: int, settings: Settings) -> bool:
+    return train_rows * settings.num_buckets * _BYTES_PER_BUCKET <= _MAX_DENSE_BYTES
+
+
 def tasks_to_fit(train_rows: int, settings: Settings) -> int:
     """How many tasks it takes to hold the rows of one fit."""
-    size = train_rows * settings.num_buckets * _BYTES_PER_BUCKET
-    return max(1, math.ceil(size / _BYTES_PER_TASK))
+    return 1 if _fits_dense(train_rows, settings) else math.ceil(train_rows / _ROWS_PER_TASK)
 
 
 def arrange_by_content(rows: DataFrame, partitions: int, first_by: str) -> DataFrame:
