@@ -5,9 +5,12 @@ from unittest.mock import Mock
 import pytest
 
 from tests import toy_songs
+from tests.toy_songs import write_csv_file
+from versewood.jobs.training import prepare_model
 from versewood.model import sparse_forest
 from versewood.model.forest import ForestEstimator
 from versewood.operators import experiments
+from versewood.operators.evaluation import accuracy
 from versewood.settings import Settings
 
 SONGS = 20_000
@@ -37,3 +40,10 @@ def test_deepening_bins_its_rows_once_for_all_depths(songs, monkeypatch):
     shallow, deep = experiments.deepen(songs, [1, 5], settings=WIDE)
     assert shallow.accuracy < 0.99 < deep.accuracy
     assert binning.call_count == 1
+
+
+def test_a_prepared_model_is_reused_after_a_restart(spark, songs, tmp_path):
+    sources = {"songs": write_csv_file(tmp_path / "songs.csv", toy_songs.song_rows(SONGS))}
+    runs = [prepare_model(spark, sources, f"{tmp_path}/c", f"{tmp_path}/m", WIDE) for _ in range(2)]
+    assert [run.model_action for run in runs] == ["trained", "reused"]
+    assert accuracy(runs[1].model.score(songs)).first().accuracy > 0.99
