@@ -6,12 +6,17 @@ import pytest
 
 from tests import toy_songs
 from tests.toy_songs import write_csv_file
+from versewood import load_model
 from versewood.jobs.training import prepare_model
 from versewood.model import sparse_forest
 from versewood.model.forest import ForestEstimator
 from versewood.operators import experiments
 from versewood.operators.evaluation import accuracy
 from versewood.settings import Settings
+from versewood.sources.csv_files import CORPUS_SCHEMA
+from versewood.sources.tables import stream_folder
+from versewood.streaming import Sink
+from versewood.streaming.retraining import retrain_on_arrival
 
 SONGS = 20_000
 WIDE = Settings(num_trees=3, feature_subset="all")
@@ -47,3 +52,12 @@ def test_a_prepared_model_is_reused_after_a_restart(spark, songs, tmp_path):
     runs = [prepare_model(spark, sources, f"{tmp_path}/c", f"{tmp_path}/m", WIDE) for _ in range(2)]
     assert [run.model_action for run in runs] == ["trained", "reused"]
     assert accuracy(runs[1].model.score(songs)).first().accuracy > 0.99
+
+
+def test_a_stream_retrains_on_all_songs(spark, songs, tmp_path):
+    songs.write.parquet(f"{tmp_path}/inbox")
+    arriving = stream_folder(spark, f"{tmp_path}/inbox", CORPUS_SCHEMA)
+    sink = Sink.inside(f"{tmp_path}/history")
+    retrain_on_arrival(arriving, f"{tmp_path}/model", sink, WIDE).awaitTermination()
+    roots = [tree[0].weight for tree in load_model(spark, f"{tmp_path}/model").trees(spark)]
+    assert roots == pytest.approx([SONGS] * WIDE.num_trees, rel=0.03)
