@@ -61,3 +61,9 @@ def test_a_stream_retrains_on_all_songs(spark, songs, tmp_path):
     retrain_on_arrival(arriving, f"{tmp_path}/model", sink, WIDE).awaitTermination()
     roots = [tree[0].weight for tree in load_model(spark, f"{tmp_path}/model").trees(spark)]
     assert roots == pytest.approx([SONGS] * WIDE.num_trees, rel=0.03)
+
+
+def test_a_learning_curve_has_no_step_where_its_rows_turn_sparse(songs):
+    dense, sparse = experiments.learning_curve(songs, [10, 80], settings=WIDE)
+    assert sparse.train_rows + sparse.test_rows == SONGS
+    assert sparse.accuracy == pytest.approx(dense.accuracy, abs=0.005)
