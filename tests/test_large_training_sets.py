@@ -5,8 +5,10 @@ from unittest.mock import Mock
 import pytest
 
 from tests import toy_songs
-from tests.toy_songs import write_csv_file
-from versewood import load_model
+from tests.comparison import assert_rows
+from tests.toy_songs import WORDS, write_csv_file
+from versewood import fit, load_model, save_model
+from versewood.jobs.classification import store_distributions
 from versewood.jobs.training import prepare_model
 from versewood.model import sparse_forest
 from versewood.model.forest import ForestEstimator
@@ -14,6 +16,7 @@ from versewood.operators import experiments
 from versewood.operators.evaluation import accuracy
 from versewood.settings import Settings
 from versewood.sources.csv_files import CORPUS_SCHEMA
+from versewood.sources.small import small_table
 from versewood.sources.tables import stream_folder
 from versewood.streaming import Sink
 from versewood.streaming.retraining import retrain_on_arrival
@@ -67,3 +70,11 @@ def test_a_learning_curve_has_no_step_where_its_rows_turn_sparse(songs):
     dense, sparse = experiments.learning_curve(songs, [10, 80], settings=WIDE)
     assert sparse.train_rows + sparse.test_rows == SONGS
     assert sparse.accuracy == pytest.approx(dense.accuracy, abs=0.005)
+
+
+def test_a_reloaded_model_stores_the_distributions_of_the_fitted_one(spark, songs, tmp_path):
+    model, requests = fit(songs, settings=WIDE), small_table(spark, [(1, WORDS["pop"])], REQUESTS)
+    save_model(spark, model, f"{tmp_path}/model")
+    stored = store_distributions(load_model(spark, f"{tmp_path}/model"), requests, f"{tmp_path}/a")
+    assert_rows(stored, store_distributions(model, requests, f"{tmp_path}/b").collect())
+    assert_rows(stored.where("probability > 0.9").select("genre"), [("pop",)])
