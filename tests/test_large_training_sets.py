@@ -9,6 +9,7 @@ from tests.comparison import assert_rows
 from tests.toy_songs import WORDS, write_csv_file
 from versewood import fit, load_model, save_model
 from versewood.jobs.classification import store_distributions
+from versewood.jobs.publishing import export_model
 from versewood.jobs.training import prepare_model
 from versewood.model import sparse_forest
 from versewood.model.forest import ForestEstimator
@@ -78,3 +79,15 @@ def test_a_reloaded_model_stores_the_distributions_of_the_fitted_one(spark, song
     stored = store_distributions(load_model(spark, f"{tmp_path}/model"), requests, f"{tmp_path}/a")
     assert_rows(stored, store_distributions(model, requests, f"{tmp_path}/b").collect())
     assert_rows(stored.where("probability > 0.9").select("genre"), [("pop",)])
+
+
+def test_exported_nodes_add_up_and_state_their_gains(spark, songs, tmp_path):
+    tables = export_model(fit(songs, settings=WIDE), "large", str(tmp_path), songs)
+    for tree in tables.load("large").trees(spark):
+        assert len(tree) > 1
+        for node in (node for node in tree.values() if not node.is_leaf):
+            left, right = tree[node.left_no], tree[node.right_no]
+            assert node.class_counts == list(map(sum, zip(left.class_counts, right.class_counts)))
+            assert node.class_counts[-1] == 0
+            below = (left.weight * left.impurity + right.weight * right.impurity) / node.weight
+            assert node.gain == pytest.approx(node.impurity - below)
