@@ -21,6 +21,7 @@ from versewood.sources.small import small_table
 from versewood.sources.tables import stream_folder
 from versewood.streaming import Sink
 from versewood.streaming.retraining import retrain_on_arrival
+from versewood.streaming.serving import launch, read_answers
 
 SONGS = 20_000
 WIDE = Settings(num_trees=3, feature_subset="all")
@@ -91,3 +92,12 @@ def test_exported_nodes_add_up_and_state_their_gains(spark, songs, tmp_path):
             assert node.class_counts[-1] == 0
             below = (left.weight * left.impurity + right.weight * right.impurity) / node.weight
             assert node.gain == pytest.approx(node.impurity - below)
+
+
+def test_a_launched_service_answers_with_its_new_model(spark, songs, tmp_path):
+    small_table(spark, enumerate(WORDS.values()), REQUESTS).write.parquet(f"{tmp_path}/inbox")
+    requests, sink = stream_folder(spark, f"{tmp_path}/inbox", REQUESTS), Sink.inside(str(tmp_path))
+    service = launch({"toy": songs}, f"{tmp_path}/c", f"{tmp_path}/m", requests, sink, WIDE)
+    service.awaitTermination()
+    answers = read_answers(spark, sink.path).select("request_id", "genre")
+    assert_rows(answers, list(enumerate(WORDS)))
