@@ -15,6 +15,7 @@ from versewood.model.forest import ForestEstimator
 from versewood.model.trees import from_mllib, paths
 from versewood.operators import experiments
 from versewood.operators.evaluation import accuracy
+from versewood.plans import inputs
 from versewood.settings import Settings
 
 WIDE = Settings(num_trees=3, feature_subset="all")
@@ -117,3 +118,32 @@ def test_texts_without_terms_and_empty_samples_give_single_leaves(spark, always_
     model = fit(songs, settings=replace(toy_songs.QUICK, num_trees=100))
     assert model.num_votes < model.num_trees == model.forest.totalNumNodes
     assert [row.distribution for row in model.score(songs).collect()] == [{"pop": 1.0}] * 3
+
+
+def test_deepening_grows_each_level_once_for_the_same_trees(spark, always_sparse, monkeypatch):
+    songs, levels = toy_songs.songs(spark), Mock(wraps=sparse_forest._split_level)
+    monkeypatch.setattr(sparse_forest, "_split_level", levels)
+    outcomes = experiments.deepen(songs, [2, 3, 1], min_gain=-1, settings=toy_songs.QUICK)
+    assert levels.call_count == 3
+    for outcome in outcomes[1:]:
+        alone = fit(inputs.holdout(songs)[0], settings=outcome.settings)
+        assert outcome.model.trees(spark) == alone.trees(spark)
+
+
+def test_document_frequencies_change_no_cut(spark):
+    counts = np.random.default_rng(9).poisson(np.arange(12) / 2, (300, 12)) * ([1] * 11 + [2])
+    vectors = [(Vectors.sparse(12, {b: n for b, n in enumerate(row) if n}),) for row in counts]
+    rows = spark.createDataFrame(vectors, [stages.TERM_COUNTS])
+    told, counted = (
+        [cuts.tolist() for cuts in sparse_forest.find_cuts(rows, 300, np.ones(12), 4, doc_freq)]
+        for doc_freq in (np.count_nonzero(counts, axis=0).tolist(), None)
+    )
+    assert told == counted
+
+
+def test_summing_histograms_sorts_each_cell_only_a_few_times(monkeypatch):
+    add = Mock(wraps=histograms.add)
+    monkeypatch.setattr(histograms, "add", add)
+    total = histograms.add_all(np.array([[0, cell], [1, 2]]) for cell in range(1, 501))
+    assert total.tolist() == [list(range(501)), [500] + [2] * 500]
+    assert sum(part.shape[1] for call in add.call_args_list for part in call.args) < 2000

@@ -10,7 +10,8 @@ from __future__ import annotations
 import io
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -69,18 +70,35 @@ def pack(parts: Sequence[tuple[np.ndarray, ...]], num_buckets: int) -> bytes:
     """One :class:`Block` from parts that have ids, labels, entries per row, buckets and bins."""
     ids, labels, sizes, buckets, bins = map(np.concatenate, zip(*parts))
     rows = np.repeat(_narrow(np.arange(len(ids))), sizes)
-    rows, buckets, bins = (_narrow(values[bins > 0]) for values in (rows, buckets, bins))
-    order = np.argsort(buckets, kind="stable")
-    by_row = _offsets(np.bincount(rows, minlength=len(ids))), buckets, bins
-    by_bucket = _offsets(np.bincount(buckets, minlength=num_buckets)), rows[order], bins[order]
+    if not bins.all():
+        rows, buckets, bins = (values[bins > 0] for values in (rows, buckets, bins))
+        sizes = np.bincount(rows, minlength=len(ids))
+    buckets, bins = _narrow(buckets), _narrow(bins)
+    by_row = _offsets(sizes), buckets, bins
     content = io.BytesIO()
-    np.savez(content, **Block(ids, labels, *by_row, *by_bucket)._asdict())
+    for member in Block(ids, labels, *by_row, *_transposed(rows, buckets, bins, num_buckets)):
+        np.save(content, member)
     return content.getvalue()
 
 
+def _transposed(rows: np.ndarray, buckets: np.ndarray, bins: np.ndarray, num_buckets: int) -> tuple:
+    """The offsets of the buckets, and their rows and bins in the order of bin and row."""
+    row_bits, bin_bits = (int(values.max(initial=0)).bit_length() for values in (rows, bins))
+    keys = buckets.astype(np.int64)
+    for bits, values in ((bin_bits, bins), (row_bits, rows)):
+        keys <<= bits
+        keys |= values
+    keys.sort()
+    offsets = np.searchsorted(keys, np.arange(num_buckets + 1) << (bin_bits + row_bits))
+    rows = keys.astype(rows.dtype) & ((1 << row_bits) - 1)
+    keys >>= row_bits
+    return offsets, rows, keys.astype(bins.dtype) & ((1 << bin_bits) - 1)
+
+
 def unpack(content: bytes) -> Block:
     """The block that :func:`pack` made."""
-    return Block(**np.load(io.BytesIO(content)))
+    members = io.BytesIO(content)
+    return Block(*(np.load(members) for _ in Block._fields))
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:
@@ -91,25 +109,20 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def _runs(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions in the chosen runs, end to end, and the sizes of those runs."""
-    sizes = offsets[chosen + 1] - offsets[chosen]
-    positions = np.repeat(offsets[chosen] - _offsets(sizes)[:-1], sizes)
-    positions += np.arange(len(positions))
-    return positions, sizes
-
-
 def bootstrap(ids: np.ndarray, tree_no: int, rules: Rules) -> np.ndarray:
     """How often each row is in the tree's sample: a Poisson draw from a hash of its id."""
     salt = np.random.SeedSequence([rules.seed, tree_no]).generate_state(1, np.uint64)
-    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + salt
+    mixed = ids.astype(np.uint64)
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    mixed += salt
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
     uniform = (mixed >> np.uint64(32)).astype(np.uint32)
     rate, share, draws = rules.subsampling_rate, 0.0, np.zeros(len(ids), np.uint8)
     for times in range(_MOST_DRAWS):
         share += math.exp(-rate) * rate**times / math.factorial(times)
-        draws += uniform > np.uint32(min(share, 1) * 0xFFFFFFFF)
+        draws += (uniform > np.uint32(min(share, 1) * 0xFFFFFFFF)).view(np.uint8)
     return draws
 
 
@@ -118,48 +131,40 @@ def open_nodes(levels: Sequence[Level]) -> int:
     return int(levels[-1].children.max()) + 1 if levels else 1
 
 
-def _candidates(tree_no: int, levels: Sequence[Level], rules: Rules) -> np.ndarray:
-    """The buckets that each open node tries. Every task draws the same ones."""
+def candidates(tree_no: int, levels: Sequence[Level], rules: Rules) -> np.ndarray:
+    """The buckets that each open node tries. They do not depend on how deep the tree will be."""
     draw = np.random.default_rng([rules.seed, tree_no, len(levels) + 1])
     nodes = range(open_nodes(levels))
-    return np.sort([draw.choice(rules.num_buckets, rules.tried, replace=False) for _ in nodes])
+    tried = np.sort([draw.choice(rules.num_buckets, rules.tried, replace=False) for _ in nodes])
+    return _narrow(tried)
 
 
-def _entries(block: Block, node_of: np.ndarray, wanted: np.ndarray) -> Iterator[tuple]:
-    """The entries whose bucket is wanted by their row's node: index in ``wanted``, row and bin.
-
-    A node with many rows reads its buckets, and one with few reads its rows, whichever is less.
-    """
-    costs = (block.bucket_offsets[wanted + 1] - block.bucket_offsets[wanted]).sum(axis=1)
-    is_large = costs > 0
-    if costs.sum() > 4 * len(node_of):
-        shares = np.bincount(node_of + 1, minlength=len(wanted) + 1)[1:] / len(node_of)
-        is_small = shares * len(block.row_buckets) * _ROW_COST < costs
-        is_large &= ~is_small
-        yield from _by_row(block, node_of, wanted, np.flatnonzero(is_small & (shares > 0)))
-    large = np.flatnonzero(is_large)
-    steps = np.cumsum(costs[large]) // _ENTRIES_AT_ONCE
-    for some in np.split(large, np.flatnonzero(np.diff(steps)) + 1):
-        yield _by_bucket(block, node_of, wanted, some)
-
-
-def _by_bucket(block: Block, node_of: np.ndarray, wanted: np.ndarray, nodes: np.ndarray) -> tuple:
-    width, buckets = wanted.shape[1], wanted[nodes].ravel()
-    starts, ends = block.bucket_offsets[buckets], block.bucket_offsets[buckets + 1]
-    offsets, stored = _offsets(ends - starts), block.bucket_rows.data
-    runs = [stored[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    rows = np.frombuffer(b"".join(runs), block.bucket_rows.dtype)
-    owners = np.repeat(nodes.astype(node_of.dtype), np.diff(offsets[::width]))
-    hits = np.flatnonzero(node_of.take(rows) == owners)
-    hits_per_run = np.diff(np.searchsorted(hits, offsets))
-    indices = np.repeat((nodes[:, None] * width + np.arange(width)).ravel(), hits_per_run)
-    positions = hits + np.repeat(starts - offsets[:-1], hits_per_run)
-    return indices, rows.take(hits).astype(np.intp), block.bucket_bins.take(positions)
+def _by_bucket(
+    block: Block, mark_of: np.ndarray, marks: np.ndarray, wanted: np.ndarray, nodes: np.ndarray
+) -> Iterator[tuple]:
+    """What some nodes want of the rows that bear their mark: index in ``wanted``, row and bin."""
+    width, stored = wanted.shape[1], block.bucket_rows.data
+    indices = (nodes[:, None] * width + np.arange(width)).ravel()
+    buckets, owners = wanted.take(indices), marks.take(indices // width)
+    starts, ends = block.bucket_offsets.take(buckets), block.bucket_offsets[1:].take(buckets)
+    sizes = ends - starts
+    offsets = _offsets(sizes)
+    bounds = np.unique(np.searchsorted(offsets, np.arange(0, offsets[-1], _ENTRIES_AT_ONCE)))
+    for first, last in zip(bounds, [*bounds[1:], len(sizes)]):
+        some = slice(first, last)
+        runs = [stored[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+        rows = np.frombuffer(b"".join(runs), block.bucket_rows.dtype).astype(np.intp)
+        (hits,) = (mark_of.take(rows, mode="wrap") == owners[some].repeat(sizes[some])).nonzero()
+        within = offsets[first : last + 1] - offsets[first]
+        hits_per_run = np.diff(hits.searchsorted(within))
+        bins = block.bucket_bins.take(hits + (starts[some] - within[:-1]).repeat(hits_per_run))
+        yield indices[some].repeat(hits_per_run), rows.take(hits), bins
 
 
 def _by_row(
     block: Block, node_of: np.ndarray, wanted: np.ndarray, small: np.ndarray
 ) -> Iterator[tuple]:
+    """Like :func:`_by_bucket`, but reading the rows of the nodes instead of their buckets."""
     (nodes, width), num_buckets = wanted.shape, len(block.bucket_offsets) - 1
     step = max(1, _LOOKUP_CELLS // num_buckets)
     for start in range(0, len(small), step):
@@ -169,61 +174,108 @@ def _by_row(
         lookup = np.zeros(len(some) * num_buckets, np.min_scalar_type(width))
         lookup[line[some, None] + wanted[some]] = np.arange(1, width + 1)
         rows = np.flatnonzero((line >= 0).take(node_of))
-        positions, sizes = _runs(block.row_offsets, rows)
-        found = lookup.take(np.repeat(line[node_of[rows]], sizes) + block.row_buckets[positions])
+        rows = rows[np.argsort(node_of[rows], kind="stable")]
+        owners, stored = node_of[rows].astype(np.intp), block.row_buckets.data
+        starts, ends = block.row_offsets[rows], block.row_offsets[rows + 1]
+        runs = [stored[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        cells = line[owners].repeat(ends - starts)
+        cells += np.frombuffer(b"".join(runs), block.row_buckets.dtype)
+        found, offsets = lookup.take(cells, mode="wrap"), _offsets(ends - starts)
         hits = np.flatnonzero(found > 0)
-        rows = np.repeat(rows, sizes)[hits]
-        indices = node_of[rows].astype(np.int64) * width + found[hits] - 1
-        yield indices, rows, block.row_bins[positions[hits]]
+        run = offsets.searchsorted(hits, side="right") - 1
+        bins = block.row_bins[hits + starts[run] - offsets[run]]
+        yield owners[run] * width + found[hits] - 1, rows[run], bins
 
 
-def count(block: Block, tree_no: int, levels: Sequence[Level], rules: Rules) -> np.ndarray:
-    """The histogram of a tree's sample: a line of cells in rising order, and a line of counts.
+def _route(block: Block, is_sampled: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
+    """The position of each row's open node, or the number of open nodes if it reaches none.
 
-    A cell stands for an open node, a bucket that it tries, a bin and a class. Bin 0 of the node's
-    first bucket holds the totals of the node.
+    Most rows lack the bucket that is tested. A left child therefore keeps the mark of its parent,
+    and only the rows that go right are touched.
     """
-    draws = bootstrap(block.ids, tree_no, rules)
-    node_of = (draws > 0).astype(np.int32) - 1
+    size = 2 + sum(len(level.cuts) for level in levels)
+    unused = _narrow(np.arange(1, size))
+    mark_of, marks, unused = is_sampled.astype(unused.dtype), unused[:1], unused[1:]
     for level in levels:
-        moved = np.append(level.children[:, 0], -1).astype(np.int32).take(node_of)
-        for nodes, rows, bins in _entries(block, node_of, level.buckets[:, None]):
-            moved[rows] = level.children.take(2 * nodes + (bins > level.cuts[nodes]))
-        node_of = moved
+        fresh, unused, is_open = unused[: len(marks)], unused[len(marks) :], level.children >= 0
+        parents = np.flatnonzero(is_open.any(axis=1))
+        for nodes, rows, bins in _by_bucket(block, mark_of, marks, level.buckets[:, None], parents):
+            goes_right = bins > level.cuts.take(nodes)
+            mark_of[rows[goes_right]] = fresh.take(nodes[goes_right])
+        marks = np.column_stack([marks, fresh])[is_open]
+    positions = _narrow(np.full(size, len(marks)))
+    positions[marks] = np.arange(len(marks))
+    return positions.take(mark_of)
+
+
+def count(
+    block: Block, tree_no: int, levels: Sequence[Level], wanted: np.ndarray, rules: Rules
+) -> np.ndarray:
+    """The histogram of a tree's sample: a line of cells in rising order, and a line of counts.
 
-    classes = len(rules.class_weights)
-    groups = (node_of + 1).astype(np.int64) * classes + block.labels
-    totals = np.bincount(groups, draws)[classes:].astype(np.int64)
-    nodes, labels = np.divmod(np.flatnonzero(totals), classes)
-    parts = [(nodes * rules.tried * rules.max_bins * classes + labels, totals[totals > 0])]
-    for indices, rows, bins in _entries(block, node_of, _candidates(tree_no, levels, rules)):
-        cells = (indices * rules.max_bins + bins) * classes + block.labels[rows]
-        parts.append(np.unique(np.repeat(cells, draws[rows]), return_counts=True))
+    A cell stands for an open node, a bucket of its :func:`candidates`, a bin and a class. Bin 0 of
+    the node's first bucket holds the totals of the node. A node with many rows reads its buckets,
+    and one with few reads its rows, whichever is less.
+    """
+    draws, classes = bootstrap(block.ids, tree_no, rules), len(rules.class_weights)
+    node_of, size = _route(block, draws > 0, levels), len(wanted) * classes
+    groups = node_of * np.intp(classes) + block.labels
+    totals = np.bincount(groups, draws, size)[:size].astype(np.int64).reshape(-1, classes)
+    nodes, labels = totals.nonzero()
+    parts = [(nodes * rules.tried * rules.max_bins * classes + labels, totals[nodes, labels])]
+
+    rows_per_draw = -math.expm1(-rules.subsampling_rate) / rules.subsampling_rate
+    in_rows = totals.sum(axis=1) * rows_per_draw * len(block.row_buckets) / len(node_of)
+    in_buckets = (block.bucket_offsets[1:].take(wanted) - block.bucket_offsets.take(wanted)).sum(1)
+    is_small, marks = in_rows * _ROW_COST <= in_buckets, np.arange(len(wanted), dtype=node_of.dtype)
+    for indices, rows, bins in chain(
+        _by_bucket(block, node_of, marks, wanted, np.flatnonzero(~is_small)),
+        _by_row(block, node_of, wanted, np.flatnonzero(is_small & (in_rows > 0))),
+    ):
+        cells = (indices * rules.max_bins + bins) * classes + block.labels.take(rows)
+        parts.append(_sum_neighbours(cells, draws.take(rows)))
     return add(*parts)
 
 
+def _sum_neighbours(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    is_first = np.ones(len(cells), bool)
+    is_first[1:] = cells[1:] != cells[:-1]
+    (firsts,) = is_first.nonzero()
+    return cells[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
+
+
 def add(*histograms: np.ndarray) -> np.ndarray:
     """The sum of histograms."""
-    cells, counts = np.concatenate(histograms, axis=1)
+    cells, counts = map(np.concatenate, zip(*histograms))
     order = np.argsort(cells, kind="stable")
-    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-    return np.stack([cells[order[firsts]], np.add.reduceat(counts[order], firsts)])
+    return np.stack(_sum_neighbours(cells[order], counts[order]))
+
+
+def add_all(histograms: Iterable[np.ndarray]) -> np.ndarray:
+    """The sum of many histograms. It is sorted again only once three times its cells have come."""
+    waiting, cells = [], 0
+    for histogram in histograms:
+        waiting.append(histogram)
+        cells += histogram.shape[1]
+        if cells > 4 * waiting[0].shape[1]:
+            waiting = [add(*waiting)]
+            cells = waiting[0].shape[1]
+    return add(*waiting)
 
 
 def choose_splits(
-    histogram: np.ndarray, tree_no: int, levels: Sequence[Level], rules: Rules
+    histogram: np.ndarray, tree_no: int, wanted: np.ndarray, rules: Rules
 ) -> Iterator[dict]:
     """Per open node, its class ``counts`` and, if one lowers the Gini impurity, its best split."""
     classes = len(rules.class_weights)
     per_node = rules.tried * rules.max_bins * classes
-    candidates = _candidates(tree_no, levels, rules)
-    starts = np.searchsorted(histogram[0], np.arange(1, len(candidates)) * per_node)
+    starts = np.searchsorted(histogram[0], np.arange(1, len(wanted)) * per_node)
     for position, (cells, counts) in enumerate(np.split(histogram, starts, axis=1)):
         keys, lines = np.unique(cells % per_node // classes, return_inverse=True)
         table = np.zeros((max(1, len(keys)), classes), np.int64)
         table[lines, cells % classes] = counts
         slots, bins = np.divmod(keys[1:], rules.max_bins)
-        split = _best_split(table[0], table[1:], candidates[position][slots], bins, rules)
+        split = _best_split(table[0], table[1:], wanted[position][slots], bins, rules)
         weighted = table[0] * rules.class_weights
         yield {"tree_no": tree_no, "position": position, "counts": weighted, **split}
 
@@ -248,7 +300,7 @@ def _best_split(
         return {}
     line = allowed[best]
     return {
-        "bucket": buckets[line],
+        "bucket": int(buckets[line]),
         "cut": bins[line - 1] if line and buckets[line - 1] == buckets[line] else 0,
         "gain": gains[best],
         "left": left[best],

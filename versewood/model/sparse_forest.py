@@ -9,9 +9,9 @@ the chosen splits are collected.
 from __future__ import annotations
 
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from versewood.functions.vectors import buckets_of, entries_of
+from versewood.functions.vectors import buckets_of
 from versewood.model.histograms import (
     Level,
     Rules,
-    add,
+    add_all,
+    candidates,
     choose_splits,
     count,
     open_nodes,
@@ -38,25 +39,44 @@ from versewood.settings import Settings
 
 BLOCK_ENTRIES = 3 << 20
 
+# Bounds the broadcast of the buckets that the nodes try. A wider level takes several jobs.
+_TRIED_PER_PASS = 1 << 24
+
 _SPLITS = (
     "tree_no int, position int, counts array<double>, bucket int, cut int, gain double, "
     "left array<double>, right array<double>"
 )
 
 
-def find_cuts(rows: DataFrame, size: int, idf: np.ndarray, max_bins: int) -> list[np.ndarray]:
+def find_cuts(
+    rows: DataFrame,
+    size: int,
+    idf: np.ndarray,
+    max_bins: int,
+    doc_freq: Sequence[int] | None = None,
+) -> list[np.ndarray]:
     """Per bucket, the term counts at which a node may split, from all ``size`` rows.
 
-    A bucket without weight has the same feature value in every row, and so no cuts.
+    A bucket without weight has the same feature value in every row, and so no cuts. Most counts are
+    1. Given the rows that each bucket is in as ``doc_freq``, only the others are aggregated.
     """
+    values = F.posexplode(F.unwrap_udt(TERM_COUNTS)["values"]).alias("place", "value")
+    entries = rows.select(buckets_of(TERM_COUNTS).alias("buckets"), values)
     frequencies = (
-        rows.select(F.inline(entries_of(TERM_COUNTS)))
+        (entries if doc_freq is None else entries.where(F.col("value") > 1))
+        .select(F.get("buckets", "place").alias("bucket"), "value")
         .groupBy("bucket", "value")
         .count()
         .toArrow()
         .sort_by([("bucket", "ascending"), ("value", "ascending")])
     )
     buckets, values, counts = (column.to_numpy() for column in frequencies.columns)
+    if doc_freq is not None:
+        ones = doc_freq - np.bincount(buckets, counts, len(idf)).astype(np.int64)
+        found = np.flatnonzero(ones)
+        places = np.searchsorted(buckets, found)
+        buckets, values = np.insert(buckets, places, found), np.insert(values, places, 1)
+        counts = np.insert(counts, places, ones[found])
     starts = np.searchsorted(buckets, np.arange(1, len(idf)))
     return [
         _cuts_between(*of_bucket, size, max_bins) if weight else np.empty(0)
@@ -89,12 +109,18 @@ def binned_blocks(
     firsts = np.cumsum([0, *sizes])
     keys = (np.repeat(np.arange(num_buckets), sizes) << 32) + np.concatenate(cuts).astype(np.int64)
 
+    def bins_of(buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
+        entries = (buckets.astype(np.int64) << 32) + values.astype(np.int64)
+        return (np.searchsorted(keys, entries) - firsts[buckets]).astype(np.int32)
+
+    bin_of_one = bins_of(np.arange(num_buckets), np.ones(num_buckets))
+
     def binned(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         ids, labels, buckets, values = batch.columns
         lengths = buckets.value_lengths().to_numpy()
         buckets, values = buckets.flatten().to_numpy(), values.flatten().to_numpy()
-        entries = (buckets.astype(np.int64) << 32) + values.astype(np.int64)
-        bins = (np.searchsorted(keys, entries) - firsts[buckets]).astype(np.int32)
+        bins, repeated = bin_of_one.take(buckets), np.flatnonzero(values != 1)
+        bins[repeated] = bins_of(buckets[repeated], values[repeated])
         return ids.to_numpy(), labels.to_numpy(), lengths, buckets, bins
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,17 +175,38 @@ def grow_trees(
     blocks: DataFrame, thresholds: Sequence[np.ndarray], rules: Rules, num_trees: int, depth: int
 ) -> list[Tree]:
     """Grow trees on :func:`binned_blocks`. ``thresholds`` are their cuts as feature values."""
-    saplings = [_Sapling() for _ in range(num_trees)]
-    for _ in range(max(1, depth)):
-        growing = {no: tree.levels for no, tree in enumerate(saplings) if open_nodes(tree.levels)}
-        if not growing:
-            break
-        for tree_no, splits in _split_level(blocks, growing, rules).items():
-            if depth:
-                saplings[tree_no].extend(splits, thresholds)
-            else:
-                saplings[tree_no].nodes[0] = _leaf(0, splits[0].counts)
-    return [sapling.pruned() for sapling in saplings]
+    return Growth(blocks, thresholds, rules, num_trees).trees(depth)
+
+
+class Growth:
+    """Trees that are grown only as far as they are asked for, and each level only once.
+
+    No draw depends on the final depth, so a shallow forest is the top of every deeper one.
+    """
+
+    def __init__(
+        self, blocks: DataFrame, thresholds: Sequence[np.ndarray], rules: Rules, num_trees: int
+    ):
+        self._blocks, self._thresholds, self._rules = blocks, thresholds, rules
+        self._saplings = [_Sapling() for _ in range(num_trees)]
+        self._growing = threading.Lock()
+
+    def trees(self, depth: int) -> list[Tree]:
+        """The trees with at most ``depth`` tests on the way to a leaf."""
+        with self._growing:
+            while growing := self._next_pass(max(1, depth)):
+                for tree_no, splits in _split_level(self._blocks, growing, self._rules).items():
+                    self._saplings[tree_no].extend(splits, self._thresholds)
+            return [sapling.pruned(depth) for sapling in self._saplings]
+
+    def _next_pass(self, depth: int) -> dict[int, list[Level]]:
+        """The trees that need another level, as many as one broadcast has room for."""
+        growing, tried = {}, 0
+        for tree_no, tree in enumerate(self._saplings):
+            if len(tree.levels) < depth and open_nodes(tree.levels) and tried < _TRIED_PER_PASS:
+                growing[tree_no] = tree.levels
+                tried += open_nodes(tree.levels) * self._rules.tried
+        return growing
 
 
 def _split_level(
@@ -167,23 +214,20 @@ def _split_level(
 ) -> dict[int, list[Row]]:
     """For each growing tree, the best splits of its open nodes in their order."""
     context = blocks.sparkSession.sparkContext
-    shared, schema = context.broadcast(_plain(growing)), StructType.fromDDL(_SPLITS)
+    shared, schema = context.broadcast(_plain(growing, rules)), StructType.fromDDL(_SPLITS)
     arrow_schema = to_arrow_schema(schema)
 
-    def levels_of(tree_no: int) -> list[Level]:
-        return [Level(*level) for level in shared.value[tree_no]]
-
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (unpack(cell.as_py()) for batch in batches for cell in batch["block"]):
-            for tree_no in shared.value:
-                histogram = count(block, tree_no, levels_of(tree_no), rules)
+            for tree_no, (levels, wanted) in shared.value.items():
+                histogram = count(block, tree_no, list(map(Level._make, levels)), wanted, rules)
                 yield pa.record_batch({"tree_no": [tree_no], "histogram": [histogram.tobytes()]})
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         for tree_no, of_tree in groupby(rows, lambda row: row[0].as_py()):
             parts = (np.frombuffer(cell.as_py(), np.int64).reshape(2, -1) for _, cell in of_tree)
-            splits = choose_splits(reduce(add, parts), tree_no, levels_of(tree_no), rules)
+            splits = choose_splits(add_all(parts), tree_no, shared.value[tree_no][1], rules)
             yield pa.RecordBatch.from_pylist(list(splits), arrow_schema)
 
     try:
@@ -204,9 +248,12 @@ def _split_level(
     return by_tree
 
 
-def _plain(growing: dict[int, list[Level]]) -> dict[int, list[tuple]]:
-    """Unlike task code, a broadcast value cannot bring its classes along."""
-    return {tree_no: [tuple(level) for level in levels] for tree_no, levels in growing.items()}
+def _plain(growing: dict[int, list[Level]], rules: Rules) -> dict[int, tuple]:
+    """Each tree's levels and candidates. Unlike task code, a broadcast cannot bring its classes."""
+    return {
+        tree_no: ([tuple(level) for level in levels], candidates(tree_no, levels, rules))
+        for tree_no, levels in growing.items()
+    }
 
 
 def _leaf(node_no: int, class_counts: Sequence[float]) -> Node:
@@ -240,10 +287,14 @@ class _Sapling:
                     self._open.append(child_no)
         self.levels.append(level)
 
-    def pruned(self) -> Tree:
-        """The tree, with two leaves merged into their parent if they predict the same class."""
-        tree = dict(self.nodes)
-        for node in sorted(self.nodes.values(), reverse=True):
+    def pruned(self, depth: int) -> Tree:
+        """The tree down to ``depth``, with two leaves merged if they predict the same class."""
+        tree = {
+            node_no: node if node_no < 2**depth - 1 else _leaf(node_no, node.class_counts)
+            for node_no, node in self.nodes.items()
+            if node_no < 2 ** (depth + 1) - 1
+        }
+        for node in sorted(tree.values(), reverse=True):
             if node.is_leaf:
                 continue
             left, right = tree[node.left_no], tree[node.right_no]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from versewood.functions.text import or_empty
 from versewood.functions.vectors import buckets_of, entries_of
 from versewood.model import stages
+from versewood.model.batch_counts import count_in_batches
 from versewood.model.stages import FEATURES, TERM_COUNTS, TERMS, TOKENS, apply_stages
 from versewood.settings import DEFAULTS, TEXT, Settings
 
@@ -33,9 +34,15 @@ def with_terms(rows: DataFrame, text: str = TEXT, settings: Settings = DEFAULTS)
     return apply_stages(with_tokens(rows, text, settings), [remover], F.col(TOKENS), TERMS)
 
 
-def with_term_counts(rows: DataFrame, text: str = TEXT, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``term_counts``: a sparse vector of the text's terms per hash bucket."""
-    return apply_stages(rows, stages.counting_stages(text, settings), or_empty(text), TERM_COUNTS)
+def with_term_counts(
+    rows: DataFrame, text: str = TEXT, settings: Settings = DEFAULTS, in_batches: bool = False
+) -> DataFrame:
+    """Add ``term_counts``: a sparse vector of the text's terms per hash bucket.
+
+    ``in_batches`` gives the same vectors faster on large tables, but needs Python workers.
+    """
+    count = count_in_batches if in_batches else apply_stages
+    return count(rows, stages.counting_stages(text, settings), or_empty(text), TERM_COUNTS)
 
 
 def with_bucket(terms: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import replace
 from functools import cache
 
 from pyspark.ml import PipelineModel
@@ -56,7 +57,7 @@ def cached_term_counts(
     rows: DataFrame, text: str = TEXT, settings: Settings = DEFAULTS
 ) -> AbstractContextManager[DataFrame]:
     """The rows with ``term_counts`` in place of the text, tokenized once for the whole block."""
-    return _cached(with_term_counts(rows, text, settings).drop(text))
+    return _cached(with_term_counts(rows, text, settings, in_batches=True).drop(text))
 
 
 def fit(
@@ -70,7 +71,7 @@ def fit(
     Raises:
         TrainingDataError: There are no rows, or some have no label.
     """
-    counted = with_term_counts(rows.select(text, label), text, settings)
+    counted = with_term_counts(rows.select(text, label), text, settings, in_batches=True)
     return fit_counted(counted, text, label, settings)
 
 
@@ -122,22 +123,29 @@ def _dense_forests(
 def _sparse_forests(
     encoded: DataFrame, idf: IDFModel, classes: Sequence[Row]
 ) -> Iterator[Callable[[Settings], Forest]]:
-    """A function that grows a forest on sparse rows, which are binned once per number of bins."""
+    """A function that grows a forest on sparse rows, which are binned once per number of bins.
+
+    Forests that differ only in their depth share the levels that they have in common.
+    """
     train_rows, weights = sum(entry.train_rows for entry in classes), idf.idf.toArray()
     binning = threading.Lock()
 
     @cache
     def binned(max_bins: int) -> tuple[DataFrame, list]:
-        cuts = sparse_forest.find_cuts(encoded, train_rows, weights, max_bins)
+        cuts = sparse_forest.find_cuts(encoded, train_rows, weights, max_bins, idf.docFreq)
         blocks = caches.enter_context(_cached(sparse_forest.binned_blocks(encoded, cuts)))
         return blocks, [of_bucket * weight for of_bucket, weight in zip(cuts, weights)]
 
+    @cache
+    def growth(variant: Settings) -> sparse_forest.Growth:
+        rules = sparse_forest.rules_of(variant, [entry.weight for entry in classes])
+        return sparse_forest.Growth(*binned(variant.max_bins), rules, variant.num_trees)
+
     def grow(variant: Settings) -> Forest:
         params = stages.forest_estimator(variant).checked_params()
-        rules = sparse_forest.rules_of(variant, [entry.weight for entry in classes])
         with binning:
-            prepared = binned(variant.max_bins)
-        trees = sparse_forest.grow_trees(*prepared, rules, variant.num_trees, variant.max_depth)
+            of_any_depth = growth(replace(variant, max_depth=0, stop_words=None))
+        trees = of_any_depth.trees(variant.max_depth)
         return to_mllib(encoded.sparkSession, trees, variant.num_buckets, params)
 
     with ExitStack() as caches:
