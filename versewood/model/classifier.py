@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from versewood.functions.text import or_empty
 from versewood.functions.vectors import first_max_index
+from versewood.model.batch_counts import count_in_batches
 from versewood.model.stages import TERM_COUNTS, TERMS, apply_stages
 from versewood.model.trees import Tree, from_mllib, to_mllib
 from versewood.settings import TEXT
@@ -34,6 +35,8 @@ class Classifier:
     """Tokenizer, stop words, hashing, IDF weights, label dictionary and forest, fitted together.
 
     Scoring is a projection in the JVM: no shuffle, no Python worker and no need of a label column.
+    With ``in_batches``, Python workers count the terms. That is faster on large tables and changes
+    no result.
 
     Attributes:
         pipeline: The stages, as they are saved. Their column names do not matter here.
@@ -100,13 +103,16 @@ class Classifier:
         """Add ``terms``, as this model finds them in the text."""
         return apply_stages(rows, [self.tokenizer, self.stop_word_remover], or_empty(text), TERMS)
 
-    def with_term_counts(self, rows: DataFrame, text: str = TEXT) -> DataFrame:
+    def with_term_counts(
+        self, rows: DataFrame, text: str = TEXT, in_batches: bool = False
+    ) -> DataFrame:
         """Add ``term_counts``, as this model counts them. Null counts as the empty text."""
-        return apply_stages(rows, self._counting, or_empty(text), TERM_COUNTS)
+        count = count_in_batches if in_batches else apply_stages
+        return count(rows, self._counting, or_empty(text), TERM_COUNTS)
 
-    def score(self, rows: DataFrame, text: str = TEXT) -> DataFrame:
+    def score(self, rows: DataFrame, text: str = TEXT, in_batches: bool = False) -> DataFrame:
         """Add ``term_counts`` and the columns of :meth:`score_counts` to every row."""
-        return self.score_counts(self.with_term_counts(rows, text))
+        return self.score_counts(self.with_term_counts(rows, text, in_batches))
 
     def score_counts(self, rows: DataFrame) -> DataFrame:
         """Score rows that have ``term_counts``. Spark computes only the added columns in use.
@@ -127,10 +133,16 @@ class Classifier:
         return self._vote(weighted).withColumns(results).drop(_FEATURES, _VOTES, _LEAVES)
 
     def with_distribution(
-        self, rows: DataFrame, text: str = TEXT, output: str = "distribution"
+        self,
+        rows: DataFrame,
+        text: str = TEXT,
+        output: str = "distribution",
+        in_batches: bool = False,
     ) -> DataFrame:
         """Add the map from label to probability as ``output``, and no other column."""
-        weighted = apply_stages(rows, [*self._counting, self.weighting], or_empty(text), _FEATURES)
+        count = count_in_batches if in_batches else apply_stages
+        counted = count(rows, self._counting, or_empty(text), _FEATURES)
+        weighted = apply_stages(counted, [self.weighting], F.col(_FEATURES), _FEATURES)
         voted = self._vote(weighted).withColumn(output, self._distribution(F.col(_VOTES)))
         return voted.drop(_FEATURES, _VOTES, _LEAVES)
 

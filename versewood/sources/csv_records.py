@@ -2,8 +2,8 @@
 
 Spark's CSV reader takes one line end and one header for a whole source, and passes over unclosed
 quotes in silence. Here files are read as text instead, and a line opens a record if an even number
-of quotes comes before it in its file. Many tasks share the lines of a large file, which a shuffle
-puts together. A file that is too small to be shared is cut into the same records where it is read.
+of quotes comes before it in its file. Many tasks share a large file, and each joins the lines that
+it reads. A file that is too small to be shared is read whole and cut into the same records.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from versewood.functions import csv_text
 from versewood.functions.text import empty_to_null
+from versewood.sources import csv_lines
 from versewood.sources.files import materialize, smallest_split_bytes
 
 UNCLOSED_QUOTE = "unclosed_quote"
@@ -23,6 +24,7 @@ STRAY_QUOTE = "stray_quote"
 
 _FILE = ["source", "file"]
 _SPLIT = [*_FILE, "split"]
+_SPLIT_SCHEMA = "source string, file string, split bigint"
 
 # The most files whose path and column positions are sent to every executor.
 _BROADCAST_FILES = 200_000
@@ -110,23 +112,21 @@ def _cut_files(whole: DataFrame) -> DataFrame:
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each split into records. Number 0 continues one from an earlier split."""
-    counted = lines.withColumn("odd", csv_text.ends_inside_quotes(F.col("text")).cast("long"))
+    raw = lines.select(*_SPLIT, F.col("text").cast("binary"))
     in_file = Window.partitionBy(_FILE).orderBy("split")
     splits = (
-        counted.groupBy(_SPLIT)
-        .agg(F.sum("odd").alias("odd"))
-        .select(*_SPLIT, (F.sum("odd").over(in_file) - F.col("odd")).alias("odd_before"))
+        raw.mapInArrow(csv_lines.count_quotes, f"{_SPLIT_SCHEMA}, quotes bigint")
+        .groupBy(_SPLIT)
+        .agg(F.sum("quotes").alias("quotes"))
+        .select(*_SPLIT, (F.sum("quotes").over(in_file) - F.col("quotes")).alias("quotes_before"))
     )
-    in_split = Window.partitionBy(_SPLIT).orderBy("line_no")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens = (F.col("odd_before") + F.sum("odd").over(so_far) - F.col("odd")) % 2 == 0
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    schema = f"{_SPLIT_SCHEMA}, quotes_before bigint, number bigint, text binary, is_last boolean"
+    # The broadcast has one row per split, and leaves the lines in the order of their scan.
     return (
-        counted.join(splits, _SPLIT)
-        .withColumns({"opens": opens, "is_last": F.lead("line_no").over(in_split).isNull()})
-        .withColumn("number", F.count_if("opens").over(so_far))
-        .groupBy(*_SPLIT, "number")
-        .agg(F.array_join(in_order, "\n").alias("text"), F.bool_or("is_last").alias("is_last"))
+        raw.join(F.broadcast(splits), _SPLIT)
+        .select(*_SPLIT, "quotes_before", "text")
+        .mapInArrow(csv_lines.join_lines, schema)
+        .select(*_SPLIT, "number", F.col("text").cast("string"), "is_last")
     )
 
 
