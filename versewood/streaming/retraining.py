@@ -57,8 +57,8 @@ def retrain_on_arrival(
         history.drop_own_versions(keep=1)
         models.drop_own_versions(VERSIONS_KEPT)
 
-    counted = with_term_counts(usable(songs).select(TEXT, LABEL), TEXT, settings).drop(TEXT)
-    return sink.writer(counted).foreachBatch(retrain).start()
+    counted = with_term_counts(usable(songs).select(TEXT, LABEL), TEXT, settings, in_batches=True)
+    return sink.writer(counted.drop(TEXT)).foreachBatch(retrain).start()
 
 
 class NewestModel:
