@@ -6,6 +6,9 @@ from pyspark.ml.feature import RegexTokenizer
 
 from tests import toy_songs
 from versewood.model.store import load_model
+from versewood.operators.evaluation import accuracy
+from versewood.operators.experiments import learning_curve
+from versewood.plans import inputs
 from versewood.sources.csv_files import CORPUS_SCHEMA
 from versewood.sources.tables import stream_folder
 from versewood.streaming import Sink
@@ -24,3 +27,11 @@ def test_a_retraining_stream_gives_the_model_of_a_plain_fit(spark, toy_model, tm
     with no_single_texts():
         retrain_on_arrival(arriving, f"{tmp_path}/model", sink, toy_songs.QUICK).awaitTermination()
     assert load_model(spark, f"{tmp_path}/model").trees(spark) == toy_model.trees(spark)
+
+
+def test_a_learning_curve_reports_the_accuracies_of_plain_scoring(spark):
+    songs = toy_songs.songs(spark)
+    with no_single_texts():
+        (outcome,) = learning_curve(songs, [80], settings=toy_songs.QUICK)
+    plain = [accuracy(outcome.model.score(side)).first().accuracy for side in inputs.holdout(songs)]
+    assert [outcome.train_accuracy, outcome.accuracy] == plain
