@@ -5,11 +5,15 @@ from unittest.mock import patch
 from pyspark.ml.feature import RegexTokenizer
 
 from tests import toy_songs
+from tests.comparison import assert_rows
+from versewood.jobs.classification import store_distributions
 from versewood.model.store import load_model
+from versewood.operators import answers
 from versewood.operators.evaluation import accuracy
 from versewood.operators.experiments import learning_curve
 from versewood.plans import inputs
 from versewood.sources.csv_files import CORPUS_SCHEMA
+from versewood.sources.small import small_table
 from versewood.sources.tables import stream_folder
 from versewood.streaming import Sink
 from versewood.streaming.retraining import retrain_on_arrival
@@ -35,3 +39,16 @@ def test_a_learning_curve_reports_the_accuracies_of_plain_scoring(spark):
         (outcome,) = learning_curve(songs, [80], settings=toy_songs.QUICK)
     plain = [accuracy(outcome.model.score(side)).first().accuracy for side in inputs.holdout(songs)]
     assert [outcome.train_accuracy, outcome.accuracy] == plain
+
+
+def some_requests(spark):
+    texts = [None, "", " ", *toy_songs.WORDS.values()]
+    return small_table(spark, enumerate(texts), "request_id bigint, lyrics string")
+
+
+def test_stored_distributions_are_those_of_plain_scoring(spark, toy_model, tmp_path):
+    requests = some_requests(spark)
+    with no_single_texts():
+        stored = store_distributions(toy_model, requests, str(tmp_path))
+    plain = answers.distribution_rows(answers.answer(toy_model, requests), "request_id")
+    assert_rows(stored, plain.collect())

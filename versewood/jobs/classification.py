@@ -27,7 +27,7 @@ def classify_table(model: Classifier, requests: DataFrame, results_path: str) ->
 
 def store_distributions(model: Classifier, requests: DataFrame, results_path: str) -> DataFrame:
     """Store each request's probability for every genre, or its error."""
-    answers = answer(model, requests.select(KEY, TEXT))
+    answers = answer(model, requests.select(KEY, TEXT), in_batches=True)
     return _replace(distribution_rows(answers, KEY), results_path)
 
 

@@ -42,7 +42,9 @@ def validate(
     )
 
 
-def answer(model: Classifier, requests: DataFrame, text: str = TEXT) -> DataFrame:
+def answer(
+    model: Classifier, requests: DataFrame, text: str = TEXT, in_batches: bool = False
+) -> DataFrame:
     """Add ``error`` to each empty request, and the result to each of the others.
 
     The result is the ``distribution``, its top ``genre`` and that genre's ``probability``.
@@ -50,7 +52,7 @@ def answer(model: Classifier, requests: DataFrame, text: str = TEXT) -> DataFram
     added = ["distribution", "genre", "probability", "error"]
     kept = [column for column in requests.columns if column not in added]
     return (
-        model.with_distribution(requests, text)
+        model.with_distribution(requests, text, in_batches=in_batches)
         .withColumn("distribution", F.when(is_present(text), F.col("distribution")))
         .withColumn("_top", top(F.col("distribution")))
         .select(
