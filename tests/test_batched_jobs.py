@@ -7,6 +7,8 @@ from pyspark.ml.feature import RegexTokenizer
 from tests import toy_songs
 from tests.comparison import assert_rows
 from versewood.jobs.classification import store_distributions
+from versewood.jobs.publishing import export_model
+from versewood.model import classifier
 from versewood.model.store import load_model
 from versewood.operators import answers
 from versewood.operators.evaluation import accuracy
@@ -52,3 +54,10 @@ def test_stored_distributions_are_those_of_plain_scoring(spark, toy_model, tmp_p
         stored = store_distributions(toy_model, requests, str(tmp_path))
     plain = answers.distribution_rows(answers.answer(toy_model, requests), "request_id")
     assert_rows(stored, plain.collect())
+
+
+def test_an_export_counts_the_test_songs_once_for_both_models(spark, toy_model, tmp_path):
+    watched = patch.object(classifier, "count_in_batches", wraps=classifier.count_in_batches)
+    with no_single_texts(), watched as counting:
+        export_model(toy_model, "toy", str(tmp_path), toy_songs.songs(spark))
+    assert counting.call_count == 1

@@ -55,8 +55,12 @@ def export_model(model: Classifier, name: str, path: str, test_songs: DataFrame)
 
 
 def _count_differing(first: Classifier, second: Classifier, songs: DataFrame) -> int:
-    scored = first.with_distribution(songs.select(TEXT), output="first")
-    scored = second.with_distribution(scored, output="second")
+    """Models that count terms alike share the tokenizing."""
+    scored = first.score(songs.select(TEXT), in_batches=True)
+    scored = scored.withColumnRenamed("distribution", "first")
+    if not second.counts_like(first):
+        scored = second.with_term_counts(scored, in_batches=True)
+    scored = second.score_counts(scored).withColumnRenamed("distribution", "second")
     close = F.map_zip_with("first", "second", lambda _, a, b: F.abs(a - b) <= _TOLERANCE)
     agrees = F.forall(F.map_values(close), lambda is_close: is_close.eqNullSafe(True))
     return scored.agg(F.count_if(~agrees)).first()[0]
