@@ -19,6 +19,7 @@ from versewood.sources.small import small_table
 from versewood.sources.tables import stream_folder
 from versewood.streaming import Sink
 from versewood.streaming.retraining import retrain_on_arrival
+from versewood.streaming.serving import launch, read_answers
 
 
 def no_single_texts():
@@ -61,3 +62,15 @@ def test_an_export_counts_the_test_songs_once_for_both_models(spark, toy_model,
     with no_single_texts(), watched as counting:
         export_model(toy_model, "toy", str(tmp_path), toy_songs.songs(spark))
     assert counting.call_count == 1
+
+
+def test_a_launched_service_gives_the_answers_of_plain_scoring(spark, tmp_path):
+    requests, sink = some_requests(spark), Sink.inside(f"{tmp_path}/answers")
+    requests.write.parquet(f"{tmp_path}/inbox")
+    arriving = stream_folder(spark, f"{tmp_path}/inbox", requests.schema.toDDL())
+    sources, paths = {"toy": toy_songs.songs(spark)}, (f"{tmp_path}/corpus", f"{tmp_path}/model")
+    with no_single_texts():
+        launch(sources, *paths, arriving, sink, toy_songs.QUICK).awaitTermination()
+    served = read_answers(spark, sink.path).drop("answered_by")
+    plain = answers.answer(load_model(spark, paths[1]), requests)
+    assert_rows(served, plain.select(served.columns).collect())

@@ -58,7 +58,7 @@ def read_line_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def signed_answers(model: Classifier, model_name: str, requests: DataFrame) -> DataFrame:
     """Each request's top genre or error, with the name of the model as ``answered_by``."""
-    return answer(model, requests.select(KEY, TEXT)).select(
+    return answer(model, requests.select(KEY, TEXT), in_batches=True).select(
         KEY, F.lit(model_name).alias("answered_by"), "genre", "probability", "error"
     )
 
