@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from versewood.functions.text import or_empty
 from versewood.functions.vectors import first_max_index
 from versewood.model.batch_counts import count_in_batches
+from versewood.model.batch_votes import vote_in_batches
 from versewood.model.stages import TERM_COUNTS, TERMS, apply_stages
 from versewood.model.trees import Tree, from_mllib, to_mllib
 from versewood.settings import TEXT
@@ -114,13 +115,16 @@ class Classifier:
         """Add ``term_counts`` and the columns of :meth:`score_counts` to every row."""
         return self.score_counts(self.with_term_counts(rows, text, in_batches))
 
-    def score_counts(self, rows: DataFrame) -> DataFrame:
+    def score_counts(self, rows: DataFrame, in_batches: bool = False) -> DataFrame:
         """Score rows that have ``term_counts``. Spark computes only the added columns in use.
 
         * ``votes``: per class, the unknown slot included, the sum of its leaf shares.
         * ``distribution``: a map from label to probability, which is its part of all votes.
         * ``predicted``: the label with most votes; of equals, that with the lowest index.
         * ``leaves``: per tree, the position from the left of the leaf that the text reaches.
+
+        With ``in_batches``, Python workers find the same votes. The trees are read out of MLlib
+        first, so that pays for shallow trees and many more rows than nodes.
         """
         votes = F.col(_VOTES)
         results = {
@@ -130,7 +134,11 @@ class Classifier:
             "leaves": vector_to_array(_LEAVES).cast("array<int>"),
         }
         weighted = apply_stages(rows, [self.weighting], F.col(TERM_COUNTS), _FEATURES)
-        return self._vote(weighted).withColumns(results).drop(_FEATURES, _VOTES, _LEAVES)
+        voted = self._vote(weighted)
+        if in_batches:
+            trees = self.trees(rows.sparkSession)
+            voted = voted.withColumn(_VOTES, vote_in_batches(trees, self.idf(), TERM_COUNTS))
+        return voted.withColumns(results).drop(_FEATURES, _VOTES, _LEAVES)
 
     def with_distribution(
         self,

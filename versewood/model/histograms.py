@@ -15,6 +15,7 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Task code travels with the job, so executors do not need this package installed.
@@ -27,6 +28,9 @@ _MOST_DRAWS = 13
 # An entry that is read by its row takes about this many times as long as one read by its bucket.
 _ROW_COST = 3
 
+# Sorting a block's entries by row pays if each would be read more often than this by its bucket.
+_SORT_COST = 32
+
 
 class Rules(NamedTuple):
     """How the trees are grown. ``tried`` is the number of buckets that a node chooses from."""
@@ -54,29 +58,31 @@ class Level(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some training rows, with their entries both row by row and bucket by bucket."""
+    """Some training rows, with their entries bucket by bucket."""
 
     ids: np.ndarray
     labels: np.ndarray
-    row_offsets: np.ndarray
-    row_buckets: np.ndarray
-    row_bins: np.ndarray
     bucket_offsets: np.ndarray
     bucket_rows: np.ndarray
     bucket_bins: np.ndarray
 
 
+class RowEntries(NamedTuple):
+    """The entries of a block row by row."""
+
+    offsets: np.ndarray
+    buckets: np.ndarray
+    bins: np.ndarray
+
+
 def pack(parts: Sequence[tuple[np.ndarray, ...]], num_buckets: int) -> bytes:
     """One :class:`Block` from parts that have ids, labels, entries per row, buckets and bins."""
     ids, labels, sizes, buckets, bins = map(np.concatenate, zip(*parts))
     rows = np.repeat(_narrow(np.arange(len(ids))), sizes)
     if not bins.all():
         rows, buckets, bins = (values[bins > 0] for values in (rows, buckets, bins))
-        sizes = np.bincount(rows, minlength=len(ids))
-    buckets, bins = _narrow(buckets), _narrow(bins)
-    by_row = _offsets(sizes), buckets, bins
     content = io.BytesIO()
-    for member in Block(ids, labels, *by_row, *_transposed(rows, buckets, bins, num_buckets)):
+    for member in Block(ids, labels, *_transposed(rows, buckets, _narrow(bins), num_buckets)):
         np.save(content, member)
     return content.getvalue()
 
@@ -95,12 +101,21 @@ def _transposed(rows: np.ndarray, buckets: np.ndarray, bins: np.ndarray, num_buc
     return offsets, rows, keys.astype(bins.dtype) & ((1 << bin_bits) - 1)
 
 
-def unpack(content: bytes) -> Block:
+def unpack(content: pa.Buffer | bytes) -> Block:
     """The block that :func:`pack` made."""
-    members = io.BytesIO(content)
+    members = pa.BufferReader(content)
     return Block(*(np.load(members) for _ in Block._fields))
 
 
+def row_entries(block: Block, tried: int) -> RowEntries | None:
+    """The entries by row, if that pays for nodes that try so many buckets between them."""
+    sizes = np.diff(block.bucket_offsets)
+    if tried <= _SORT_COST * len(sizes):
+        return None
+    buckets = _narrow(np.arange(len(sizes))).repeat(sizes)
+    return RowEntries(*_transposed(buckets, block.bucket_rows, block.bucket_bins, len(block.ids)))
+
+
 def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
@@ -115,14 +130,19 @@ def bootstrap(ids: np.ndarray, tree_no: int, rules: Rules) -> np.ndarray:
     mixed = ids.astype(np.uint64)
     mixed *= np.uint64(0x9E3779B97F4A7C15)
     mixed += salt
+    shifted = np.empty_like(mixed)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> np.uint64(shift)
+        mixed ^= np.right_shift(mixed, np.uint64(shift), out=shifted)
         mixed *= np.uint64(factor)
-    uniform = (mixed >> np.uint64(32)).astype(np.uint32)
-    rate, share, draws = rules.subsampling_rate, 0.0, np.zeros(len(ids), np.uint8)
+    mixed >>= np.uint64(32)
+    uniform, rate = mixed.astype(np.uint32), rules.subsampling_rate
+    share, draws = 0.0, np.zeros(len(ids), np.uint8)
     for times in range(_MOST_DRAWS):
         share += math.exp(-rate) * rate**times / math.factorial(times)
-        draws += (uniform > np.uint32(min(share, 1) * 0xFFFFFFFF)).view(np.uint8)
+        is_drawn_again = uniform > np.uint32(min(share, 1) * 0xFFFFFFFF)
+        if not is_drawn_again.any():
+            break
+        draws += is_drawn_again.view(np.uint8)
     return draws
 
 
@@ -162,75 +182,96 @@ def _by_bucket(
 
 
 def _by_row(
-    block: Block, node_of: np.ndarray, wanted: np.ndarray, small: np.ndarray
+    entries: RowEntries,
+    num_buckets: int,
+    mark_of: np.ndarray,
+    marks: np.ndarray,
+    wanted: np.ndarray,
+    nodes: np.ndarray,
 ) -> Iterator[tuple]:
     """Like :func:`_by_bucket`, but reading the rows of the nodes instead of their buckets."""
-    (nodes, width), num_buckets = wanted.shape, len(block.bucket_offsets) - 1
-    step = max(1, _LOOKUP_CELLS // num_buckets)
-    for start in range(0, len(small), step):
-        some = small[start : start + step]
-        line = np.full(nodes + 1, -1)
+    width, step = wanted.shape[1], max(1, _LOOKUP_CELLS // num_buckets)
+    for start in range(0, len(nodes), step):
+        some = nodes[start : start + step]
+        line = np.full(len(marks), -1)
         line[some] = np.arange(len(some)) * num_buckets
         lookup = np.zeros(len(some) * num_buckets, np.min_scalar_type(width))
         lookup[line[some, None] + wanted[some]] = np.arange(1, width + 1)
-        rows = np.flatnonzero((line >= 0).take(node_of))
-        rows = rows[np.argsort(node_of[rows], kind="stable")]
-        owners, stored = node_of[rows].astype(np.intp), block.row_buckets.data
-        starts, ends = block.row_offsets[rows], block.row_offsets[rows + 1]
+        node_of_mark = np.full(int(marks.max()) + 2, -1)
+        node_of_mark[marks[some]] = some
+        rows = np.flatnonzero((node_of_mark >= 0).take(mark_of, mode="clip"))
+        rows = rows[np.argsort(mark_of[rows], kind="stable")]
+        owners, stored = node_of_mark.take(mark_of[rows]), entries.buckets.data
+        starts, ends = entries.offsets[rows], entries.offsets[rows + 1]
         runs = [stored[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
         cells = line[owners].repeat(ends - starts)
-        cells += np.frombuffer(b"".join(runs), block.row_buckets.dtype)
+        cells += np.frombuffer(b"".join(runs), entries.buckets.dtype)
         found, offsets = lookup.take(cells, mode="wrap"), _offsets(ends - starts)
         hits = np.flatnonzero(found > 0)
         run = offsets.searchsorted(hits, side="right") - 1
-        bins = block.row_bins[hits + starts[run] - offsets[run]]
+        bins = entries.bins[hits + starts[run] - offsets[run]]
         yield owners[run] * width + found[hits] - 1, rows[run], bins
 
 
-def _route(block: Block, is_sampled: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
-    """The position of each row's open node, or the number of open nodes if it reaches none.
+def _route(block: Block, is_sampled: np.ndarray, levels: Sequence[Level]) -> tuple:
+    """The mark of each row, and of each open node its mark and how many rows bear that.
 
     Most rows lack the bucket that is tested. A left child therefore keeps the mark of its parent,
-    and only the rows that go right are touched.
+    and only the rows that go right are touched. They are the last of their bucket.
     """
-    size = 2 + sum(len(level.cuts) for level in levels)
-    unused = _narrow(np.arange(1, size))
-    mark_of, marks, unused = is_sampled.astype(unused.dtype), unused[:1], unused[1:]
+    mark_type = np.min_scalar_type(1 + sum(len(level.cuts) for level in levels))
+    mark_of, nodes, fresh = is_sampled.astype(mark_type), [(1, np.count_nonzero(is_sampled))], 1
     for level in levels:
-        fresh, unused, is_open = unused[: len(marks)], unused[len(marks) :], level.children >= 0
-        parents = np.flatnonzero(is_open.any(axis=1))
-        for nodes, rows, bins in _by_bucket(block, mark_of, marks, level.buckets[:, None], parents):
-            goes_right = bins > level.cuts.take(nodes)
-            mark_of[rows[goes_right]] = fresh.take(nodes[goes_right])
-        marks = np.column_stack([marks, fresh])[is_open]
-    positions = _narrow(np.full(size, len(marks)))
-    positions[marks] = np.arange(len(marks))
-    return positions.take(mark_of)
+        parents, nodes = nodes, []
+        for (mark, size), bucket, cut, children in zip(parents, *(part.tolist() for part in level)):
+            fresh, moved = fresh + 1, ()
+            if size and max(children) >= 0:
+                start, end = block.bucket_offsets[bucket : bucket + 2].tolist()
+                if cut:
+                    start += np.count_nonzero(block.bucket_bins[start:end] <= cut)
+                rows = block.bucket_rows[start:end].astype(np.intp)
+                moved = rows.compress(mark_of.take(rows) == mark)
+                mark_of[moved] = fresh
+            sides = (mark, size - len(moved)), (fresh, len(moved))
+            nodes += [side for side, child in zip(sides, children) if child >= 0]
+    marks, sizes = np.transpose(nodes)
+    return mark_of, marks.astype(mark_type), sizes
+
+
+def histogram_of_totals(totals: np.ndarray, rules: Rules) -> np.ndarray:
+    """The histogram that has only ``totals``: per open node and class, the rows of the sample."""
+    nodes, labels = totals.nonzero()
+    per_node = rules.tried * rules.max_bins * len(rules.class_weights)
+    return np.stack([nodes * per_node + labels, totals[nodes, labels].astype(np.int64)])
 
 
 def count(
-    block: Block, tree_no: int, levels: Sequence[Level], wanted: np.ndarray, rules: Rules
+    block: Block,
+    tree_no: int,
+    levels: Sequence[Level],
+    wanted: np.ndarray,
+    rules: Rules,
+    by_row: RowEntries | None = None,
 ) -> np.ndarray:
     """The histogram of a tree's sample: a line of cells in rising order, and a line of counts.
 
     A cell stands for an open node, a bucket of its :func:`candidates`, a bin and a class. Bin 0 of
-    the node's first bucket holds the totals of the node. A node with many rows reads its buckets,
-    and one with few reads its rows, whichever is less.
+    the node's first bucket is for the totals of the node. Only the root's are counted, as a split
+    tells those of its children. A node reads its buckets or, given ``by_row``, its rows if that is
+    less.
     """
     draws, classes = bootstrap(block.ids, tree_no, rules), len(rules.class_weights)
-    node_of, size = _route(block, draws > 0, levels), len(wanted) * classes
-    groups = node_of * np.intp(classes) + block.labels
-    totals = np.bincount(groups, draws, size)[:size].astype(np.int64).reshape(-1, classes)
-    nodes, labels = totals.nonzero()
-    parts = [(nodes * rules.tried * rules.max_bins * classes + labels, totals[nodes, labels])]
+    mark_of, marks, sizes = _route(block, draws > 0, levels)
+    totals = [] if levels else np.bincount(block.labels, draws)
+    parts = [histogram_of_totals(np.array([totals]), rules)]
 
-    rows_per_draw = -math.expm1(-rules.subsampling_rate) / rules.subsampling_rate
-    in_rows = totals.sum(axis=1) * rows_per_draw * len(block.row_buckets) / len(node_of)
+    in_rows = sizes * (len(block.bucket_rows) / len(mark_of))
     in_buckets = (block.bucket_offsets[1:].take(wanted) - block.bucket_offsets.take(wanted)).sum(1)
-    is_small, marks = in_rows * _ROW_COST <= in_buckets, np.arange(len(wanted), dtype=node_of.dtype)
+    is_small = (in_rows * _ROW_COST <= in_buckets) & (by_row is not None)
+    large, small = (np.flatnonzero(chosen & (sizes > 0)) for chosen in (~is_small, is_small))
     for indices, rows, bins in chain(
-        _by_bucket(block, node_of, marks, wanted, np.flatnonzero(~is_small)),
-        _by_row(block, node_of, wanted, np.flatnonzero(is_small & (in_rows > 0))),
+        _by_bucket(block, mark_of, marks, wanted, large),
+        _by_row(by_row, rules.num_buckets, mark_of, marks, wanted, small),
     ):
         cells = (indices * rules.max_bins + bins) * classes + block.labels.take(rows)
         parts.append(_sum_neighbours(cells, draws.take(rows)))
@@ -266,7 +307,10 @@ def add_all(histograms: Iterable[np.ndarray]) -> np.ndarray:
 def choose_splits(
     histogram: np.ndarray, tree_no: int, wanted: np.ndarray, rules: Rules
 ) -> Iterator[dict]:
-    """Per open node, its class ``counts`` and, if one lowers the Gini impurity, its best split."""
+    """Per open node, its class ``counts`` and, if one lowers the Gini impurity, its best split.
+
+    ``counts`` are weighted by class; those of the sides of a split are plain numbers of rows.
+    """
     classes = len(rules.class_weights)
     per_node = rules.tried * rules.max_bins * classes
     starts = np.searchsorted(histogram[0], np.arange(1, len(wanted)) * per_node)
@@ -290,7 +334,8 @@ def _best_split(
     allowed = np.flatnonzero(np.minimum(left.sum(axis=1), right.sum(axis=1)) >= rules.min_rows)
     if not len(allowed):
         return {}
-    left, right = left[allowed] * rules.class_weights, right[allowed] * rules.class_weights
+    sides = left, right
+    left, right = (side[allowed] * rules.class_weights for side in sides)
     on_left, on_right = left.sum(axis=1), right.sum(axis=1)
     # The fall in Gini impurity, in a form that is exactly 0 if both sides have the same mix.
     distance = np.square(left / on_left[:, None] - right / on_right[:, None]).sum(axis=1)
@@ -303,6 +348,6 @@ def _best_split(
         "bucket": int(buckets[line]),
         "cut": bins[line - 1] if line and buckets[line - 1] == buckets[line] else 0,
         "gain": gains[best],
-        "left": left[best],
-        "right": right[best],
+        "left": sides[0][line],
+        "right": sides[1][line],
     }

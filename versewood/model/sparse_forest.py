@@ -12,7 +12,7 @@ import math
 import threading
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,10 @@ from versewood.model.histograms import (
     candidates,
     choose_splits,
     count,
+    histogram_of_totals,
     open_nodes,
     pack,
+    row_entries,
     unpack,
 )
 from versewood.model.stages import LABEL_INDEX, TERM_COUNTS
@@ -39,12 +41,15 @@ from versewood.settings import Settings
 
 BLOCK_ENTRIES = 3 << 20
 
+# Starting a Python task costs about as much as counting a block, so a task takes several.
+_MOST_PARTITIONS_PER_TASK = 8
+
 # Bounds the broadcast of the buckets that the nodes try. A wider level takes several jobs.
 _TRIED_PER_PASS = 1 << 24
 
 _SPLITS = (
     "tree_no int, position int, counts array<double>, bucket int, cut int, gain double, "
-    "left array<double>, right array<double>"
+    "left array<bigint>, right array<bigint>"
 )
 
 
@@ -99,11 +104,15 @@ def _cuts_between(values: np.ndarray, counts: np.ndarray, size: int, max_bins: i
 
 
 def binned_blocks(
-    rows: DataFrame, cuts: Sequence[np.ndarray], block_entries: int = BLOCK_ENTRIES
+    rows: DataFrame,
+    cuts: Sequence[np.ndarray],
+    block_entries: int = BLOCK_ENTRIES,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rows with ``label_index`` and ``term_counts``, as blocks of about ``block_entries`` bins.
 
-    A row's partition and place decide in which bootstrap samples it is.
+    A row's partition and place decide in which bootstrap samples it is. Given their number as
+    ``partitions``, they are afterwards joined to suit the cores, which changes no tree.
     """
     num_buckets, sizes = len(cuts), [len(of_bucket) for of_bucket in cuts]
     firsts = np.cumsum([0, *sizes])
@@ -134,12 +143,17 @@ def binned_blocks(
         if parts:
             yield pa.record_batch({"block": [pack(parts, num_buckets)]})
 
-    return rows.select(
+    numbered = rows.select(
         F.monotonically_increasing_id().alias("id"),
         F.col(LABEL_INDEX).cast("int"),
         buckets_of(TERM_COUNTS).alias("buckets"),
         F.unwrap_udt(TERM_COUNTS)["values"].alias("values"),
-    ).mapInArrow(to_blocks, "block binary")
+    )
+    if partitions:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(partitions / (cores * _MOST_PARTITIONS_PER_TASK))
+        numbered = numbered.coalesce(cores * waves)
+    return numbered.mapInArrow(to_blocks, "block binary")
 
 
 def rules_of(settings: Settings, class_weights: Sequence[float]) -> Rules:
@@ -188,7 +202,7 @@ class Growth:
         self, blocks: DataFrame, thresholds: Sequence[np.ndarray], rules: Rules, num_trees: int
     ):
         self._blocks, self._thresholds, self._rules = blocks, thresholds, rules
-        self._saplings = [_Sapling() for _ in range(num_trees)]
+        self._saplings = [_Sapling(rules.class_weights) for _ in range(num_trees)]
         self._growing = threading.Lock()
 
     def trees(self, depth: int) -> list[Tree]:
@@ -199,18 +213,18 @@ class Growth:
                     self._saplings[tree_no].extend(splits, self._thresholds)
             return [sapling.pruned(depth) for sapling in self._saplings]
 
-    def _next_pass(self, depth: int) -> dict[int, list[Level]]:
+    def _next_pass(self, depth: int) -> dict[int, _Sapling]:
         """The trees that need another level, as many as one broadcast has room for."""
         growing, tried = {}, 0
         for tree_no, tree in enumerate(self._saplings):
             if len(tree.levels) < depth and open_nodes(tree.levels) and tried < _TRIED_PER_PASS:
-                growing[tree_no] = tree.levels
+                growing[tree_no] = tree
                 tried += open_nodes(tree.levels) * self._rules.tried
         return growing
 
 
 def _split_level(
-    blocks: DataFrame, growing: dict[int, list[Level]], rules: Rules
+    blocks: DataFrame, growing: dict[int, _Sapling], rules: Rules
 ) -> dict[int, list[Row]]:
     """For each growing tree, the best splits of its open nodes in their order."""
     context = blocks.sparkSession.sparkContext
@@ -218,16 +232,20 @@ def _split_level(
     arrow_schema = to_arrow_schema(schema)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (unpack(cell.as_py()) for batch in batches for cell in batch["block"]):
-            for tree_no, (levels, wanted) in shared.value.items():
-                histogram = count(block, tree_no, list(map(Level._make, levels)), wanted, rules)
+        tried = sum(wanted.size for _, wanted, _ in shared.value.values())
+        for block in (unpack(cell.as_buffer()) for batch in batches for cell in batch["block"]):
+            by_row = row_entries(block, tried)
+            for tree_no, (levels, wanted, _) in shared.value.items():
+                levels = list(map(Level._make, levels))
+                histogram = count(block, tree_no, levels, wanted, rules, by_row)
                 yield pa.record_batch({"tree_no": [tree_no], "histogram": [histogram.tobytes()]})
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         for tree_no, of_tree in groupby(rows, lambda row: row[0].as_py()):
             parts = (np.frombuffer(cell.as_py(), np.int64).reshape(2, -1) for _, cell in of_tree)
-            splits = choose_splits(add_all(parts), tree_no, shared.value[tree_no][1], rules)
+            _, wanted, known = shared.value[tree_no]
+            splits = choose_splits(add_all(chain(parts, [known])), tree_no, wanted, rules)
             yield pa.RecordBatch.from_pylist(list(splits), arrow_schema)
 
     try:
@@ -248,11 +266,15 @@ def _split_level(
     return by_tree
 
 
-def _plain(growing: dict[int, list[Level]], rules: Rules) -> dict[int, tuple]:
-    """Each tree's levels and candidates. Unlike task code, a broadcast cannot bring its classes."""
+def _plain(growing: dict[int, _Sapling], rules: Rules) -> dict[int, tuple]:
+    """Each tree's levels, candidates and known totals. A broadcast cannot bring its classes."""
     return {
-        tree_no: ([tuple(level) for level in levels], candidates(tree_no, levels, rules))
-        for tree_no, levels in growing.items()
+        tree_no: (
+            [tuple(level) for level in tree.levels],
+            candidates(tree_no, tree.levels, rules),
+            histogram_of_totals(np.array(tree.totals, ndmin=2), rules),
+        )
+        for tree_no, tree in growing.items()
     }
 
 
@@ -261,18 +283,22 @@ def _leaf(node_no: int, class_counts: Sequence[float]) -> Node:
 
 
 class _Sapling:
-    """A tree while it grows. The children of node n are 2n + 1 and 2n + 2."""
+    """A tree while it grows. The children of node n are 2n + 1 and 2n + 2.
+
+    Below the root, ``totals`` has for each open node how many sampled rows of each class reach it.
+    """
 
-    def __init__(self):
+    def __init__(self, class_weights: np.ndarray):
         self.nodes: Tree = {}
         self.levels: list[Level] = []
-        self._open = [0]
+        self.totals: list[Sequence[int]] = []
+        self._open, self._class_weights = [0], class_weights
 
     def extend(self, splits: Sequence[Row], thresholds: Sequence[np.ndarray]) -> None:
         """Split the open nodes. Their children are open in turn, unless they hold one class."""
         size = len(splits)
         level = Level(np.zeros(size, int), np.zeros(size, int), np.full((size, 2), -1))
-        parents, self._open = self._open, []
+        parents, self._open, self.totals = self._open, [], []
         for node_no, (_, position, counts, bucket, cut, gain, *sides) in zip(parents, splits):
             if bucket is None:
                 self.nodes[node_no] = _leaf(node_no, counts)
@@ -280,11 +306,12 @@ class _Sapling:
             threshold, children = float(thresholds[bucket][cut]), (2 * node_no + 1, 2 * node_no + 2)
             self.nodes[node_no] = Node(node_no, bucket, threshold, *children, gain, counts)
             level.buckets[position], level.cuts[position] = bucket, cut
-            for side, (child_no, child_counts) in enumerate(zip(children, sides)):
-                self.nodes[child_no] = _leaf(child_no, child_counts)
-                if np.count_nonzero(child_counts) > 1:
+            for side, (child_no, totals) in enumerate(zip(children, sides)):
+                self.nodes[child_no] = _leaf(child_no, (self._class_weights * totals).tolist())
+                if np.count_nonzero(totals) > 1:
                     level.children[position, side] = len(self._open)
                     self._open.append(child_no)
+                    self.totals.append(totals)
         self.levels.append(level)
 
     def pruned(self, depth: int) -> Tree:

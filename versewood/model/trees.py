@@ -2,7 +2,7 @@
 
 MLlib has no public way to build a forest from given nodes or to list the nodes of one, other than
 its saved form, which later Spark versions keep readable. Both directions go through that form.
-Trees are only ever inspected here; texts are scored by MLlib on the executors.
+Trees are only ever inspected here; texts are scored on the executors.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versewood.concurrency import map_concurrently
@@ -24,6 +24,10 @@ from versewood.settings import DEFAULTS, LABEL, TEXT, TRAIN_PERCENT, Settings
 _SLOT = "_slot"
 _MOST_FITS_AT_ONCE = 8
 
+# Voting in batches pays for reading a forest out of MLlib if rows are many and trees are small.
+_BATCHED_ROWS_PER_NODE = 10
+_BATCHED_NODES_PER_TREE = 512
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -54,6 +58,7 @@ def run_trials(
     """Fit and test each trial on rows from ``cached_term_counts``.
 
     Fits run side by side as far as their rows fit on the cluster together, and else one by one.
+    The largest is always joined by the others if they have no more rows in all than it has.
     """
     sized = list(zip(trials, _sizes(counted, trials)))
 
@@ -63,6 +68,9 @@ def run_trials(
             return attempt(trial.settings)
 
     at_once = min(_fits_at_once(counted, rows, trial.settings) for trial, (rows, _) in sized)
+    *others, largest = sorted(rows for _, (rows, _) in sized)
+    if sum(others) <= largest:
+        at_once = _MOST_FITS_AT_ONCE
     return map_concurrently(counted.sparkSession, run, sized, at_once)
 
 
@@ -86,19 +94,35 @@ def _prepared(
         yield lambda settings: Outcome(settings, *sizes)
         return
 
-    def measure(model: Classifier, rows: Column) -> Row:
-        return accuracy(model.score_counts(counted.where(rows)), label=label).first()
+    train_rows, test_rows = sizes
+    is_seen = trial.trains_on if trial.also_score_training_rows else F.lit(False)
+    seen_rows = train_rows if trial.also_score_training_rows else 0
+    sides = trial.tests_on.alias("is_test"), is_seen.alias("is_seen")
 
     def attempt(settings: Settings) -> Outcome:
         model = grow(settings)
-        test = measure(model, trial.tests_on)
-        seen = measure(model, trial.trains_on).accuracy if trial.also_score_training_rows else None
-        return Outcome(settings, *sizes, model, test.correct, test.accuracy, seen)
-
-    with training_set(counted.where(trial.trains_on), text, label, trial.settings) as grow:
+        in_batches = _batches_pay(model, test_rows + seen_rows)
+        scored = model.score_counts(counted.where(trial.tests_on | is_seen), in_batches)
+        parts = accuracy(scored, *sides, label=label).collect()
+        correct = sum(part.correct for part in parts if part.is_test)
+        seen_correct = sum(part.correct for part in parts if part.is_seen)
+        accuracies = _share(correct, test_rows), _share(seen_correct, seen_rows)
+        return Outcome(settings, *sizes, model, correct, *accuracies)
+
+    training_rows = counted.where(trial.trains_on)
+    with training_set(training_rows, text, label, trial.settings, is_cached=True) as grow:
         yield attempt
 
 
+def _batches_pay(model: Classifier, rows: int) -> bool:
+    most_nodes = min(rows / _BATCHED_ROWS_PER_NODE, model.num_trees * _BATCHED_NODES_PER_TREE)
+    return model.forest.totalNumNodes <= most_nodes
+
+
+def _share(correct: int, rows: int) -> float | None:
+    return correct / rows if rows else None
+
+
 @contextmanager
 def _holdout_forests(
     songs: DataFrame, text: str, label: str, settings: Settings

@@ -85,28 +85,40 @@ def fit_counted(
 
 @contextmanager
 def training_set(
-    counted: DataFrame, text: str = TEXT, label: str = LABEL, settings: Settings = DEFAULTS
+    counted: DataFrame,
+    text: str = TEXT,
+    label: str = LABEL,
+    settings: Settings = DEFAULTS,
+    is_cached: bool = False,
 ) -> Iterator[Callable[[Settings], Classifier]]:
     """Count the labels, arrange the rows and fit the IDF weights once, for any number of forests.
 
     The block gets a function from settings to a classifier. Those settings may differ from
-    ``settings`` only in how the forest is grown. The term counts are computed once.
+    ``settings`` only in how the forest is grown. The term counts are computed once. If
+    ``counted`` is cached already, ``is_cached`` spares a large set a second copy of them.
     """
     examples = counted.select(F.col(label).cast("string").alias("name"), TERM_COUNTS)
     classes = _collect_classes(examples, label, settings.max_labels)
     labels = [entry.name for entry in classes]
 
     train_rows = sum(entry.train_rows for entry in classes)
-    forests = _dense_forests if _fits_dense(train_rows, settings) else _sparse_forests
+    is_dense = _fits_dense(train_rows, settings)
     tasks = tasks_to_fit(train_rows, settings)
     partitions = min(_TASK_MULTIPLE * math.ceil(tasks / _TASK_MULTIPLE), _MAX_TASKS)
     # Rows of one label update the same counters, which then stay in the processor's cache.
-    with _cached(arrange_by_content(examples, partitions, first_by="name")) as arranged:
-        idf = stages.idf_estimator(settings).fit(arranged)
+    arranged = arrange_by_content(examples, partitions, first_by="name")
+    with ExitStack() as caches:
+        if is_dense or not is_cached:
+            examples = arranged = caches.enter_context(_cached(arranged))
+        idf = stages.idf_estimator(settings).fit(examples)
         encoded = stages.label_indexer("name", labels).transform(arranged)
         shared = [*stages.counting_stages(text, settings), idf, stages.label_indexer(label, labels)]
-        with forests(encoded, idf, classes) as grow:
-            yield lambda variant: Classifier(PipelineModel([*shared, grow(variant)]))
+        grow = caches.enter_context(
+            _dense_forests(encoded, idf, classes)
+            if is_dense
+            else _sparse_forests(examples, encoded, partitions, idf, classes)
+        )
+        yield lambda variant: Classifier(PipelineModel([*shared, grow(variant)]))
 
 
 @contextmanager
@@ -121,20 +133,22 @@ def _dense_forests(
 
 @contextmanager
 def _sparse_forests(
-    encoded: DataFrame, idf: IDFModel, classes: Sequence[Row]
+    examples: DataFrame, encoded: DataFrame, partitions: int, idf: IDFModel, classes: Sequence[Row]
 ) -> Iterator[Callable[[Settings], Forest]]:
     """A function that grows a forest on sparse rows, which are binned once per number of bins.
 
-    Forests that differ only in their depth share the levels that they have in common.
+    The bins are cut from ``examples``, which has the rows of ``encoded`` in any order. Forests that
+    differ only in their depth share the levels that they have in common.
     """
     train_rows, weights = sum(entry.train_rows for entry in classes), idf.idf.toArray()
     binning = threading.Lock()
 
     @cache
     def binned(max_bins: int) -> tuple[DataFrame, list]:
-        cuts = sparse_forest.find_cuts(encoded, train_rows, weights, max_bins, idf.docFreq)
-        blocks = caches.enter_context(_cached(sparse_forest.binned_blocks(encoded, cuts)))
-        return blocks, [of_bucket * weight for of_bucket, weight in zip(cuts, weights)]
+        cuts = sparse_forest.find_cuts(examples, train_rows, weights, max_bins, idf.docFreq)
+        blocks = sparse_forest.binned_blocks(encoded, cuts, partitions=partitions)
+        thresholds = [of_bucket * weight for of_bucket, weight in zip(cuts, weights)]
+        return caches.enter_context(_cached(blocks)), thresholds
 
     @cache
     def growth(variant: Settings) -> sparse_forest.Growth:
